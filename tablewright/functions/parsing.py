@@ -13,11 +13,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tablewright.functions.text import contains_token, is_blank, strip_pattern, trim_space
+from tablewright.functions.text import is_blank, strip_pattern, trim_space
 
 # How listing sites decorate amounts: the marks around money, the units and digit grouping of
 # areas, and the size of the larger unit.
-CURRENCY_MARKS = r"[$,-]"
+CURRENCY_MARKS = "$,-"
 AREA_MARKS = r"\b sqft\b|\b Acres\b|\b,\b"
 ACRE_TOKEN = "Acres"
 SQFT_PER_ACRE = 43560
@@ -27,12 +27,18 @@ CENTURY_PIVOT = "69"
 
 # Possessive quantifiers keep matching linear in the length of the text.
 _PAD = r"[ \t\r\n]*+"
-_DECIMAL = rf"^{_PAD}([+-]?(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d++)?){_PAD}\z"
+_DECIMAL = rf"^{_PAD}[+-]?(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d++)?{_PAD}\z"
 _BLANK_NUMBER = rf"^{_PAD}(?i:nan)?{_PAD}\z"
 _ISO_DATE = r"^(?!0000)\d{4}-\d\d-\d\d\z"
 _SLASH_DATE = r"^\d\d?/\d\d?/(?!0000)(?:\d\d){1,2}\z"
 
-_MARKS = {"money": CURRENCY_MARKS, "area": AREA_MARKS}
+# The usual spelling of each form. It is never junk, which spares most text the full reading.
+_USUAL = {
+    "number": r"^\d{1,9}+(?:\.\d)?\z",
+    "date": r"^(?:0?[1-9]|1[0-2])/(?:0?[1-9]|1\d|2[0-8])/\d\d\z",
+    "money": r"^\$[\d,]{1,20}+\z",
+    "area": r"^\d{1,3}+(?:,\d{3})? sqft\z",
+}
 
 
 def finite_or_null(number: Column) -> Column:
@@ -88,7 +94,8 @@ def parse(text: Column, form: str, errors: str = "coerce", name: str = "the inpu
 
 def is_junk(text: Column, form: str) -> Column:
     """Whether text is there but cannot be read in ``form``; never null."""
-    return text.isNotNull() & parse(text, form).isNull() & ~_is_blank(text, form)
+    unreadable = parse(text, form).isNull() & ~_is_blank(text, form)
+    return F.when(~text.rlike(_USUAL[form]), unreadable).otherwise(False)
 
 
 def log_label(amount: Column, offset: float) -> Column:
@@ -100,28 +107,32 @@ def undo_log_label(label: Column, offset: float) -> Column:
     return F.pow(10.0, label) - offset
 
 
-def _is_blank(text: Column, form: str) -> Column:
-    if form == "date":
-        return is_blank(text)
-    return (strip_pattern(text, _MARKS[form]) if form in _MARKS else text).rlike(_BLANK_NUMBER)
+def _bare(text: Column, form: str) -> Column:
+    """The text without the marks of its form."""
+    if form == "area":
+        return strip_pattern(text, AREA_MARKS)
+    for mark in CURRENCY_MARKS if form == "money" else ():
+        text = F.replace(text, F.lit(mark))
+    return text
 
 
-def _decimal(text: Column) -> Column:
-    # Unmatched text must reach the cast as null: a failing cast throws internally, which is slow.
-    return F.get(F.regexp_extract_all(text, F.lit(_DECIMAL), 1), 0).try_cast("double")
+def _is_blank(text: Column, form: str) -> Column:
+    return is_blank(text) if form == "date" else _bare(text, form).rlike(_BLANK_NUMBER)
 
 
 def _number(text: Column) -> Column:
-    return finite_or_null(_decimal(text))
+    # Junk must reach the cast as null: a failing cast throws internally, which is slow.
+    return finite_or_null(F.when(text.rlike(_DECIMAL), text).try_cast("double"))
 
 
 def _money(text: Column) -> Column:
-    return _number(strip_pattern(text, CURRENCY_MARKS))
+    return _number(_bare(text, "money"))
 
 
 def _area(text: Column) -> Column:
-    unit = F.when(contains_token(text, ACRE_TOKEN), SQFT_PER_ACRE).otherwise(1)
-    return finite_or_null(_decimal(strip_pattern(text, AREA_MARKS)) * unit)
+    digits = F.get(F.regexp_extract_all(_bare(text, "area"), F.lit(_DECIMAL), 0), 0)
+    unit = F.when(text.contains(ACRE_TOKEN), SQFT_PER_ACRE).otherwise(1)
+    return finite_or_null(digits.try_cast("double") * unit)
 
 
 def _date(text: Column) -> Column:

@@ -46,14 +46,3 @@ def list_terms(text: Column) -> Column:
 def words(text: Column) -> Column:
     """The lower-case runs of Unicode letters and decimal digits, in order."""
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{Nd}]+"), 0)
-
-
-def with_word_pairs(word_list: Column) -> Column:
-    """The words followed by every two consecutive words, joined by a space."""
-    n_pairs = F.greatest(F.size(word_list) - 1, F.lit(0))
-    pairs = F.zip_with(
-        F.slice(word_list, 1, n_pairs),
-        F.slice(word_list, 2, n_pairs),
-        lambda first, second: F.concat(first, F.lit(" "), second),
-    )
-    return F.concat(word_list, pairs)

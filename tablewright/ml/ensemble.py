@@ -12,7 +12,6 @@ from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from tablewright.operators.columns import column
 
@@ -26,7 +25,7 @@ def mean_products(df: DataFrame, values: Sequence[Column]) -> np.ndarray | None:
     """The symmetric matrix of the mean product of every two values; None without rows."""
     named = df.select(*(value.alias(f"v{place}") for place, value in enumerate(values)))
     pairs = combinations_with_replacement(named.columns, 2)
-    means = named.agg(*(F.avg(F.col(a) * F.col(b)) for a, b in pairs)).first()
+    means = named.selectExpr(*(f"avg({a} * {b})" for a, b in pairs)).first()
     if means[0] is None:
         return None
     upper = np.zeros((len(values), len(values)))

@@ -13,8 +13,10 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field, replace
+from functools import cached_property
 
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler, VectorSizeHint
+from pyspark.ml import Transformer
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -102,34 +104,17 @@ class Featurizer:
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Read the feature columns and add the anchor and both feature vectors."""
-        tamed = self._with_numbers(read_kinds(df, self.kinds))
-        numbers = [F.col(f"_number_{place}") for place in range(len(self.numbers))]
-        guesses = [numbers[line.place] * line.slope + line.intercept for line in self.anchors]
-        anchor, zero = F.col(ANCHOR), F.lit(0.0)
-
-        centred = [F.coalesce(x - spec.median, zero) for x, spec in zip(numbers, self.numbers)]
-        # The parts of a date go missing together, so one mark serves them all.
-        marked = [x for x, spec in zip(numbers, self.numbers) if spec.part in ("value", "epoch_day")]
-        dense = [
-            anchor - self.label_mean,
-            *centred,
-            *(F.coalesce(guess - anchor, zero) for guess in guesses[1:]),
-            *(x.isNull().cast("double") for x in marked),
-        ]
-        # A linear model gets a second set of weights for the rows that lack the best number.
-        lacks_best = guesses[0].isNull() if guesses else F.lit(False)
-        second = F.when(lacks_best, F.col("_dense")).otherwise(F.array_repeat(zero, len(dense)))
-        vectors = (
-            tamed.withColumn(ANCHOR, F.coalesce(*guesses, F.lit(self.label_mean)))
-            .withColumn("_dense", F.array(*dense))
-            .withColumns(
-                {
-                    TREE_FEATURES: array_to_vector(F.col("_dense")),
-                    LINEAR_FEATURES: array_to_vector(F.concat("_dense", second)),
-                }
-            )
-        )
-        return self._with_token_indicators(vectors, 2 * len(dense)) if self.tokens else vectors
+        featurized = self._with_numbers(read_kinds(df, self.kinds))
+        for step in self._vector_steps:
+            featurized = featurized.withColumns(step)
+        for stage in self._token_stages:
+            featurized = stage.transform(featurized)
+        return featurized
+
+    def prepared(self, df: DataFrame, label: str) -> DataFrame:
+        """Of the result of ``transform``, only the label and what models read."""
+        means = (f"_mean_{place}" for place in range(len(self.levels)))
+        return self.transform(df).select(column(label), ANCHOR, TREE_FEATURES, LINEAR_FEATURES, *means)
 
     def group_mean(self, name: str) -> Column:
         """After ``transform``: the mean label of the row's category, or of all rows if unseen."""
@@ -171,7 +156,10 @@ class Featurizer:
             # At most MAX_LEVELS rows of three numbers.
             known = F.broadcast(small_table(typed.sparkSession, table, schema))
             typed = typed.join(known, _level_hash(name) == F.col(f"_hash_{place}"), "left")
+        return typed.withColumns(self._tamed_numbers)
 
+    @cached_property
+    def _tamed_numbers(self) -> dict[str, Column]:
         def raw(number: Number) -> Column:
             if number.part != "level":
                 return _raw_number(number)
@@ -181,20 +169,43 @@ class Featurizer:
             trust = (rows - 1) / (rows + _LEVEL_PRIOR_ROWS)
             return F.coalesce(lift * trust, F.lit(0.0)) + self.label_mean
 
-        return typed.withColumns({f"_number_{i}": n.tame(raw(n)) for i, n in enumerate(self.numbers)})
+        return {f"_number_{i}": number.tame(raw(number)) for i, number in enumerate(self.numbers)}
 
-    def _with_token_indicators(self, vectors: DataFrame, size: int) -> DataFrame:
-        tokenized = vectors.withColumnRenamed(LINEAR_FEATURES, "_numeric").withColumn(
-            "_tokens", _tokens(self.kinds)
-        )
-        stages = [
-            VectorSizeHint(inputCol="_numeric", size=size, handleInvalid="optimistic"),
+    @cached_property
+    def _vector_steps(self) -> list[dict[str, Column]]:
+        """Columns to add, step by step, to get from the tamed numbers to the vectors."""
+        numbers = [F.col(name) for name in self._tamed_numbers]
+        guesses = [numbers[line.place] * line.slope + line.intercept for line in self.anchors]
+        anchor, zero = F.col(ANCHOR), F.lit(0.0)
+        dense = [anchor - self.label_mean, *(F.coalesce(g - anchor, zero) for g in guesses[1:])]
+        for value, number in zip(numbers, self.numbers):
+            dense.append(F.coalesce(value - number.median, zero))
+            # The parts of a date go missing together, so one mark serves them all.
+            if number.part in ("value", "epoch_day"):
+                dense.append(F.isnull(value).cast("double"))
+
+        # A linear model gets a second set of weights for the rows that lack the best number.
+        lacks_best = guesses[0].isNull() if guesses else F.lit(False)
+        second = F.when(lacks_best, F.col("_dense")).otherwise(F.array_repeat(zero, len(dense)))
+        size = {"ml_attr": {"num_attrs": 2 * len(dense)}}
+        doubled = array_to_vector(F.concat("_dense", second)).alias("_doubled", metadata=size)
+        linear = {"_doubled": doubled, "_tokens": _tokens(self.kinds)} if self.tokens else {}
+        return [
+            {ANCHOR: F.coalesce(*guesses, F.lit(self.label_mean))},
+            {"_dense": F.array(*dense)},
+            {TREE_FEATURES: array_to_vector(F.col("_dense"))},
+            linear or {LINEAR_FEATURES: doubled},
+        ]
+
+    @cached_property
+    def _token_stages(self) -> list[Transformer]:
+        """Append one sparse indicator per token to the linear model's vector."""
+        if not self.tokens:
+            return []
+        return [
             CountVectorizerModel.from_vocabulary(self.tokens, "_tokens", "_held", binary=True),
-            VectorAssembler(inputCols=["_numeric", "_held"], outputCol=LINEAR_FEATURES),
+            VectorAssembler(inputCols=["_doubled", "_held"], outputCol=LINEAR_FEATURES),
         ]
-        for stage in stages:
-            tokenized = stage.transform(tokenized)
-        return tokenized
 
     def _fit_anchors(self, typed: DataFrame, label: str) -> list[AnchorLine]:
         if not self.numbers:

@@ -19,7 +19,7 @@ from tablewright.ml.learners import CORRECTION, SEED, default_learners
 from tablewright.ml.predictor import ENSEMBLE, FitSummary, Predictor
 from tablewright.operators.columns import column, require_columns, select_columns
 from tablewright.operators.sampling import is_held_out
-from tablewright.runtime import cached, map_together, shared_folder
+from tablewright.runtime import cached, map_together, materialize, run_together, shared_folder
 
 _FEWEST_ROWS_PER_TASK = 5_000
 _MOST_ROWS_PER_TASK = 500_000
@@ -43,7 +43,7 @@ class TrainingSet:
 
         def timed_fit(name: str) -> tuple[Model, float]:
             started = time.perf_counter()
-            model = learners[name].copy().setPredictionCol(f"_{name}_output").fit(self.vectors)
+            model = learners[name].fit(self.vectors).setPredictionCol(f"_{name}_output")
             return model, time.perf_counter() - started
 
         fits = dict(zip(learners, map_together(self.vectors.sparkSession, timed_fit, learners)))
@@ -114,12 +114,15 @@ def fit_predictor(
         fitting, validation, n_fit, n_val = train, train, n_train, 0
 
     with training_set(fitting, label, id_col, usable, n_fit) as data:
-        members = data.fit(default_learners(seed) if learners is None else learners)
+        members, held = run_together(
+            train.sparkSession,
+            lambda: data.fit(default_learners(seed) if learners is None else learners),
+            lambda: materialize(data.featurizer.prepared(validation, label)),
+        )
     members = replace(members, group_means=dict(group_means or {}))
 
     started = time.perf_counter()
-    scored = members.apply_models(members.featurizer.transform(validation), members.model_names)
-    weights, errors = fit_ensemble(*scored, label)
+    weights, errors = fit_ensemble(*members.apply_models(held, members.model_names), label)
     summary = FitSummary(
         n_train,
         n_val,

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+from pyspark.ml.feature import CountVectorizerModel, NGram
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.text import list_terms, with_word_pairs, words
+from tablewright.functions.text import list_terms, words
 from tablewright.operators.columns import column, to_long, with_column_once
 from tablewright.operators.joins import lookup
 from tablewright.operators.ranking import top_rows
@@ -93,15 +94,20 @@ def word_vocabulary(train: DataFrame, name: str, size: int) -> list[str]:
 def word_counts(df: DataFrame, id_col: str, name: str, vocabulary: Sequence[str]) -> DataFrame:
     """Per row and vocabulary term in its text: ``term``, ``term_no`` (from 1) and its count ``n``."""
     numbered = small_table(df.sparkSession, enumerate(vocabulary, 1), "term_no int, term string")
+    # Each row counts its own terms into a sparse vector, so nothing is shuffled. The counter needs
+    # at least one term, and no text contains the empty one.
+    counter = CountVectorizerModel.from_vocabulary(list(vocabulary) or [""], "_terms", "_vector")
     return (
-        _with_terms(df, name)
-        .select(id_col, F.explode_outer("_terms").alias("term"))
-        .join(F.broadcast(numbered), "term")
-        .groupBy(id_col, "term", "term_no")
-        .agg(F.count("*").alias("n"))
+        counter.transform(_with_terms(df, name))
+        .select(id_col, F.unwrap_udt("_vector").alias("_vector"))
+        .select(id_col, F.inline(F.arrays_zip("_vector.indices", "_vector.values")))
+        .join(F.broadcast(numbered), F.col("indices") + 1 == F.col("term_no"))
+        .select(id_col, "term", "term_no", F.col("values").cast("long").alias("n"))
     )
 
 
 def _with_terms(df: DataFrame, name: str) -> DataFrame:
-    split = with_column_once(df, "_words", words(column(name)))
-    return split.withColumn("_terms", with_word_pairs(F.col("_words")))
+    """The rows that have text, with its words and its pairs of consecutive words."""
+    split = with_column_once(df.where(column(name).isNotNull()), "_words", words(column(name)))
+    paired = NGram(n=2, inputCol="_words", outputCol="_pairs").transform(split)
+    return paired.withColumn("_terms", F.concat("_words", "_pairs"))

@@ -16,8 +16,8 @@ from tablewright.runtime import materialize
 
 def training_medians(train: DataFrame, names: Sequence[str]) -> dict[str, float]:
     """Each column's exact lower median, or 0 if it has no values."""
-    summary = summarize_values(to_long(train, names), ["column_name"], {})
-    return dict.fromkeys(names, 0.0) | dict(summary.select("column_name", "low_median").collect())
+    summary = _lower_medians(to_long(train, names), ["column_name"])
+    return dict.fromkeys(names, 0.0) | dict(summary.select("column_name", "median").collect())
 
 
 def impute_numeric(df: DataFrame, fills: Mapping[str, float]) -> DataFrame:
@@ -91,14 +91,13 @@ def impute_from_peers(
     }
     values = fan_out(train.withColumn("value", F.col(name)), "_group", **variants)
     scope = ["_group", *(f"_{key}" for key in keys)]
-    summary = summarize_values(values.dropna(subset=scope), scope, {})
-    medians = materialize(summary.select(*scope, "n", "low_median"))
+    medians = materialize(_lower_medians(values, scope))
 
     filled, source = df, F.when(F.col(name).isNotNull(), "own")
     fills = [f"_fill_{group.name}" for group in groups]
     for group, fill in zip(groups, fills):
         trusted = medians.where((F.col("_group") == group.name) & (F.col("n") >= group.min_rows))
-        table = trusted.select(*(f"_{k}" for k in group.keys), "low_median").toDF(*group.keys, fill)
+        table = trusted.select(*(f"_{k}" for k in group.keys), "median").toDF(*group.keys, fill)
         if group.keys:
             filled = lookup(filled, table, group.keys)
         else:
@@ -106,3 +105,8 @@ def impute_from_peers(
         source = source.when(F.col(fill).isNotNull(), group.name)
     result = {name: F.coalesce(name, *fills), "fill_source": source.otherwise("none")}
     return filled.withColumns(result).drop(*fills)
+
+
+def _lower_medians(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    summary = summarize_values(values, keys, {"median": 0.5}, interpolate=False)
+    return summary.select(*keys, "n", "median")

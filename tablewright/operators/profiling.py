@@ -22,7 +22,7 @@ from tablewright.operators.columns import (
     with_column_once,
 )
 from tablewright.operators.ranking import QUARTILES, summarize_values
-from tablewright.runtime import small_table
+from tablewright.runtime import materialize_and_measure, small_table
 
 MAX_NULL_SHARE = 0.3
 
@@ -153,13 +153,12 @@ def sketch_text(df: DataFrame) -> DataFrame:
 
 def describe_numbers(df: DataFrame) -> DataFrame:
     """Per numeric column: counts, mean, sample deviation, extremes and exact quartiles."""
-    numbers = _as_doubles(df)
-    n_rows = df.agg(F.count("*")).scalar()
+    numbers, size = materialize_and_measure(_as_doubles(df), n_rows=F.count("*"))
     summary = summarize_values(to_long(numbers, numbers.columns), ["column_name"])
     return for_every_column(summary, numbers.columns, zero=["n"]).select(
         "column_name",
         "n",
-        (n_rows - F.col("n")).alias("n_missing"),
+        (size["n_rows"] - F.col("n")).alias("n_missing"),
         "mean_value",
         "stddev_value",
         "min_value",
@@ -168,7 +167,7 @@ def describe_numbers(df: DataFrame) -> DataFrame:
     )
 
 
-def sketch_quantiles(df: DataFrame, percents: Sequence[int], accuracy: int = 10_000) -> DataFrame:
+def sketch_quantiles(df: DataFrame, percents: Sequence[int], accuracy: int = 2_000) -> DataFrame:
     """Per numeric column and percent, a value within ``1 / accuracy`` of that rank."""
     numbers = _as_doubles(df)
     estimates = F.percentile_approx("value", [pct / 100 for pct in percents], accuracy)

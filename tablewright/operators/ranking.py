@@ -1,18 +1,20 @@
 """Exact ranks and quantiles for groups of any size.
 
 A window sorts a whole group in one task, and ``percentile`` holds a group's values in one buffer.
-Here equal values first collapse into a count. The number line is then cut into narrow bands: only
-the band totals of a group meet in one task, and each band is sorted on its own.
+Here the number line is cut into narrow bands. Only the band totals of a group meet in one task;
+each band is sorted on its own, after its equal values have collapsed into a count.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewright.operators.joins import join_groups
+from tablewright.operators.joins import join_groups, lookup
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
@@ -28,7 +30,7 @@ def magnitude_band(value: Column) -> Column:
     """
     value = value.cast("double")
     exponent = F.least(F.log2(F.abs(value)), F.lit(_HIGHEST_EXPONENT)) - _LOWEST_EXPONENT
-    return (F.signum(value) * F.floor(exponent * _BANDS_PER_DOUBLING)).cast("int")
+    return (F.signum(value) * exponent * _BANDS_PER_DOUBLING).try_cast("int")
 
 
 def running_totals(
@@ -41,21 +43,16 @@ def running_totals(
     banded = counts.withColumn("_band", magnitude_band(F.col(value)))
     band = [*keys, "_band"]
 
-    def earlier(weight: str, partition: Sequence[str], order: str) -> Column:
-        frame = Window.partitionBy(*partition).orderBy(order)
-        total = F.sum(weight).over(frame.rowsBetween(Window.unboundedPreceding, -1))
-        return F.coalesce(total, F.lit(0))
-
     offsets = (
         banded.groupBy(*band)
         .agg(*(F.sum(w).alias(w) for w in weights))
         .select(
             *band,
-            *(earlier(w, keys, "_band").alias(f"{w}_below") for w in weights),
+            *(_sum_before(w, keys, "_band").alias(f"{w}_below") for w in weights),
             *(F.sum(w).over(Window.partitionBy(*keys)).alias(f"{w}_total") for w in weights),
         )
     )
-    below = {f"{w}_below": F.col(f"{w}_below") + earlier(w, band, value) for w in weights}
+    below = {f"{w}_below": F.col(f"{w}_below") + _sum_before(w, band, value) for w in weights}
     return join_groups(banded, offsets, band).withColumns(below).drop("_band")
 
 
@@ -66,38 +63,68 @@ def value_counts(values: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def summarize_values(
-    values: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float] = QUARTILES
+    values: DataFrame,
+    keys: Sequence[str],
+    quantiles: Mapping[str, float] = QUARTILES,
+    interpolate: bool = True,
 ) -> DataFrame:
-    """Exact statistics of ``value`` per group that has any.
+    """Exact statistics of ``value`` per group that has any; rows with a null key are in no group.
+
+    Columns: ``n``, ``mean_value``, ``stddev_value`` (sample), ``min_value``, ``max_value`` and
+    each named quantile. Quantile ``p`` lies at zero-based position ``p * (n - 1)``; between two
+    values it is interpolated linearly, or else taken from the lower one.
 
-    Columns: ``n``, ``mean_value``, ``stddev_value`` (sample), ``min_value``, ``max_value``,
-    ``low_median`` (the lower middle value) and each named quantile, interpolated linearly at
-    zero-based position ``p * (n - 1)``.
+    ``values`` is read twice: to count the bands, and to sort the few that hold a quantile.
     """
     value, n, n_total = F.col("value"), F.col("n"), F.col("n_total")
-    counts = value_counts(values, keys).withColumn("mass", value * n)
-    mean = F.col("mass_total") / n_total
+    banded = values.select(*keys, "value").dropna().withColumn("_band", magnitude_band(value))
+    band, group = [*keys, "_band"], Window.partitionBy(*keys)
+    positions = {name: (n_total - 1) * p for name, p in quantiles.items()}
+
+    shift = F.col("mean") - F.col("mean_value")
+    squares = F.sum(n * (F.col("variance") + shift * shift)).over(group)
+    moments = ["mean_value", "stddev_value", "min_value", "max_value"]
+    first, end = F.col("n_below"), F.col("n_below") + n
+    chosen_bands = (
+        banded.groupBy(*band)
+        .agg(
+            F.count("*").alias("n"),
+            F.avg(value).alias("mean"),
+            F.var_pop(value).alias("variance"),
+            F.min(value).alias("min_value"),
+            F.max(value).alias("max_value"),
+        )
+        .withColumns(
+            {
+                "n_below": _sum_before("n", keys, "_band"),
+                "n_total": F.sum(n).over(group),
+                "mean_value": F.sum(n * F.col("mean")).over(group) / F.sum(n).over(group),
+                "min_value": F.min("min_value").over(group),
+                "max_value": F.max("max_value").over(group),
+            }
+        )
+        .withColumn("stddev_value", F.sqrt(F.try_divide(squares, n_total - 1)))
+        .where(reduce(or_, ((first - 1 < at) & (at < end) for at in positions.values())))
+        .select(*band, "n_below", "n_total", *moments)
+    )
 
     def value_at(position: Column) -> Column:
-        return F.max(F.when(F.col("n_below") <= position, value))
+        return F.max(F.when(first <= position, value))
 
-    def quantile(p: float) -> Column:
-        position = (n_total - 1) * p
-        low, high = value_at(F.floor(position)), value_at(F.ceil(position))
-        return low + (high - low) * F.max(position - F.floor(position))
+    def quantile(position: Column) -> Column:
+        low, high = value_at(position), value_at(F.ceil(position))
+        return low + (high - low) * F.max(position % 1) if interpolate else low
 
-    squares = F.sum(n * (value - mean) * (value - mean))
     return (
-        running_totals(counts, keys, ["n", "mass"])
+        lookup(banded, chosen_bands, band, "inner")
+        .groupBy(*band, "value")
+        .agg(F.count("*").alias("n"), *(F.max(c).alias(c) for c in ("n_below", "n_total", *moments)))
+        .withColumn("n_below", first + _sum_before("n", band, "value"))
         .groupBy(*keys)
         .agg(
-            F.sum(n).alias("n"),
-            F.max(mean).alias("mean_value"),
-            F.sqrt(F.try_divide(squares, F.sum(n) - 1)).alias("stddev_value"),
-            F.min(value).alias("min_value"),
-            F.max(value).alias("max_value"),
-            value_at((n_total - 1) / 2).alias("low_median"),
-            *(quantile(p).alias(name) for name, p in quantiles.items()),
+            F.max(n_total).alias("n"),
+            *(F.max(name).alias(name) for name in moments),
+            *(quantile(position).alias(name) for name, position in positions.items()),
         )
     )
 
@@ -124,3 +151,8 @@ def latest_rows(
     others = [name for name in df.columns if name not in (*keys, *order)]
     winners = df.groupBy(*keys).agg(F.max(F.struct(*order, *others)).alias("_row"), *aggregates)
     return winners.select("*", "_row.*").drop("_row")
+
+
+def _sum_before(weight: str, partition: Sequence[str], order: str) -> Column:
+    earlier = Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum(weight).over(earlier), F.lit(0))

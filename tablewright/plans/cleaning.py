@@ -18,8 +18,10 @@ from tablewright.operators.columns import (
     require_columns,
     text_columns,
     union_all,
+    with_column_once,
 )
 from tablewright.operators.filters import count_outliers, flag_outliers, train_and_test
+from tablewright.operators.joins import lookup
 from tablewright.operators.profiling import junk_values, null_counts, rows_with_junk
 from tablewright.operators.ranking import latest_rows
 from tablewright.plans.houses import (
@@ -148,23 +150,25 @@ def store_distinct_sales(sales: DataFrame, out_dir: str) -> DataFrame:
     """Replace ``sales`` with each sale's most complete row, and ``n_copies``, its number of rows.
 
     Rows show the same sale if they agree in home and day. Rows that lack either must agree in
-    every text column, and only for those does the grouping key carry the text.
+    every text column, and only for those does the sale's key carry the text. Winners are chosen
+    on the keys alone, so the wide rows are not sorted, nor shuffled while repeats are few.
     """
     require_columns(sales, ["row_id", "home_id", "sold_on"])
-    text = [column(name) for name in text_columns(sales)]
-    day = parse_date(F.col("sold_on"))
-    is_vague = F.col("home_id").isNull() | F.col("_day").isNull()
-    keyed = sales.withColumn("_day", day).withColumns(
-        {
-            "_text": F.when(is_vague, F.array(*text)),
-            "_n_present": F.size(F.array_compact(F.array(*text))),
-        }
+    text = F.array(*map(column, text_columns(sales)))
+    is_dated = F.isnotnull("home_id") & F.isnotnull("_day")
+    keyed = sales.withColumn("_day", parse_date(F.col("sold_on")).cast("string")).withColumn(
+        "_sale", F.to_json(F.when(is_dated, F.array("home_id", "_day")).otherwise(text))
     )
-    kept = latest_rows(
-        keyed, ["home_id", "_day", "_text"], ["_n_present", "row_id"], F.count("*").alias("n_copies")
+    completeness = F.struct(sum(column(n).isNotNull().cast("int") for n in sales.columns), "row_id")
+    repeated = (
+        with_column_once(keyed, "_completeness", completeness)
+        .groupBy("_sale")
+        .agg(F.max("_completeness")["row_id"].alias("_winner"), F.count("*").alias("n_copies"))
+        .where(F.col("n_copies") > 1)
     )
+    kept = lookup(keyed, repeated, ["_sale"]).where(F.nvl("_winner", "row_id") == F.col("row_id"))
     table = StoredTable(sales.sparkSession, f"{out_dir}/sales")
-    return table.replace(kept.select(*sales.columns, "n_copies"))
+    return table.replace(kept.drop("_day", "_sale", "_winner").fillna(1, ["n_copies"]))
 
 
 def drop_repeated_scrapes(spark: SparkSession, data_dir: str) -> DataFrame:

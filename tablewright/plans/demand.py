@@ -11,6 +11,8 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablewright.functions.dates import day_literal
+from tablewright.functions.metrics import root_mean_square
 from tablewright.ml.demand import SERIES, fit_demand_model
 from tablewright.operators.columns import require_columns
 from tablewright.operators.filters import in_period
@@ -172,6 +174,14 @@ def forecast_store_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_demand_forecast(spark, _history(spark, data_dir), requests, out_dir)
 
 
+def forecast_from_demand_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn from the delivered train files, and forecast each distinct line of the test files."""
+    out_dir = new_work_folder(spark, "file-forecast")
+    tables = ingest_demand_files(spark, load_table(spark, data_dir, "demand_csvs"), f"{out_dir}/files")
+    requests = tables["requests"].select("request_id", *SERIES_DAY).distinct()
+    return run_demand_forecast(spark, tables["history"], requests, out_dir)
+
+
 def backtest_demand(history: DataFrame, start: date = BACKTEST_START) -> DataFrame:
     """The counted days of the horizon from ``start``, as forecast from the days before it.
 
@@ -195,6 +205,22 @@ def demand_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def demand_error_by_week_ahead(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the backtest's errors grow with the weeks since its last training day."""
+    week = F.floor(F.datediff("sale_date", day_literal(BACKTEST_START)) / 7).cast("int") + 1
+    error = F.col("forecast") - F.col("units")
+    return (
+        backtest_demand(_history(spark, data_dir))
+        .groupBy(week.alias("weeks_ahead"))
+        .agg(
+            F.count("*").alias("n"),
+            root_mean_square(F.col("series_mean") - F.col("units")).alias("series_mean_rmse"),
+            root_mean_square(error).alias("rmse"),
+            F.avg(error).alias("bias"),
+        )
+    )
+
+
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "demand_history")
 

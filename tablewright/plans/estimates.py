@@ -51,15 +51,14 @@ def align_estimates_with_labels(spark: SparkSession, data_dir: str) -> DataFrame
     sales = load_sales(spark, data_dir)
     current = materialize(current_estimates(load_table(spark, data_dir, "price_estimates")))
     expected = _for_every_model(CLEANED.test(sales), current)
-    prediction = F.col("prediction")
-    aligned = expected.join(current, ["model_name", "row_id"], "left").withColumn(
-        "status", F.when(prediction.isNull(), "no_estimate").otherwise("paired")
-    )
-    strays = current.join(sales, "row_id", "left_anti").withColumn("status", F.lit("no_sale"))
+    marked = current.join(sales.select("row_id", F.lit(True).alias("is_sale")), "row_id", "left")
+    label, prediction = F.col("label"), F.col("prediction")
+    status = F.when(label.isNull(), "no_sale").when(prediction.isNull(), "no_estimate")
     return (
-        aligned.unionByName(strays, allowMissingColumns=True)
-        .select("model_name", "row_id", "status", "label", "prediction")
-        .withColumn("residual", prediction - F.col("label"))
+        scoring.align_predictions(marked, expected, "model_name", "row_id")
+        .where(label.isNotNull() | F.isnull("is_sale"))
+        .withColumns({"status": status.otherwise("paired"), "residual": prediction - label})
+        .select("model_name", "row_id", "status", "label", "prediction", "residual")
     )
 
 

@@ -92,4 +92,5 @@ def _priced_by_area(sales: DataFrame, name: str, *more: str) -> DataFrame:
     """Acceptable sales with a living area, and their price per square foot under ``name``."""
     sized = read_for_filtering(sales, "livable_area").where(F.col("livable_area") > 0)
     rows = CLEANED.labelled(sized, ["sold_price", "livable_area", "zip_code", "home_type", *more])
-    return rows.withColumn(name, F.col("sold_price") / F.col("livable_area"))
+    ratio = (F.col("sold_price") / F.col("livable_area")).alias(name)
+    return materialize(rows.select("row_id", "zip_code", "home_type", *more, ratio))

@@ -52,6 +52,7 @@ COLUMN_OF_HEADER = {
     "Annual tax amount": "annual_tax_amount",
     "Zip": "zip_code",
 }
+HEADER_OF_COLUMN = {name: header for header, name in COLUMN_OF_HEADER.items()}
 
 MONEY = ["sold_price", "listed_price", "tax_assessed_value", "annual_tax_amount"]
 AREAS = ["livable_area", "lot_size"]

@@ -1,4 +1,6 @@
-"""The demand CSV reader in DuckDB SQL."""
+"""The ingest queries that need no file decoder, in DuckDB SQL."""
+
+EXPORTED_SALES = "SELECT * FROM house_sales"
 
 DEMAND_LINES = r"""
 WITH files AS (

@@ -21,7 +21,7 @@ from tablewright.operators.filters import count_outliers, is_train, train_and_te
 from tablewright.operators.profiling import describe_text
 from tablewright.operators.scoring import rmsle
 from tablewright.plans.houses import BASELINE, CLEANED, Recipe, load_sales, read_for_filtering
-from tablewright.plans.ingest import open_sales
+from tablewright.plans.ingest import convert_archives, open_sales
 from tablewright.plans.profiles import pruned_schema
 from tablewright.runtime import (
     map_together,
@@ -153,6 +153,16 @@ def cleaned_price_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_price_job(spark, sales, runs, CLEANED).scored_launch()
 
 
+@empty_without_training_rows(_SCORED_LAUNCH)
+def price_run_from_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Go all the way from zipped CSV deliveries, through Feather, to the cleaned recipe's run."""
+    out_dir = new_work_folder(spark, "archive-run")
+    ledger = convert_archives(spark, load_table(spark, data_dir, "house_zips"), out_dir)
+    if ledger.where(F.col("n_loaded") > 0).isEmpty():
+        raise NoTrainingRowsError("No archive holds a record")
+    return run_price_job(spark, f"{out_dir}/feather", f"{out_dir}/runs", CLEANED).scored_launch()
+
+
 def run_wide_price_job(sales: DataFrame, out_dir: str) -> PriceRun:
     """Offer a predictor every column and every earlier year, and let it infer the kinds.
 

@@ -1,5 +1,6 @@
 """The exact profiles in DuckDB SQL."""
 
+from tablewright.plans.houses import TEXT_COLUMNS
 from tablewright.plans.houses_sql import (
     ALL_FORMS,
     AMOUNT_FORMS,
@@ -10,7 +11,6 @@ from tablewright.plans.houses_sql import (
     parsed,
     trimmed,
 )
-from tablewright.plans.houses import TEXT_COLUMNS
 
 _UNION = " UNION ALL "
 _NAMES = f"SELECT unnest({TEXT_COLUMNS}) AS column_name"
@@ -82,12 +82,15 @@ SELECT coalesce(home_type, '(missing)') AS home_type, upper_bound, count(*) AS n
 FROM (SELECT *, unnest([10000, 43560, 435600]) AS upper_bound FROM typed) GROUP BY 1, 2
 """
 
-JUNK_VALUES = _UNION.join(
+JUNK_VALUES = f"WITH cells AS MATERIALIZED ({_CELLS})" + _UNION.join(
     f"""
-SELECT '{name}' AS column_name, {name} AS raw_value, '{form}' AS value_form, count(*) AS n,
+SELECT column_name, value AS raw_value, '{form}' AS value_form, count(*) AS n,
     min(row_id) AS first_row_id
-FROM house_sales WHERE {junk(name, form)} GROUP BY {name}"""
-    for name, form in ALL_FORMS.items()
+FROM cells
+WHERE column_name IN {[name for name in ALL_FORMS if ALL_FORMS[name] == form]}
+    AND {junk("value", form)}
+GROUP BY column_name, value"""
+    for form in ("money", "area", "number", "date")
 )
 
 FEATURE_TYPES = f"""{WITH_SALES},

@@ -25,6 +25,10 @@ def list_files(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
     )
 
 
+def has_files(spark: SparkSession, path: str, pattern: str) -> bool:
+    return bool(list_files(spark, path, pattern).inputFiles())
+
+
 def entries(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     """The rows of a file table, copied out of Arrow memory one at a time."""
     for batch in batches:

@@ -1,10 +1,14 @@
-"""Input tables, kept side by side in a data folder as ``<name>.parquet``."""
+"""Open input tables. Named ones lie side by side in a data folder as ``<name>.parquet``."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.sources import folders
+from tablewright.sources.csv_files import read_csv
+from tablewright.sources.feather import FEATHER_NAMES, read_feather
+from tablewright.sources.files import has_files
+from tablewright.sources.zipped_csv import read_zipped_csv
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -15,6 +19,17 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def read_any(spark: SparkSession, path: str) -> DataFrame:
+    """Read a file or folder of Feather, zipped CSV, CSV or Parquet, going by the file names."""
+    if has_files(spark, path, FEATHER_NAMES):
+        return read_feather(spark, path)
+    if has_files(spark, path, "*.zip"):
+        return read_zipped_csv(spark, path)
+    if has_files(spark, path, "*.csv"):
+        return read_csv(spark, path)
+    return spark.read.parquet(path)
+
+
 def stream_parquet(
     spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
