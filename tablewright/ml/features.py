@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.dates import DATE_PARTS
 from tablewright.functions.parsing import FORMS, finite_or_null
 from tablewright.functions.text import list_terms, words
-from tablewright.operators.columns import column, parse_columns, require_columns
+from tablewright.operators.columns import column, parse_columns, require_columns, with_column_once
 from tablewright.operators.imputation import clip
 from tablewright.operators.ranking import top_rows
 from tablewright.runtime import map_together, run_together, small_table
@@ -104,9 +104,11 @@ class Featurizer:
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Read the feature columns and add the anchor and both feature vectors."""
+        anchor, dense, vectors = self._vector_columns
         featurized = self._with_numbers(read_kinds(df, self.kinds))
-        for step in self._vector_steps:
-            featurized = featurized.withColumns(step)
+        # Separate steps keep each generated method small enough for the JVM to compile.
+        featurized = with_column_once(featurized, ANCHOR, anchor)
+        featurized = with_column_once(featurized, "_dense", dense).withColumns(vectors)
         for stage in self._token_stages:
             featurized = stage.transform(featurized)
         return featurized
@@ -151,11 +153,13 @@ class Featurizer:
         )
 
     def _with_numbers(self, typed: DataFrame) -> DataFrame:
-        for place, (name, table) in enumerate(self.levels.items()):
+        hashes = F.array(*map(_level_hash, self.levels))
+        typed = with_column_once(typed, "_hashes", hashes)
+        for place, table in enumerate(self.levels.values()):
             schema = f"_hash_{place} long, _rows_{place} long, _mean_{place} double"
             # At most MAX_LEVELS rows of three numbers.
             known = F.broadcast(small_table(typed.sparkSession, table, schema))
-            typed = typed.join(known, _level_hash(name) == F.col(f"_hash_{place}"), "left")
+            typed = typed.join(known, F.get("_hashes", place) == F.col(f"_hash_{place}"), "left")
         return typed.withColumns(self._tamed_numbers)
 
     @cached_property
@@ -172,8 +176,8 @@ class Featurizer:
         return {f"_number_{i}": number.tame(raw(number)) for i, number in enumerate(self.numbers)}
 
     @cached_property
-    def _vector_steps(self) -> list[dict[str, Column]]:
-        """Columns to add, step by step, to get from the tamed numbers to the vectors."""
+    def _vector_columns(self) -> tuple[Column, Column, dict[str, Column]]:
+        """From the tamed numbers: the anchor, then an array of features, then the vectors."""
         numbers = [F.col(name) for name in self._tamed_numbers]
         guesses = [numbers[line.place] * line.slope + line.intercept for line in self.anchors]
         anchor, zero = F.col(ANCHOR), F.lit(0.0)
@@ -189,13 +193,12 @@ class Featurizer:
         second = F.when(lacks_best, F.col("_dense")).otherwise(F.array_repeat(zero, len(dense)))
         size = {"ml_attr": {"num_attrs": 2 * len(dense)}}
         doubled = array_to_vector(F.concat("_dense", second)).alias("_doubled", metadata=size)
-        linear = {"_doubled": doubled, "_tokens": _tokens(self.kinds)} if self.tokens else {}
-        return [
-            {ANCHOR: F.coalesce(*guesses, F.lit(self.label_mean))},
-            {"_dense": F.array(*dense)},
-            {TREE_FEATURES: array_to_vector(F.col("_dense"))},
-            linear or {LINEAR_FEATURES: doubled},
-        ]
+        vectors = {TREE_FEATURES: array_to_vector(F.col("_dense"))}
+        if self.tokens:
+            vectors |= {"_doubled": doubled, "_tokens": _tokens(self.kinds)}
+        else:
+            vectors[LINEAR_FEATURES] = doubled
+        return F.coalesce(*guesses, F.lit(self.label_mean)), F.array(*dense), vectors
 
     @cached_property
     def _token_stages(self) -> list[Transformer]:
@@ -269,7 +272,9 @@ def _column_tokens(place: int, name: str, kind: str) -> Column:
         return F.array(F.concat_ws("=", prefix, column(name)))
     text = F.coalesce(column(name), F.lit(""))
     terms = list_terms(text) if kind == "terms" else F.array_distinct(words(text))
-    return F.transform(terms, lambda term: F.concat(prefix, term))
+    # No term holds a comma. Unlike ``transform``, joining and splitting is compiled.
+    listed = F.concat(prefix, F.array_join(terms, f",{place}:"))
+    return F.split(listed, ",")
 
 
 def _tokens(kinds: Mapping[str, str]) -> Column:

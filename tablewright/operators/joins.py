@@ -66,6 +66,9 @@ def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
 
 
 def _row_bytes(df: DataFrame) -> Column:
+    """About what a row takes in memory: a word per value, plus the length of what varies."""
     sized = columns_of_type(df, StringType, BinaryType, ArrayType, MapType, StructType)
-    lengths = [F.coalesce(F.octet_length(column(name).cast("string")), F.lit(0)) for name in sized]
-    return sum(lengths, F.lit(8 * (len(df.columns) + 1)).cast("long"))
+    lengths = [F.octet_length(column(name).cast("string")) for name in sized]
+    lengths += [F.array_size(column(name)) * 8 for name in columns_of_type(df, ArrayType)]
+    words = F.lit(8 * (len(df.columns) + 1)).cast("long")
+    return sum((F.coalesce(length, F.lit(0)) for length in lengths), words)

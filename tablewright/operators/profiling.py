@@ -185,8 +185,13 @@ def sketch_quantiles(df: DataFrame, percents: Sequence[int], accuracy: int = 2_0
 
 def rows_with_junk(df: DataFrame, forms: Mapping[str, str]) -> DataFrame:
     """The rows with unreadable text, each with ``junk_columns``, the names of those at fault."""
-    faults = [F.when(is_junk(column(name), form), name) for name, form in forms.items()]
-    checked = with_column_once(df, "junk_columns", F.array_compact(F.array(*faults)))
+    # One step per form keeps each generated method small enough for the JVM to compile.
+    checked = df.withColumn("junk_columns", F.array().cast("array<string>"))
+    for form in dict.fromkeys(forms.values()):
+        names = [name for name in forms if forms[name] == form]
+        faults = F.array(*(F.when(is_junk(column(n), form), n).otherwise("") for n in names))
+        found = F.concat("junk_columns", F.array_remove(faults, ""))
+        checked = with_column_once(checked, "junk_columns", found)
     return checked.where(F.size("junk_columns") > 0)
 
 

@@ -38,7 +38,7 @@ def running_totals(
 ) -> DataFrame:
     """Add ``<weight>_below``, the sum over the group's smaller values, and ``<weight>_total``.
 
-    ``counts`` has one row per group and non-null numeric value.
+    ``counts`` has one row per group and non-null numeric value, and is read twice.
     """
     banded = counts.withColumn("_band", magnitude_band(F.col(value)))
     band = [*keys, "_band"]
@@ -56,12 +56,6 @@ def running_totals(
     return join_groups(banded, offsets, band).withColumns(below).drop("_band")
 
 
-def value_counts(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``n`` per group and non-null ``value``."""
-    present = values.where(F.col("value").isNotNull())
-    return present.groupBy(*keys, "value").agg(F.count("*").alias("n"))
-
-
 def summarize_values(
     values: DataFrame,
     keys: Sequence[str],

@@ -8,11 +8,13 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewright.operators.columns import column, fan_out, to_long
+from tablewright.operators.columns import column, to_long
 from tablewright.operators.joins import lookup
 from tablewright.operators.profiling import for_every_column
-from tablewright.operators.ranking import running_totals, summarize_values, value_counts
-from tablewright.runtime import materialize, materialize_and_measure, small_table, spread
+from tablewright.operators.ranking import running_totals, summarize_values
+from tablewright.runtime import materialize, materialize_and_measure, run_together, small_table
+
+Pair = tuple[str, str]
 
 # Keeps values that differ from a fence only by rounding on its inner side.
 _FENCE_SLACK = 1e-6
@@ -97,49 +99,69 @@ def correlations(df: DataFrame, label: str) -> DataFrame:
     ``pearson`` is given for all pairs and ``spearman`` for those with ``label``. Both are null
     where either column is constant.
     """
-    names = sorted(df.columns)
-    numbers = materialize(spread(df.select(F.array(*map(column, names)).alias("_row"))))
-    pairs = list(combinations(range(len(names)), 2))
-    with_label = [number for number, pair in enumerate(pairs) if names.index(label) in pair]
-
-    def paired_values(pair_numbers: Sequence[int]) -> DataFrame:
-        def value(side: int) -> Column:
-            return F.get("_row", F.get(F.lit([pair[side] for pair in pairs]), "pair_no"))
-
-        repeated = numbers.withColumn("pair_no", F.explode(F.lit(list(pair_numbers))))
-        return repeated.select("pair_no", value(0).alias("x"), value(1).alias("y")).dropna()
-
-    pearson = _correlate(paired_values(range(len(pairs))), "pearson")
-    spearman = _correlate(_as_mean_ranks(paired_values(with_label)), "spearman").drop("n")
-    roster = small_table(
-        df.sparkSession,
-        [(number, names[a], names[b]) for number, (a, b) in enumerate(pairs)],
-        "pair_no int, column_a string, column_b string",
-    )
-    return (
-        roster.join(F.broadcast(pearson), "pair_no", "left")
-        .join(F.broadcast(spearman), "pair_no", "left")
-        .fillna(0, ["n"])
-        .drop("pair_no")
+    spark, numbers = df.sparkSession, materialize(df)
+    pairs = list(combinations(sorted(df.columns), 2))
+    linear, by_rank = run_together(
+        spark, lambda: _pearson(numbers, pairs), lambda: _spearman_with(numbers, label)
     )
+    rows = [
+        (*pair, *linear.get(pair, (0, None)), by_rank.get(pair, by_rank.get(pair[::-1])))
+        for pair in pairs
+    ]
+    schema = "column_a string, column_b string, n long, pearson double, spearman double"
+    return small_table(spark, rows, schema)
 
 
-def _correlate(points: DataFrame, name: str) -> DataFrame:
+def _pearson(numbers: DataFrame, pairs: list[Pair]) -> dict[Pair, tuple[int, float | None]]:
     # Rounding leaves a constant column a tiny variance, so constancy is judged by the extremes.
     varies = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
     ratio = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
-    return points.groupBy("pair_no").agg(F.count("*").alias("n"), F.when(varies, ratio).alias(name))
-
-
-def _as_mean_ranks(points: DataFrame) -> DataFrame:
-    """Replace ``x`` and ``y`` by their ranks within the pair; ties share their mean rank."""
-    scope = ["pair_no", "axis"]
-    values = fan_out(points, "axis", x={"value": F.col("x")}, y={"value": F.col("y")})
-    mean_rank = F.col("n_below") + (F.col("n") + 1) / 2
-    totals = running_totals(value_counts(values, scope), scope, ["n"])
-    ranks = materialize(totals.select(*scope, "value", mean_rank.alias("rank")))
-    for axis in ("x", "y"):
-        table = ranks.where(F.col("axis") == axis).drop("axis").withColumnRenamed("value", axis)
-        ranked = lookup(points, table, ["pair_no", axis], "inner")
-        points = ranked.drop(axis).withColumnRenamed("rank", axis)
-    return points
+
+    def side(which: int) -> Column:
+        places = F.lit([numbers.columns.index(pair[which]) for pair in pairs])
+        return F.get("values", F.get(places, "pair_no"))
+
+    sums = (
+        numbers.select(F.array(*map(column, numbers.columns)).alias("values"))
+        .withColumn("pair_no", F.explode(F.sequence(F.lit(0), F.lit(len(pairs) - 1))))
+        .select("pair_no", side(0).alias("x"), side(1).alias("y"))
+        .dropna()
+        .groupBy("pair_no")
+        .agg(F.count("*"), F.when(varies, ratio))
+    )
+    return {pairs[number]: (n, value) for number, n, value in sums.collect()}
+
+
+def _spearman_with(numbers: DataFrame, label: str) -> dict[Pair, float | None]:
+    """Rank correlations of each other column with the label; ties share their mean rank.
+
+    Each column has its own rows, and so its own ranks of the label. One join brings them all onto
+    the rows. The column's ranks need none, since equal values can be summed before ranking.
+    """
+    others = [name for name in numbers.columns if name != label]
+    rows = numbers.select(column(label).alias("y"), F.array(*map(column, others)).alias("xs"))
+    rows = rows.dropna(subset="y")
+    present = {f"n{place}": F.count(F.get("xs", place)) for place in range(len(others))}
+
+    def centred_rank(count: str) -> Column:
+        return F.col(f"{count}_below") + (F.col(count) - F.col(f"{count}_total")) / 2
+
+    labels = materialize(rows.groupBy("y").agg(*(n.alias(name) for name, n in present.items())))
+    label_ranks = running_totals(labels, [], list(present), "y").select(
+        "y", F.array(*map(centred_rank, present)).alias("y_ranks")
+    )
+    y_rank, x_rank = F.get("y_ranks", "place"), centred_rank("n")
+    values = materialize(
+        lookup(rows, label_ranks, ["y"], "inner")
+        .select("y_ranks", F.posexplode("xs").alias("place", "value"))
+        .dropna(subset="value")
+        .groupBy("place", "value")
+        .agg(F.count("*").alias("n"), F.sum(y_rank).alias("y"), F.sum(y_rank * y_rank).alias("yy"))
+    )
+    scale = F.sqrt(F.sum(F.col("n") * x_rank * x_rank) * F.sum("yy"))
+    sums = (
+        running_totals(values, ["place"], ["n"])
+        .groupBy("place")
+        .agg(F.try_divide(F.sum(x_rank * F.col("y")), scale))
+    )
+    return {(label, others[place]): value for place, value in sums.collect()}

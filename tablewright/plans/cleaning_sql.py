@@ -8,7 +8,7 @@ _DESCRIPTION = "raw.home_type, raw.year_built, raw.bedrooms, raw.bathrooms"
 
 MONEY_IN_DOLLARS = f"""{WITH_SALES}
 SELECT row_id, {each("t.{0}", MONEY)},
-    {" + ".join(junk(f"raw.{name}", "money") + "::INT" for name in MONEY)} AS n_junk
+    {" + ".join(junk(name) + "::INT" for name in MONEY)} AS n_junk
 FROM typed t JOIN house_sales raw USING (row_id)
 """
 
@@ -16,7 +16,7 @@ AREAS_IN_SQUARE_FEET = f"""{WITH_SALES}
 SELECT row_id, t.livable_area, t.lot_size,
     coalesce(contains(raw.lot_size, 'Acres'), false) AS lot_in_acres,
     coalesce(t.lot_size < 10 OR t.lot_size > 1e4, false) AS lot_outlier,
-    {junk("raw.livable_area", "area")}::INT + {junk("raw.lot_size", "area")}::INT AS n_junk
+    {junk("livable_area")}::INT + {junk("lot_size")}::INT AS n_junk
 FROM typed t JOIN house_sales raw USING (row_id)
 """
 

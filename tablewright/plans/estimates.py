@@ -34,10 +34,10 @@ _BLEND = (
 )
 
 
-def current_estimates(estimates: DataFrame, *carried: str) -> DataFrame:
+def current_estimates(estimates: DataFrame) -> DataFrame:
     """``prediction`` per model and row, null if withdrawn; works on a batch or a stream."""
     newest = finite_or_null(F.max_by("log_price", "estimate_id"))
-    return estimates.groupBy("model_name", "row_id", *carried).agg(newest.alias("prediction"))
+    return estimates.groupBy("model_name", "row_id").agg(newest.alias("prediction"))
 
 
 def estimate_errors(estimates: DataFrame, labelled: DataFrame) -> DataFrame:

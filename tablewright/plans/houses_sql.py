@@ -51,7 +51,7 @@ def _date(text: str) -> str:
     month, day, year = (f"split_part({text}, '/', {place})" for place in (1, 2, 3))
     century = f"CASE WHEN length({year}) = 4 THEN '' WHEN {year} >= '69' THEN '19' ELSE '20' END"
     return f"""TRY_CAST(CASE
-        WHEN {text} LIKE '0000-%' OR {text} LIKE '%/0000' THEN NULL
+        WHEN regexp_matches({text}, '^0000-|/0000$') THEN NULL
         WHEN regexp_full_match({text}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN {text}
         WHEN regexp_full_match({text}, '[0-9]{{1,2}}/[0-9]{{1,2}}/([0-9]{{2}}|[0-9]{{4}})')
         THEN {century} || {year} || '-' || {month} || '-' || {day} END AS DATE)"""
@@ -67,10 +67,12 @@ def parsed(text: str, form: str) -> str:
     return f"CASE WHEN regexp_full_match({bare}, '{decimal}') AND isfinite({value}) THEN {value} END"
 
 
-def junk(text: str, form: str) -> str:
+def junk(name: str) -> str:
+    """Whether a column is junk, in a join of the ``raw`` row with its typed row ``t``."""
+    form = ALL_FORMS[name]
     blanks = "('')" if form == "date" else "('', 'nan')"
-    is_filled = f"lower({_bare(text, form)}) NOT IN {blanks}"
-    return f"coalesce({is_filled} AND ({parsed(text, form)}) IS NULL, false)"
+    is_filled = f"lower({_bare(f'raw.{name}', form)}) NOT IN {blanks}"
+    return f"coalesce({is_filled} AND t.{name} IS NULL, false)"
 
 
 def typed(table: str) -> str:

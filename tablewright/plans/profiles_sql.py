@@ -82,15 +82,12 @@ SELECT coalesce(home_type, '(missing)') AS home_type, upper_bound, count(*) AS n
 FROM (SELECT *, unnest([10000, 43560, 435600]) AS upper_bound FROM typed) GROUP BY 1, 2
 """
 
-JUNK_VALUES = f"WITH cells AS MATERIALIZED ({_CELLS})" + _UNION.join(
+JUNK_VALUES = WITH_SALES + _UNION.join(
     f"""
-SELECT column_name, value AS raw_value, '{form}' AS value_form, count(*) AS n,
+SELECT '{name}' AS column_name, raw.{name} AS raw_value, '{form}' AS value_form, count(*) AS n,
     min(row_id) AS first_row_id
-FROM cells
-WHERE column_name IN {[name for name in ALL_FORMS if ALL_FORMS[name] == form]}
-    AND {junk("value", form)}
-GROUP BY column_name, value"""
-    for form in ("money", "area", "number", "date")
+FROM typed t JOIN house_sales raw USING (row_id) WHERE {junk(name)} GROUP BY raw.{name}"""
+    for name, form in ALL_FORMS.items()
 )
 
 FEATURE_TYPES = f"""{WITH_SALES},

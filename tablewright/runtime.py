@@ -28,6 +28,9 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.session.timeZone": "UTC",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        # The JVM only interprets longer methods, which is slower than not fusing the stage.
+        "spark.sql.codegen.hugeMethodLimit": "8000",
         # Recording the Python call site of every expression triples the cost of building plans.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }

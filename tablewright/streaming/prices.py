@@ -57,11 +57,12 @@ def launch_error_job(estimates: DataFrame, sales: DataFrame, out_dir: str) -> Da
 
     def apply(revised: DataFrame) -> None:
         error = (F.col("prediction") - F.col("label")).alias("error")
-        sale_errors.upsert(revised.select("model_name", "row_id", "sold_on", error))
+        scored = revised.join(labels, "row_id")
+        sale_errors.upsert(scored.select("model_name", "row_id", "sold_on", error))
         launch_error_table(spark, out_dir).replace(_daily_errors(sale_errors.read()))
 
-    current = current_estimates(estimates.join(labels, "row_id"), "sold_on", "label")
-    return apply_updates(current, out_dir, apply)
+    # Labels join after the aggregate, where a much-revised sale is one row per model.
+    return apply_updates(current_estimates(estimates), out_dir, apply)
 
 
 def stream_launch_error(spark: SparkSession, data_dir: str) -> DataFrame:
