@@ -8,7 +8,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.ml.auto import AutoPredictor, auto_fit
 from tablewright.ml.predictor import UnusablePredictorError
@@ -24,6 +24,7 @@ from tablewright.streaming.sinks import catch_up
 
 RECIPES = {recipe.name: recipe for recipe in (BASELINE, CLEANED)}
 SPLIT_DATES = ("train_start", "test_start", "test_end")
+STREAMS = ("archives", "rescrapes", "missing-values", "listings", "estimates", "demand")
 
 
 def convert(spark: SparkSession, args: Namespace) -> None:
@@ -97,7 +98,7 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     if needed and not getattr(args, needed):
         raise ValueError(f"The {args.job} stream needs --{needed.replace('_', '-')}")
 
-    def arriving(schema: str):
+    def arriving(schema: str) -> DataFrame:
         return stream_parquet(spark, args.folder, schema, args.files_per_batch)
 
     match args.job:
@@ -108,11 +109,12 @@ def stream(spark: SparkSession, args: Namespace) -> None:
         case "missing-values":
             job = scrapes.missing_value_job(arriving(scrapes.RESCRAPES), args.out_dir)
         case "listings":
-            job = prices.score_listings_job(arriving(prices.LISTINGS), args.run_folder, args.out_dir)
+            listings = arriving(prices.LISTINGS)
+            job = prices.score_listings_job(listings, args.run_folder, args.out_dir)
         case "estimates":
             sales = open_sales(spark, args.sales)
             job = prices.launch_error_job(arriving(prices.ESTIMATES), sales, args.out_dir)
-        case _:
+        case "demand":
             job = loads.weekly_demand_job(arriving(loads.LOADS), args.out_dir)
     if args.follow:
         job.start().awaitTermination()
@@ -153,9 +155,7 @@ def build_parser() -> ArgumentParser:
     add(predict, "run_folder", "table", "out_dir")
     add(forecast, "history", "requests", "out_dir")
     streaming = add(stream)
-    streaming.add_argument(
-        "job", choices=["archives", "rescrapes", "missing-values", "listings", "estimates", "demand"]
-    )
+    streaming.add_argument("job", choices=STREAMS)
     streaming.add_argument("folder")
     streaming.add_argument("out_dir")
     streaming.add_argument("--run-folder", help="the predictor that prices listings")

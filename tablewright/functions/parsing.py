@@ -66,7 +66,7 @@ def parse_area(text: Column, errors: str = "coerce") -> Column:
 
 
 def parse_date(text: Column, formats: Sequence[str] = ()) -> Column:
-    """A day written as ``yyyy-MM-dd`` or month/day/year, else in the first fitting of ``formats``."""
+    """A day written as ``yyyy-MM-dd`` or month/day/year, else in one of ``formats``."""
     others = [F.try_to_date(trim_space(text), pattern) for pattern in formats]
     return F.coalesce(_date(text), *others)
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import asdict, dataclass, replace
+from itertools import zip_longest
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
@@ -48,7 +49,7 @@ class Calendar:
 
     def waves(self) -> list[Column]:
         if self.last_day - self.first_day < _MIN_DAYS_FOR_WAVES:
-            return [F.lit(0.0)] * len(_WAVES)
+            return []
         angle = F.unix_date("sale_date") * (2 * math.pi / _DAYS_PER_YEAR)
         return [shape(angle * speed) for speed in (1, 2) for shape in (F.sin, F.cos)]
 
@@ -63,7 +64,8 @@ class Calendar:
         """Add the ``calendar`` factor and the waves of each row's ``sale_date``."""
         exponent = sum(term * weight for term, weight in zip(self.terms(), self.weights))
         factor = F.exp(clip(exponent, -_MAX_LOG_FACTOR, _MAX_LOG_FACTOR))
-        return df.withColumns({"calendar": factor} | dict(zip(_WAVES, self.waves())))
+        waves = dict(zip_longest(_WAVES, self.waves(), fillvalue=F.lit(0.0)))
+        return df.withColumns({"calendar": factor} | waves)
 
 
 @dataclass(frozen=True)
@@ -164,7 +166,8 @@ def _fit_calendar(days: DataFrame, blank: Calendar) -> Calendar:
         .withColumn("features", array_to_vector(F.array(*blank.terms())))
     )
     ridge = LinearRegression(weightCol="weight", regParam=1e-4, standardization=False)
-    return replace(blank, weights=tuple(ridge.fit(materialize(daily)).coefficients.toArray().tolist()))
+    weights = ridge.fit(materialize(daily)).coefficients
+    return replace(blank, weights=tuple(weights.toArray().tolist()))
 
 
 def _series_sums(days: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.dates import DATE_PARTS
-from tablewright.functions.parsing import FORMS, finite_or_null
+from tablewright.functions.parsing import FORMS
 from tablewright.functions.text import list_terms, words
 from tablewright.operators.columns import column, parse_columns, require_columns, with_column_once
 from tablewright.operators.imputation import clip
@@ -41,6 +41,7 @@ _LEVEL_KINDS = ("category", "code")
 _LEVEL_PRIOR_ROWS = 20
 _MIN_TOKEN_ROWS = 20
 _FENCE_REACH = 0.75
+_LARGEST_NUMBER = 1e100
 _MAX_ANCHORS = 3
 _MIN_ANCHOR_ROWS = 10
 _MIN_ANCHOR_R2 = 0.2
@@ -116,7 +117,8 @@ class Featurizer:
     def prepared(self, df: DataFrame, label: str) -> DataFrame:
         """Of the result of ``transform``, only the label and what models read."""
         means = (f"_mean_{place}" for place in range(len(self.levels)))
-        return self.transform(df).select(column(label), ANCHOR, TREE_FEATURES, LINEAR_FEATURES, *means)
+        inputs = [ANCHOR, TREE_FEATURES, LINEAR_FEATURES, *means]
+        return self.transform(df).select(column(label), *inputs)
 
     def group_mean(self, name: str) -> Column:
         """After ``transform``: the mean label of the row's category, or of all rows if unseen."""
@@ -181,19 +183,21 @@ class Featurizer:
         numbers = [F.col(name) for name in self._tamed_numbers]
         guesses = [numbers[line.place] * line.slope + line.intercept for line in self.anchors]
         anchor, zero = F.col(ANCHOR), F.lit(0.0)
-        dense = [anchor - self.label_mean, *(F.coalesce(g - anchor, zero) for g in guesses[1:])]
+        dense = [anchor - self.label_mean]
         for value, number in zip(numbers, self.numbers):
             dense.append(F.coalesce(value - number.median, zero))
             # The parts of a date go missing together, so one mark serves them all.
             if number.part in ("value", "epoch_day"):
                 dense.append(F.isnull(value).cast("double"))
 
+        # Trees cannot subtract, so they are told how far the other guesses are from the anchor.
+        doubts = F.array(*(F.coalesce(guess - anchor, zero) for guess in guesses[1:]))
+        vectors = {TREE_FEATURES: array_to_vector(F.concat("_dense", doubts))}
         # A linear model gets a second set of weights for the rows that lack the best number.
         lacks_best = guesses[0].isNull() if guesses else F.lit(False)
         second = F.when(lacks_best, F.col("_dense")).otherwise(F.array_repeat(zero, len(dense)))
         size = {"ml_attr": {"num_attrs": 2 * len(dense)}}
         doubled = array_to_vector(F.concat("_dense", second)).alias("_doubled", metadata=size)
-        vectors = {TREE_FEATURES: array_to_vector(F.col("_dense"))}
         if self.tokens:
             vectors |= {"_doubled": doubled, "_tokens": _tokens(self.kinds)}
         else:
@@ -211,6 +215,7 @@ class Featurizer:
         ]
 
     def _fit_anchors(self, typed: DataFrame, label: str) -> list[AnchorLine]:
+        """The lines that leave least of the label unexplained, best first."""
         if not self.numbers:
             return []
         numbers = F.array(*(f"_number_{place}" for place in range(len(self.numbers))))
@@ -233,7 +238,8 @@ class Featurizer:
             slope = line.covariance / line.var_x
             explained = slope * line.covariance
             if explained >= _MIN_ANCHOR_R2 * line.var_y:
-                fit = AnchorLine(line.place, _steady(slope), _steady(line.mean_y - slope * line.mean_x))
+                intercept = line.mean_y - slope * line.mean_x
+                fit = AnchorLine(line.place, _steady(slope), _steady(intercept))
                 ranked.append((_steady(line.var_y - explained), line.place, fit))
         return [fit for _, _, fit in sorted(ranked)[:_MAX_ANCHORS]]
 
@@ -256,7 +262,7 @@ def _steady(value: float) -> float:
 
 def _raw_number(number: Number) -> Column:
     if number.part == "value":
-        return finite_or_null(column(number.source))
+        return F.when(F.abs(column(number.source)) < _LARGEST_NUMBER, column(number.source))
     return DATE_PARTS[number.part](column(number.source)).cast("double")
 
 
@@ -283,6 +289,7 @@ def _tokens(kinds: Mapping[str, str]) -> Column:
 
 
 def _fit_tokens(typed: DataFrame, kinds: Mapping[str, str]) -> list[str]:
+    """Each column's most frequent categories, terms or words."""
     limits = [MAX_TOKENS.get(kind, 0) for kind in kinds.values()]
     if not any(limits):
         return []
@@ -298,6 +305,8 @@ def _fit_tokens(typed: DataFrame, kinds: Mapping[str, str]) -> list[str]:
 
 
 def _fit_levels(typed: DataFrame, label: str, kinds: Mapping[str, str]) -> dict[str, list]:
+    """Mean labels of each category column's commonest values; rarer ones get the overall mean."""
+
     def most_frequent(name: str) -> list[tuple[int, int, float]]:
         groups = typed.groupBy(_level_hash(name).alias("hash")).agg(
             F.count("*").alias("n"), F.avg(column(label))
@@ -311,6 +320,7 @@ def _fit_levels(typed: DataFrame, label: str, kinds: Mapping[str, str]) -> dict[
 
 
 def _fit_numbers(typed: DataFrame, kinds: Mapping[str, str]) -> list[Number]:
+    """The numbers and date parts that vary, each with its scale."""
     offered = [
         Number(name, part)
         for name, kind in kinds.items()
@@ -325,12 +335,13 @@ def _fit_numbers(typed: DataFrame, kinds: Mapping[str, str]) -> list[Number]:
         .agg(F.percentile_approx("x", [0.0, 0.01, 0.5, 0.99, 1.0], 2000).alias("quantiles"))
         .where(F.get("quantiles", 0) < F.get("quantiles", 4))
     )
-    return [_with_scale(offered[place], *quantiles) for place, quantiles in sorted(sketches.collect())]
+    return [_with_scale(offered[row.place], *row.quantiles) for row in sorted(sketches.collect())]
 
 
 def _with_scale(
     number: Number, least: float, low: float, median: float, high: float, most: float
 ) -> Number:
+    """Fence the number well outside its 1st and 99th percentiles; log it if it leans right."""
     if low == high:
         low, high = least, most
     log = number.part == "value" and low > 0 and high - median > 1.5 * (median - low)

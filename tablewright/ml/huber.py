@@ -17,6 +17,7 @@ from tablewright.runtime import cached, materialize, materialize_and_measure
 
 SHARD_POINTS = 100_000
 
+_LINE = ("intercept", "slope", "mean_loss")
 _MAX_STEPS = 500
 _SETTLED_GAIN = 1e-14
 
@@ -43,18 +44,18 @@ def fit_huber_lines(
 
     def solve(shard: pa.Table) -> pa.Table:
         x, y, n = (shard[name].to_numpy() for name in ("x", "y", "n"))
-        line = dict(zip(("intercept", "slope", "mean_loss"), _best_line(x, y, n / n.sum(), delta)))
+        line = dict(zip(_LINE, _best_line(x, y, n / n.sum(), delta)))
         return pa.Table.from_pylist([{key: shard[key][0].as_py(), "n": int(n.sum()), **line}])
 
     n = F.col("n")
     lines, split = materialize_and_measure(
         sized.withColumn("shard", F.pmod(F.xxhash64("x", "y"), "n_shards"))
         .groupBy(key, "shard")
-        .applyInArrow(solve, f"{key} string, n long, intercept double, slope double, mean_loss double")
+        .applyInArrow(solve, f"{key} string, n long, " + ", ".join(f"{c} double" for c in _LINE))
         .groupBy(key)
         .agg(
             F.sum(n).alias("n"),
-            *(_mean(F.col(c), n).alias(c) for c in ("intercept", "slope", "mean_loss")),
+            *(_mean(F.col(c), n).alias(c) for c in _LINE),
             (F.count("*") > 1).alias("is_split"),
         ),
         any=F.bool_or("is_split"),
@@ -71,6 +72,7 @@ def _mean(value: Column, weight: Column) -> Column:
 
 
 def _refine(points: DataFrame, lines: DataFrame, key: str, delta: float) -> DataFrame:
+    """Shift and turn every line by a weighted fit to its residuals, until none moves."""
     x, n = F.col("x"), F.col("n")
     residual = F.col("y") - F.col("intercept") - F.col("slope") * x
     inner = F.least(F.abs(residual), F.lit(delta))
@@ -78,7 +80,8 @@ def _refine(points: DataFrame, lines: DataFrame, key: str, delta: float) -> Data
 
     mean_x, shift = _mean(x, weight), _mean(residual, weight)
     variance = _mean(x * x, weight) - mean_x * mean_x
-    turn = F.coalesce(F.try_divide(_mean(x * residual, weight) - mean_x * shift, variance), F.lit(0))
+    covariance = _mean(x * residual, weight) - mean_x * shift
+    turn = F.coalesce(F.try_divide(covariance, variance), F.lit(0.0))
     for _ in range(_MAX_STEPS):
         lines, progress = materialize_and_measure(
             lookup(points, lines.select(key, "intercept", "slope"), [key], "inner")

@@ -29,7 +29,8 @@ def tree(**settings) -> Estimator:
 
 
 def forest(**settings) -> Estimator:
-    return RandomForestRegressor(**_TREES | {"numTrees": 16, "maxDepth": 6, "seed": SEED} | settings)
+    defaults = {"numTrees": 16, "maxDepth": 6, "seed": SEED}
+    return RandomForestRegressor(**_TREES | defaults | settings)
 
 
 def boosted(**settings) -> Estimator:

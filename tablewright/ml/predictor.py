@@ -5,6 +5,8 @@ from __future__ import annotations
 import platform
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field
+from functools import partial
+from itertools import chain
 
 from pyspark.ml import Model, regression
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 from tablewright import __version__
 from tablewright.ml.features import ANCHOR, Featurizer
 from tablewright.operators.columns import column, require_columns
-from tablewright.runtime import map_together
+from tablewright.runtime import map_together, run_together
 from tablewright.sources import folders
 
 GLOBAL_MEAN = "global_mean"
@@ -61,9 +63,11 @@ class Predictor:
     def predict(self, df: DataFrame, output: str = "prediction") -> DataFrame:
         """Add a finite prediction to each row of a batch or stream, raw or parsed."""
         require_columns(df, self.features)
-        packed = df.select(F.struct("*").alias("_input"), *map(column, self.features))
-        scored, predictions = self.apply_models(self.featurizer.transform(packed), [ENSEMBLE])
-        return scored.select("_input.*", predictions[ENSEMBLE].alias(output))
+        # The featurizer parses its columns in place, so the input travels beside them as copies.
+        copies = {f"_input_{place}": column(name) for place, name in enumerate(df.columns)}
+        rows = df.withColumns(copies).select(*copies, *map(column, self.features))
+        scored, predictions = self.apply_models(self.featurizer.transform(rows), [ENSEMBLE])
+        return scored.select(*copies, predictions[ENSEMBLE]).toDF(*df.columns, output)
 
     def apply_models(
         self, featurized: DataFrame, names: Iterable[str]
@@ -84,12 +88,13 @@ class Predictor:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write into a folder that holds no predictor yet. The manifest, written last, seals it."""
-        layout = {
-            name: [[f"models/{place}-{i}", type(model).__name__] for i, model in enumerate(stages)]
-            for place, (name, stages) in enumerate(self.models.items())
-        }
-        stored = [pair for name in layout for pair in zip(self.models[name], layout[name])]
-        map_together(spark, lambda pair: pair[0].save(f"{folder}/{pair[1][0]}"), stored)
+        layout, writes = {name: [] for name in self.models}, []
+        for name, stages in self.models.items():
+            for model in stages:
+                path = f"models/{len(writes)}"
+                layout[name].append({"path": path, "type": type(model).__name__})
+                writes.append(partial(model.save, f"{folder}/{path}"))
+        run_together(spark, *writes)
         folders.write_json(spark, f"{folder}/features.json", self.featurizer.to_dict())
         manifest = {
             "format_version": FORMAT_VERSION,
@@ -108,13 +113,15 @@ class Predictor:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Predictor:
+        """Read what ``save`` wrote, refusing a folder that is incomplete or of another format."""
+
         def require(*parts: str) -> None:
             for part in parts:
                 if not folders.exists(spark, f"{folder}/{part}"):
                     raise UnusablePredictorError(f"{folder} is incomplete: it lacks {part}")
 
-        def load_stages(stages: list[list[str]]) -> list[Model]:
-            return [getattr(regression, kind).load(f"{folder}/{path}") for path, kind in stages]
+        def load_stages(stages: list[dict[str, str]]) -> list[Model]:
+            return [getattr(regression, s["type"]).load(f"{folder}/{s['path']}") for s in stages]
 
         require("manifest.json", "features.json")
         manifest = folders.read_json(spark, f"{folder}/manifest.json")
@@ -123,8 +130,8 @@ class Predictor:
                 f"{folder} has format {manifest.get('format_version')}, not {FORMAT_VERSION}"
             )
         layout = manifest["models"]
-        for stages in layout.values():
-            require(*(f"{path}/{part}" for path, _ in stages for part in ("metadata", "data")))
+        for stage in chain.from_iterable(layout.values()):
+            require(f"{stage['path']}/metadata", f"{stage['path']}/data")
         return cls(
             manifest["label"],
             Featurizer.from_dict(folders.read_json(spark, f"{folder}/features.json")),

@@ -1,8 +1,7 @@
-"""Model selection beyond one holdout: stacking, settings search and early stopping."""
+"""Model selection beyond one holdout: trials on chosen rows, and stacking across folds."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -11,19 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.metrics import root_mean_square
-from tablewright.ml import learners
-from tablewright.ml.features import ANCHOR, TREE_FEATURES
-from tablewright.ml.learners import CORRECTION
-from tablewright.ml.predictor import GLOBAL_MEAN, FitSummary, Predictor
-from tablewright.ml.training import NoTrainingRowsError, TrainingSet, training_set
+from tablewright.ml.predictor import GLOBAL_MEAN
+from tablewright.ml.training import NoTrainingRowsError, training_set
 from tablewright.operators.columns import column, union_all
-from tablewright.runtime import (
-    cached,
-    map_together,
-    materialize,
-    materialize_and_measure,
-    run_together,
-)
+from tablewright.runtime import map_together, materialize, materialize_and_measure, run_together
 
 
 @dataclass(frozen=True)
@@ -34,6 +24,10 @@ class Trial:
     n_held_out: int
     rmse: dict[str, float]
 
+    def errors(self, name: str) -> tuple[float | None, float | None]:
+        """The error of the mean fitting label, and that of the named model."""
+        return self.rmse.get(GLOBAL_MEAN), self.rmse.get(name)
+
 
 def run_trial(
     fitting: DataFrame,
@@ -101,62 +95,3 @@ def stack_two(predictions: DataFrame, first: str, second: str, label: str, fold:
     share = 0.5 if best["share"] is None else min(max(best["share"], 0.0), 1.0)
     mix = F.col(first) * share + F.col(second) * (1 - share)
     return stored.withColumn("stacked_prediction", mix)
-
-
-@dataclass(frozen=True)
-class BoostingRun:
-    """Fitting and validation error after each tree, and the predictor as of the best one."""
-
-    curve: list[tuple[float, float]]
-    best_size: int
-    predictor: Predictor
-
-
-def boost_until_stale(
-    data: TrainingSet,
-    validation: DataFrame,
-    max_trees: int = 50,
-    patience: int = 5,
-) -> BoostingRun:
-    """Add trees until ``patience`` of them in a row bring no new lowest validation error.
-
-    Spark's own early stopping gives up at the first setback, and a fitted model cannot be
-    continued. So trees are fitted in stages, each on what the earlier stages left unexplained.
-    """
-    correction = (column(data.label) - F.col(ANCHOR)).alias(CORRECTION)
-    held_out = data.featurizer.transform(validation).select(TREE_FEATURES, correction)
-    curve, stages, best_size = [], [], 0
-
-    def is_done() -> bool:
-        return len(curve) >= min(max_trees, best_size + patience)
-
-    def fit_stage(rows: DataFrame, start: int, size: int):
-        return learners.boosted(maxIter=size, predictionCol=f"_from_{start}").fit(rows)
-
-    def unexplained(model, rows: DataFrame) -> DataFrame:
-        left = (F.col(CORRECTION) - F.col(model.getPredictionCol())).alias(CORRECTION)
-        return materialize(model.transform(rows).select(TREE_FEATURES, left))
-
-    spark, sides = validation.sparkSession, [data.vectors, held_out]
-    with cached(held_out):
-        while not is_done():
-            if stages:
-                sides = map_together(spark, lambda rows: unexplained(stages[-1][2], rows), sides)
-            start = len(curve)
-            model = fit_stage(sides[0], start, min(2 * patience, max_trees - start))
-            stages.append((start, sides[0], model))
-            losses = map_together(spark, lambda r: model.evaluateEachIteration(r, "squared"), sides)
-            for fit_loss, val_loss in zip(*losses):
-                if not is_done():
-                    curve.append((math.sqrt(fit_loss), math.sqrt(val_loss)))
-                    if best_size == 0 or curve[-1][1] < curve[best_size - 1][1]:
-                        best_size = len(curve)
-
-    *whole, (start, rows, last) = [stage for stage in stages if stage[0] < best_size]
-    if start + last.getNumTrees > best_size:
-        # Fitting repeats exactly, so a shorter refit gives the stage's first trees.
-        last = fit_stage(rows, start, best_size - start)
-    models = {"boosted": [*(model for _, _, model in whole), last]}
-    summary = FitSummary(data.n_rows, rmse_val={"boosted": curve[best_size - 1][1]})
-    predictor = Predictor(data.label, data.featurizer, models, {"boosted": 1.0}, summary)
-    return BoostingRun(curve, best_size, predictor)

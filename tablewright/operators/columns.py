@@ -84,12 +84,13 @@ def with_column_once(df: DataFrame, name: str, value: Column) -> DataFrame:
 
     Catalyst pushes a filter below a projection by copying the expression into every comparison.
     It does not do that through a generator, and a one-element ``explode`` costs next to nothing.
+    A generator also starts a new method in the generated code.
     """
     return df.withColumn(name, F.explode(F.array(value)))
 
 
 def expand_date(df: DataFrame, name: str, prefix: str | None = None) -> DataFrame:
-    """Add the calendar parts of a date column as ``<prefix>_year``, ``<prefix>_month`` and so on."""
+    """Add a date's calendar parts as ``<prefix>_year``, ``<prefix>_month`` and so on."""
     parts = date_parts(column(name))
     return df.withColumns({f"{prefix or name}_{part}": value for part, value in parts.items()})
 

@@ -92,7 +92,7 @@ def word_vocabulary(train: DataFrame, name: str, size: int) -> list[str]:
 
 
 def word_counts(df: DataFrame, id_col: str, name: str, vocabulary: Sequence[str]) -> DataFrame:
-    """Per row and vocabulary term in its text: ``term``, ``term_no`` (from 1) and its count ``n``."""
+    """Per row and vocabulary term that it holds: ``term``, ``term_no`` (from 1) and count ``n``."""
     numbered = small_table(df.sparkSession, enumerate(vocabulary, 1), "term_no int, term string")
     # Each row counts its own terms into a sparse vector, so nothing is shuffled. The counter needs
     # at least one term, and no text contains the empty one.

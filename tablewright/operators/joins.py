@@ -16,7 +16,7 @@ from tablewright.operators.columns import column, columns_of_type
 from tablewright.runtime import materialize_and_measure
 
 BROADCAST_BYTES_SETTING = "spark.tablewright.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 << 20
+DEFAULT_BROADCAST_BYTES = 32 << 20
 
 _HOT_KEY_SAMPLE = 0.05
 _SALTS_PER_PARTITION = 4

@@ -17,6 +17,7 @@ from tablewright.operators.columns import (
     columns_of_type,
     drop_columns,
     nan_as_null,
+    select_by_type,
     text_columns,
     to_long,
     with_column_once,
@@ -217,5 +218,5 @@ def for_every_column(report: DataFrame, names: Sequence[str], zero: Sequence[str
 
 
 def _as_doubles(df: DataFrame) -> DataFrame:
-    names = columns_of_type(df, NumericType)
-    return df.select(*(nan_as_null(df, name).cast("double").alias(name) for name in names))
+    numbers = select_by_type(df, NumericType)
+    return numbers.withColumns({n: nan_as_null(df, n).cast("double") for n in numbers.columns})

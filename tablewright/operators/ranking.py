@@ -14,10 +14,12 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablewright.functions.metrics import mean_square_around
 from tablewright.operators.joins import join_groups, lookup
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
+_MOMENTS = ("mean_value", "stddev_value", "min_value", "max_value")
 _BANDS_PER_DOUBLING = 1024
 _LOWEST_EXPONENT = -1075
 _HIGHEST_EXPONENT = 1024
@@ -70,37 +72,14 @@ def summarize_values(
 
     ``values`` is read twice: to count the bands, and to sort the few that hold a quantile.
     """
-    value, n, n_total = F.col("value"), F.col("n"), F.col("n_total")
+    value, band = F.col("value"), [*keys, "_band"]
     banded = values.select(*keys, "value").dropna().withColumn("_band", magnitude_band(value))
-    band, group = [*keys, "_band"], Window.partitionBy(*keys)
-    positions = {name: (n_total - 1) * p for name, p in quantiles.items()}
-
-    shift = F.col("mean") - F.col("mean_value")
-    squares = F.sum(n * (F.col("variance") + shift * shift)).over(group)
-    moments = ["mean_value", "stddev_value", "min_value", "max_value"]
-    first, end = F.col("n_below"), F.col("n_below") + n
-    chosen_bands = (
-        banded.groupBy(*band)
-        .agg(
-            F.count("*").alias("n"),
-            F.avg(value).alias("mean"),
-            F.var_pop(value).alias("variance"),
-            F.min(value).alias("min_value"),
-            F.max(value).alias("max_value"),
-        )
-        .withColumns(
-            {
-                "n_below": _sum_before("n", keys, "_band"),
-                "n_total": F.sum(n).over(group),
-                "mean_value": F.sum(n * F.col("mean")).over(group) / F.sum(n).over(group),
-                "min_value": F.min("min_value").over(group),
-                "max_value": F.max("max_value").over(group),
-            }
-        )
-        .withColumn("stddev_value", F.sqrt(F.try_divide(squares, n_total - 1)))
-        .where(reduce(or_, ((first - 1 < at) & (at < end) for at in positions.values())))
-        .select(*band, "n_below", "n_total", *moments)
-    )
+    positions = {name: (F.col("n_total") - 1) * p for name, p in quantiles.items()}
+
+    first, end = F.col("n_below"), F.col("n_below") + F.col("n")
+    is_needed = reduce(or_, ((first - 1 < at) & (at < end) for at in positions.values()))
+    carried = ["n_below", "n_total", *_MOMENTS]
+    needed_bands = _band_summaries(banded, keys).where(is_needed).select(*band, *carried)
 
     def value_at(position: Column) -> Column:
         return F.max(F.when(first <= position, value))
@@ -110,14 +89,14 @@ def summarize_values(
         return low + (high - low) * F.max(position % 1) if interpolate else low
 
     return (
-        lookup(banded, chosen_bands, band, "inner")
+        lookup(banded, needed_bands, band, "inner")
         .groupBy(*band, "value")
-        .agg(F.count("*").alias("n"), *(F.max(c).alias(c) for c in ("n_below", "n_total", *moments)))
+        .agg(F.count("*").alias("n"), *(F.max(name).alias(name) for name in carried))
         .withColumn("n_below", first + _sum_before("n", band, "value"))
         .groupBy(*keys)
         .agg(
-            F.max(n_total).alias("n"),
-            *(F.max(name).alias(name) for name in moments),
+            F.max("n_total").alias("n"),
+            *(F.max(name).alias(name) for name in _MOMENTS),
             *(quantile(position).alias(name) for name, position in positions.items()),
         )
     )
@@ -147,6 +126,29 @@ def latest_rows(
     return winners.select("*", "_row.*").drop("_row")
 
 
+def _band_summaries(banded: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per band: its ``n`` values, the ``n_below`` it, and the size and moments of its group."""
+    n, group = F.col("n"), Window.partitionBy(*keys)
+    bands = banded.groupBy(*keys, "_band").agg(
+        F.count("*").alias("n"),
+        F.avg("value").alias("mean"),
+        F.var_pop("value").alias("variance"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+    )
+    totals = {
+        "n_below": _sum_before("n", keys, "_band"),
+        "n_total": F.sum(n).over(group),
+        "mean_value": F.sum(n * F.col("mean")).over(group) / F.sum(n).over(group),
+        "min_value": F.min("min_value").over(group),
+        "max_value": F.max("max_value").over(group),
+    }
+    squares = n * mean_square_around(F.col("mean_value"), F.col("mean"), F.col("variance"))
+    variance = F.try_divide(F.sum(squares).over(group), F.col("n_total") - 1)
+    return bands.withColumns(totals).withColumn("stddev_value", F.sqrt(variance))
+
+
 def _sum_before(weight: str, partition: Sequence[str], order: str) -> Column:
-    earlier = Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy(*partition).orderBy(order)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     return F.coalesce(F.sum(weight).over(earlier), F.lit(0))

@@ -12,7 +12,6 @@ from tablewright.functions.parsing import ACRE_TOKEN, is_junk, parse_date
 from tablewright.functions.text import contains_token
 from tablewright.operators.columns import (
     column,
-    drop_columns,
     expand_date,
     parse_columns,
     require_columns,
@@ -22,7 +21,7 @@ from tablewright.operators.columns import (
 )
 from tablewright.operators.filters import count_outliers, flag_outliers, train_and_test
 from tablewright.operators.joins import lookup
-from tablewright.operators.profiling import junk_values, null_counts, rows_with_junk
+from tablewright.operators.profiling import drop_sparse_columns, junk_values, rows_with_junk
 from tablewright.operators.ranking import latest_rows
 from tablewright.plans.houses import (
     AREAS,
@@ -37,7 +36,7 @@ from tablewright.plans.houses import (
     read_columns,
     read_for_filtering,
 )
-from tablewright.runtime import new_work_folder, spread
+from tablewright.runtime import new_work_folder
 from tablewright.sources.stored import StoredTable, store_tables
 from tablewright.sources.tables import load_table
 
@@ -62,9 +61,8 @@ def parse_money_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def area_columns(sales: DataFrame, strict: bool = False) -> DataFrame:
     """The areas in square feet, lot flags and ``n_junk``. If ``strict``, junk fails the job."""
-    marked = sales.withColumns(
-        {"lot_in_acres": contains_token(F.col("lot_size"), ACRE_TOKEN), "n_junk": _junk_count(AREAS)}
-    )
+    in_acres = contains_token(F.col("lot_size"), ACRE_TOKEN)
+    marked = sales.withColumns({"lot_in_acres": in_acres, "n_junk": _junk_count(AREAS)})
     parsed = parse_columns(marked, forms_of(AREAS), "raise" if strict else "coerce")
     flagged = flag_outliers(parsed, "lot_size", *LOT_BOUNDS, flag="lot_outlier")
     return flagged.select("row_id", *AREAS, "lot_in_acres", "lot_outlier", "n_junk")
@@ -96,14 +94,14 @@ def clean_sales(sales: DataFrame, out_dir: str, strict: bool = False) -> Cleaned
     forms = forms_of([*MONEY, *AREAS, "sold_on"])
     needed = ["row_id", *forms, *DESCRIPTION]
     require_columns(sales, needed)
-    dropped = sorted(null_counts(sales).sparse_columns(keep=needed))
-    sales = spread(drop_columns(sales, dropped), "row_id")
+    pruned = drop_sparse_columns(sales, keep=needed)
+    dropped = sorted(set(sales.columns) - set(pruned.columns))
 
-    junk = junk_values(rows_with_junk(sales, forms), forms, "row_id")
+    junk = junk_values(rows_with_junk(pruned, forms), forms, "row_id")
     if strict and (bad := junk.where(F.col("value_form") != "date").first()):
-        raise JunkValueError(f"Cannot read {bad.column_name} of row {bad.row_id}: {bad.raw_value!r}")
+        raise JunkValueError(f"Junk in {bad.column_name} of row {bad.row_id}: {bad.raw_value!r}")
 
-    typed = parse_columns(read_for_filtering(sales, "lot_size"), forms)
+    typed = parse_columns(read_for_filtering(pruned, "lot_size"), forms)
     is_odd = CLEANED.has_odd_lot(typed)
     tables = {
         "sales": typed.where(~is_odd),

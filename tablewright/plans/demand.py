@@ -177,7 +177,8 @@ def forecast_store_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_from_demand_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from the delivered train files, and forecast each distinct line of the test files."""
     out_dir = new_work_folder(spark, "file-forecast")
-    tables = ingest_demand_files(spark, load_table(spark, data_dir, "demand_csvs"), f"{out_dir}/files")
+    files = load_table(spark, data_dir, "demand_csvs")
+    tables = ingest_demand_files(spark, files, f"{out_dir}/files")
     requests = tables["requests"].select("request_id", *SERIES_DAY).distinct()
     return run_demand_forecast(spark, tables["history"], requests, out_dir)
 
@@ -225,7 +226,9 @@ def _history(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "demand_history")
 
 
-def _open_demand(spark: SparkSession, source: DataFrame | str, part: str, out_dir: str) -> DataFrame:
+def _open_demand(
+    spark: SparkSession, source: DataFrame | str, part: str, out_dir: str
+) -> DataFrame:
     if isinstance(source, DataFrame):
         return source
     if source.endswith(".csv"):

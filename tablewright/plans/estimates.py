@@ -49,7 +49,7 @@ def estimate_errors(estimates: DataFrame, labelled: DataFrame) -> DataFrame:
 def align_estimates_with_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair each model's estimates with the launch labels, and expose the gaps on either side."""
     sales = load_sales(spark, data_dir)
-    current = materialize(current_estimates(load_table(spark, data_dir, "price_estimates")))
+    current = materialize(current_estimates(_estimates(spark, data_dir)))
     expected = _for_every_model(CLEANED.test(sales), current)
     marked = current.join(sales.select("row_id", F.lit(True).alias("is_sale")), "row_id", "left")
     label, prediction = F.col("label"), F.col("prediction")
@@ -68,7 +68,7 @@ def estimate_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     error = F.col("prediction") - F.col("label")
     n_test = F.lit(size["n"]).cast("long")
     scores = (
-        current_estimates(load_table(spark, data_dir, "price_estimates"))
+        current_estimates(_estimates(spark, data_dir))
         .join(test, "row_id", "left")
         .groupBy("model_name")
         .agg(
@@ -121,11 +121,11 @@ def rmsle_bootstrap_interval(spark: SparkSession, data_dir: str) -> DataFrame:
 def greedy_ensemble_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blend the models greedily on the two weeks before the launch, and score it on the launch.
 
-    A model takes part if it prices half of those sales; only sales that all such models price count.
+    A model takes part if it prices half of those sales. Only sales priced by all of them count.
     """
     split = CLEANED.with_dates(train_start=VALIDATION_START).split(load_sales(spark, data_dir), [])
     split, size = materialize_and_measure(split, n_val=F.count_if(is_train()))
-    errors = materialize(estimate_errors(load_table(spark, data_dir, "price_estimates"), split))
+    errors = materialize(estimate_errors(_estimates(spark, data_dir), split))
     coverage = errors.where(is_train()).groupBy("model_name").count()
     names = sorted(row[0] for row in coverage.where(F.col("count") * 2 >= size["n_val"]).collect())
     validation, test = map_together(
@@ -134,7 +134,7 @@ def greedy_ensemble_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     if validation is None:
         return small_table(spark, [], _BLEND)
     picks = validation.greedy_picks()
-    blend = (validation.rmse(picks), test and test.rmse(picks))
+    blend = (validation.rmse(picks), test.rmse(picks) if test else None)
     rows = [
         (name, n, n / sum(picks.values()), validation.rmse({name: 1}), *blend)
         for name, n in picks.items()
@@ -142,14 +142,19 @@ def greedy_ensemble_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, rows, _BLEND)
 
 
+def _estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_table(spark, data_dir, "price_estimates")
+
+
 def _launch_errors(spark: SparkSession, data_dir: str, names: Sequence[str] = ()) -> DataFrame:
     sales = load_sales(spark, data_dir).withColumn("raw_sold_price", F.col("sold_price"))
-    return estimate_errors(load_table(spark, data_dir, "price_estimates"), CLEANED.test(sales, names))
+    return estimate_errors(_estimates(spark, data_dir), CLEANED.test(sales, names))
 
 
 def _for_every_model(rows: DataFrame, estimates: DataFrame) -> DataFrame:
     """Each row once per model. Names travel in pages, so no list of them outgrows a row."""
-    models, size = materialize_and_measure(estimates.select("model_name").distinct(), n=F.count("*"))
+    names = estimates.select("model_name").distinct()
+    models, size = materialize_and_measure(names, n=F.count("*"))
     n_pages = size["n"] // _MODELS_PER_PAGE + 1
     pages = models.groupBy(F.pmod(F.hash("model_name"), F.lit(n_pages)).alias("_page")).agg(
         F.collect_list("model_name").alias("_names")

@@ -91,7 +91,8 @@ def previous_sale_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def impute_by_neighborhood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill missing or impossible living areas from similar homes nearby, else from wider groups."""
     split = CLEANED.split(load_sales(spark, data_dir), ["zip_code", "home_type", "livable_area"])
-    usable = materialize(update_where(split, "livable_area", F.col("livable_area") <= 0, F.lit(None)))
+    is_impossible = F.col("livable_area") <= 0
+    usable = materialize(update_where(split, "livable_area", is_impossible, F.lit(None)))
     train = usable.where(is_train())
     filled = imputation.impute_from_peers(usable, train, "livable_area", NEIGHBORHOODS)
     return filled.select("row_id", "livable_area", "fill_source")

@@ -102,7 +102,8 @@ by_type AS (
 choices AS (
     SELECT row_id, if(livable_area > 0, livable_area, NULL) AS own, near, alike,
         (SELECT quantile_disc(livable_area, 0.5) FROM usable) AS overall
-    FROM split LEFT JOIN by_zip_type USING (zip_code, home_type) LEFT JOIN by_type USING (home_type))
+    FROM split LEFT JOIN by_zip_type USING (zip_code, home_type)
+    LEFT JOIN by_type USING (home_type))
 SELECT row_id, coalesce(own, near, alike, overall) AS livable_area,
     CASE WHEN own IS NOT NULL THEN 'own' WHEN near IS NOT NULL THEN 'zip_type'
         WHEN alike IS NOT NULL THEN 'type' WHEN overall IS NOT NULL THEN 'all'

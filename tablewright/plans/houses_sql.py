@@ -64,7 +64,7 @@ def parsed(text: str, form: str) -> str:
     unit = f" * if(contains({text}, 'Acres'), 43560, 1)" if form == "area" else ""
     value = f"TRY_CAST({bare} AS DOUBLE){unit}"
     decimal = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
-    return f"CASE WHEN regexp_full_match({bare}, '{decimal}') AND isfinite({value}) THEN {value} END"
+    return f"if(regexp_full_match({bare}, '{decimal}') AND isfinite({value}), {value}, NULL)"
 
 
 def junk(name: str) -> str:
@@ -84,7 +84,7 @@ ACCEPTED = "sold_price BETWEEN 1e4 AND 1e8 AND coalesce(lot_size BETWEEN 10 AND
 
 # Opens a WITH clause that a query can extend or follow with its SELECT.
 WITH_SALES = f"""
-WITH RECURSIVE typed AS MATERIALIZED ({typed("house_sales")}),
+WITH typed AS MATERIALIZED ({typed("house_sales")}),
 labelled AS (SELECT *, log10(sold_price) AS label FROM typed WHERE {ACCEPTED}),
 split AS (
     SELECT *, if(sold_on < DATE '2021-02-15', 'train', 'test') AS split_name

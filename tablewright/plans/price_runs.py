@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 from datetime import date
-from functools import wraps
+from functools import partial, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +35,7 @@ from tablewright.sources.stored import StoredTable
 from tablewright.sources.tables import load_table
 
 Query = Callable[[SparkSession, str], DataFrame]
+Report = Callable[[], DataFrame]
 
 _SCORED_LAUNCH = "row_id long, label double, prediction double, n_train long, rmsle double"
 
@@ -113,28 +114,17 @@ def run_price_job(
     train, test = train_and_test(prepare(sales, recipe))
     folder = folders.new_run_folder(out_dir)
 
-    def report(name: str, build: Callable[[], DataFrame]) -> Callable[[], None]:
-        return lambda: build().write.parquet(f"{folder}/{name}")
-
-    data_reports = [
-        report("profile", lambda: describe_text(sales)),
-        report("stage_counts", lambda: recipe.stage_counts(sales)),
-    ]
-    if recipe.lot_bounds:
-        lots = read_for_filtering(sales, "lot_size")
-        data_reports += [
-            report("pruned_schema", lambda: pruned_schema(sales, keep=recipe.needed_columns)),
-            report("lot_outlier_count", lambda: count_outliers(lots, "lot_size", *recipe.lot_bounds)),
-        ]
-    predictor, *_ = run_together(
-        spark, lambda: fit_price_predictor(train, recipe.kinds), *data_reports
-    )
-    run, *_ = run_together(
-        spark,
-        lambda: _score_launch(predictor, test, folder),
-        report("leaderboard", lambda: leaderboard(predictor, test)),
-        report("importance", lambda: feature_importance(predictor, test, "row_id")),
-    )
+    def writers(reports: Mapping[str, Report]) -> list[Callable[[], None]]:
+        return [partial(_write_report, build, f"{folder}/{n}") for n, build in reports.items()]
+
+    fit = partial(fit_price_predictor, train, recipe.kinds)
+    predictor, *_ = run_together(spark, fit, *writers(_data_reports(sales, recipe)))
+    model_reports = {
+        "leaderboard": partial(leaderboard, predictor, test),
+        "importance": partial(feature_importance, predictor, test, "row_id"),
+    }
+    score = partial(_score_launch, predictor, test, folder)
+    run, *_ = run_together(spark, score, *writers(model_reports))
     save_price_predictor(spark, predictor, recipe, folder)
     return run
 
@@ -166,7 +156,7 @@ def price_run_from_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_wide_price_job(sales: DataFrame, out_dir: str) -> PriceRun:
     """Offer a predictor every column and every earlier year, and let it infer the kinds.
 
-    Besides the predictor, the new run folder gets ``predictions``, ``score.json`` and ``treatments``.
+    The new run folder gets the predictor, ``predictions``, ``score.json`` and ``treatments``.
     """
     spark, folder = sales.sparkSession, folders.new_run_folder(out_dir)
     offered = [name for name in sales.columns if name not in ("row_id", "home_id", "sold_price")]
@@ -174,10 +164,11 @@ def run_wide_price_job(sales: DataFrame, out_dir: str) -> PriceRun:
     train, test = train_and_test(prepare(sales, recipe))
     kinds = infer_kinds(train.select(offered))
     predictor = fit_price_predictor(train, kinds)
+    treatments = partial(treatment_report, spark, predictor, kinds)
     run, _ = run_together(
         spark,
-        lambda: _score_launch(predictor, test, folder),
-        lambda: treatment_report(spark, predictor, kinds).write.parquet(f"{folder}/treatments"),
+        partial(_score_launch, predictor, test, folder),
+        partial(_write_report, treatments, f"{folder}/treatments"),
     )
     save_price_predictor(spark, predictor, recipe, folder)
     return run
@@ -232,7 +223,9 @@ def compare_cleaning_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_recipes(sales, [BASELINE, CLEANED], new_work_folder(spark, "comparison"))
 
 
-def train_and_save(sales: DataFrame, out_dir: str, recipe: Recipe = CLEANED) -> tuple[Predictor, str]:
+def train_and_save(
+    sales: DataFrame, out_dir: str, recipe: Recipe = CLEANED
+) -> tuple[Predictor, str]:
     """Fit a recipe's predictor without reports; returns it and its new run folder."""
     predictor = fit_price_predictor(prepare(sales, recipe).where(is_train()), recipe.kinds)
     folder = folders.new_run_folder(out_dir)
@@ -264,6 +257,24 @@ def score_listings_with_saved_predictor(spark: SparkSession, data_dir: str) -> D
     return prices.join(before.select("listing_id", "prediction_before_save"), "listing_id")
 
 
+def _data_reports(sales: DataFrame, recipe: Recipe) -> dict[str, Report]:
+    """The reports that need no model, and so can be made while it is being fitted."""
+    reports = {
+        "profile": partial(describe_text, sales),
+        "stage_counts": partial(recipe.stage_counts, sales),
+    }
+    if recipe.lot_bounds:
+        lots = read_for_filtering(sales, "lot_size")
+        reports["pruned_schema"] = partial(pruned_schema, sales, keep=recipe.needed_columns)
+        reports["lot_outlier_count"] = partial(count_outliers, lots, "lot_size", *recipe.lot_bounds)
+    return reports
+
+
+def _write_report(build: Report, path: str) -> None:
+    """A report has one row per column, stage or model, so it goes into a single file."""
+    build().repartition(1).write.parquet(path)
+
+
 def _score_launch(predictor: Predictor, test: DataFrame, folder: str) -> PriceRun:
     spark = test.sparkSession
     scored = predictor.predict(test).select("row_id", "label", "prediction")

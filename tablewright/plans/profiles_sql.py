@@ -14,8 +14,9 @@ from tablewright.plans.houses_sql import (
 
 _UNION = " UNION ALL "
 _NAMES = f"SELECT unnest({TEXT_COLUMNS}) AS column_name"
-_CELLS = each("SELECT row_id, '{0}' AS column_name, {0} AS value FROM house_sales", TEXT_COLUMNS, _UNION)
-_TYPED_CELL = "SELECT '{0}' AS column_name, {0} AS value FROM typed"
+_CELL = "SELECT row_id, '{0}' AS column_name, {0} AS value FROM house_sales"
+_CELLS = each(_CELL, TEXT_COLUMNS, _UNION)
+_NULLS_AFTER = "SELECT '{0}' AS column_name, count(*) - count({0}) AS n_after FROM typed"
 
 TEXT_PROFILE = f"""
 WITH counts AS (
@@ -44,8 +45,7 @@ FROM ({_NAMES}) LEFT JOIN ({_CELLS}) USING (column_name) GROUP BY column_name
 """
 
 PRUNED_SCHEMA = f"""{WITH_SALES},
-amounts AS (
-    {each("SELECT '{0}' AS column_name, count(*) - count({0}) AS n_after FROM typed", AMOUNT_FORMS, _UNION)})
+amounts AS ({each(_NULLS_AFTER, AMOUNT_FORMS, _UNION)})
 SELECT column_name,
     (row_number() OVER (ORDER BY list_position({TEXT_COLUMNS}, column_name)))::INT AS column_no,
     if(n_after IS NULL, 'string', 'double') AS data_type,

@@ -39,7 +39,8 @@ MIN_ROWS_PER_LINE = 30
 
 def type_mean_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each home type's average past price predicts the launch weeks."""
-    train_label, test_label = F.when(is_train(), F.col("label")), F.when(~is_train(), F.col("label"))
+    train_label = F.when(is_train(), F.col("label"))
+    test_label = F.when(~is_train(), F.col("label"))
     types, overall = materialize_and_measure(
         CLEANED.split(load_sales(spark, data_dir), ["home_type"])
         .groupBy(or_missing("home_type").alias("home_type"))
@@ -75,7 +76,7 @@ def rolling_launch_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nearest_comparables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Price each launch sale from the five earlier ones of its zip code and type nearest in area."""
+    """Price each launch sale from the five nearest in area of its zip code and home type."""
     keys, area = ["zip_code", "home_type"], F.col("livable_area")
     split = CLEANED.split(load_sales(spark, data_dir), [*keys, "livable_area", "sold_on"])
     split, overall = materialize_and_measure(
@@ -113,7 +114,9 @@ def ridge_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lasso_feature_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which numeric features a linear price model can do without, at three strengths."""
-    schema = "strength string, feature string, coefficient double, is_selected boolean, objective double"
+    schema = (
+        "strength string, feature string, coefficient double, is_selected boolean, objective double"
+    )
     train = _with_log_amounts(CLEANED.train(load_sales(spark, data_dir), NUMERIC_FEATURES))
     scores, moments = _standardised_moments(train)
     if moments is None:

@@ -17,7 +17,8 @@ FROM guessed GROUP BY home_type, n_train, prediction
 
 ERRORS_PER_LAUNCH = f"""{WITH_SALES},
 tested AS (
-    SELECT *, DATE '2021-02-15' - (14 * ceil((DATE '2021-02-15' - sold_on) / 14))::INT AS launch_date
+    SELECT *,
+        DATE '2021-02-15' - (14 * ceil((DATE '2021-02-15' - sold_on) / 14))::INT AS launch_date
     FROM labelled WHERE sold_on < DATE '2021-03-01'),
 trained AS (
     SELECT launch_date, home_type, zip_code, label
@@ -43,7 +44,8 @@ nearest AS (
             ORDER BY abs(t.livable_area - c.livable_area), c.sold_on DESC, c.row_id) AS place
     FROM test t JOIN train c USING (zip_code, home_type)
     WHERE t.livable_area > 0 AND c.livable_area > 0 QUALIFY place <= 5)
-SELECT row_id, label, count(place)::INT AS n_comparables, arg_min(other_id, place) AS nearest_row_id,
+SELECT row_id, label, count(place)::INT AS n_comparables,
+    arg_min(other_id, place) AS nearest_row_id,
     coalesce(avg(other_label), (SELECT avg(label) FROM train)) AS prediction
 FROM test LEFT JOIN nearest USING (row_id) GROUP BY row_id, label
 """

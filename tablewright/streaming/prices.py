@@ -18,7 +18,9 @@ from tablewright.sources.tables import stream_parquet, table_path
 from tablewright.streaming.sinks import append_to, apply_updates, catch_up
 
 LISTINGS = "listing_id long, " + ", ".join(f"{n} string" for n in TEXT_COLUMNS if n != "sold_price")
-ESTIMATES = "estimate_id long, row_id long, model_name string, log_price double, issued_at timestamp"
+ESTIMATES = (
+    "estimate_id long, row_id long, model_name string, log_price double, issued_at timestamp"
+)
 PRICED_LISTINGS = "listing_id long, n_missing int, prediction double"
 
 

@@ -9,7 +9,7 @@ BOUNDARY_PRICES = ["$9,998", "$9,999", "$10,000", "$1,000,000", "$99,999,999", "
 ODD_AREAS = [None, "", "0 sqft", "-5 sqft", "2 acres", "1200sqft", "9.99", "10", "0.23 Acres"]
 ODD_NUMBERS = [None, "", "NaN", "4+", " 3\t", "1e1", "-0", "-1", "２"]
 ODD_DATES = [None, "", "02/30/21", "2021-2-3", "1/1/69", "12/31/68", "1/2/0000", "3/4/1500"]
-BOUNDARY_DATES = ["5/31/20", "2020-06-01", "12/31/2020", " 02/14/21\n", "2/15/21", "2/28/21", "3/1/21"]
+EDGE_DATES = ["5/31/20", "2020-06-01", "12/31/2020", " 02/14/21\n", "2/15/21", "2/28/21", "3/1/21"]
 LISTS = [None, "", " , ", "Gas", "gas ,GAS", "Wall,\tCafé, gas", "café", "none", "Forced air,Wall"]
 WORDS = ["big", "Big", "café", "CAFÉ", "庭", "2", "x_y", "very very very", "🏡", '"a"\n\\']
 
@@ -26,7 +26,7 @@ def sale(draw):
     return {
         "home_id": draw.choice(["HOT", "HOT", "hot", None, f"H{draw.randrange(40)}", ""]),
         "sold_price": mostly(f"${price:,}", ODD_MONEY + BOUNDARY_PRICES),
-        "sold_on": mostly(draw.choice([f"{day}", f"{day:%m/%d/%y}"]), ODD_DATES + BOUNDARY_DATES),
+        "sold_on": mostly(draw.choice([f"{day}", f"{day:%m/%d/%y}"]), ODD_DATES + EDGE_DATES),
         "home_type": mostly("House", [None, "", "(missing)", "house", "Condo", "Condo", "Château"]),
         "year_built": mostly(str(draw.randrange(1950, 1960)), ODD_NUMBERS),
         "bedrooms": mostly(str(area // 600), ODD_NUMBERS),
@@ -38,7 +38,7 @@ def sale(draw):
         "annual_tax_amount": mostly(f"${price / 80:,.2f}", ODD_MONEY),
         "listed_on": draw.choice(ODD_DATES),
         "city": mostly(f"City {draw.randrange(45)}", [None, "", "Ärby", "\U0001d400", "Ａ"]),
-        "zip_code": draw.choice(["00001"] * 5 + [None, "00001 ", "", "2", f"z{draw.randrange(99)}"]),
+        "zip_code": draw.choice(["00001"] * 5 + [None, "00001 ", "", "2", str(draw.randrange(99))]),
         "heating": draw.choice(LISTS),
         "parking": mostly(None, [*LISTS, f"bay {draw.randrange(99)}"]),
         "summary": mostly(", ".join(draw.choices(WORDS, k=draw.randrange(6))), [None, "!?"]),
@@ -111,7 +111,7 @@ def demand_csvs():
         "Date,store,item,sales\n2018-01-01,1,1,1\n",
         '"date",store,item,sales\n2018-01-01,1,1,1\n',
         "\ndate,store,item,sales\n2018-01-01,1,1,1\n",
-        "﻿date,store,item,sales\r\n2018-01-01,1,1,\r\n\r\n2018-01-02,-1,007,NA\r\n,,,\r\n ",
+        "\ufeffdate,store,item,sales\r\n2018-01-01,1,1,\r\n\r\n2018-01-02,-1,007,NA\r\n,,,\r\n ",
         'date,store,item,sales\n"2018-01-01","1","2",""\n2018-01-01,""1"",2,3\n2018-01-01,"1,2",3\n'
         'date,store,item,sales\n2018-02-30,1,1,1\n2018-1-1,1,1,1\n2018-01-01,1,1,1.5\n"\n'
         "2018-01-01, 1,1,1\n2018-01-01,1,1\n2018-01-01,1,1,1,\n2018-01-01,1,1,1234567890123456789\n"

@@ -75,7 +75,7 @@ def selected_queries(request):
 
 
 def run_queries(spark, data_dir, queries):
-    """A finished future of each query's Arrow table. Tiny jobs leave cores idle, so they overlap."""
+    """A finished future of each query's Arrow table. They overlap, as tiny jobs idle the cores."""
     with ThreadPoolExecutor(4) as pool:
         return {q: pool.submit(lambda q=q: q(spark, data_dir).toArrow()) for q in queries}
 

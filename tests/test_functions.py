@@ -117,7 +117,9 @@ def test_random_text_reads_as_in_plain_python(spark, form, marks):
     draw = random.Random(1)
     pieces = [*"0179.,$-+e \n", "250", " sqft", " Acres", "nan"]
     raws = ["".join(draw.choices(pieces, k=draw.randrange(6))) for _ in range(5000)]
-    found = evaluate(spark, raws, lambda v: F.struct(parsing.parse(v, form), parsing.is_junk(v, form)))
+    found = evaluate(
+        spark, raws, lambda v: F.struct(parsing.parse(v, form), parsing.is_junk(v, form))
+    )
     assert list(map(tuple, found)) == list(map(expected, raws))
 
 
@@ -165,7 +167,9 @@ def test_calendar_parts(spark):
 
 
 def test_draws_have_the_right_distribution(spark):
-    draws = spark.range(200_000).select(uniform_draw(1, "id").alias("u"), uniform_draw(2, "id").alias("v"))
+    draws = spark.range(200_000).select(
+        uniform_draw(1, "id").alias("u"), uniform_draw(2, "id").alias("v")
+    )
     count = poisson_count(F.col("u"))
     found = draws.agg(F.avg("u"), F.corr("u", "v"), F.avg(count), F.variance(count)).first()
     assert list(found) == pytest.approx([0.5, 0.0, 1.0, 1.0], abs=0.015)

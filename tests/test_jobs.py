@@ -59,7 +59,8 @@ def test_conversion_resumes_and_picks_up_new_archives(spark, tmp_path):
     assert rows(ledger.select("status", "n_loaded")) == [("damaged", None), ("ok", 1), ("ok", 2)]
     assert before.items() < files_in(out / "feather").items()
     quarantine = read_stored(spark, f"{out}/quarantine", ["archive_id", "record_no"])
-    assert rows(quarantine.select("record_no", "reason")) == [(0, "damaged"), (2, "too_many_fields")]
+    reasons = rows(quarantine.select("record_no", "reason"))
+    assert reasons == [(0, "damaged"), (2, "too_many_fields")]
     loaded = ingest.open_sales(spark, f"{out}/feather").toPandas()
     assert (sorted(loaded.row_id), sorted(loaded.sold_price)) == ([1, 2, 3], ["$1", "$3", "$4"])
 
@@ -117,8 +118,10 @@ def test_an_absent_column_is_named(sales, tmp_path, capsys, command):
 
 def test_splits_take_dates_and_refuse_unordered_ones(spark, sales_path, tmp_path):
     assert run("split", sales_path, tmp_path, "--train-start", "2022-01-01") == 2
-    assert run("split", sales_path, tmp_path, "--recipe", "baseline", "--test-start", "2021-02-01") == 0
-    train, test = (read_stored(spark, f"{tmp_path}/{side}").toPandas() for side in ("train", "test"))
+    assert run("split", sales_path, tmp_path, "--recipe=baseline", "--test-start=2021-02-01") == 0
+    train, test = (
+        read_stored(spark, f"{tmp_path}/{side}").toPandas() for side in ("train", "test")
+    )
     assert train.sold_on.max() < date(2021, 2, 1) <= test.sold_on.min()
 
 
@@ -184,7 +187,9 @@ def test_forecasting_from_csv_files_quarantines_and_replaces(spark, tmp_path):
     out = tmp_path / "out"
     for _ in range(2):
         assert run("forecast", tmp_path / "train.csv", tmp_path / "test.csv", out) == 0
-    forecasts = read_stored(spark, f"{out}/forecasts").select("request_id", "known_series", "forecast")
+    forecasts = read_stored(spark, f"{out}/forecasts").select(
+        "request_id", "known_series", "forecast"
+    )
     assert rows(forecasts) == [(1, True, pytest.approx(10)), (2, False, pytest.approx(10))]
     assert rows(read_stored(spark, f"{out}/quarantine").select("reason")) == [("negative_units",)]
     bad_lines = read_stored(spark, f"{out}/history_files/quarantine")
@@ -193,7 +198,9 @@ def test_forecasting_from_csv_files_quarantines_and_replaces(spark, tmp_path):
 
 
 def test_demand_files_without_a_known_header_are_listed(spark, odd_dir, tmp_path):
-    stored = ingest.ingest_demand_files(spark, load_table(spark, odd_dir, "demand_csvs"), str(tmp_path))
+    stored = ingest.ingest_demand_files(
+        spark, load_table(spark, odd_dir, "demand_csvs"), str(tmp_path)
+    )
     reasons = dict(stored["rejected_files"].select("file_id", "reason").collect())
     assert reasons == {0: "no_body"} | dict.fromkeys([1, 3, 4, 5], "unknown_header")
 

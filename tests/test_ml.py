@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tablewright.ml import learners
 from tablewright.ml.auto import AutoPredictor, auto_fit
+from tablewright.ml.boosting import boost_until_stale
 from tablewright.ml.demand import DemandModel, fit_demand_model
 from tablewright.ml.effects import fit_additive_effects
 from tablewright.ml.ensemble import fit_ensemble
@@ -18,7 +19,7 @@ from tablewright.ml.huber import fit_huber_lines
 from tablewright.ml.kinds import infer_kinds
 from tablewright.ml.predictor import Predictor, UnusablePredictorError
 from tablewright.ml.reports import feature_importance, leaderboard, shuffle_among_rows
-from tablewright.ml.selection import boost_until_stale, out_of_fold_predictions
+from tablewright.ml.selection import out_of_fold_predictions
 from tablewright.ml.training import NoTrainingRowsError, fit_predictor, training_set
 from tablewright.operators.columns import MissingColumnsError
 from tablewright.operators.scoring import rmsle
@@ -47,7 +48,9 @@ def homes(spark):
 
 @pytest.fixture(scope="module")
 def predictor(homes):
-    return fit_predictor(homes.where("id < 1200"), "y", "id", KINDS, group_means={"by_kind": "kind"})
+    return fit_predictor(
+        homes.where("id < 1200"), "y", "id", KINDS, group_means={"by_kind": "kind"}
+    )
 
 
 @pytest.fixture
@@ -66,7 +69,8 @@ def test_every_learner_beats_the_means(predictor, unseen):
 
 
 def test_planted_signals_outrank_noise(predictor, unseen):
-    importance = feature_importance(predictor, unseen, "id").toPandas().set_index("feature").importance
+    report = feature_importance(predictor, unseen, "id").toPandas()
+    importance = report.set_index("feature").importance
     assert importance.index[:2].tolist() == ["floor area", "kind"]
     assert abs(importance[["noise", "sold.on"]]).max() < importance["kind"] / 20
 
@@ -87,7 +91,9 @@ def test_fitting_ignores_row_order_and_partitioning(homes, predictor, unseen):
 
 def test_any_row_gets_a_plausible_prediction_and_keeps_its_columns(spark, predictor):
     odd = [(None,) * 4, ("junk", "castle", math.nan, "never"), ("1e300", "", math.inf, "1/1/1500")]
-    df = spark.createDataFrame(odd, "`floor area` string, kind string, noise double, `sold.on` string")
+    df = spark.createDataFrame(
+        odd, "`floor area` string, kind string, noise double, `sold.on` string"
+    )
     scored = predictor.predict(df)
     assert scored.dtypes == [*df.dtypes, ("prediction", "double")]
     assert all(2 < row.prediction < 5 for row in scored.collect())
@@ -95,6 +101,20 @@ def test_any_row_gets_a_plausible_prediction_and_keeps_its_columns(spark, predic
         predictor.predict(df.drop("kind"))
 
 
+def test_columns_that_agree_only_in_training_do_not_derail_the_linear_model(homes):
+    twins = homes.select("id", "y", (F.col("y") + F.col("noise") / 9).alias("a"))
+    twins = twins.withColumn("b", F.col("a") / 3)
+    fitted = fit_predictor(twins, "y", "id", learners={"linear": learners.linear()})
+    scored = fitted.predict(twins.withColumn("b", F.lit(1.2)))
+    assert rmsle(scored, "prediction", "y").first().rmsle < 0.3
+
+
+def test_without_usable_features_the_mean_is_predicted(homes):
+    flat = homes.select("id", "y", F.lit("same").alias("constant"))
+    scored = fit_predictor(flat, "y", "id").predict(flat).toPandas()
+    assert scored.prediction.to_numpy() == pytest.approx(scored.y.mean(), abs=0.03)
+
+
 def test_a_saved_predictor_predicts_the_same_or_is_refused(spark, predictor, unseen, tmp_path):
     with pytest.raises(UnusablePredictorError, match="lacks manifest.json"):
         Predictor.load(spark, str(tmp_path))
@@ -135,11 +155,19 @@ def test_a_fold_is_predicted_without_its_own_labels(homes):
 
 def test_boosting_keeps_the_model_of_its_best_tree(homes, unseen):
     with training_set(homes.where("id < 1200"), "y", "id", KINDS) as data:
-        run = boost_until_stale(data, unseen, max_trees=7, patience=2)
-    errors = [validation for _, validation in run.curve]
-    assert run.best_size == np.argmin(errors) + 1 > 4
-    assert sum(model.getNumTrees for model in run.predictor.models["boosted"]) == run.best_size
-    assert rmsle(run.predictor.predict(unseen), "prediction", "y").first().rmsle == pytest.approx(min(errors))
+        best, curve = boost_until_stale(data, unseen, max_trees=7, patience=2)
+    assert curve.best_size == np.argmin(curve.val_errors) + 1 > 4
+    assert sum(model.getNumTrees for model in best.models["boosted"]) == curve.best_size
+    score = rmsle(best.predict(unseen), "prediction", "y").first()
+    assert score.rmsle == pytest.approx(min(curve.val_errors))
+
+
+def test_boosting_on_noise_stops_early_and_drops_its_last_trees(homes, unseen):
+    with training_set(homes.where("id < 1200"), "y", "id", {"noise": "number"}) as data:
+        best, curve = boost_until_stale(data, unseen, patience=3)
+    assert len(curve) == curve.best_size + 3 < 10
+    score = rmsle(best.predict(unseen), "prediction", "y").first()
+    assert score.rmsle == pytest.approx(min(curve.val_errors))
 
 
 def test_errors_that_cancel_are_blended_equally(spark):
@@ -192,9 +220,13 @@ def test_sharded_huber_fit_equals_the_one_task_fit(spark):
 def test_both_effect_solvers_agree(spark):
     n = F.col("id")
     df = spark.range(300).select(
-        (n % 3).cast("string").alias("a"), (n * n % 5).cast("string").alias("b"), F.log1p(n).alias("y")
+        (n % 3).cast("string").alias("a"),
+        (n * n % 5).cast("string").alias("b"),
+        F.log1p(n).alias("y"),
+    )
+    direct, iterated = (
+        rows(fit_additive_effects(df, "y", ["a", "b"], 1.0, size)) for size in (9, 0)
     )
-    direct, iterated = (rows(fit_additive_effects(df, "y", ["a", "b"], 1.0, size)) for size in (9, 0))
     assert [row[:3] for row in direct] == [row[:3] for row in iterated]
     for one, other in zip(direct, iterated):
         assert one[3:] == pytest.approx(other[3:], abs=1e-8)
@@ -218,4 +250,6 @@ def test_the_demand_model_recovers_weekdays_seasons_and_levels(spark, tmp_path):
     model = DemandModel.load(spark, str(tmp_path / "m"))
     for row in model.forecast(spark.createDataFrame(requests, key)).collect():
         assert row.known_series == (row[:2] != (3, 2))
-        assert row.forecast == pytest.approx(expected(*row[:3]), rel=0.03 if row.known_series else 0.3)
+        assert row.forecast == pytest.approx(
+            expected(*row[:3]), rel=0.03 if row.known_series else 0.3
+        )

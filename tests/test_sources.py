@@ -19,7 +19,7 @@ from tablewright.sources.zipped_csv import ledger_rows, quarantine_rows, record_
 from tests.support import feathered, rows, settings, zipped
 
 TRICKY_CSV = (
-    '﻿B,extra,A\r\n\r\n007,x,"two\r\nlines, ""quoted"" \\"\n'
+    '\ufeffB,extra,A\r\n\r\n007,x,"two\r\nlines, ""quoted"" \\"\n'
     '"NA",x, NA\nshort\n1,2,3,4\n\n"",,庭\na"b,x,"c"d'
 )
 TRICKY_RECORDS = [
@@ -150,12 +150,14 @@ def test_feather_round_trip_keeps_types(spark, tmp_path, n_rows):
 def test_csv_is_text_unless_a_schema_is_declared(spark, tmp_path):
     (tmp_path / "t.csv").write_text('zip,note,n\n01,"a ""b""\nc",NA\n02,None,7\n')
     path = str(tmp_path / "t.csv")
-    assert rows(read_csv(spark, path, multi_line=True)) == [("01", 'a "b"\nc', None), ("02", None, "7")]
+    assert rows(read_csv(spark, path, multi_line=True)) == [
+        ("01", 'a "b"\nc', None), ("02", None, "7")
+    ]
     assert rows(read_csv(spark, path, "n int, zip int", multi_line=True)) == [(None, 1), (7, 2)]
 
 
 def test_lines_get_the_same_numbers_from_split_files_as_from_bodies(spark, tmp_path):
-    bodies = {"a.csv": "﻿head\r\n" + "".join(f"{n}\r\n\n" for n in range(900)) + "x\ry"}
+    bodies = {"a.csv": "\ufeffhead\r\n" + "".join(f"{n}\r\n\n" for n in range(900)) + "x\ry"}
     bodies["b.csv"] = "other\n1"
     for name, body in bodies.items():
         (tmp_path / name).write_bytes(body.encode())
@@ -184,7 +186,7 @@ def test_a_failed_write_leaves_the_old_table(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         table.read()
     table.replace(spark.range(3))
-    failing = spark.range(50).select(F.when(F.col("id") < 49, F.col("id")).otherwise(F.raise_error("stop")).alias("id"))
+    failing = spark.range(50).selectExpr("if(id < 49, id, raise_error('stop')) AS id")
     for write in (table.replace, table.upsert):
         with pytest.raises(SparkRuntimeException, match="stop"):
             write(failing)

@@ -25,7 +25,9 @@ def deliver(spark, tmp_path):
 
     def feed(table, schema, job):
         def run():
-            catch_up(job(stream_parquet(spark, str(inbox), schema, files_per_batch=1), str(out_dir)))
+            catch_up(
+                job(stream_parquet(spark, str(inbox), schema, files_per_batch=1), str(out_dir))
+            )
 
         parts = [table.take(list(range(first, table.num_rows, 3))) for first in range(3)]
         pq.write_table(parts[2], inbox / "first.parquet")
@@ -45,13 +47,17 @@ def given(data_dir, name):
 
 
 def test_cleaned_rescrapes(spark, odd_dir, deliver):
-    out_dir = deliver(given(odd_dir, "house_rescrapes"), scrapes.RESCRAPES, scrapes.clean_rescrapes_job)
+    out_dir = deliver(
+        given(odd_dir, "house_rescrapes"), scrapes.RESCRAPES, scrapes.clean_rescrapes_job
+    )
     found = scrapes.cleaned_sales_table(spark, out_dir).read().toArrow()
     assert_same_table(found, run_sql(final_tables_sql.CLEANED_RESCRAPES, odd_dir))
 
 
 def test_missing_value_counts(spark, odd_dir, deliver):
-    out_dir = deliver(given(odd_dir, "house_rescrapes"), scrapes.RESCRAPES, scrapes.missing_value_job)
+    out_dir = deliver(
+        given(odd_dir, "house_rescrapes"), scrapes.RESCRAPES, scrapes.missing_value_job
+    )
     found = scrapes.missing_counts_table(spark, out_dir).read().toArrow()
     assert_same_table(found, run_sql(final_tables_sql.DAILY_NULL_COUNTS, odd_dir))
 
@@ -88,7 +94,9 @@ def test_archive_ingest(spark, deliver):
     contents = [good, None, good, b"made-up damage", zipped("Id\n")]
     packed = {"file_name": "sales.zip", "packed_at": datetime(2021, 3, 5, tzinfo=UTC)}
     archives = [{"archive_id": n, "file_bytes": c, **packed} for n, c in enumerate(contents)]
-    out_dir = deliver(arrow_table("house_zips", archives), scrapes.ARCHIVES, scrapes.archive_ingest_job)
+    out_dir = deliver(
+        arrow_table("house_zips", archives), scrapes.ARCHIVES, scrapes.archive_ingest_job
+    )
 
     assert rows(scrapes.reconciled_ledger(spark, out_dir).drop("file_name")) == [
         (0, "ok", 2, 2, 1, 1),
