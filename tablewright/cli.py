@@ -8,6 +8,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.ml.auto import AutoPredictor, auto_fit
@@ -167,11 +168,11 @@ def build_parser() -> ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Exits with 2, and a one-line message, if the input or the arguments are at fault."""
+    """Exits with 2, and a message instead of a traceback, if the input is at fault."""
     args = build_parser().parse_args(argv)
     try:
         return args.run(SparkSession.getActiveSession() or build_session(), args) or 0
-    except (ValueError, FileNotFoundError, UnusablePredictorError) as error:
+    except (ValueError, FileNotFoundError, AnalysisException, UnusablePredictorError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 2
 

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.functions.parsing import finite_or_null
 from tablewright.operators.columns import column, fan_out, to_long
 from tablewright.operators.joins import lookup
 from tablewright.operators.ranking import summarize_values
@@ -47,14 +48,14 @@ def clip_columns(df: DataFrame, bounds: Mapping[str, tuple[float, float]]) -> Da
 def standard_scores(train: DataFrame, names: Sequence[str]) -> dict[str, Column]:
     """Per column, an expression for its distance from the training mean in population deviations.
 
-    Null values score 0, as does a column without two distinct training values.
+    Null values score 0, as does a column that is constant in training or whose variance overflows.
     """
     moments = (
         to_long(train, names)
         .groupBy("column_name")
         .agg(
             F.avg("value").alias("mean"),
-            F.stddev_pop("value").alias("deviation"),
+            finite_or_null(F.stddev_pop("value")).alias("deviation"),
             (F.min("value") < F.max("value")).alias("varies"),
         )
         .where(F.col("varies") & (F.col("deviation") > 0))

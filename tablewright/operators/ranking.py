@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.metrics import mean_square_around
+from tablewright.functions.parsing import finite_or_null
 from tablewright.operators.joins import join_groups, lookup
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -145,7 +146,7 @@ def _band_summaries(banded: DataFrame, keys: Sequence[str]) -> DataFrame:
     }
     squares = n * mean_square_around(F.col("mean_value"), F.col("mean"), F.col("variance"))
     variance = F.try_divide(F.sum(squares).over(group), F.col("n_total") - 1)
-    return bands.withColumns(totals).withColumn("stddev_value", F.sqrt(variance))
+    return bands.withColumns(totals).withColumn("stddev_value", finite_or_null(F.sqrt(variance)))
 
 
 def _sum_before(weight: str, partition: Sequence[str], order: str) -> Column:

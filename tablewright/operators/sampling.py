@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.draws import uniform_draw
 from tablewright.operators.columns import column
-from tablewright.operators.ranking import running_totals
+from tablewright.operators.joins import lookup
 from tablewright.runtime import materialize
 
+_QUEUE_SLOTS = 8192
+
 
 def group_draw(id_col: str, group: str | None = None, seed: int = 42) -> Column:
     """One uniform draw per value of ``group``; rows without one draw on their own."""
@@ -36,16 +38,29 @@ def stratified_sample(
 ) -> DataFrame:
     """Draw exactly one row in ``one_in``, rounded up, from each stratum.
 
-    Adds ``n_stratum`` and ``weight``, the rows that each drawn row stands for. Rows queue by the
-    hash of their integer id, which is one-to-one, so no two rows tie.
+    Adds ``n_stratum`` and ``weight``, the rows that each drawn row stands for. Rows queue by a
+    draw from their id. The queue is counted in slots, and only its front slots are then sorted.
     """
-    ticket = F.xxhash64(F.lit(seed), column(id_col))
-    queue = materialize(df.withColumns({"_ticket": ticket, "_n": F.lit(1)}))
-    n_stratum = F.col("_n_total")
-    n_drawn = F.ceil(n_stratum / one_in)
+    draw = uniform_draw(f"sample-{seed}", column(id_col))
+    tickets = {"_stratum": F.struct(*strata), "_draw": draw, "_slot": F.floor(draw * _QUEUE_SLOTS)}
+    queue = materialize(df).withColumns(tickets)
+    slot, stratum = ["_stratum", "_slot"], Window.partitionBy("_stratum")
+    n_drawn = F.ceil(F.col("n_stratum") / one_in)
+    front_slots = (
+        queue.groupBy(*slot)
+        .count()
+        .select(
+            *slot,
+            F.sum("count").over(stratum).alias("n_stratum"),
+            (F.sum("count").over(stratum.orderBy("_slot")) - F.col("count")).alias("_ahead"),
+        )
+        .where(F.col("_ahead") < n_drawn)
+    )
+    in_slot = F.row_number().over(Window.partitionBy(*slot).orderBy("_draw", column(id_col)))
     return (
-        running_totals(queue, strata, ["_n"], "_ticket")
-        .where(F.col("_n_below") < n_drawn)
-        .withColumns({"n_stratum": n_stratum, "weight": n_stratum / n_drawn})
-        .drop("_ticket", "_n", "_n_below", "_n_total")
+        lookup(queue, front_slots, slot, "inner")
+        .withColumn("_place", F.col("_ahead") + in_slot)
+        .where(F.col("_place") <= n_drawn)
+        .withColumn("weight", F.col("n_stratum") / n_drawn)
+        .drop(*slot, "_draw", "_ahead", "_place")
     )

@@ -8,6 +8,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablewright.functions.parsing import finite_or_null
 from tablewright.operators.columns import column, to_long
 from tablewright.operators.joins import lookup
 from tablewright.operators.profiling import for_every_column
@@ -127,7 +128,7 @@ def _pearson(numbers: DataFrame, pairs: list[Pair]) -> dict[Pair, tuple[int, flo
         .select("pair_no", side(0).alias("x"), side(1).alias("y"))
         .dropna()
         .groupBy("pair_no")
-        .agg(F.count("*"), F.when(varies, ratio))
+        .agg(F.count("*"), F.when(varies, finite_or_null(ratio)))
     )
     return {pairs[number]: (n, value) for number, n, value in sums.collect()}
 

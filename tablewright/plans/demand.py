@@ -101,27 +101,28 @@ def demand_smoothing_per_series(spark: SparkSession, data_dir: str) -> DataFrame
 
 def demand_seasonal_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yardstick forecast: a series' mean times a weekday factor and its item's month factor."""
-    days, overall = materialize_and_measure(
-        counted_days(_history(spark, data_dir)).withColumns(
-            {
-                "units": F.col("units").cast("double"),
-                "usual": F.avg("units").over(Window.partitionBy(*SERIES)),
-            }
-        ),
-        mean=F.avg("units"),
-    )
     calendar = {"weekday": F.weekday("sale_date"), "month": F.month("sale_date")}
+    series = Window.partitionBy(*SERIES)
+    mean = F.try_divide(F.sum("units"), F.sum("n"))
+    cells, overall = materialize_and_measure(
+        counted_days(_history(spark, data_dir))
+        .repartition(*SERIES)
+        .withColumns(calendar)
+        .groupBy(*SERIES, *calendar)
+        .agg(F.count("*").alias("n"), F.sum(F.col("units").cast("double")).alias("units"))
+        .withColumn("usual", F.col("n") * F.sum("units").over(series) / F.sum("n").over(series)),
+        mean=mean,
+    )
     factor = F.try_divide(F.sum("units"), F.sum("usual"))
     statistics = {
-        "series_mean": (SERIES, F.avg("units")),
-        "item_mean": (["item_id"], F.avg("units")),
+        "item_mean": (["item_id"], mean),
         "by_weekday": (["weekday"], factor),
         "by_month": (["item_id", "month"], factor),
+        "series_mean": (SERIES, mean),
     }
     requests = load_table(spark, data_dir, "demand_requests").withColumns(calendar)
     for name, (keys, statistic) in statistics.items():
-        table = days.withColumns(calendar).groupBy(*keys).agg(statistic.alias(name))
-        requests = lookup(requests, table, keys)
+        requests = lookup(requests, cells.groupBy(*keys).agg(statistic.alias(name)), keys)
 
     parts = {
         "base_units": F.coalesce("series_mean", "item_mean", F.lit(overall["mean"] or 0.0)),

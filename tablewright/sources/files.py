@@ -16,6 +16,9 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_MERGED_BYTES = 4 << 20
+_MERGED_BATCHES = 500
+
 
 def list_files(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
     """The file table of everything under ``path``. Ids hash the path, so they survive additions."""
@@ -36,6 +39,19 @@ def entries(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
             yield batch.slice(index, 1).to_pylist()[0]
 
 
+def merged(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join the tiny batches of small files, since each batch sent to Spark has a fixed cost."""
+    waiting, n_bytes = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        n_bytes += batch.get_total_buffer_size()
+        if n_bytes >= _MERGED_BYTES or len(waiting) >= _MERGED_BATCHES:
+            yield pa.concat_batches(waiting)
+            waiting, n_bytes = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def open_entry(entry: dict) -> pa.NativeFile | None:
     """Open one row of a file table for random access; None if it holds no file."""
     if entry.get("path") is not None:

@@ -36,7 +36,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def new_run_folder(parent: str) -> str:
     """A new path under ``parent`` whose name sorts by the UTC time of the call."""
-    return f"{parent}/run-{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:6]}"
+    return f"{parent.rstrip('/')}/run-{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:6]}"
 
 
 def write_json(spark: SparkSession, path: str, content: Any) -> None:

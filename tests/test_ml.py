@@ -21,7 +21,7 @@ from tablewright.ml.predictor import Predictor, UnusablePredictorError
 from tablewright.ml.reports import feature_importance, leaderboard, shuffle_among_rows
 from tablewright.ml.selection import out_of_fold_predictions
 from tablewright.ml.training import NoTrainingRowsError, fit_predictor, training_set
-from tablewright.operators.columns import MissingColumnsError
+from tablewright.operators.columns import MissingColumnsError, update_where
 from tablewright.operators.scoring import rmsle
 from tests.support import root_mean_square, rows
 
@@ -194,10 +194,11 @@ def test_kinds_are_inferred_from_values_and_types(spark):
     assert infer_kinds(df, {"id"}) == {kind: kind for kind in expected}
 
 
-def test_auto_fit_reads_a_money_label_and_predicts_dollars(spark, homes, tmp_path):
+def test_auto_fit_ignores_token_prices_and_predicts_dollars(spark, homes, tmp_path):
     dollars = F.pow(10.0, F.col("y") + 2).cast("long")
     raw = homes.withColumn("price", F.format_string("$%,d", dollars)).withColumn("dollars", dollars)
-    auto_fit(raw.where("id < 1200").drop("id", "y", "dollars"), "price").save(spark, str(tmp_path))
+    with_tokens = update_where(raw.where("id < 1200"), "price", F.col("id") % 30 == 0, F.lit("$1"))
+    auto_fit(with_tokens.drop("id", "y", "dollars"), "price").save(spark, str(tmp_path))
     scored = AutoPredictor.load(spark, str(tmp_path)).predict(raw.where("id >= 1200")).toPandas()
     assert root_mean_square(np.log10(scored.prediction / scored.dollars)) < 0.05
 

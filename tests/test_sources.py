@@ -10,7 +10,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tablewright.operators.columns import MissingColumnsError
-from tablewright.sources import zipped_csv
+from tablewright.sources import archive, zipped_csv
 from tablewright.sources.csv_files import lines_of_bodies, lines_of_folder, read_csv
 from tablewright.sources.feather import read_feather, scan_feather, text_schema, write_feather
 from tablewright.sources.stored import StoredTable, read_stored
@@ -43,7 +43,7 @@ def unpack(spark, contents):
 
 @pytest.mark.parametrize("chunk_characters", [1, 1 << 20])
 def test_zipped_records_keep_their_text(spark, monkeypatch, chunk_characters):
-    monkeypatch.setattr(zipped_csv, "_CHUNK_CHARACTERS", chunk_characters)
+    monkeypatch.setattr(archive, "CHUNK_CHARACTERS", chunk_characters)
     unpacked = unpack(spark, [zipped(TRICKY_CSV)])
     assert rows(record_rows(unpacked)) == [(0, *record, None) for record in TRICKY_RECORDS]
     assert rows(ledger_rows(unpacked)) == [(0, "0.zip", "ok", 3, 5, 1, 1)]
