@@ -10,7 +10,6 @@ inputs, would otherwise spend their depth on redrawing that line as a staircase.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field, replace
 from functools import cached_property
@@ -21,51 +20,21 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.dates import DATE_PARTS
-from tablewright.functions.parsing import FORMS
-from tablewright.functions.text import list_terms, words
-from tablewright.operators.columns import column, parse_columns, require_columns, with_column_once
-from tablewright.operators.imputation import clip
-from tablewright.operators.ranking import top_rows
-from tablewright.runtime import map_together, run_together, small_table
+from tablewright.ml import inputs
+from tablewright.ml.inputs import Number, read_kinds, steady
+from tablewright.operators.columns import column, with_column_once
+from tablewright.runtime import run_together, small_table
 
 ANCHOR = "_anchor"
 TREE_FEATURES = "_tree_features"
 LINEAR_FEATURES = "_linear_features"
 
-MAX_LEVELS = 20_000
-MAX_TOKENS = {"category": 30, "terms": 60, "text": 150}
-
-_FORM_OF_KIND = {form: form for form in FORMS} | {"code": "number"}
-_LEVEL_KINDS = ("category", "code")
 _LEVEL_PRIOR_ROWS = 20
-_MIN_TOKEN_ROWS = 20
-_FENCE_REACH = 0.75
-_LARGEST_NUMBER = 1e100
 _MAX_ANCHORS = 3
 _MIN_ANCHOR_ROWS = 10
 _MIN_ANCHOR_R2 = 0.2
 
 
-@dataclass(frozen=True)
-class Number:
-    """One numeric input: a column's ``value``, its ``level`` mean or a part of its date."""
-
-    source: str
-    part: str
-    log: bool = False
-    low: float = -math.inf
-    high: float = math.inf
-    median: float = 0.0
-
-    def tame(self, raw: Column) -> Column:
-        """Rescale the input. Amounts outside the plausible range are typing errors, so missing."""
-        value = F.log10(raw) if self.log else raw
-        if self.part == "value":
-            return F.when(value.between(self.low, self.high), value)
-        return clip(value, self.low, self.high)
-
-
 @dataclass(frozen=True)
 class AnchorLine:
     """The least-squares line from the number at ``place`` to the label."""
@@ -92,10 +61,10 @@ class Featurizer:
         typed = read_kinds(rows, kinds)
         mean, levels, tokens, numbers = run_together(
             rows.sparkSession,
-            lambda: _steady(rows.agg(F.avg(column(label))).first()[0]),
-            lambda: _fit_levels(typed, label, kinds),
-            lambda: _fit_tokens(typed, kinds),
-            lambda: _fit_numbers(typed, kinds),
+            lambda: steady(rows.agg(F.avg(column(label))).first()[0]),
+            lambda: inputs.fit_levels(typed, label, kinds),
+            lambda: inputs.fit_tokens(typed, kinds),
+            lambda: inputs.fit_numbers(typed, kinds),
         )
         for name, table in levels.items():
             means = [mean, *(level_mean for _, _, level_mean in table)]
@@ -117,8 +86,8 @@ class Featurizer:
     def prepared(self, df: DataFrame, label: str) -> DataFrame:
         """Of the result of ``transform``, only the label and what models read."""
         means = (f"_mean_{place}" for place in range(len(self.levels)))
-        inputs = [ANCHOR, TREE_FEATURES, LINEAR_FEATURES, *means]
-        return self.transform(df).select(column(label), *inputs)
+        needed = [ANCHOR, TREE_FEATURES, LINEAR_FEATURES, *means]
+        return self.transform(df).select(column(label), *needed)
 
     def group_mean(self, name: str) -> Column:
         """After ``transform``: the mean label of the row's category, or of all rows if unseen."""
@@ -155,7 +124,7 @@ class Featurizer:
         )
 
     def _with_numbers(self, typed: DataFrame) -> DataFrame:
-        hashes = F.array(*map(_level_hash, self.levels))
+        hashes = F.array(*map(inputs.level_hash, self.levels))
         typed = with_column_once(typed, "_hashes", hashes)
         for place, table in enumerate(self.levels.values()):
             schema = f"_hash_{place} long, _rows_{place} long, _mean_{place} double"
@@ -168,7 +137,7 @@ class Featurizer:
     def _tamed_numbers(self) -> dict[str, Column]:
         def raw(number: Number) -> Column:
             if number.part != "level":
-                return _raw_number(number)
+                return number.raw()
             place = list(self.levels).index(number.source)
             rows, lift = F.col(f"_rows_{place}"), F.col(f"_mean_{place}") - self.label_mean
             # A level seen once would hand the model that row's own label, so it gets no weight.
@@ -199,7 +168,7 @@ class Featurizer:
         size = {"ml_attr": {"num_attrs": 2 * len(dense)}}
         doubled = array_to_vector(F.concat("_dense", second)).alias("_doubled", metadata=size)
         if self.tokens:
-            vectors |= {"_doubled": doubled, "_tokens": _tokens(self.kinds)}
+            vectors |= {"_doubled": doubled, "_tokens": inputs.tokens_of(self.kinds)}
         else:
             vectors[LINEAR_FEATURES] = doubled
         return F.coalesce(*guesses, F.lit(self.label_mean)), F.array(*dense), vectors
@@ -231,7 +200,7 @@ class Featurizer:
                 F.covar_pop("x", "y").alias("covariance"),
                 ((F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))).alias("varies"),
             )
-            .where(F.col("varies") & (F.col("n") >= _MIN_ANCHOR_ROWS))
+            .where(F.col("varies") & (F.col("var_x") > 0) & (F.col("n") >= _MIN_ANCHOR_ROWS))
         )
         ranked = []
         for line in lines.collect():
@@ -239,113 +208,6 @@ class Featurizer:
             explained = slope * line.covariance
             if explained >= _MIN_ANCHOR_R2 * line.var_y:
                 intercept = line.mean_y - slope * line.mean_x
-                fit = AnchorLine(line.place, _steady(slope), _steady(intercept))
-                ranked.append((_steady(line.var_y - explained), line.place, fit))
+                fit = AnchorLine(line.place, steady(slope), steady(intercept))
+                ranked.append((steady(line.var_y - explained), line.place, fit))
         return [fit for _, _, fit in sorted(ranked)[:_MAX_ANCHORS]]
-
-
-def read_kinds(df: DataFrame, kinds: Mapping[str, str]) -> DataFrame:
-    """Bring columns to the type of their kind: double, date or text. It can be applied twice."""
-    require_columns(df, kinds)
-    forms = {name: _FORM_OF_KIND[kind] for name, kind in kinds.items() if kind in _FORM_OF_KIND}
-    types = dict.fromkeys(kinds, "string")
-    types |= {name: "date" if form == "date" else "double" for name, form in forms.items()}
-    parsed = parse_columns(df, forms)
-    current = dict(parsed.dtypes)
-    return parsed.withColumns({n: column(n).cast(t) for n, t in types.items() if current[n] != t})
-
-
-def _steady(value: float) -> float:
-    """Drop the last digits of an aggregate, which vary with the order in which tasks finish."""
-    return float(f"{value:.11g}")
-
-
-def _raw_number(number: Number) -> Column:
-    if number.part == "value":
-        return F.when(F.abs(column(number.source)) < _LARGEST_NUMBER, column(number.source))
-    return DATE_PARTS[number.part](column(number.source)).cast("double")
-
-
-def _level_hash(name: str) -> Column:
-    """A fixed-width stand-in for the value. Null is a level of its own."""
-    return F.xxhash64(column(name), column(name).isNull())
-
-
-def _column_tokens(place: int, name: str, kind: str) -> Column:
-    """The column's tokens, each led by the column's place so that columns stay apart."""
-    prefix = F.lit(f"{place}:")
-    if kind == "category":
-        return F.array(F.concat_ws("=", prefix, column(name)))
-    text = F.coalesce(column(name), F.lit(""))
-    terms = list_terms(text) if kind == "terms" else F.array_distinct(words(text))
-    # No term holds a comma. Unlike ``transform``, joining and splitting is compiled.
-    listed = F.concat(prefix, F.array_join(terms, f",{place}:"))
-    return F.split(listed, ",")
-
-
-def _tokens(kinds: Mapping[str, str]) -> Column:
-    columns = enumerate(kinds.items())
-    return F.concat(*(_column_tokens(i, n, kind) for i, (n, kind) in columns if kind in MAX_TOKENS))
-
-
-def _fit_tokens(typed: DataFrame, kinds: Mapping[str, str]) -> list[str]:
-    """Each column's most frequent categories, terms or words."""
-    limits = [MAX_TOKENS.get(kind, 0) for kind in kinds.values()]
-    if not any(limits):
-        return []
-    counts = (
-        typed.select(F.explode(_tokens(kinds)).alias("token"))
-        .groupBy("token")
-        .count()
-        .where(F.col("count") >= _MIN_TOKEN_ROWS)
-        .withColumn("place", F.substring_index("token", ":", 1).cast("int"))
-    )
-    top = top_rows(counts, ["place"], [F.desc("count"), "token"], max(limits))
-    return sorted(row.token for row in top.collect() if row.rank <= limits[row.place])
-
-
-def _fit_levels(typed: DataFrame, label: str, kinds: Mapping[str, str]) -> dict[str, list]:
-    """Mean labels of each category column's commonest values; rarer ones get the overall mean."""
-
-    def most_frequent(name: str) -> list[tuple[int, int, float]]:
-        groups = typed.groupBy(_level_hash(name).alias("hash")).agg(
-            F.count("*").alias("n"), F.avg(column(label))
-        )
-        top = groups.orderBy(F.desc("n"), "hash").limit(MAX_LEVELS)
-        return [(level, n, _steady(mean)) for level, n, mean in top.collect()]
-
-    names = [name for name, kind in kinds.items() if kind in _LEVEL_KINDS]
-    tables = map_together(typed.sparkSession, most_frequent, names)
-    return {name: table for name, table in zip(names, tables) if len(table) > 1}
-
-
-def _fit_numbers(typed: DataFrame, kinds: Mapping[str, str]) -> list[Number]:
-    """The numbers and date parts that vary, each with its scale."""
-    offered = [
-        Number(name, part)
-        for name, kind in kinds.items()
-        if kind in _FORM_OF_KIND
-        for part in (DATE_PARTS if kind == "date" else ["value"])
-    ]
-    if not offered:
-        return []
-    sketches = (
-        typed.select(F.posexplode(F.array(*map(_raw_number, offered))).alias("place", "x"))
-        .groupBy("place")
-        .agg(F.percentile_approx("x", [0.0, 0.01, 0.5, 0.99, 1.0], 2000).alias("quantiles"))
-        .where(F.get("quantiles", 0) < F.get("quantiles", 4))
-    )
-    return [_with_scale(offered[row.place], *row.quantiles) for row in sorted(sketches.collect())]
-
-
-def _with_scale(
-    number: Number, least: float, low: float, median: float, high: float, most: float
-) -> Number:
-    """Fence the number well outside its 1st and 99th percentiles; log it if it leans right."""
-    if low == high:
-        low, high = least, most
-    log = number.part == "value" and low > 0 and high - median > 1.5 * (median - low)
-    if log:
-        low, median, high = map(math.log10, (low, median, high))
-    reach = (high - low) * _FENCE_REACH
-    return replace(number, log=log, low=low - reach, high=high + reach, median=median)

@@ -29,7 +29,7 @@ class UnusablePredictorError(RuntimeError):
 
 @dataclass(frozen=True)
 class FitSummary:
-    """Row counts of a fit, and each model's validation error and fitting time."""
+    """Row counts of a fit, and each model's validation error and wall time to fit."""
 
     n_train: int
     n_val: int = 0

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, MapType, StringType, StructType
 
 from tablewright.operators.columns import column, columns_of_type
 from tablewright.runtime import materialize_and_measure
@@ -53,7 +53,9 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
         return marked.withColumn("_salt", salt).drop("_key", "_n_salts")
 
     width = F.coalesce("_n_salts", F.lit(1))
-    scattered = with_salt(rows, F.pmod(F.xxhash64(*map(column, rows.columns)), width))
+    # The partition sets copies of one row apart. Unlike ``rand``, it is the same in a retried task.
+    content = map(column, columns_of_type(rows, AtomicType))
+    scattered = with_salt(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *content), width))
     copied = with_salt(table, F.explode(F.sequence(F.lit(0), width - 1)))
     return scattered.join(copied, [*keys, "_salt"], how).drop("_salt")
 

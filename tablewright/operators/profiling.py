@@ -212,7 +212,7 @@ def junk_values(junk_rows: DataFrame, forms: Mapping[str, str], id_col: str) ->
 
 
 def for_every_column(report: DataFrame, names: Sequence[str], zero: Sequence[str]) -> DataFrame:
-    """Complete a report keyed by ``column_name``: columns without values get zero counts."""
+    """Complete a report of at most one row per name: columns without values get zero counts."""
     roster = small_table(report.sparkSession, zip(names), "column_name string")
     return roster.join(F.broadcast(report), "column_name", "left").fillna(0, list(zero))
 

@@ -114,7 +114,7 @@ def correlations(df: DataFrame, label: str) -> DataFrame:
 
 
 def _pearson(numbers: DataFrame, pairs: list[Pair]) -> dict[Pair, tuple[int, float | None]]:
-    # Rounding leaves a constant column a tiny variance, so constancy is judged by the extremes.
+    # Rounding leaves a constant column a tiny variance, so the extremes decide what is constant.
     varies = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
     ratio = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
 

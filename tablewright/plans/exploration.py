@@ -70,16 +70,17 @@ def split_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Launch sales of homes that training has seen already, which can flatter a model's score."""
     split = CLEANED.split(load_sales(spark, data_dir), ["home_id", "sold_on", "sold_price"])
     train, test = train_and_test(materialize(split.dropna(subset="home_id").drop("label")))
-    prices = train.groupBy("home_id", "sold_price").agg(
-        F.count("*").alias("n"), F.max("sold_on").alias("latest")
+    known = lookup(train, test.select("home_id").distinct(), ["home_id"], "inner")
+    prices = materialize(
+        known.groupBy("home_id", "sold_price").agg(
+            F.count("*").alias("n"), F.max("sold_on").alias("latest")
+        )
     )
-    # Only homes of the launch matter, and there are few of them next to the training period's.
-    relevant = materialize(prices.join(test.select("home_id").distinct(), "home_id"))
-    homes = relevant.groupBy("home_id").agg(
+    homes = prices.groupBy("home_id").agg(
         F.sum("n").alias("n_train_rows"), F.max("latest").alias("latest")
     )
     seen = lookup(test, homes, ["home_id"], "inner")
-    return lookup(seen, relevant.drop("latest"), ["home_id", "sold_price"]).select(
+    return lookup(seen, prices.drop("latest"), ["home_id", "sold_price"]).select(
         "row_id",
         "home_id",
         "n_train_rows",

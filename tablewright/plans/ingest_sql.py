@@ -15,7 +15,7 @@ cut AS (
     SELECT *, [regexp_replace(f, '(?s)^"(.*)"$', '\1') FOR f IN string_split(line, ',')] AS fields,
         if(file_kind = 'train', [NULL] || fields, fields || [NULL]) AS slots
     FROM numbered WHERE line_no > 1 AND line <> ''),
-judged AS (
+checked AS (
     SELECT *, [if(regexp_full_match(s, '-?[0-9]{1,18}'), s, NULL)::BIGINT FOR s IN slots] AS ints,
         TRY_CAST(if(regexp_full_match(slots[2], '[0-9]{4}-[0-9]{2}-[0-9]{2}')
             AND slots[2] NOT LIKE '0000%', slots[2], NULL) AS DATE) AS day,
@@ -28,5 +28,5 @@ judged AS (
 SELECT file_id, line_no, file_kind, status, if(status = 'ok', ints[1], NULL) AS request_id,
     if(status = 'ok', day, NULL) AS sale_date, if(status = 'ok', ints[3], NULL) AS store_id,
     if(status = 'ok', ints[4], NULL) AS item_id, if(status = 'ok', ints[5], NULL) AS units
-FROM judged
+FROM checked
 """

@@ -1,4 +1,4 @@
-"""Price models simple enough to read and to check by hand, against which the others are judged."""
+"""Price models simple enough to read and to check by hand, which the others must beat."""
 
 from __future__ import annotations
 

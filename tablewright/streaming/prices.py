@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tablewright.ml.features import read_kinds
+from tablewright.ml.inputs import read_kinds
 from tablewright.ml.predictor import Predictor
 from tablewright.operators.columns import column
 from tablewright.plans.estimates import current_estimates

@@ -6,6 +6,10 @@ entry per key. On a cluster, keep it in Spark's RocksDB state store.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -101,9 +105,9 @@ def missing_value_job(rescrapes: DataFrame, out_dir: str) -> DataStreamWriter:
         "scrape_id",
         F.date_from_unix_date(day_no).alias("scrape_day"),
         *(F.isnull(name).alias(name) for name in TEXT_COLUMNS),
-    ).dropDuplicates(["scrape_id"])
+    )
     counts = (
-        to_long(scrapes, TEXT_COLUMNS, keep=["scrape_day"])
+        to_long(_without_copies(scrapes, "scrape_id"), TEXT_COLUMNS, keep=["scrape_day"])
         .groupBy("scrape_day", "column_name")
         .agg(F.count("*").alias("n_rows"), F.count_if("value").alias("n_null"))
         .withColumn("is_sparse", is_sparse(F.col("n_null"), F.col("n_rows")))
@@ -119,5 +123,15 @@ def stream_missing_value_monitor(spark: SparkSession, data_dir: str) -> DataFram
     return missing_counts_table(spark, out_dir).read()
 
 
+def _without_copies(stream: DataFrame, key: str) -> DataFrame:
+    """``dropDuplicates``, which on a stream would otherwise shuffle every copy to one task."""
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
+
+
 def _rescrapes(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_parquet(spark, table_path(data_dir, "house_rescrapes"), RESCRAPES)

@@ -130,7 +130,7 @@ def test_strict_reading_fails_on_junk_only(spark, read):
         evaluate(spark, ["7", "1.2M"], lambda v: read(v, "raise"))
 
 
-def test_a_long_run_of_digits_is_judged_in_linear_time(spark):
+def test_a_long_run_of_digits_is_refused_in_linear_time(spark):
     assert evaluate(spark, ["1" * 500_000 + "x"], parsing.to_number) == [None]
 
 
