@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tablewright.operators.joins import lookup
 from tablewright.runtime import cached, materialize, materialize_and_measure
 
-SHARD_POINTS = 100_000
+SHARD_POINTS = 25_000
 
 _LINE = ("intercept", "slope", "mean_loss")
 _MAX_STEPS = 500

@@ -44,6 +44,8 @@ class StoredTable:
         full = self.spark.read.parquet(live[0])
         if len(live) == 1:
             return full
+        if not self.keys:
+            raise ValueError(f"{self.path} has upserted changes, so reading it needs its keys")
         schema = full.withColumn("_removed", F.lit(False)).schema
         changes = union_all(
             self.spark.read.schema(schema).parquet(folder).withColumn("_version", F.lit(version))

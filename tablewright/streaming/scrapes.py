@@ -42,8 +42,8 @@ _SECONDS_PER_DAY = 86_400
 def archive_ingest_job(archives: DataFrame, out_dir: str) -> DataStreamWriter:
     """Append what each archive holds to ``unpacked``.
 
-    Its partitions are the raw table (``kind=record``), the ledger (``kind=archive``) and the
-    rejected records (``kind=rejected``). One commit covers all three, so they always agree.
+    Its partitions are the raw table (``kind=record``), the ``ledger``, and the ``quarantine`` of
+    bad archives and overlong records. One commit covers all three, so they always agree.
     """
     n_tasks = archives.sparkSession.sparkContext.defaultParallelism
     unpacked = unpack_archives(archives.repartition(n_tasks, "archive_id"), COLUMN_OF_HEADER)

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tablewright import runtime
 from tablewright.cli import main
-from tablewright.plans import cleaning, ingest
+from tablewright.ml.predictor import Predictor
+from tablewright.plans import cleaning, experiments, ingest
 from tablewright.plans.cleaning_sql import MERGED_SALES
 from tablewright.plans.houses import BASELINE, CLEANED, HEADER_OF_COLUMN, load_sales
 from tablewright.sources.stored import read_stored
@@ -180,6 +181,37 @@ def test_runs_from_feather_are_complete_separate_and_blind_to_test_labels(
     assert run("score", first / "models", listings, tmp_path) == 2
 
 
+@pytest.mark.parametrize("job", [experiments.tune_forest, experiments.boost_prices])
+def test_searches_save_the_model_that_they_mark_as_best(spark, sales, tmp_path, job):
+    best = job(sales, str(tmp_path)).where("is_best").first().asDict()
+    (folder,) = tmp_path.iterdir()
+    (models,) = Predictor.load(spark, str(folder)).models.values()
+    saved = {
+        "max_depth": models[0].getMaxDepth(),
+        "min_leaf_rows": models[0].getMinInstancesPerNode(),
+        "round_no": sum(model.getNumTrees for model in models),
+    }
+    assert all(saved[name] == best[name] for name in saved.keys() & best.keys())
+
+
+def test_any_csv_table_can_be_fitted_and_scored(spark, tmp_path):
+    table = tmp_path / "table.csv"
+    table.write_text("size,cost\n" + "".join(f"{n} sqft,{3 * n + 5}\n" for n in range(200)))
+    assert run("fit", table, "cost", tmp_path / "runs") == 0
+    assert run("predict", next((tmp_path / "runs").iterdir()), table, tmp_path) == 0
+    for row in read_stored(spark, f"{tmp_path}/predictions").collect():
+        assert row.prediction == pytest.approx(int(row.cost))
+
+
+def test_streams_and_queries_run_from_the_command_line(spark, odd_dir, tmp_path, capsys):
+    assert run("stream", "listings", odd_dir, tmp_path) == 2
+    assert run("stream", "demand", f"{odd_dir}/demand_history.parquet", tmp_path) == 0
+    assert not read_stored(spark, f"{tmp_path}/weekly_demand").isEmpty()
+    assert run("query", "plans.profiles.stage_counts", tmp_path) == 2
+    assert run("query", "plans.profiles.stage_counts", odd_dir) == 0
+    assert "lot_outliers" in capsys.readouterr().out
+
+
 def test_forecasting_from_csv_files_quarantines_and_replaces(spark, tmp_path):
     days = "".join(f"2018-01-{day:02d},1,1,10\n" for day in range(1, 29))
     (tmp_path / "train.csv").write_text(f"date,store,item,sales\n{days}2018-01-29,1,1,-4\noops\n")

@@ -89,6 +89,14 @@ def test_fitting_ignores_row_order_and_partitioning(homes, predictor, unseen):
     assert np.array(first) == pytest.approx(np.array(second), abs=1e-9)
 
 
+def test_losing_the_cached_rows_does_not_change_the_model(spark, homes, unseen):
+    with training_set(homes, "y", "id", KINDS) as data:
+        first = data.fit({"forest": learners.forest(maxDepth=3)})
+        spark.catalog.clearCache()
+        second = data.fit({"forest": learners.forest(maxDepth=3)})
+    assert rows(first.predict(unseen)) == rows(second.predict(unseen))
+
+
 def test_any_row_gets_a_plausible_prediction_and_keeps_its_columns(spark, predictor):
     odd = [(None,) * 4, ("junk", "castle", math.nan, "never"), ("1e300", "", math.inf, "1/1/1500")]
     df = spark.createDataFrame(

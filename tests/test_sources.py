@@ -179,6 +179,8 @@ def test_upserts_equal_a_dictionary_across_compactions(spark, tmp_path):
         expected = {key: v for key, v in (expected | changes).items() if v is not None}
         assert rows(read_stored(spark, str(tmp_path), ["key"])) == sorted(expected.items())
         assert len(table.live_folders()) <= 3
+    with pytest.raises(ValueError, match="needs its keys"):
+        read_stored(spark, str(tmp_path))
 
 
 def test_a_failed_write_leaves_the_old_table(spark, tmp_path):
