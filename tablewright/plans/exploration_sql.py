@@ -61,11 +61,11 @@ SELECT '{0}' AS feature, (SELECT count({0}) FROM train) AS n_train,
     (SELECT avg(({0} IS NULL)::INT) FROM train) AS missing_train,
     (SELECT avg(({0} IS NULL)::INT) FROM test) AS missing_test, max(abs(gap)) AS max_gap
 FROM (
-    SELECT count(*) FILTER (split_name = 'train') OVER (ORDER BY {0})
-            / nullif(count(*) FILTER (split_name = 'train') OVER (), 0)
-        - count(*) FILTER (split_name = 'test') OVER (ORDER BY {0})
-            / nullif(count(*) FILTER (split_name = 'test') OVER (), 0) AS gap
-    FROM split WHERE {0} IS NOT NULL)"""
+    SELECT sum(a) OVER (ORDER BY x) / nullif(sum(a) OVER (), 0)
+        - sum(b) OVER (ORDER BY x) / nullif(sum(b) OVER (), 0) AS gap
+    FROM (
+        SELECT {0} AS x, count(*) FILTER (split_name = 'train') AS a, count(*) - a AS b
+        FROM split WHERE {0} IS NOT NULL GROUP BY x))"""
 
 DRIFT = WITH_SALES + each(_DRIFT, ["label", *FEATURES], " UNION ALL ")
 
