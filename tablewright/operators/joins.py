@@ -42,7 +42,7 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     """
     slots = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key_hash = F.xxhash64(*map(column, keys))
-    sample = rows.select(key_hash.alias("_key")).sample(_HOT_KEY_SAMPLE, seed=0)
+    sample = rows.select(key_hash.alias("_key")).sample(fraction=_HOT_KEY_SAMPLE, seed=1)
     counts, sampled = materialize_and_measure(sample.groupBy("_key").count(), n=F.sum("count"))
     n_salts = F.ceil(F.col("count") * slots / (sampled["n"] or 1))
     # Fewer than ``slots`` keys can each hold more than one slot's share.
@@ -53,9 +53,10 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
         return marked.withColumn("_salt", salt).drop("_key", "_n_salts")
 
     width = F.coalesce("_n_salts", F.lit(1))
-    # The partition sets copies of one row apart. Unlike ``rand``, it is the same in a retried task.
-    content = map(column, columns_of_type(rows, AtomicType))
-    scattered = with_salt(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *content), width))
+    # Adding the partition deals copies of one row evenly over the salts. Unlike ``rand``, it is
+    # the same in a retried task.
+    content = F.hash(*map(column, columns_of_type(rows, AtomicType))).cast("long")
+    scattered = with_salt(rows, F.pmod(content + F.spark_partition_id(), width))
     copied = with_salt(table, F.explode(F.sequence(F.lit(0), width - 1)))
     return scattered.join(copied, [*keys, "_salt"], how).drop("_salt")
 
