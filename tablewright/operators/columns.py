@@ -22,6 +22,14 @@ def column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def unused_name(stem: str, *tables: DataFrame) -> str:
+    """A name for a working column that clashes with no column of the tables."""
+    taken = {name.lower() for table in tables for name in table.columns}
+    while stem.lower() in taken:
+        stem += "_"
+    return stem
+
+
 def require_columns(df: DataFrame, names: Iterable[str]) -> None:
     present = df.columns
     absent = [name for name in dict.fromkeys(names) if name not in present]

@@ -7,58 +7,102 @@ which is the usual shape here: a statistic per zip code or series, joined back o
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, MapType, StringType, StructType
 
-from tablewright.operators.columns import column, columns_of_type
+from tablewright.operators.columns import column, columns_of_type, unused_name
 from tablewright.runtime import materialize_and_measure
 
 BROADCAST_BYTES_SETTING = "spark.tablewright.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 << 20
 
+_BYTES_PER_TASK = 8 << 20
 _HOT_KEY_SAMPLE = 0.05
 _SALTS_PER_PARTITION = 4
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Inner or left join of ``rows``, whose keys may be hot, to a table with few rows per key.
+@dataclass(frozen=True)
+class Measured:
+    """A table that was computed once into the shared folder, and its size."""
 
-    The table is computed once and measured. It is broadcast if it fits the session's
-    ``spark.tablewright.broadcastBytes``; otherwise both sides shuffle, with hot keys salted.
+    rows: DataFrame
+    n_rows: int
+    n_bytes: int
+
+    @property
+    def is_small(self) -> bool:
+        """Whether it fits the session's ``spark.tablewright.broadcastBytes``."""
+        return self.n_bytes <= broadcast_limit(self.rows.sparkSession)
+
+    @property
+    def join_side(self) -> DataFrame:
+        """The rows, marked for broadcast if small. For joins whose other side has no hot key."""
+        return F.broadcast(self.rows) if self.is_small else self.rows
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
+def measured(table: DataFrame) -> Measured:
+    """Compute and measure a table. Its readers get no more tasks than its size calls for."""
+    rows, size = materialize_and_measure(table, n=F.count("*"), n_bytes=F.sum(_row_bytes(table)))
+    n_bytes = size["n_bytes"] or 0
+    n_tasks = max(table.sparkSession.sparkContext.defaultParallelism, n_bytes // _BYTES_PER_TASK)
+    return Measured(rows.coalesce(n_tasks), size["n"], n_bytes)
+
+
+def lookup(
+    rows: DataFrame,
+    table: DataFrame | Measured,
+    keys: Sequence[str],
+    how: str = "left",
+    base: DataFrame | None = None,
+) -> DataFrame:
+    """Inner, left, semi or anti join of ``rows``, whose keys may be hot, to few rows per key.
+
+    The table is computed once and measured. It is broadcast if it is small; otherwise both sides
+    shuffle, with hot keys salted. In a chain of lookups, pass the rows that the chain began with
+    as ``base``: hot keys are then looked for there, and no earlier join runs twice.
     """
-    limit = rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
-    table, size = materialize_and_measure(table, n_bytes=F.sum(_row_bytes(table)))
-    if (size["n_bytes"] or 0) <= int(limit):
-        return rows.join(F.broadcast(table), list(keys), how)
-    return salted_join(rows, table, keys, how)
+    table = table if isinstance(table, Measured) else measured(table)
+    if table.is_small or rows.isStreaming:
+        return rows.join(table.join_side, list(keys), how)
+    return salted_join(rows, table.rows, keys, how, base)
 
 
-def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, base: DataFrame | None = None
+) -> DataFrame:
     """Shuffle join that spreads each hot key of ``rows`` over tasks in proportion to its share.
 
-    A sample only chooses the number of salts; every row takes part in the join.
+    A sample, of ``base`` if given, only chooses the number of salts; every row is joined.
     """
     slots = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    key, salt, salts = (unused_name(stem, rows, table) for stem in ("_key", "_salt", "_n_salts"))
     key_hash = F.xxhash64(*map(column, keys))
-    sample = rows.select(key_hash.alias("_key")).sample(fraction=_HOT_KEY_SAMPLE, seed=1)
-    counts, sampled = materialize_and_measure(sample.groupBy("_key").count(), n=F.sum("count"))
+    hashes = (rows if base is None else base).select(key_hash.alias(key))
+    sample = hashes.sample(fraction=_HOT_KEY_SAMPLE, seed=1)
+    counts, sampled = materialize_and_measure(sample.groupBy(key).count(), n=F.sum("count"))
     n_salts = F.ceil(F.col("count") * slots / (sampled["n"] or 1))
     # Fewer than ``slots`` keys can each hold more than one slot's share.
-    hot = F.broadcast(counts.where(n_salts > 1).select("_key", n_salts.alias("_n_salts")))
+    hot = F.broadcast(counts.where(n_salts > 1).select(key, n_salts.alias(salts)))
 
-    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.withColumn("_key", key_hash).join(hot, "_key", "left")
-        return marked.withColumn("_salt", salt).drop("_key", "_n_salts")
+    def with_salt(side: DataFrame, value: Column) -> DataFrame:
+        marked = side.withColumn(key, key_hash).join(hot, key, "left")
+        return marked.withColumn(salt, value).drop(key, salts)
 
-    width = F.coalesce("_n_salts", F.lit(1))
+    width = F.coalesce(salts, F.lit(1))
     # Adding the partition deals copies of one row evenly over the salts. Unlike ``rand``, it is
     # the same in a retried task.
-    content = F.hash(*map(column, columns_of_type(rows, AtomicType))).cast("long")
+    plain = [column(name) for name in columns_of_type(rows, AtomicType)]
+    content = F.hash(key_hash, *plain).cast("long")
     scattered = with_salt(rows, F.pmod(content + F.spark_partition_id(), width))
     copied = with_salt(table, F.explode(F.sequence(F.lit(0), width - 1)))
-    return scattered.join(copied, [*keys, "_salt"], how).drop("_salt")
+    return scattered.join(copied, [*keys, salt], how).drop(salt)
 
 
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -60,6 +60,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def materialize_columns(df: DataFrame, purpose: str) -> DataFrame:
+    """Like ``materialize``, as Parquet: for a wide result whose readers each need few columns."""
+    folder = new_work_folder(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def materialize_and_measure(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like ``materialize``, and evaluate whole-table aggregates in the same pass."""
     observation = Observation()
