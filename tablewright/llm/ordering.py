@@ -24,22 +24,26 @@ def with_total_before(
     reaches the Spark driver. Rows that tie are divided by the partition they come from, so that a
     hot value fills many ranges. The input is read twice and should be materialized.
     """
-    part, base = unused_name("_range", stored), unused_name("_base", stored)
-    weighted = stored.withColumns({name: weight.cast("long"), part: F.spark_partition_id()})
-    ranges = weighted.repartitionByRange(*order, part).sortWithinPartitions(*order)
-    ranges = ranges.withColumns({part: F.spark_partition_id(), base: column(name)})
+    origin = unused_name("_origin", stored)
+    ranges = stored.withColumn(origin, F.spark_partition_id()).repartitionByRange(*order, origin)
+    in_order = ranges.sortWithinPartitions(*order).select(
+        F.struct(*map(column, stored.drop(name).columns)).alias("row"),
+        F.spark_partition_id().alias("part"),
+        weight.cast("long").alias("weight"),
+    )
 
     def count_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         carried = 0
         for batch in batches:
-            totals = offsets_of(batch[name].to_numpy()) + carried
+            totals = offsets_of(batch["weight"].to_numpy()) + carried
             carried = totals[-1]
-            yield batch.set_column(batch.schema.get_field_index(name), name, pa.array(totals[:-1]))
+            yield batch.append_column("before", pa.array(totals[:-1]))
 
-    counted = measured(ranges.mapInArrow(count_up, ranges.schema)).rows
-    sizes = sorted(counted.groupBy(part).agg(F.sum(base)).collect())
+    schema = in_order.withColumn("before", F.col("weight")).schema
+    counted = measured(in_order.mapInArrow(count_up, schema)).rows
+    sizes = sorted(counted.groupBy("part").sum("weight").collect())
     starts = [0, *accumulate(size for _, size in sizes)]
-    rows = [(number, start) for (number, _), start in zip(sizes, starts)]
-    bases = small_table(stored.sparkSession, rows, f"{part} int, {base} long")
-    placed = counted.drop(base).join(F.broadcast(bases), part)
-    return placed.withColumn(name, column(name) + F.col(base)).drop(part, base), starts[-1]
+    rows = [(part, start) for (part, _), start in zip(sizes, starts)]
+    bases = F.broadcast(small_table(stored.sparkSession, rows, "part int, base long"))
+    total_before = (F.col("base") + F.col("before")).alias(name)
+    return counted.join(bases, "part").select("row.*", total_before), starts[-1]
