@@ -10,18 +10,16 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 
 
 class Adam:
-    """Updates an array in place by Adam (Kingma and Ba, 2015), with one scale for all entries.
+    """Updates an array in place by Adam (Kingma and Ba, 2015), at a rate that falls to zero."""
 
-    A scale per entry would move a feature that was seen once as far as a common one.
-    """
+    def __init__(self, parameters: np.ndarray, rate: float | np.ndarray, n_steps: int):
+        self.parameters, self.rate, self.n_steps = parameters, rate, n_steps
+        self.mean, self.square, self.taken = np.zeros_like(parameters), np.zeros_like(parameters), 0
 
-    def __init__(self, parameters: np.ndarray):
-        self.parameters = parameters
-        self.mean, self.peak_square, self.n_steps = np.zeros_like(parameters), 0.0, 0
-
-    def step(self, gradient: np.ndarray, rate: float) -> None:
-        self.n_steps += 1
+    def step(self, gradient: np.ndarray) -> None:
+        rate = self.rate * (1 - self.taken / self.n_steps)
+        self.taken += 1
         self.mean += 0.1 * (gradient - self.mean)
-        self.peak_square += 0.02 * (float(np.abs(gradient).max()) ** 2 - self.peak_square)
-        scale = (self.peak_square / (1 - 0.98**self.n_steps)) ** 0.5 + 1e-12
-        self.parameters -= rate / (1 - 0.9**self.n_steps) / scale * self.mean
+        self.square += 0.01 * (gradient**2 - self.square)
+        scale = np.sqrt(self.square / (1 - 0.99**self.taken)) + 1e-12
+        self.parameters -= rate * self.mean / (1 - 0.9**self.taken) / scale

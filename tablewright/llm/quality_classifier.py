@@ -11,6 +11,7 @@ documents have each profile, so Spark counts all of them and no sample is drawn.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -154,12 +155,11 @@ def _estimate_prior(features: np.ndarray, positive: np.ndarray, unknown: np.ndar
     return min(float(top_unknown[best] / top_positive[best]), 1.0)
 
 
-def _descend(features: np.ndarray, slopes) -> np.ndarray:
+def _descend(features: np.ndarray, slopes: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
     """Fit the weights, given the derivative of the loss by the margin of each profile."""
     weights = np.zeros(_FIRST_WEIGHT[-1])
-    optimiser = Adam(weights)
-    for step in range(_STEPS):
+    optimiser = Adam(weights, _RATE, _STEPS)
+    for _ in range(_STEPS):
         per_feature = np.repeat(slopes(weights[features].sum(axis=1)), features.shape[1])
-        gradient = np.bincount(features.ravel(), per_feature, len(weights)) + _RIDGE * weights
-        optimiser.step(gradient, _RATE * (1 - step / _STEPS))
+        optimiser.step(np.bincount(features.ravel(), per_feature, len(weights)) + _RIDGE * weights)
     return weights

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ from tablewright.llm.words import (
     buckets_of,
     joined_bytes,
     map_texts,
+    offsets_of,
     readable,
     slices,
     window_hashes,
@@ -31,8 +33,13 @@ from tablewright.llm.words import (
 
 _NGRAM_SIZES = (3, 4, 5)
 _MINIBATCH_BYTES = 256 << 10
-_EMBEDDING_RATE = 0.3
-_OUTPUT_RATE = 0.05
+# A telling subword is one of thousands in a mean, so its vector has far to travel.
+_EMBEDDING_RATE = 400.0
+_OUTPUT_RATE = 0.001
+_BIAS_RATE = 0.3
+_PRIOR_TEXTS = 10
+_TELLING_Z_SCORE = 5
+_SLOWEST_PACE = 1e-4
 
 
 @dataclass(frozen=True, eq=False)
@@ -52,7 +59,7 @@ class ToxicityModel:
         max_bytes: int = 24 << 20,
         bits: int = 18,
         dimensions: int = 8,
-        steps: int = 400,
+        steps: int = 300,
     ) -> ToxicityModel:
         """Train on the texts of a bounded sample of ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
@@ -129,6 +136,13 @@ class _Bags:
         per_word = np.bincount(self.word_ids, (per_text / self.n_subwords)[self.text_of_word])
         return np.bincount(self.buckets, per_word[self.word_of_bucket], n_buckets)
 
+    def of_each_text(self) -> Iterator[np.ndarray]:
+        by_word = self.buckets[np.argsort(self.word_of_bucket, kind="stable")]
+        lists = pa.LargeListArray.from_arrays(offsets_of(np.bincount(self.word_of_bucket)), by_word)
+        bounds = np.searchsorted(self.text_of_word, np.arange(len(self.n_subwords) + 1))
+        for start, stop in pairwise(bounds):
+            yield lists.take(np.unique(self.word_ids[start:stop])).values.to_numpy()
+
 
 def _margins(embeddings: np.ndarray, output: np.ndarray) -> np.ndarray:
     """Each bucket's push towards toxic. A softmax of two classes needs only that difference."""
@@ -149,27 +163,46 @@ def _train(
     minibatches: list[tuple[_Bags, np.ndarray]], share: float, bits: int, size: int, steps: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Minimise the cross-entropy over embeddings, output weights and bias together."""
-    random = np.random.default_rng(0)
     embeddings = np.zeros((1 << bits, size), np.float32)
-    output = random.normal(size=(size, 2)).astype(np.float32)
+    output = np.random.default_rng(0).normal(size=(size, 2)).astype(np.float32)
+    output /= np.abs(output[:, 1] - output[:, 0]).sum()
     bias = np.log([1 - share, share], dtype=np.float32)
     n_sampled = sum((np.bincount(toxic, minlength=2) for _, toxic in minibatches), np.zeros(2))
     if not n_sampled.all():
         return embeddings, output, bias
 
     weights = np.array([1 - share, share]) / n_sampled * len(minibatches)
-    optimisers = Adam(embeddings), Adam(output), Adam(bias)
+    pace = _pace(minibatches, len(embeddings))
+    moving = np.flatnonzero(pace > _SLOWEST_PACE)
+    vectors, margins = embeddings[moving], np.zeros(len(embeddings))
+    vector_steps = Adam(vectors, _EMBEDDING_RATE * pace[moving, None], steps)
+    output_steps, bias_steps = Adam(output, _OUTPUT_RATE, steps), Adam(bias, _BIAS_RATE, steps)
     for step in range(steps):
         bags, toxic = minibatches[step % len(minibatches)]
-        scores = sigmoid(bags.means(_margins(embeddings, output)) + bias[1] - bias[0])
-        errors = (scores - toxic) * weights[toxic]
-        per_bucket = bags.spread(errors, len(embeddings)).astype(np.float32)
-        gradients = (
-            np.outer(per_bucket, output[:, 1] - output[:, 0]),
-            np.outer(per_bucket @ embeddings, [-1, 1]),
-            errors.sum() * np.array([-1, 1]),
-        )
-        rates = _EMBEDDING_RATE, _OUTPUT_RATE, _OUTPUT_RATE
-        for optimiser, gradient, rate in zip(optimisers, gradients, rates):
-            optimiser.step(gradient, rate * (1 - step / steps))
+        margins[moving] = _margins(vectors, output)
+        errors = (sigmoid(bags.means(margins) + bias[1] - bias[0]) - toxic) * weights[toxic]
+        per_vector = bags.spread(errors, len(embeddings))[moving]
+        output_gradient = np.outer(per_vector @ vectors, [-1, 1])
+        vector_steps.step(np.outer(per_vector, output[:, 1] - output[:, 0]))
+        output_steps.step(output_gradient)
+        bias_steps.step(errors.sum() * np.array([-1, 1]))
+    embeddings[moving] = vectors
     return embeddings, output, bias
+
+
+def _pace(minibatches: list[tuple[_Bags, np.ndarray]], n_buckets: int) -> np.ndarray:
+    """Each bucket's share of the learning rate: how far, and how surely, it leans to one class.
+
+    At one rate for all, the model would sooner memorise texts by their rare subwords than find
+    the few that matter.
+    """
+    n_texts = np.zeros((2, n_buckets))
+    for bags, toxic in minibatches:
+        for label, buckets in zip(toxic, bags.of_each_text()):
+            n_texts[label, buckets] += 1
+    n_all, usual = n_texts.sum(axis=0), (n_texts[1].sum() + 1) / (n_texts.sum() + 2)
+    share = (n_texts[1] + _PRIOR_TEXTS * usual) / (n_all + _PRIOR_TEXTS)
+    lean = np.log(share / (1 - share) * (1 - usual) / usual)
+    z_score = (n_texts[1] - n_all * usual) / np.sqrt(n_all * usual * (1 - usual) + 1)
+    pace = lean**2 * z_score**8 / (z_score**8 + _TELLING_Z_SCORE**8)
+    return pace / (pace.max() or 1)
