@@ -7,6 +7,8 @@ that they were given, whatever their names, and an empty table stays empty throu
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from tablewright.llm.pii import redact
 from tablewright.llm.quality_rules import QualityRules
 from tablewright.llm.queries import load_documents, trusted_rows
 from tablewright.llm.tokenizing import Vocabulary, tokenizer_path
-from tablewright.runtime import new_work_folder
+from tablewright.runtime import build_session, new_work_folder
 from tablewright.sources.stored import StoredTable
 from tablewright.sources.tables import load_table
 
@@ -72,3 +74,10 @@ def run_into(spark: SparkSession, sf_dir: str, out_dir: str) -> DataFrame:
         table = StoredTable(spark, f"{out_dir}/{name}")
         docs = table.read() if table.exists() else table.replace(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=run_into.__doc__)
+    parser.add_argument("sf_dir", help="the folder of the input tables")
+    parser.add_argument("out_dir")
+    run_into(build_session(), **vars(parser.parse_args()))

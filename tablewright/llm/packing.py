@@ -35,14 +35,17 @@ def pack_documents(
 ) -> DataFrame:
     """One row per training sequence: ``sequence_id``, ``n_tokens``, ``pieces`` and ``ids``.
 
-    ``ids`` holds little-endian unsigned 32-bit integers, padded to ``capacity`` unless their
-    number is a power of two. ``pieces`` says which part of which document lies at each offset.
-    Odd rows are treated as in ``cut_documents``; an empty table gives no sequences.
+    ``ids`` holds little-endian unsigned integers, of 16 bits if the vocabulary fits and else of
+    32, padded to ``capacity`` unless their number is a power of two. ``pieces`` says which part of
+    which document lies at each offset. Odd rows are treated as in ``cut_documents``, and an empty
+    table gives no sequences. Neighbouring sequences are cut alike, so shuffle them for training.
     """
-    numbered = cut_documents(docs, vocabulary, capacity)
+    id_type = np.dtype("<u2") if max(vocabulary.largest_id, pad_id) < 1 << 16 else ID_TYPE
+    numbered = cut_documents(docs, vocabulary, capacity, id_type)
     numbered = numbered.withColumn("piece", F.monotonically_increasing_id())
     pieces = materialize_columns(numbered, "pieces")
-    placed = place_pieces(pieces.drop("ids"), capacity).join(pieces.select("piece", "ids"), "piece")
+    places = place_pieces(pieces.drop("ids"), capacity).select("piece", "sequence_id", "offset")
+    placed = pieces.join(measured(places).join_side, "piece")
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "start", "length", "ids")))
     sequences = placed.groupBy("sequence_id").agg(
         F.sum("length").alias("n_tokens"), parts.alias("parts")
@@ -50,21 +53,23 @@ def pack_documents(
     n_tokens = F.col("n_tokens")
     width = F.when(F.bit_count(n_tokens) == 1, n_tokens).otherwise(capacity).cast("int")
     ids = F.aggregate("parts.ids", F.lit(b""), lambda joined, part: F.concat(joined, part))
-    padding = F.lit(np.array(pad_id, ID_TYPE).tobytes())
+    padding = F.lit(np.array(pad_id, id_type).tobytes())
     return sequences.select(
         "sequence_id",
         "n_tokens",
         F.transform("parts", lambda part: part.dropFields("ids")).alias("pieces"),
-        F.rpad(ids, width * ID_TYPE.itemsize, padding).alias("ids"),
+        F.rpad(ids, width * id_type.itemsize, padding).alias("ids"),
     )
 
 
-def cut_documents(docs: DataFrame, vocabulary: Vocabulary, capacity: int = 2048) -> DataFrame:
+def cut_documents(
+    docs: DataFrame, vocabulary: Vocabulary, capacity: int = 2048, id_type: np.dtype = ID_TYPE
+) -> DataFrame:
     """Cut each document's ids into pieces of ``capacity`` and one remainder.
 
-    Returns ``doc_id``, ``start``, ``length``, ``doc_tokens`` and ``ids``. A null or empty text is
-    one piece that holds the end id. Null and repeated ids pass through, a repeated row gives its
-    pieces again, and other columns are ignored.
+    Returns ``doc_id``, ``start``, ``length``, ``doc_tokens`` and ``ids``, the bytes of an array
+    of ``id_type``. A null or empty text is one piece that holds the end id. Null and repeated ids
+    pass through, a repeated row gives its pieces again, and other columns are ignored.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,7 +81,8 @@ def cut_documents(docs: DataFrame, vocabulary: Vocabulary, capacity: int = 2048)
                 owner = np.repeat(np.arange(len(doc_tokens)), n_pieces)
                 start = (np.arange(len(owner)) - offsets_of(n_pieces)[owner]) * capacity
                 length = np.minimum(doc_tokens[owner] - start, capacity)
-                ids = binary_array(raw, offsets_of(length) * ID_TYPE.itemsize)
+                values = np.frombuffer(raw, ID_TYPE).astype(id_type, copy=False)
+                ids = binary_array(values, offsets_of(length) * id_type.itemsize)
                 yield pa.record_batch(
                     {
                         "doc_id": batch["doc_id"][part].take(owner),

@@ -80,7 +80,7 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(labels: Column) -> Column:
         return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
 
-    return scan_licenses(load_documents(spark, data_dir)).select(
+    return scan_licenses(load_table(spark, data_dir, "documents")).select(
         "doc_id",
         "n_words",
         F.size(base).cast("long").alias("n_base"),

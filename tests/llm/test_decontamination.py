@@ -59,7 +59,8 @@ def test_every_occurrence_within_the_budget_is_found(spark, block_bytes):
     found = find_contamination(docs, tests, block_bytes=block_bytes).collect()
     assert len(found) == len(texts)
     for row in found:
-        scored = [(n, len(item), *by_table(item, texts[row.doc_id])) for n, item in enumerate(items)]
+        text = texts[row.doc_id]
+        scored = [(n, len(item), *by_table(item, text)) for n, item in enumerate(items)]
         assert row.matches == [(n, d, size, end) for n, size, d, end in scored if d <= size // 5]
 
 

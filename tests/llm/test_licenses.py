@@ -50,7 +50,8 @@ def by_brute_force(text):
         for number, rule in enumerate(RULES)
         for match in re.finditer(f"(?<![^ ])(?:{rule.pattern})(?![^ ])", text)
     ]
-    outer = [m for m in found if not any(o[0] <= m[0] and m[1] <= o[1] and o[:2] != m[:2] for o in found)]
+    spans = {m[:2] for m in found}
+    outer = [m for m in found if not any(a <= m[0] and m[1] <= b for a, b in spans - {m[:2]})]
     best = [m for m in outer if not any(o[0] < m[1] and m[0] < o[1] and o[2] < m[2] for o in outer)]
     return sorted(found), sorted(best)
 
@@ -76,14 +77,15 @@ def test_the_most_specific_licence_is_named(spark):
 
 
 def test_containment_goes_before_priority(spark):
-    rules = [Rule("in", "b", "b", 1.0), Rule("late", "c", "c d", 0.4), Rule("out", "a", "a b c", 1.0)]
+    rules = [Rule("in", "b", "b", 1), Rule("late", "c", "c d", 0.4), Rule("out", "a", "a b c", 1)]
     found = scan_licenses(documents(spark, [(1, "a b c"), (2, "a b c d")]), rules).sort("doc_id")
     assert [(row.labels, row.score) for row in found.collect()] == [(["out"], 1), (["late"], 0.4)]
 
 
 def test_odd_rows_and_a_text_of_nothing_but_notices(spark):
     docs = with_clashing_columns(documents(spark, [*ODD_ROWS, (99, "CC BY-SA " * 40_000)]))
-    found = scan_licenses(docs).selectExpr("doc_id", "size(detections) n", "score", "kept").collect()
+    scanned = scan_licenses(docs)
+    found = scanned.selectExpr("doc_id", "size(detections) n", "score", "kept").collect()
     assert len(found) == len(ODD_ROWS) + 1 and {row.kept for row in found} == {"mine"}
     assert {row.doc_id: row.n for row in found if row.score} == {-9: 1, 99: 40_000}
 

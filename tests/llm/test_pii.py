@@ -47,13 +47,14 @@ def plain_spans(text):
     def digits(found):
         return [int(c) for c in found if c.isdigit()]
 
-    def luhn(number):
-        return sum(sum(divmod(d * (1 + n % 2), 10)) for n, d in enumerate(reversed(number))) % 10
+    def is_card(found):
+        weighted = (digit * (1 + n % 2) for n, digit in enumerate(reversed(digits(found))))
+        return 16 <= len(digits(found)) <= 19 and sum(w // 10 + w % 10 for w in weighted) % 10 == 0
 
     kinds = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
         "ip": (r"[0-9]+(\.[0-9]+){3}", lambda s: max(map(int, s.split("."))) <= 255),
-        "card": (r"[0-9]([ -]?[0-9])+", lambda s: 16 <= len(digits(s)) <= 19 and not luhn(digits(s))),
+        "card": (r"[0-9]([ -]?[0-9])+", is_card),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda s: 8 <= len(digits(s)) <= 15),
     }
     return [

@@ -11,7 +11,6 @@ from tablewright.llm.quality_classifier import QualityModel, text_profile
 from tablewright.llm.quality_rules import QualityRules
 from tablewright.llm.queries_sql import TEXT_COUNTS
 from tablewright.llm.toxicity import ToxicityModel
-from tablewright.runtime import small_table
 from tests.llm.corpus import (
     ODD_ROWS,
     assert_matches_sql,
@@ -87,7 +86,7 @@ def test_the_verdicts_agree_with_the_sample_labels(spark, sample_dir):
 
 def test_misspelt_insults_that_training_never_saw_are_toxic(spark):
     texts = [with_insults(INSULTS, n) if n % 5 == 0 else prose(63, n) for n in range(600)]
-    labels = small_table(spark, [(n, int(n % 5 == 0)) for n in range(600)], "doc_id long, toxic int")
+    labels = spark.range(600).selectExpr("id doc_id", "int(id % 5 = 0) toxic")
     docs = with_clashing_columns(documents(spark, enumerate(texts)))
     model = ToxicityModel.fit(docs, labels, max_rows=400)
     misspelt = ["blorgmufffin", "SNARKWIDLE", "quaxtr0llop"]
@@ -142,7 +141,8 @@ def test_held_out_labels_are_predicted_and_never_read(
     assert np.mean([found[row["doc_id"]].predicted == row[label] for row in tested]) >= accuracy
 
     texts = [(row["doc_id"], row["text"]) for row in read_rows(sample_dir)]
-    spoilt = [(r["doc_id"], 1, 1) if is_held_out(r["doc_id"]) else tuple(r.values()) for r in labels]
+    given = (tuple(row.values()) for row in labels)
+    spoilt = [(row[0], 1, 1) if is_held_out(row[0]) else row for row in given]
     again = query(spark, write_folder(tmp_path, texts, spoilt)).collect()
     assert all(row.score == pytest.approx(found[row.doc_id].score) for row in again)
 

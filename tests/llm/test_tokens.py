@@ -76,7 +76,8 @@ def test_patterns_fill_packs_as_placing_one_piece_at_a_time_does(histogram):
             loads[loads.index(min(loads))] += length
         else:
             loads.append(length)
-    packs = [Counter(pattern) for pattern, n in shortest_pack_first(histogram, 24) for _ in range(n)]
+    patterns = shortest_pack_first(histogram, 24)
+    packs = [Counter(pattern) for pattern, n in patterns for _ in range(n)]
     assert sorted(sum(pack.elements()) for pack in packs) == sorted(loads)
     assert sum(packs, Counter()) == histogram
 
@@ -112,7 +113,7 @@ def test_sequences_hold_the_ids_of_their_pieces_and_padding(spark):
     vocabulary = Vocabulary(spark, tokenizer_path(WORDS), end_id=1)
     found = []
     for sequence in pack_documents(docs, vocabulary, capacity=48, pad_id=9).collect():
-        ids, n = decoded(sequence.ids), sequence.n_tokens
+        ids, n = np.frombuffer(sequence.ids, "<u2").tolist(), sequence.n_tokens
         assert ids[n:] == ([] if n.bit_count() == 1 else [9] * (48 - n))
         found += [(p.doc_id, p.start, ids[p.offset : p.offset + p.length]) for p in sequence.pieces]
     whole = [(doc_id, true_ids(WORDS, text, 1)) for doc_id, text in rows]
@@ -179,6 +180,7 @@ def test_any_range_of_ids_can_be_read_and_damage_is_noticed(spark, tmp_path):
 def test_a_full_file_is_followed_by_another(spark, tmp_path):
     text = "word " * 450_000
     docs = documents(spark, [(n, text) for n in range(3)])
-    store = write_token_files(docs, Vocabulary(spark, tokenizer_path(BYTES), 0), str(tmp_path), file_ids=9)
+    vocabulary = Vocabulary(spark, tokenizer_path(BYTES), end_id=0)
+    store = write_token_files(docs, vocabulary, str(tmp_path), file_ids=9)
     assert [file["start"] for file in store.files] == [0, 450_002, 900_004]
     assert store.read(450_001, 450_003).tolist() == [0, *true_ids(BYTES, "word", 0)[:1]]
