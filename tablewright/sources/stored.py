@@ -18,21 +18,23 @@ from tablewright.operators.ranking import latest_rows
 from tablewright.runtime import map_together
 from tablewright.sources import folders
 
-_VERSION_NAME = re.compile(r"(\d{8})-(full|changes)")
+_VERSION_NAME = re.compile(r"(\d{8})-(full|changes|merged)")
 
 
 @dataclass(frozen=True)
 class StoredTable:
     """A table with one writer: its newest full version plus the changes written after it.
 
-    ``upsert`` needs ``keys``, which are never null. It writes only the changed rows, and folds
-    them into a new full version once ``max_changes`` such writes have piled up.
+    ``upsert`` needs ``keys``, which are never null, and records them for readers. It writes only
+    the changed rows. Once ``max_changes`` such writes have piled up they are merged into one, or
+    into a new full version if their bytes have reached ``rewrite_share`` of the last.
     """
 
     spark: SparkSession
     path: str
     keys: Sequence[str] = ()
     max_changes: int = 16
+    rewrite_share: float = 0.25
 
     def exists(self) -> bool:
         return bool(self.live_folders())
@@ -44,16 +46,9 @@ class StoredTable:
         full = self.spark.read.parquet(live[0])
         if len(live) == 1:
             return full
-        if not self.keys:
-            raise ValueError(f"{self.path} has upserted changes, so reading it needs its keys")
-        schema = full.withColumn("_removed", F.lit(False)).schema
-        changes = union_all(
-            self.spark.read.schema(schema).parquet(folder).withColumn("_version", F.lit(version))
-            for version, folder in enumerate(live[1:])
-        )
-        newest = changes if len(live) == 2 else latest_rows(changes, self.keys, ["_version"])
-        untouched = full.join(changes, list(self.keys), "left_anti").select(full.columns)
-        return untouched.union(newest.where(~F.col("_removed")).select(full.columns))
+        keys = self._keys()
+        untouched = full.join(self._changes(live), keys, "left_anti").select(full.columns)
+        return untouched.union(self._newest(live).where(~F.col("_removed")).select(full.columns))
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as read back."""
@@ -62,25 +57,55 @@ class StoredTable:
     def upsert(self, rows: DataFrame, remove: Column | None = None) -> None:
         """Insert or replace rows, one per key; those where ``remove`` holds leave the table."""
         marked = rows.withColumn("_removed", F.lit(False) if remove is None else remove)
-        n_live = len(self.live_folders())
-        if n_live == 0:
+        if not folders.exists(self.spark, self._keys_path):
+            folders.write_json(self.spark, self._keys_path, self._keys())
+        live = self.live_folders()
+        if not live:
             self.replace(marked.where(~F.col("_removed")).drop("_removed"))
             return
-        self._write(marked, "changes")
-        if n_live >= self.max_changes:
-            self.replace(self.read())
+        live.append(self._write(marked, "changes"))
+        if len(live) > self.max_changes:
+            full_bytes, *changed_bytes = (folders.size_of(self.spark, folder) for folder in live)
+            if sum(changed_bytes) >= self.rewrite_share * full_bytes:
+                self.replace(self.read())
+            else:
+                self._write(self._newest(live), "merged")
 
     def live_folders(self) -> list[str]:
         """The folders that make up the table now. Older ones may be cleared once unread."""
-        live = []
+        live, is_merged = [], False
         for version in reversed(self._versions()):
-            folder = f"{self.path}/{version[0]}"
-            if folders.exists(self.spark, f"{folder}/_SUCCESS"):
-                live.insert(0, folder)
-                if version[2] == "full":
-                    return live
+            folder, kind = f"{self.path}/{version[0]}", version[2]
+            if is_merged and kind != "full" or not folders.exists(self.spark, f"{folder}/_SUCCESS"):
+                continue
+            live.insert(0, folder)
+            if kind == "full":
+                return live
+            is_merged = kind == "merged"
         return []
 
+    @property
+    def _keys_path(self) -> str:
+        return f"{self.path}/keys.json"
+
+    def _keys(self) -> list[str]:
+        if not self.keys and not folders.exists(self.spark, self._keys_path):
+            raise ValueError(f"{self.path} records no keys, so upserts need them to be given")
+        return list(self.keys or folders.read_json(self.spark, self._keys_path))
+
+    def _changes(self, live: list[str]) -> DataFrame:
+        schema = self.spark.read.parquet(live[0]).withColumn("_removed", F.lit(False)).schema
+        return union_all(
+            self.spark.read.schema(schema).parquet(folder).withColumn("_version", F.lit(version))
+            for version, folder in enumerate(live[1:])
+        )
+
+    def _newest(self, live: list[str]) -> DataFrame:
+        """The last change of each key."""
+        changes = self._changes(live)
+        newest = changes if len(live) == 2 else latest_rows(changes, self._keys(), ["_version"])
+        return newest.drop("_version")
+
     def _versions(self) -> list[re.Match]:
         names = folders.list_names(self.spark, self.path)
         return [match for match in map(_VERSION_NAME.fullmatch, names) if match]
@@ -103,5 +128,5 @@ def store_tables(out_dir: str, tables: Mapping[str, DataFrame]) -> dict[str, Dat
 
 
 def read_stored(spark: SparkSession, path: str, keys: Sequence[str] = ()) -> DataFrame:
-    """The current rows of a table that a job stored; tables kept by upsert need their keys."""
+    """The current rows of a table that a job stored."""
     return StoredTable(spark, path, keys).read()

@@ -8,8 +8,12 @@ from tablewright.sources import folders
 from tablewright.sources.csv_files import read_csv
 from tablewright.sources.feather import FEATHER_NAMES, read_feather
 from tablewright.sources.files import has_files
+from tablewright.sources.stored import StoredTable, read_stored
 from tablewright.sources.zipped_csv import read_zipped_csv
 
+_FILE_NAMES = {"feather": FEATHER_NAMES, "zip": "*.zip", "csv": "*.csv", "parquet": "*.parquet"}
+_READERS = {"stored": read_stored, "feather": read_feather, "zip": read_zipped_csv, "csv": read_csv}
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -20,14 +24,19 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_any(spark: SparkSession, path: str) -> DataFrame:
-    """Read a file or folder of Feather, zipped CSV, CSV or Parquet, going by the file names."""
-    if has_files(spark, path, FEATHER_NAMES):
-        return read_feather(spark, path)
-    if has_files(spark, path, "*.zip"):
-        return read_zipped_csv(spark, path)
-    if has_files(spark, path, "*.csv"):
-        return read_csv(spark, path)
-    return spark.read.parquet(path)
+    """Read a stored table, or a file or folder of Feather, zipped CSV, CSV or Parquet."""
+    reader = _READERS.get(format_of(spark, path))
+    return reader(spark, path) if reader else spark.read.parquet(path)
+
+
+def format_of(spark: SparkSession, path: str) -> str:
+    """What a path holds, going by the file names. A mix is refused, not read in part."""
+    if StoredTable(spark, path).exists():
+        return "stored"
+    found = [name for name, pattern in _FILE_NAMES.items() if has_files(spark, path, pattern)]
+    if len(found) > 1:
+        raise ValueError(f"{path} mixes {' and '.join(found)} files; keep one format per folder")
+    return found[0] if found else "parquet"
 
 
 def stream_parquet(

@@ -6,10 +6,6 @@ entry per key. On a cluster, keep it in Spark's RocksDB state store.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -37,6 +33,7 @@ RESCRAPES = "scrape_id long, row_id long, scraped_at timestamp, " + ", ".join(
 )
 
 _SECONDS_PER_DAY = 86_400
+_COPY_LANES = 64
 
 
 def archive_ingest_job(archives: DataFrame, out_dir: str) -> DataStreamWriter:
@@ -44,15 +41,16 @@ def archive_ingest_job(archives: DataFrame, out_dir: str) -> DataStreamWriter:
 
     Its partitions are the raw table (``kind=record``), the ``ledger``, and the ``quarantine`` of
     bad archives and overlong records. One commit covers all three, so they always agree.
+    Fields under headers that the house tables do not know are kept in the map ``other_fields``.
     """
     n_tasks = archives.sparkSession.sparkContext.defaultParallelism
-    unpacked = unpack_archives(archives.repartition(n_tasks, "archive_id"), COLUMN_OF_HEADER)
+    unpacked = _unpack(archives.repartition(n_tasks, "archive_id"))
     return append_to(unpacked, out_dir, "unpacked").partitionBy("kind")
 
 
 def reconciled_ledger(spark: SparkSession, out_dir: str) -> DataFrame:
     """The ingest's ledger, with ``n_loaded`` counted afresh from the raw table."""
-    layout = unpack_archives(spark.createDataFrame([], ARCHIVES), COLUMN_OF_HEADER).schema
+    layout = _unpack(spark.createDataFrame([], ARCHIVES)).schema
     unpacked = spark.read.schema(layout).parquet(f"{out_dir}/unpacked")
     ledger, found = ledger_rows(unpacked), record_rows(unpacked).groupBy("archive_id").count()
     n_found = F.when(F.col("status") == "ok", F.coalesce("count", F.lit(0)))
@@ -123,14 +121,14 @@ def stream_missing_value_monitor(spark: SparkSession, data_dir: str) -> DataFram
     return missing_counts_table(spark, out_dir).read()
 
 
-def _without_copies(stream: DataFrame, key: str) -> DataFrame:
-    """``dropDuplicates``, which on a stream would otherwise shuffle every copy to one task."""
+def _unpack(archives: DataFrame) -> DataFrame:
+    return unpack_archives(archives, COLUMN_OF_HEADER, others="other_fields")
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
 
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
+def _without_copies(stream: DataFrame, key: str) -> DataFrame:
+    """``dropDuplicates`` in two steps, since on a stream it shuffles every copy to one task."""
+    in_lanes = stream.withColumn("_lane", F.spark_partition_id() % _COPY_LANES)
+    return in_lanes.dropDuplicates([key, "_lane"]).drop("_lane").dropDuplicates([key])
 
 
 def _rescrapes(spark: SparkSession, data_dir: str) -> DataFrame:

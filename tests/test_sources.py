@@ -1,5 +1,8 @@
 """Readers and writers. The damaged files are made up for the tests."""
 
+import csv
+import io
+import random
 from datetime import date, datetime
 from pathlib import Path
 
@@ -41,9 +44,10 @@ def unpack(spark, contents):
     return zipped_csv.unpack_archives(archives, {"A": "a", "B": "b", "C": "absent"})
 
 
-@pytest.mark.parametrize("chunk_characters", [1, 1 << 20])
-def test_zipped_records_keep_their_text(spark, monkeypatch, chunk_characters):
-    monkeypatch.setattr(archive, "CHUNK_CHARACTERS", chunk_characters)
+@pytest.mark.parametrize("n_bytes", [1, 1 << 20])
+def test_zipped_records_keep_their_text(spark, monkeypatch, n_bytes):
+    monkeypatch.setattr(archive, "BLOCK_BYTES", n_bytes)
+    monkeypatch.setattr(archive, "HELD_BYTES", n_bytes)
     unpacked = unpack(spark, [zipped(TRICKY_CSV)])
     assert rows(record_rows(unpacked)) == [(0, *record, None) for record in TRICKY_RECORDS]
     assert rows(ledger_rows(unpacked)) == [(0, "0.zip", "ok", 3, 5, 1, 1)]
@@ -71,6 +75,44 @@ def test_unreadable_archives_give_a_reason_and_no_records(spark):
     assert record_rows(unpacked).isEmpty()
 
 
+@pytest.mark.parametrize("n_bytes", [3, 7, 1 << 20])
+def test_blocks_parse_as_the_standard_csv_reader_does(monkeypatch, n_bytes):
+    monkeypatch.setattr(archive, "BLOCK_BYTES", n_bytes)
+    draw = random.Random(n_bytes)
+    for _ in range(1500):
+        body = "".join(draw.choices([*'a,,""\n\r é\0', "\r\n", "NA", chr(0xFEFF)], k=30))
+        *records, last = filter(None, csv.reader(io.StringIO(f"{body}\nend", newline="")))
+        entry = {"file_bytes": zipped(f"A,B\n{body}")}
+        if last != ["end"]:
+            with pytest.raises(archive.UnreadableArchive, match="bad_text"):
+                archive.Archive(entry, ["NA"])
+            continue
+        found = {}
+        for chunk in archive.Archive(entry, ["NA"]).chunks():
+            columns = (values.to_pylist() for values in (chunk.numbers, *chunk.columns))
+            found |= {number: fields for number, *fields in zip(*columns)} | chunk.overlong
+        padded = ([None if f == "NA" else f for f in [*r, None][:2]] for r in records)
+        assert found == {n: r if r[2:] else p for n, (r, p) in enumerate(zip(records, padded), 1)}
+
+
+def test_an_archive_of_many_blocks_is_inflated_once(monkeypatch):
+    monkeypatch.setattr(archive, "BLOCK_BYTES", 1000)
+    opened = archive.Archive({"file_bytes": zipped("A\n" + "x\n" * 5000)}, [])
+    monkeypatch.setattr(archive, "open_entry", None)
+    assert sum(len(chunk.numbers) for chunk in opened.chunks()) == 5000
+
+
+def test_archives_with_different_headers_lose_no_column(spark, tmp_path):
+    (tmp_path / "a.zip").write_bytes(zipped("Id,Zip\n1,01\n"))
+    (tmp_path / "b.zip").write_bytes(zipped("Id,Sold Price,Zip,Id\n2,$5,02,x\n"))
+    table = read_any(spark, str(tmp_path))
+    assert table.columns == ["Id", "Zip", "Sold Price", "Id.1"]
+    assert rows(table) == [("1", "01", None, None), ("2", "02", "$5", "x")]
+    (tmp_path / "c.csv").write_text("Id\n3\n")
+    with pytest.raises(ValueError, match="mixes zip and csv"):
+        read_any(spark, str(tmp_path))
+
+
 def test_a_field_may_be_of_any_length(spark):
     records = record_rows(unpack(spark, [zipped("A\n" + "y" * 1_000_000)]))
     assert records.select(F.length("a")).first()[0] == 1_000_000
@@ -156,6 +198,16 @@ def test_csv_is_text_unless_a_schema_is_declared(spark, tmp_path):
     assert rows(read_csv(spark, path, "n int, zip int", multi_line=True)) == [(None, 1), (7, 2)]
 
 
+@pytest.mark.parametrize("note", ["one, line", "two,\nlines"])
+def test_csv_keeps_quoted_line_breaks_and_refuses_overlong_records(spark, tmp_path, note):
+    (tmp_path / "t.csv").write_text(f'a,b\n1,"{note}"\n"x,y,z"\n5" nail,6\n')
+    expected = [("1", note), ('5" nail', "6"), ("x,y,z", None)]
+    assert rows(read_any(spark, str(tmp_path))) == expected
+    (tmp_path / "u.csv").write_text("a,b\n1,2,,3\n")
+    with pytest.raises(SparkRuntimeException, match="more fields than the header: 1,2"):
+        read_any(spark, str(tmp_path)).select("a").collect()
+
+
 def test_lines_get_the_same_numbers_from_split_files_as_from_bodies(spark, tmp_path):
     bodies = {"a.csv": "\ufeffhead\r\n" + "".join(f"{n}\r\n\n" for n in range(900)) + "x\ry"}
     bodies["b.csv"] = "other\n1"
@@ -171,16 +223,19 @@ def test_lines_get_the_same_numbers_from_split_files_as_from_bodies(spark, tmp_p
         assert numbered(lines_of_folder(spark, str(tmp_path))) == numbered(lines_of_bodies(files))
 
 
-def test_upserts_equal_a_dictionary_across_compactions(spark, tmp_path):
-    table, expected = StoredTable(spark, str(tmp_path), ["key"], max_changes=3), {}
+@pytest.mark.parametrize(("rewrite_share", "n_full"), [(0.25, 2), (100, 1)])
+def test_upserts_equal_a_dictionary_across_compactions(spark, tmp_path, rewrite_share, n_full):
+    table, expected = StoredTable(spark, str(tmp_path), ["key"], 3, rewrite_share), {}
     for step in range(6):
         changes = {key: None if (key + step) % 4 == 0 else step for key in range(step, step + 4)}
         table.upsert(spark.createDataFrame(changes.items(), "key int, v int"), F.isnull("v"))
         expected = {key: v for key, v in (expected | changes).items() if v is not None}
         assert rows(read_stored(spark, str(tmp_path), ["key"])) == sorted(expected.items())
         assert len(table.live_folders()) <= 3
-    with pytest.raises(ValueError, match="needs its keys"):
-        read_stored(spark, str(tmp_path))
+    assert len(list(tmp_path.glob("*-full"))) == n_full
+    assert rows(read_any(spark, str(tmp_path))) == sorted(expected.items())
+    with pytest.raises(ValueError, match="records no keys"):
+        StoredTable(spark, str(tmp_path / "other")).upsert(spark.range(1))
 
 
 def test_a_failed_write_leaves_the_old_table(spark, tmp_path):
