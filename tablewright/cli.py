@@ -11,8 +11,9 @@ from datetime import date
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewright.ml.auto import AutoPredictor, auto_fit
+from tablewright.ml.auto import TEST_SHARE, AutoPredictor, auto_fit, split_off_test
 from tablewright.ml.predictor import UnusablePredictorError
+from tablewright.operators.columns import drop_columns
 from tablewright.plans import cleaning, demand, ingest, price_runs, profiles
 from tablewright.plans.houses import BASELINE, CLEANED, Recipe
 from tablewright.plans.ingest import open_sales
@@ -35,51 +36,56 @@ def convert(spark: SparkSession, args: Namespace) -> None:
 
 def audit(spark: SparkSession, args: Namespace) -> int:
     """List unreadable values; exits with 1 if any money or area value is among them."""
-    result = profiles.audit_junk(open_sales(spark, args.sales), args.out_dir)
+    result = profiles.audit_junk(_sales(spark, args), args.out_dir)
     result.findings.orderBy("n", ascending=False).show()
     return 0 if result.passed else 1
 
 
 def clean(spark: SparkSession, args: Namespace) -> None:
     """Store raw sales as a typed table without sparse columns or lot outliers."""
-    result = cleaning.clean_sales(open_sales(spark, args.sales), args.out_dir, args.strict)
+    result = cleaning.clean_sales(_sales(spark, args), args.out_dir, args.strict)
     print("dropped columns:", ", ".join(result.dropped_columns))
 
 
 def dedupe(spark: SparkSession, args: Namespace) -> None:
     """Store the most complete row of every sale."""
-    cleaning.store_distinct_sales(open_sales(spark, args.sales), args.out_dir)
+    cleaning.store_distinct_sales(_sales(spark, args), args.out_dir)
 
 
 def merge(spark: SparkSession, args: Namespace) -> None:
     """Upsert rescrapes into a stored table, which is seeded from the sales on first use."""
-    table = cleaning.open_raw_sales(open_sales(spark, args.sales), args.table)
+    table = cleaning.open_raw_sales(_sales(spark, args), args.table)
     cleaning.upsert_rescrapes(table, read_any(spark, args.rescrapes))
 
 
 def split(spark: SparkSession, args: Namespace) -> None:
     """Store a recipe's train and test tables."""
-    cleaning.store_split(open_sales(spark, args.sales), _recipe(args), args.out_dir)
+    cleaning.store_split(_sales(spark, args), _recipe(args), args.out_dir)
 
 
 def train(spark: SparkSession, args: Namespace) -> None:
     """Train a price predictor, and save it with its reports in a new run folder."""
-    run = price_runs.run_price_job(spark, args.sales, args.out_dir, _recipe(args))
+    run = price_runs.run_price_job(spark, _sales(spark, args), args.out_dir, _recipe(args))
     print(f"launch RMSLE: {run.rmsle}\nrun folder: {run.folder}")
 
 
 def score(spark: SparkSession, args: Namespace) -> None:
     """Price listings with the predictor of a run folder."""
-    listings = open_sales(spark, args.listings, "listing_id")
+    listings = open_sales(spark, args.listings, "listing_id", args.date_format)
     price_runs.score_listings(listings, args.run_folder, args.out_dir)
 
 
 def fit(spark: SparkSession, args: Namespace) -> None:
-    """Fit a predictor of one column of any table, and save it in a new run folder."""
-    fitted = auto_fit(read_any(spark, args.table), args.label, args.id_column)
+    """Fit a predictor of one column of any table, and save it with reports in a new run folder."""
+    table = drop_columns(read_any(spark, args.table), args.exclude)
+    train, test = split_off_test(table, args.id_column, args.test_share)
+    fitted = auto_fit(train, args.label, args.id_column, label_bounds=args.label_bounds)
     folder = new_run_folder(args.out_dir)
+    fitted.leaderboard(test).repartition(1).write.parquet(f"{folder}/leaderboard")
+    fitted.feature_importance(test).repartition(1).write.parquet(f"{folder}/importance")
     fitted.save(spark, folder)
-    print(f"holdout RMSE: {fitted.predictor.summary.rmse_val}\nrun folder: {folder}")
+    print(f"holdout RMSE: {fitted.predictor.summary.rmse_val}")
+    print(f"labels outside the bounds: {fitted.n_excluded}\nrun folder: {folder}")
 
 
 def predict(spark: SparkSession, args: Namespace) -> None:
@@ -113,7 +119,7 @@ def stream(spark: SparkSession, args: Namespace) -> None:
             listings = arriving(prices.LISTINGS)
             job = prices.score_listings_job(listings, args.run_folder, args.out_dir)
         case "estimates":
-            sales = open_sales(spark, args.sales)
+            sales = _sales(spark, args)
             job = prices.launch_error_job(arriving(prices.ESTIMATES), sales, args.out_dir)
         case "demand":
             job = loads.weekly_demand_job(arriving(loads.LOADS), args.out_dir)
@@ -138,6 +144,9 @@ def build_parser() -> ArgumentParser:
         command.set_defaults(run=run)
         for name in positionals:
             command.add_argument(name)
+        if run is stream or {"sales", "listings"} & set(positionals):
+            advice = "a further format of the house tables' dates, such as dd.MM.yyyy"
+            command.add_argument("--date-format", action="append", default=[], help=advice)
         return command
 
     add(convert, "archives", "out_dir")
@@ -152,7 +161,11 @@ def build_parser() -> ArgumentParser:
         for name in SPLIT_DATES:
             command.add_argument("--" + name.replace("_", "-"), type=date.fromisoformat)
     add(score, "run_folder", "listings", "out_dir")
-    add(fit, "table", "label", "out_dir").add_argument("--id-column")
+    fitting = add(fit, "table", "label", "out_dir")
+    fitting.add_argument("--id-column")
+    fitting.add_argument("--exclude", nargs="+", default=[], help="columns that are no features")
+    fitting.add_argument("--label-bounds", nargs=2, type=float, metavar=("LOW", "HIGH"))
+    fitting.add_argument("--test-share", type=float, default=TEST_SHARE, help="kept for reports")
     add(predict, "run_folder", "table", "out_dir")
     add(forecast, "history", "requests", "out_dir")
     streaming = add(stream)
@@ -177,6 +190,10 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 2
 
 
+def _sales(spark: SparkSession, args: Namespace) -> DataFrame:
+    return open_sales(spark, args.sales, date_formats=args.date_format)
+
+
 def _recipe(args: Namespace) -> Recipe:
     given = {name: getattr(args, name) for name in SPLIT_DATES if getattr(args, name)}
     return RECIPES[args.recipe].with_dates(**given)

@@ -1,11 +1,14 @@
 """Automatic feature engineering: from raw columns of known kinds to Spark ML vectors.
 
-All state is learned from the fitting rows, is bounded in size and is plain data, so a featurizer
-can be saved as JSON and applied to a stream.
+All state is learned from the fitting rows. It is plain data of bounded size, apart from the table
+of category levels, and a featurizer can be saved and applied to a stream.
 
 Besides the vectors, every row gets an *anchor*: a straight-line guess of the label from the most
 telling number that the row has. Models learn only the correction to it. Trees, which bin their
 inputs, would otherwise spend their depth on redrawing that line as a staircase.
+
+No value is discarded for being unusual. Models are told on which side of the usual range it lies,
+and the anchor follows its line as far out as that paid on the fitting rows.
 """
 
 from __future__ import annotations
@@ -15,67 +18,88 @@ from dataclasses import asdict, dataclass, field, replace
 from functools import cached_property
 
 from pyspark.ml import Transformer
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.ml import inputs
-from tablewright.ml.inputs import Number, read_kinds, steady
+from tablewright.ml.inputs import LEVEL_KINDS, TOKEN_BUCKETS, Number, read_kinds, steady
+from tablewright.ml.levels import LevelColumn, Levels
 from tablewright.operators.columns import column, with_column_once
-from tablewright.runtime import run_together, small_table
+from tablewright.runtime import run_together
+from tablewright.sources import folders
 
 ANCHOR = "_anchor"
 TREE_FEATURES = "_tree_features"
 LINEAR_FEATURES = "_linear_features"
 
-_LEVEL_PRIOR_ROWS = 20
 _MAX_ANCHORS = 3
 _MIN_ANCHOR_ROWS = 10
 _MIN_ANCHOR_R2 = 0.2
+# The first holds unless another cuts the squared error on unusual values by a fifth.
+_REACHES = (0.75, 0.4, 0.2, 0.1, 0.02, 3.0, 30.0, 1000.0)
+_REACH_GAIN = 0.2
 
 
 @dataclass(frozen=True)
 class AnchorLine:
-    """The least-squares line from the number at ``place`` to the label."""
+    """The least-squares line from the number at ``place`` to the label.
+
+    It is trusted fully up to an ``excess`` of ``reach / 2``, and fades out from there to ``reach``.
+    """
 
     place: int
     slope: float
     intercept: float
+    reach: float = _REACHES[0]
+
+    def trust(self) -> Column:
+        distance = F.coalesce(F.abs(f"_excess_{self.place}") / self.reach, F.lit(1.0))
+        return F.greatest(F.least(2 - 2 * distance, F.lit(1.0)), F.lit(0.0))
+
+    def blend(self, otherwise: Column) -> Column:
+        """The line's guess as far as it is trusted, and for the rest another guess."""
+        guess = F.coalesce(f"_number_{self.place}", F.lit(0.0)) * self.slope + self.intercept
+        return self.trust() * guess + (1 - self.trust()) * otherwise
 
 
 @dataclass(frozen=True)
 class Featurizer:
-    """Learned feature state. ``levels`` holds (value hash, rows, mean label) per category."""
+    """Learned feature state."""
 
     kinds: dict[str, str]
     label_mean: float
-    levels: dict[str, list[tuple[int, int, float]]] = field(default_factory=dict)
-    tokens: list[str] = field(default_factory=list)
-    numbers: list[Number] = field(default_factory=list)
+    levels: Levels
+    numbers: list[Number]
     anchors: list[AnchorLine] = field(default_factory=list)
 
     @classmethod
-    def fit(cls, rows: DataFrame, label: str, kinds: Mapping[str, str]) -> Featurizer:
+    def fit(cls, rows: DataFrame, label: str, id_col: str, kinds: Mapping[str, str]) -> Featurizer:
         """Learn from non-empty rows, which are read several times and so should be cached."""
         typed = read_kinds(rows, kinds)
-        mean, levels, tokens, numbers = run_together(
+        categories = [name for name, kind in kinds.items() if kind in LEVEL_KINDS]
+        mean, levels, numbers = run_together(
             rows.sparkSession,
             lambda: steady(rows.agg(F.avg(column(label))).first()[0]),
-            lambda: inputs.fit_levels(typed, label, kinds),
-            lambda: inputs.fit_tokens(typed, kinds),
+            lambda: Levels.fit(typed, label, categories, id_col),
             lambda: inputs.fit_numbers(typed, kinds),
         )
-        for name, table in levels.items():
-            means = [mean, *(level_mean for _, _, level_mean in table)]
-            numbers.append(Number(name, "level", False, min(means), max(means), mean))
-        unanchored = cls(dict(kinds), mean, levels, tokens, numbers)
-        return replace(unanchored, anchors=unanchored._fit_anchors(typed, label))
-
-    def transform(self, df: DataFrame) -> DataFrame:
-        """Read the feature columns and add the anchor and both feature vectors."""
+        for name, about in levels.columns.items():
+            if about.low < about.high:
+                margin = about.high - about.low
+                fence = about.low - margin, about.high + margin
+                numbers.append(Number(name, "level", False, *fence, mean))
+        unanchored = cls(dict(kinds), mean, levels, numbers)
+        return replace(unanchored, anchors=unanchored._fit_anchors(typed, label, id_col))
+
+    def transform(self, df: DataFrame, fitted_id: str | None = None) -> DataFrame:
+        """Read the feature columns and add the anchor and both feature vectors.
+
+        For the rows that were fitted, name their id column, so that no level holds their own label.
+        """
         anchor, dense, vectors = self._vector_columns
-        featurized = self._with_numbers(read_kinds(df, self.kinds))
+        featurized = self._with_numbers(read_kinds(df, self.kinds), fitted_id)
         # Separate steps keep each generated method small enough for the JVM to compile.
         featurized = with_column_once(featurized, ANCHOR, anchor)
         featurized = with_column_once(featurized, "_dense", dense).withColumns(vectors)
@@ -85,16 +109,16 @@ class Featurizer:
 
     def prepared(self, df: DataFrame, label: str) -> DataFrame:
         """Of the result of ``transform``, only the label and what models read."""
-        means = (f"_mean_{place}" for place in range(len(self.levels)))
+        means = map(self.levels.mean, self.levels.columns)
         needed = [ANCHOR, TREE_FEATURES, LINEAR_FEATURES, *means]
         return self.transform(df).select(column(label), *needed)
 
     def group_mean(self, name: str) -> Column:
         """After ``transform``: the mean label of the row's category, or of all rows if unseen."""
         overall = F.lit(self.label_mean)
-        if name not in self.levels:
+        if name not in self.levels.columns:
             return overall
-        return F.coalesce(f"_mean_{list(self.levels).index(name)}", overall)
+        return F.coalesce(self.levels.mean(name), overall)
 
     def treatments(self) -> dict[str, list[str]]:
         """What is made of each column; nothing for one that was discarded."""
@@ -103,98 +127,130 @@ class Featurizer:
             made[number.source].append(f"log10 {number.part}" if number.log else number.part)
         for line in self.anchors:
             made[self.numbers[line.place].source].append("anchor")
-        for place, name in enumerate(self.kinds):
-            n_tokens = sum(token.startswith(f"{place}:") for token in self.tokens)
-            if n_tokens:
-                made[name].append(f"{n_tokens} indicators")
+        for name, kind in self.kinds.items():
+            if kind in TOKEN_BUCKETS:
+                made[name].append("hashed indicators")
         return made
 
-    def to_dict(self) -> dict:
-        return asdict(self)
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write ``features.json`` and, if there are categories, the table ``levels``."""
+        if self.levels.columns:
+            self.levels.table.write.parquet(f"{folder}/levels")
+        state = {
+            "kinds": self.kinds,
+            "label_mean": self.label_mean,
+            "levels": {name: asdict(about) for name, about in self.levels.columns.items()},
+            "numbers": list(map(asdict, self.numbers)),
+            "anchors": list(map(asdict, self.anchors)),
+        }
+        folders.write_json(spark, f"{folder}/features.json", state)
 
     @classmethod
-    def from_dict(cls, state: dict) -> Featurizer:
+    def load(cls, spark: SparkSession, folder: str) -> Featurizer:
+        state = folders.read_json(spark, f"{folder}/features.json")
+        columns = {name: LevelColumn(**about) for name, about in state["levels"].items()}
         return cls(
             state["kinds"],
             state["label_mean"],
-            {name: list(map(tuple, table)) for name, table in state["levels"].items()},
-            state["tokens"],
+            Levels(columns, spark.read.parquet(f"{folder}/levels") if columns else None),
             [Number(**number) for number in state["numbers"]],
             [AnchorLine(**line) for line in state["anchors"]],
         )
 
-    def _with_numbers(self, typed: DataFrame) -> DataFrame:
-        hashes = F.array(*map(inputs.level_hash, self.levels))
-        typed = with_column_once(typed, "_hashes", hashes)
-        for place, table in enumerate(self.levels.values()):
-            schema = f"_hash_{place} long, _rows_{place} long, _mean_{place} double"
-            # At most MAX_LEVELS rows of three numbers.
-            known = F.broadcast(small_table(typed.sparkSession, table, schema))
-            typed = typed.join(known, F.get("_hashes", place) == F.col(f"_hash_{place}"), "left")
-        return typed.withColumns(self._tamed_numbers)
+    def _with_numbers(self, typed: DataFrame, fitted_id: str | None) -> DataFrame:
+        numbers, excesses = self._number_columns
+        return self.levels.attach(typed, fitted_id).withColumns(numbers).withColumns(excesses)
 
     @cached_property
-    def _tamed_numbers(self) -> dict[str, Column]:
+    def _number_columns(self) -> tuple[dict[str, Column], dict[str, Column]]:
         def raw(number: Number) -> Column:
             if number.part != "level":
                 return number.raw()
-            place = list(self.levels).index(number.source)
-            rows, lift = F.col(f"_rows_{place}"), F.col(f"_mean_{place}") - self.label_mean
-            # A level seen once would hand the model that row's own label, so it gets no weight.
-            trust = (rows - 1) / (rows + _LEVEL_PRIOR_ROWS)
-            return F.coalesce(lift * trust, F.lit(0.0)) + self.label_mean
+            rows, mean = self.levels.rows(number.source), self.levels.mean(number.source)
+            trust = rows / (rows + self.levels.columns[number.source].prior_rows)
+            return F.coalesce((mean - self.label_mean) * trust, F.lit(0.0)) + self.label_mean
 
-        return {f"_number_{i}": number.tame(raw(number)) for i, number in enumerate(self.numbers)}
+        placed = list(enumerate(self.numbers))
+        return (
+            {f"_number_{i}": number.scaled(raw(number)) for i, number in placed},
+            {f"_excess_{i}": number.excess(F.col(f"_number_{i}")) for i, number in placed},
+        )
 
     @cached_property
     def _vector_columns(self) -> tuple[Column, Column, dict[str, Column]]:
-        """From the tamed numbers: the anchor, then an array of features, then the vectors."""
-        numbers = [F.col(name) for name in self._tamed_numbers]
-        guesses = [numbers[line.place] * line.slope + line.intercept for line in self.anchors]
+        """From the scaled numbers: the anchor, then an array of features, then the vectors."""
         anchor, zero = F.col(ANCHOR), F.lit(0.0)
         dense = [anchor - self.label_mean]
-        for value, number in zip(numbers, self.numbers):
-            dense.append(F.coalesce(value - number.median, zero))
+        for place, number in enumerate(self.numbers):
+            value, excess = F.col(f"_number_{place}"), F.col(f"_excess_{place}")
+            dense.append(F.coalesce(number.softened(value, excess) - number.median, zero))
             # The parts of a date go missing together, so one mark serves them all.
             if number.part in ("value", "epoch_day"):
-                dense.append(F.isnull(value).cast("double"))
+                dense += F.isnull(value).cast("double"), F.coalesce(F.signum(excess), zero)
 
         # Trees cannot subtract, so they are told how far the other guesses are from the anchor.
-        doubts = F.array(*(F.coalesce(guess - anchor, zero) for guess in guesses[1:]))
+        doubts = F.array(*(line.blend(anchor) - anchor for line in self.anchors[1:]))
         vectors = {TREE_FEATURES: array_to_vector(F.concat("_dense", doubts))}
-        # A linear model gets a second set of weights for the rows that lack the best number.
-        lacks_best = guesses[0].isNull() if guesses else F.lit(False)
+        # A linear model gets a second set of weights for the rows that lack the best guess.
+        lacks_best = self.anchors[0].trust() < 0.5 if self.anchors else F.lit(False)
         second = F.when(lacks_best, F.col("_dense")).otherwise(F.array_repeat(zero, len(dense)))
         size = {"ml_attr": {"num_attrs": 2 * len(dense)}}
         doubled = array_to_vector(F.concat("_dense", second)).alias("_doubled", metadata=size)
-        if self.tokens:
-            vectors |= {"_doubled": doubled, "_tokens": inputs.tokens_of(self.kinds)}
-        else:
-            vectors[LINEAR_FEATURES] = doubled
-        return F.coalesce(*guesses, F.lit(self.label_mean)), F.array(*dense), vectors
+        vectors["_doubled" if self._token_kinds else LINEAR_FEATURES] = doubled
+        for kind in self._token_kinds:
+            vectors[f"_{kind}_tokens"] = inputs.tokens_of(self.kinds, kind)
+        return self._guess(self.anchors), F.array(*dense), vectors
+
+    @property
+    def _token_kinds(self) -> list[str]:
+        return [kind for kind in TOKEN_BUCKETS if kind in self.kinds.values()]
 
     @cached_property
     def _token_stages(self) -> list[Transformer]:
-        """Append one sparse indicator per token to the linear model's vector."""
-        if not self.tokens:
-            return []
-        return [
-            CountVectorizerModel.from_vocabulary(self.tokens, "_tokens", "_held", binary=True),
-            VectorAssembler(inputCols=["_doubled", "_held"], outputCol=LINEAR_FEATURES),
+        """Append sparse indicators of the hashed tokens to the linear model's vector."""
+        hashers = [
+            HashingTF(
+                numFeatures=TOKEN_BUCKETS[kind],
+                binary=True,
+                inputCol=f"_{kind}_tokens",
+                outputCol=f"_{kind}_held",
+            )
+            for kind in self._token_kinds
         ]
+        parts = ["_doubled", *(hasher.getOutputCol() for hasher in hashers)]
+        return hashers and [*hashers, VectorAssembler(inputCols=parts, outputCol=LINEAR_FEATURES)]
 
-    def _fit_anchors(self, typed: DataFrame, label: str) -> list[AnchorLine]:
+    def _guess(self, lines: list[AnchorLine]) -> Column:
+        return lines[0].blend(self._guess(lines[1:])) if lines else F.lit(self.label_mean)
+
+    def _with_best_reach(self, lines: list[AnchorLine], rows: DataFrame, label: str) -> AnchorLine:
+        """The first line, with the reach that guesses best where its number is unusual."""
+        options = [replace(lines[0], reach=reach) for reach in _REACHES]
+        errors = (option.blend(F.col("_otherwise")) - column(label) for option in options)
+        unusual = rows.where(F.col(f"_excess_{lines[0].place}") != 0)
+        unusual = with_column_once(unusual, "_otherwise", self._guess(lines[1:]))
+        losses = list(map(steady, unusual.agg(*(F.sum(e * e) for e in errors)).first()))
+        losses[0] *= 1 - _REACH_GAIN
+        return options[losses.index(min(losses))]
+
+    def _fit_anchors(self, typed: DataFrame, label: str, id_col: str) -> list[AnchorLine]:
         """The lines that leave least of the label unexplained, best first."""
         if not self.numbers:
             return []
-        numbers = F.array(*(f"_number_{place}" for place in range(len(self.numbers))))
+        rows = self._with_numbers(typed, id_col)
+        points = (
+            F.struct(F.col(number).alias("x"), (F.col(excess) != 0).alias("is_unusual"))
+            for number, excess in zip(*self._number_columns)
+        )
+        usual = {name: F.when(~F.col("is_unusual"), F.col(name)) for name in "xy"}
         lines = (
-            self._with_numbers(typed)
-            .select(column(label).alias("y"), F.posexplode(numbers).alias("place", "x"))
-            .dropna()
+            rows.select(column(label).alias("y"), F.posexplode(F.array(*points)))
+            .select("y", F.col("pos").alias("place"), "col.*")
+            .withColumns(usual)
             .groupBy("place")
             .agg(
-                F.count("*").alias("n"),
+                F.count("x").alias("n"),
+                F.count_if("is_unusual").alias("n_unusual"),
                 *(F.avg(name).alias(f"mean_{name}") for name in "xy"),
                 *(F.var_pop(name).alias(f"var_{name}") for name in "xy"),
                 F.covar_pop("x", "y").alias("covariance"),
@@ -209,5 +265,10 @@ class Featurizer:
             if explained >= _MIN_ANCHOR_R2 * line.var_y:
                 intercept = line.mean_y - slope * line.mean_x
                 fit = AnchorLine(line.place, steady(slope), steady(intercept))
-                ranked.append((steady(line.var_y - explained), line.place, fit))
-        return [fit for _, _, fit in sorted(ranked)[:_MAX_ANCHORS]]
+                ranked.append((steady(line.var_y - explained), line.place, fit, line.n_unusual))
+        anchors: list[AnchorLine] = []
+        for _, _, fit, n_unusual in reversed(sorted(ranked)[:_MAX_ANCHORS]):
+            anchors.insert(0, fit)
+            if n_unusual:
+                anchors[0] = self._with_best_reach(anchors, rows, label)
+        return anchors

@@ -1,8 +1,8 @@
 """What is learned about each feature column on its own, by kind.
 
-Numbers, money, areas and dates give *numbers* with a plausible range. Categories give *levels*, the
-mean label per value. Categories, term lists and text give *tokens* for indicators. A code is read
-both as a number and for its levels.
+Numbers, money, areas and dates give *numbers* with a usual range. Categories, term lists and text
+give *tokens*, all of which are hashed into indicators. Categories also give ``ml.levels``, and a
+code is read both as a number and for its levels.
 """
 
 from __future__ import annotations
@@ -15,27 +15,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.dates import DATE_PARTS
-from tablewright.functions.parsing import FORMS
+from tablewright.functions.parsing import FORMS, finite_or_null
 from tablewright.functions.text import list_terms, words
 from tablewright.operators.columns import column, parse_columns, require_columns
 from tablewright.operators.imputation import clip
-from tablewright.operators.ranking import top_rows
-from tablewright.runtime import map_together
 
-# The most that a model remembers per column.
-MAX_LEVELS = 20_000
-MAX_TOKENS = {"category": 30, "terms": 60, "text": 150}
+LEVEL_KINDS = ("category", "code")
+# The number of indicators that the tokens of all columns of a kind are hashed into.
+TOKEN_BUCKETS = {"category": 256, "terms": 256, "text": 512}
 
 _FORM_OF_KIND = {form: form for form in FORMS} | {"code": "number"}
-_LEVEL_KINDS = ("category", "code")
-_MIN_TOKEN_ROWS = 20
 _FENCE_REACH = 0.75
+_FEWEST_DECADES = 4.0
+_TAIL_ROOM = 0.1
 _LARGEST_NUMBER = 1e100
+_SMALLEST_LOGGED = 1e-100
 
 
 @dataclass(frozen=True)
 class Number:
-    """One numeric input: a column's ``value``, its ``level`` mean or a part of its date."""
+    """One numeric input: a column's ``value``, its ``level`` mean or a part of its date.
+
+    ``low`` and ``high`` fence its usual range, on the scale that ``scaled`` gives.
+    """
 
     source: str
     part: str
@@ -48,15 +50,26 @@ class Number:
         """The value or date part in a row that went through ``read_kinds``."""
         source = column(self.source)
         if self.part == "value":
-            return F.when(F.abs(source) < _LARGEST_NUMBER, source)
+            return clip(finite_or_null(source), -_LARGEST_NUMBER, _LARGEST_NUMBER)
         return DATE_PARTS[self.part](source).cast("double")
 
-    def tame(self, raw: Column) -> Column:
-        """Rescale the input. Amounts outside the plausible range are typing errors, so missing."""
-        value = F.log10(raw) if self.log else raw
-        if self.part == "value":
-            return F.when(value.between(self.low, self.high), value)
-        return clip(value, self.low, self.high)
+    def scaled(self, raw: Column) -> Column:
+        """The input on its scale. On a log scale, zero and less lie far below the usual range."""
+        return F.log10(clip(raw, _SMALLEST_LOGGED, _LARGEST_NUMBER)) if self.log else raw
+
+    @property
+    def unit(self) -> float:
+        """The width of the usual range. Amounts on a log scale may well span several decades."""
+        return max(self.high - self.low, _FEWEST_DECADES if self.log else 0.0)
+
+    def excess(self, value: Column) -> Column:
+        """How far a scaled value lies below (< 0) or above the usual range, in ``unit``s."""
+        return (value - clip(value, self.low, self.high)) / self.unit
+
+    def softened(self, value: Column, excess: Column) -> Column:
+        """The value with both tails drawn in: order is kept, but no outlier dominates a fit."""
+        room = _TAIL_ROOM * self.unit
+        return clip(value, self.low, self.high) + room * excess / (_TAIL_ROOM + F.abs(excess))
 
 
 def read_kinds(df: DataFrame, kinds: Mapping[str, str]) -> DataFrame:
@@ -70,14 +83,9 @@ def read_kinds(df: DataFrame, kinds: Mapping[str, str]) -> DataFrame:
     return parsed.withColumns({n: column(n).cast(t) for n, t in types.items() if current[n] != t})
 
 
-def steady(value: float) -> float:
+def steady(value: float, digits: int = 11) -> float:
     """Drop the last digits of an aggregate, which vary with the order in which tasks finish."""
-    return float(f"{value:.11g}")
-
-
-def level_hash(name: str) -> Column:
-    """A fixed-width stand-in for the value. Null is a level of its own."""
-    return F.xxhash64(column(name), column(name).isNull())
+    return float(f"{value:.{digits}g}")
 
 
 def _column_tokens(place: int, name: str, kind: str) -> Column:
@@ -92,41 +100,10 @@ def _column_tokens(place: int, name: str, kind: str) -> Column:
     return F.split(listed, ",")
 
 
-def tokens_of(kinds: Mapping[str, str]) -> Column:
-    """A row's categories, terms and words, in one array."""
+def tokens_of(kinds: Mapping[str, str], kind: str) -> Column:
+    """A row's categories, terms or words from all columns of one kind, in one array."""
     columns = enumerate(kinds.items())
-    return F.concat(*(_column_tokens(i, n, kind) for i, (n, kind) in columns if kind in MAX_TOKENS))
-
-
-def fit_tokens(typed: DataFrame, kinds: Mapping[str, str]) -> list[str]:
-    """Each column's most frequent categories, terms or words."""
-    limits = [MAX_TOKENS.get(kind, 0) for kind in kinds.values()]
-    if not any(limits):
-        return []
-    counts = (
-        typed.select(F.explode(tokens_of(kinds)).alias("token"))
-        .groupBy("token")
-        .count()
-        .where(F.col("count") >= _MIN_TOKEN_ROWS)
-        .withColumn("place", F.substring_index("token", ":", 1).cast("int"))
-    )
-    top = top_rows(counts, ["place"], [F.desc("count"), "token"], max(limits))
-    return sorted(row.token for row in top.collect() if row.rank <= limits[row.place])
-
-
-def fit_levels(typed: DataFrame, label: str, kinds: Mapping[str, str]) -> dict[str, list]:
-    """Mean labels of each category column's commonest values; rarer ones get the overall mean."""
-
-    def most_frequent(name: str) -> list[tuple[int, int, float]]:
-        groups = typed.groupBy(level_hash(name).alias("hash")).agg(
-            F.count("*").alias("n"), F.avg(column(label))
-        )
-        top = groups.orderBy(F.desc("n"), "hash").limit(MAX_LEVELS)
-        return [(level, n, steady(mean)) for level, n, mean in top.collect()]
-
-    names = [name for name, kind in kinds.items() if kind in _LEVEL_KINDS]
-    tables = map_together(typed.sparkSession, most_frequent, names)
-    return {name: table for name, table in zip(names, tables) if len(table) > 1}
+    return F.concat(*(_column_tokens(i, name, kind) for i, (name, k) in columns if k == kind))
 
 
 def fit_numbers(typed: DataFrame, kinds: Mapping[str, str]) -> list[Number]:

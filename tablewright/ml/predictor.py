@@ -20,7 +20,7 @@ from tablewright.sources import folders
 
 GLOBAL_MEAN = "global_mean"
 ENSEMBLE = "ensemble"
-FORMAT_VERSION = 1
+FORMAT_VERSION = 2
 
 
 class UnusablePredictorError(RuntimeError):
@@ -94,8 +94,7 @@ class Predictor:
                 path = f"models/{len(writes)}"
                 layout[name].append({"path": path, "type": type(model).__name__})
                 writes.append(partial(model.save, f"{folder}/{path}"))
-        run_together(spark, *writes)
-        folders.write_json(spark, f"{folder}/features.json", self.featurizer.to_dict())
+        run_together(spark, partial(self.featurizer.save, spark, folder), *writes)
         manifest = {
             "format_version": FORMAT_VERSION,
             "library_version": __version__,
@@ -104,6 +103,7 @@ class Predictor:
             "platform": platform.platform(),
             "label": self.label,
             "features": self.featurizer.kinds,
+            "has_levels": bool(self.featurizer.levels.columns),
             "models": layout,
             "group_means": self.group_means,
             "weights": self.weights,
@@ -132,9 +132,11 @@ class Predictor:
         layout = manifest["models"]
         for stage in chain.from_iterable(layout.values()):
             require(f"{stage['path']}/metadata", f"{stage['path']}/data")
+        if manifest["has_levels"]:
+            require("levels")
         return cls(
             manifest["label"],
-            Featurizer.from_dict(folders.read_json(spark, f"{folder}/features.json")),
+            Featurizer.load(spark, folder),
             dict(zip(layout, map_together(spark, load_stages, layout.values()))),
             manifest["weights"],
             FitSummary(**manifest["summary"]),

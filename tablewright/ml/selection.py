@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -61,14 +62,16 @@ def out_of_fold_predictions(
     """Predict each training row with models fitted on the other folds.
 
     Rows with a null ``fold`` never train, and get the mean over the fits of all folds. Columns:
-    ``id_col``, ``fold``, ``label`` and ``<candidate>_prediction``.
+    ``id_col``, ``fold``, ``label`` and ``<candidate>_prediction``. A single occupied fold has
+    nothing else to learn from; it predicts itself, with a warning.
     """
     sizes = dict(rows.dropna(subset=fold).groupBy(fold).count().collect())
     if not sizes:
         raise NoTrainingRowsError(f"No row has a {fold}")
+    if len(sizes) == 1:
+        warnings.warn("Only one fold has rows, so their predictions are in-sample", stacklevel=2)
 
     def predict_fold(number: int) -> DataFrame:
-        # With a single fold there is nothing else to learn from.
         others = [other for other in sizes if other != number] or [number]
         fitting = rows.where(F.col(fold).isin(others))
         with training_set(fitting, label, id_col, kinds, sum(map(sizes.get, others))) as data:

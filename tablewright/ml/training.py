@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import math
 import time
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from functools import partial
+from typing import Any
 
 from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame
@@ -21,7 +24,7 @@ from tablewright.operators.columns import column, require_columns, select_column
 from tablewright.operators.sampling import is_held_out
 from tablewright.runtime import cached, map_together, materialize, run_together, shared_folder
 
-_FEWEST_ROWS_PER_TASK = 5_000
+_FEWEST_ROWS_PER_TASK = 1_000
 _MOST_ROWS_PER_TASK = 500_000
 
 
@@ -42,9 +45,8 @@ class TrainingSet:
         """Fit the learners at the same time. The predictor weighs them equally."""
 
         def timed_fit(name: str) -> tuple[Model, float]:
-            started = time.perf_counter()
-            model = learners[name].fit(self.vectors).setPredictionCol(f"_{name}_output")
-            return model, time.perf_counter() - started
+            model, took = _timed(learners[name].fit, self.vectors)
+            return model.setPredictionCol(f"_{name}_output"), took
 
         fits = dict(zip(learners, map_together(self.vectors.sparkSession, timed_fit, learners)))
         return Predictor(
@@ -62,8 +64,9 @@ def training_set(
 ) -> Iterator[TrainingSet]:
     """Learn features from labelled rows and hold their vectors in memory for the block.
 
-    Rows are laid out by id, so that neither input order nor a recomputed partition changes the
-    samples that trees draw. Pass ``n_rows`` if it is known, to save counting them.
+    Rows are laid out by id, over tasks whose number follows from theirs alone. So neither input
+    order, nor the size of the cluster, nor a recomputed partition changes the samples that trees
+    draw. Pass ``n_rows`` if it is known, to save counting them.
     """
     n_rows = rows.count() if n_rows is None else n_rows
     if n_rows == 0:
@@ -71,14 +74,14 @@ def training_set(
     spark = rows.sparkSession
     # Boosting cuts its lineage by checkpoints, provided that their folder is set.
     shared_folder(spark)
-    n_busy = min(spark.sparkContext.defaultParallelism, n_rows // _FEWEST_ROWS_PER_TASK)
-    n_tasks = max(n_busy, n_rows // _MOST_ROWS_PER_TASK, 1)
+    n_tasks = max(math.isqrt(n_rows // _FEWEST_ROWS_PER_TASK), n_rows // _MOST_ROWS_PER_TASK, 1)
     typed = read_kinds(select_columns(rows, [id_col, label, *kinds]), kinds)
     laid_out = typed.repartition(n_tasks, column(id_col)).sortWithinPartitions(column(id_col))
     with cached(laid_out):
-        featurizer = Featurizer.fit(laid_out, label, kinds)
+        featurizer = Featurizer.fit(laid_out, label, id_col, kinds)
         correction = (column(label) - F.col(ANCHOR)).alias(CORRECTION)
-        vectors = featurizer.transform(laid_out).select(TREE_FEATURES, LINEAR_FEATURES, correction)
+        featurized = featurizer.transform(laid_out, fitted_id=id_col)
+        vectors = featurized.select(TREE_FEATURES, LINEAR_FEATURES, correction)
         with cached(vectors):
             yield TrainingSet(label, featurizer, vectors, n_rows)
 
@@ -93,33 +96,45 @@ def fit_predictor(
     holdout_group: str | None = None,
     holdout_share: float = 0.2,
     seed: int = SEED,
+    searches: Mapping[str, Callable[[TrainingSet, DataFrame], list[Model]]] | None = None,
 ) -> Predictor:
     """Fit several models on most of ``train`` and choose their blend on the rest.
 
     ``kinds`` names the feature columns and how to read them; by default all other columns are
     offered and their kinds inferred. ``group_means`` adds mean-per-category baselines, by model
     name and column. Rows that share a ``holdout_group`` value stay on one side of the holdout.
-    On the holdout, the blend is never worse than its best member.
+    On the holdout, the blend is never worse than its best member. ``searches`` adds models whose
+    size is chosen on the holdout, by name and a function of the training set and those rows.
+
+    If the groups all fall on one side, single rows are held out instead. If those do too, the
+    learners weigh equally and there are no validation errors.
     """
     require_columns(train, [id_col, label])
     train = train.where(finite_or_null(column(label)).isNotNull())
     kinds = infer_kinds(train, {label, id_col, holdout_group}) if kinds is None else kinds
     usable = {name: kind for name, kind in kinds.items() if kind != UNUSABLE}
-
-    held_out = is_held_out(id_col, holdout_share, holdout_group, seed)
-    n_train, n_val = train.agg(F.count("*"), F.count_if(held_out)).first()
-    fitting, validation, n_fit = train.where(~held_out), train.where(held_out), n_train - n_val
-    if n_fit == 0 or n_val == 0:
-        # A handful of rows can all fall on one side; they then have to serve both purposes.
-        fitting, validation, n_fit, n_val = train, train, n_train, 0
-
-    with training_set(fitting, label, id_col, usable, n_fit) as data:
-        members, held = run_together(
+    learners = default_learners(seed) if learners is None else learners
+    group_means, searches = dict(group_means or {}), searches or {}
+
+    splits = [is_held_out(id_col, holdout_share, group, seed) for group in (holdout_group, None)]
+    n_train, *sizes = train.agg(F.count("*"), *map(F.count_if, splits)).first()
+    two_sided = [(split, n_val) for split, n_val in zip(splits, sizes) if 0 < n_val < n_train]
+    if not two_sided:
+        with training_set(train, label, id_col, usable, n_train) as data:
+            return replace(data.fit(learners), group_means=group_means)
+
+    held_out, n_val = two_sided[0]
+    validation = train.where(held_out)
+    with training_set(train.where(~held_out), label, id_col, usable, n_train - n_val) as data:
+        members, held, *found = run_together(
             train.sparkSession,
-            lambda: data.fit(default_learners(seed) if learners is None else learners),
+            partial(data.fit, learners),
             lambda: materialize(data.featurizer.prepared(validation, label)),
+            *(partial(_timed, search, data, validation) for search in searches.values()),
         )
-    members = replace(members, group_means=dict(group_means or {}))
+    models = members.models | {name: stages for name, (stages, _) in zip(searches, found)}
+    seconds = members.summary.fit_seconds | {name: took for name, (_, took) in zip(searches, found)}
+    members = replace(members, models=models, group_means=group_means)
 
     started = time.perf_counter()
     weights, errors = fit_ensemble(*members.apply_models(held, members.model_names), label)
@@ -127,6 +142,11 @@ def fit_predictor(
         n_train,
         n_val,
         {name: errors.rmse({name: 1}) for name in errors.names} | {ENSEMBLE: errors.rmse(weights)},
-        members.summary.fit_seconds | {ENSEMBLE: time.perf_counter() - started},
+        seconds | {ENSEMBLE: time.perf_counter() - started},
     )
     return replace(members, weights=weights, summary=summary)
+
+
+def _timed(action: Callable, *arguments) -> tuple[Any, float]:
+    started = time.perf_counter()
+    return action(*arguments), time.perf_counter() - started
