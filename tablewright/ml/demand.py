@@ -12,14 +12,13 @@ from __future__ import annotations
 
 import math
 from dataclasses import asdict, dataclass, replace
-from itertools import zip_longest
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright import __version__
+from tablewright.ml.ensemble import mean_products
 from tablewright.operators.imputation import clip
 from tablewright.operators.joins import lookup
 from tablewright.runtime import map_together, materialize, materialize_and_measure
@@ -30,8 +29,12 @@ SERIES = ["store_id", "item_id"]
 _TABLES = ("series", "items", "stores")
 _DAYS_PER_YEAR = 365.25
 _WAVES = [f"wave_{number}" for number in range(4)]
-_MIN_DAYS_FOR_WAVES = 360
-_MIN_DAYS_FOR_TREND = 450
+# Prior deviations of the log factors: a constant, seven weekdays, four waves and the yearly trend.
+_PRIOR_DEVIATIONS = np.array([10.0, *[1.0] * 7, 0.2, 0.2, 0.05, 0.05, 0.1])
+# A day's log total varies by chance events, and by this many times the Poisson variance.
+_DAY_VARIANCE = 0.1**2
+_DISPERSION = 3.0
+_CALENDAR_HALF_LIFE_DAYS = 730.0
 _MAX_LOG_FACTOR = 3.0
 _MIN_SEASON = 0.1
 _SEASON_PRIOR_UNITS = 200.0
@@ -41,31 +44,27 @@ _LEVEL_PRIOR_DAYS = 0.5
 
 @dataclass(frozen=True)
 class Calendar:
-    """Log-linear day factors. Days count from 1970; short histories get no waves or trend."""
+    """Log-linear day factors. Days count from 1970; all terms are always there."""
 
-    first_day: int
+    mean_day: float
     last_day: int
     weights: tuple[float, ...] = ()
 
     def waves(self) -> list[Column]:
-        if self.last_day - self.first_day < _MIN_DAYS_FOR_WAVES:
-            return []
         angle = F.unix_date("sale_date") * (2 * math.pi / _DAYS_PER_YEAR)
         return [shape(angle * speed) for speed in (1, 2) for shape in (F.sin, F.cos)]
 
     def terms(self) -> list[Column]:
         weekdays = [(F.weekday("sale_date") == day).cast("double") for day in range(7)]
         # The trend is followed for at most a year past the history.
-        years = F.least((F.unix_date("sale_date") - self.last_day) / _DAYS_PER_YEAR, F.lit(1.0))
-        trend = [years] if self.last_day - self.first_day >= _MIN_DAYS_FOR_TREND else []
-        return [*weekdays, *self.waves(), *trend]
+        day = F.least(F.unix_date("sale_date"), F.lit(self.last_day + _DAYS_PER_YEAR))
+        return [*weekdays, *self.waves(), (day - self.mean_day) / _DAYS_PER_YEAR]
 
     def attach(self, df: DataFrame) -> DataFrame:
         """Add the ``calendar`` factor and the waves of each row's ``sale_date``."""
         exponent = sum(term * weight for term, weight in zip(self.terms(), self.weights))
         factor = F.exp(clip(exponent, -_MAX_LOG_FACTOR, _MAX_LOG_FACTOR))
-        waves = dict(zip_longest(_WAVES, self.waves(), fillvalue=F.lit(0.0)))
-        return df.withColumns({"calendar": factor} | waves)
+        return df.withColumns({"calendar": factor} | dict(zip(_WAVES, self.waves())))
 
 
 @dataclass(frozen=True)
@@ -84,8 +83,8 @@ class DemandModel:
         """
         joined = self.calendar.attach(requests)
         joined = lookup(joined, self.items, ["item_id"])
-        joined = lookup(joined, self.stores, ["store_id"])
-        joined = lookup(joined, self.series, SERIES)
+        joined = lookup(joined, self.stores, ["store_id"], base=requests)
+        joined = lookup(joined, self.series, SERIES, base=requests)
         item_level = F.coalesce("item_level", F.lit(self.mean_level))
         level = F.coalesce("level", item_level * F.coalesce("store_factor", F.lit(1.0)))
         season = F.greatest(1 + F.coalesce(_bend("{}"), F.lit(0.0)), F.lit(_MIN_SEASON))
@@ -127,10 +126,10 @@ def fit_demand_model(days: DataFrame) -> DemandModel | None:
                 "age": F.datediff(F.max("sale_date").over(whole_series), "sale_date"),
             }
         ),
-        first_day=F.min(F.unix_date("sale_date")),
+        mean_day=F.avg(F.unix_date("sale_date")),
         last_day=F.max(F.unix_date("sale_date")),
     )
-    if span["first_day"] is None:
+    if span["last_day"] is None:
         return None
     calendar = _fit_calendar(days, Calendar(**span))
     sums, overall = materialize_and_measure(
@@ -147,7 +146,7 @@ def fit_demand_model(days: DataFrame) -> DemandModel | None:
     exposure = F.greatest(recent + _bend("recent_{}"), recent * _MIN_SEASON)
     prior_units = F.col("item_level") * F.col("store_factor") * _LEVEL_PRIOR_DAYS
     level = (F.col("recent_units") + prior_units) / (exposure + _LEVEL_PRIOR_DAYS)
-    series = lookup(by_item, stores, ["store_id"]).withColumn("level", level)
+    series = lookup(by_item, stores, ["store_id"], base=sums).withColumn("level", level)
     series = materialize(series.select(*SERIES, "level", "series_mean"))
     return DemandModel(calendar, overall["level"], overall["units"], series, items, stores)
 
@@ -158,16 +157,24 @@ def _bend(pattern: str) -> Column:
 
 
 def _fit_calendar(days: DataFrame, blank: Calendar) -> Calendar:
-    """Regress each day's total on the calendar, relative to what its series usually sell."""
+    """Regress each day's total on the calendar, relative to what its series usually sell.
+
+    Each term is shrunk to zero by its prior, as far as the days leave it undecided. Days count by
+    their precision, and less if few series cover them or they lie far from the bulk, so a stray
+    date has little say.
+    """
     sold, usual = F.sum(F.col("units").cast("double")) + 0.5, F.sum("series_mean") + 0.5
-    daily = (
-        days.groupBy("sale_date")
-        .agg(F.log(sold / usual).alias("label"), usual.alias("weight"))
-        .withColumn("features", array_to_vector(F.array(*blank.terms())))
+    half_lives = F.abs(F.unix_date("sale_date") - blank.mean_day) / _CALENDAR_HALF_LIFE_DAYS
+    precision = F.pow(0.5, half_lives) / (_DAY_VARIANCE + _DISPERSION / usual)
+    totals = F.log(sold / usual).alias("label"), precision.alias("precision"), usual.alias("usual")
+    daily, size = materialize_and_measure(
+        days.groupBy("sale_date").agg(*totals), n=F.count("*"), usual=F.avg("usual")
     )
-    ridge = LinearRegression(weightCol="weight", regParam=1e-4, standardization=False)
-    weights = ridge.fit(materialize(daily)).coefficients
-    return replace(blank, weights=tuple(weights.toArray().tolist()))
+    weight = F.col("precision") * F.least(F.col("usual") / size["usual"], F.lit(1.0))
+    values = [value * F.sqrt(weight) for value in (F.lit(1.0), *blank.terms(), F.col("label"))]
+    sums = mean_products(daily, values) * size["n"]
+    weights = np.linalg.solve(sums[:-1, :-1] + np.diag(_PRIOR_DEVIATIONS**-2), sums[:-1, -1])
+    return replace(blank, weights=tuple(weights[1:].tolist()))
 
 
 def _series_sums(days: DataFrame) -> DataFrame:

@@ -19,11 +19,14 @@ from tablewright.ml.huber import fit_huber_lines
 from tablewright.ml.kinds import infer_kinds
 from tablewright.ml.predictor import Predictor, UnusablePredictorError
 from tablewright.ml.reports import feature_importance, leaderboard, shuffle_among_rows
-from tablewright.ml.selection import out_of_fold_predictions
+from tablewright.ml.selection import out_of_fold_predictions, run_trial
 from tablewright.ml.training import NoTrainingRowsError, fit_predictor, training_set
 from tablewright.operators.columns import MissingColumnsError, update_where
+from tablewright.operators.joins import BROADCAST_BYTES_SETTING
 from tablewright.operators.scoring import rmsle
-from tests.support import root_mean_square, rows
+from tablewright.sources.tables import stream_parquet
+from tablewright.streaming.sinks import append_to, catch_up
+from tests.support import root_mean_square, rows, settings
 
 KINDS = {"floor area": "area", "kind": "category", "noise": "number", "sold.on": "date"}
 
@@ -69,7 +72,9 @@ def test_every_learner_beats_the_means(predictor, unseen):
 
 
 def test_planted_signals_outrank_noise(predictor, unseen):
-    report = feature_importance(predictor, unseen, "id").toPandas()
+    report = feature_importance(predictor, unseen, "id", repeats=7).toPandas()
+    reach = 3.707 / math.sqrt(7) * report.stddev_value
+    assert (report.ci_high - report.importance).tolist() == pytest.approx(reach.tolist(), rel=1e-3)
     importance = report.set_index("feature").importance
     assert importance.index[:2].tolist() == ["floor area", "kind"]
     assert abs(importance[["noise", "sold.on"]]).max() < importance["kind"] / 20
@@ -123,6 +128,61 @@ def test_without_usable_features_the_mean_is_predicted(homes):
     assert scored.prediction.to_numpy() == pytest.approx(scored.y.mean(), abs=0.03)
 
 
+def test_every_level_of_a_large_category_is_kept_saved_and_streamed(spark, tmp_path):
+    level = F.col("id") % 60_000
+    df = spark.range(120_000).select("id", level.cast("string").alias("c"), F.sin(level).alias("y"))
+    shuffled = {BROADCAST_BYTES_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, shuffled):
+        with training_set(df, "y", "id", {"c": "category"}) as data:
+            data.fit({"linear": learners.linear()}).save(spark, str(tmp_path / "run"))
+        df.write.parquet(str(tmp_path / "in"))
+        stream = stream_parquet(spark, str(tmp_path / "in"), "c string, y double")
+        scored = Predictor.load(spark, str(tmp_path / "run")).predict(stream)
+        catch_up(append_to(scored, str(tmp_path), "out"))
+    score = rmsle(spark.read.parquet(str(tmp_path / "out")), "prediction", "y").first()
+    assert score.n == 120_000 and score.rmsle < 0.03
+
+
+def test_a_word_counts_however_many_are_commoner(spark):
+    common = " ".join(f"word{a}{b}" for a in "abcdefghijklmn" for b in "abcdefghijklmn")
+    is_rare = F.col("id") % 50 == 0
+    text = F.concat(F.lit(common), F.when(is_rare, " waterfront").otherwise(""))
+    df = spark.range(600).select("id", text.alias("text"), is_rare.cast("double").alias("y"))
+    with training_set(df, "y", "id", {"text": "text"}) as data:
+        scored = data.fit({"linear": learners.linear()}).predict(df)
+    assert rmsle(scored, "prediction", "y").first().rmsle < 0.02
+
+
+def test_unusual_values_are_followed_unless_they_proved_to_be_typing_errors(spark):
+    y = 5.7 + 0.4 * F.sin("id")
+    honest = spark.range(900).select("id", y.alias("y"), F.pow(10.0, y).alias("listed"))
+    mistyped = update_where(honest, "listed", F.col("id") % 150 == 0, F.lit(9e7))
+    dear = spark.createDataFrame([(2e7,), (4e7,), (6e7,), (9e7,)], "listed double")
+
+    def prices(train):
+        fitted = fit_predictor(train, "y", "id", {"listed": "money"}, {"tree": learners.tree()})
+        return [10**prediction for _, prediction in rows(fitted.predict(dear))]
+
+    assert prices(honest) == pytest.approx([2e7, 4e7, 6e7, 9e7], rel=0.1)
+    assert prices(mistyped)[-1] < 2e6
+
+
+def test_the_number_of_cores_does_not_change_the_layout(spark, monkeypatch):
+    df, layouts = spark.range(30_000).withColumn("y", F.sin("id")), set()
+    for cores in (2, 64):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        with training_set(df, "y", "id", {}) as data:
+            layouts.add(data.vectors.rdd.getNumPartitions())
+    assert len(layouts) == 1
+
+
+def test_validation_errors_are_never_those_of_the_fitted_rows(homes):
+    one_group, linear = homes.withColumn("home", F.lit("same")), {"linear": learners.linear()}
+    summary = fit_predictor(one_group, "y", "id", KINDS, linear, holdout_group="home").summary
+    assert 200 < summary.n_val < 400
+    assert fit_predictor(homes.where("id = 0"), "y", "id", KINDS, linear).summary.rmse_val == {}
+
+
 def test_a_saved_predictor_predicts_the_same_or_is_refused(spark, predictor, unseen, tmp_path):
     with pytest.raises(UnusablePredictorError, match="lacks manifest.json"):
         Predictor.load(spark, str(tmp_path))
@@ -200,15 +260,41 @@ def test_kinds_are_inferred_from_values_and_types(spark):
     }
     df = spark.range(400).withColumns(expected)
     assert infer_kinds(df, {"id"}) == {kind: kind for kind in expected}
+    whole = df.select("id", (n % 12).alias("few"), (n % 20 - 1).alias("signed"))
+    assert set(infer_kinds(whole).values()) == {"code"}
 
 
-def test_auto_fit_ignores_token_prices_and_predicts_dollars(spark, homes, tmp_path):
+def test_auto_fit_counts_labels_outside_given_bounds_and_predicts_dollars(spark, homes, tmp_path):
     dollars = F.pow(10.0, F.col("y") + 2).cast("long")
     raw = homes.withColumn("price", F.format_string("$%,d", dollars)).withColumn("dollars", dollars)
     with_tokens = update_where(raw.where("id < 1200"), "price", F.col("id") % 30 == 0, F.lit("$1"))
-    auto_fit(with_tokens.drop("id", "y", "dollars"), "price").save(spark, str(tmp_path))
-    scored = AutoPredictor.load(spark, str(tmp_path)).predict(raw.where("id >= 1200")).toPandas()
+    fitted = auto_fit(with_tokens, "price", exclude=["id", "y", "dollars"], label_bounds=(9, 1e9))
+    fitted.save(spark, str(tmp_path))
+    loaded = AutoPredictor.load(spark, str(tmp_path))
+    scored = loaded.predict(raw.where("id >= 1200")).toPandas()
     assert root_mean_square(np.log10(scored.prediction / scored.dollars)) < 0.05
+    assert (loaded.n_excluded, loaded.predictor.features) == (40, list(KINDS))
+
+
+def test_auto_fit_keeps_every_readable_label(homes):
+    fee = F.when(F.col("id") % 5 == 0, "$900").otherwise("$0").alias("fee")
+    raw = homes.select((F.col("id") % 5 == 0).alias("member"), "noise", fee)
+    fitted = auto_fit(raw, "fee")
+    assert fitted.predictor.summary.n_train == fitted.leaderboard(raw).first().n_test == 1500
+    assert fitted.predict(raw).where("member").first().prediction == pytest.approx(900, rel=0.02)
+
+
+def test_auto_fit_boosts_as_long_as_a_non_linear_table_needs(spark):
+    draw = np.random.default_rng(4)
+    frame = pd.DataFrame(draw.random((4000, 5)), columns=list("abcde"))
+    signal = frame.eval("10 * sin(3.14159 * a * b) + 20 * (c - 0.5) ** 2 + 10 * d + 5 * e")
+    frame = frame.assign(id=frame.index, y=signal + draw.normal(0, 0.5, 4000))
+    table = spark.createDataFrame(frame).checkpoint()
+    train, test = table.where("id < 3000"), table.where("id >= 3000")
+    yardstick = {"boosted": learners.boosted(maxIter=50, maxDepth=5)}
+    trial = run_trial(train, test, "y", "id", dict.fromkeys("abcde", "number"), yardstick)
+    scored = auto_fit(train, "y", "id").predict(test)
+    assert rmsle(scored, "prediction", "y").first().rmsle < 1.15 * trial.rmse["boosted"]
 
 
 def test_sharded_huber_fit_equals_the_one_task_fit(spark):
@@ -241,6 +327,35 @@ def test_both_effect_solvers_agree(spark):
         assert one[3:] == pytest.approx(other[3:], abs=1e-8)
 
 
+def test_both_effect_solvers_agree_on_thousands_of_skewed_levels(spark):
+    draw = np.random.default_rng(2)
+    a, b = (draw.random(30_000) ** 4 * 2500).astype(int), draw.zipf(1.5, 30_000) % 40
+    frame = pd.DataFrame({"a": a.astype(str), "b": b.astype(str), "y": np.sin(a) + np.log1p(b)})
+    df = spark.createDataFrame(frame)
+    direct, iterated = (rows(fit_additive_effects(df, "y", ["a", "b"], 1.0, n)) for n in (9000, 0))
+    assert len(direct) > 2000
+    for one, other in zip(direct, iterated, strict=True):
+        assert one[3:] == pytest.approx(other[3:], abs=1e-6)
+
+
+def test_one_stray_date_barely_moves_a_forecast(spark):
+    draw, days = np.random.default_rng(3), [date(2020, 3, 1) + timedelta(n) for n in range(80)]
+    history = [
+        (store, 1, day, int(draw.poisson(20 + n / 5)))
+        for store in range(8)
+        for n, day in enumerate(days[:49])
+    ]
+    key = "store_id long, item_id long, sale_date date"
+    requests = spark.createDataFrame([(0, 1, day) for day in days[49:]], key)
+
+    def forecasts(sold):
+        model = fit_demand_model(spark.createDataFrame(sold, f"{key}, units long"))
+        return [row[-1] for row in rows(model.forecast(requests))]
+
+    strayed = forecasts([*history, (0, 1, date(2018, 9, 1), 12)])
+    assert strayed == pytest.approx(forecasts(history), rel=0.02)
+
+
 def test_the_demand_model_recovers_weekdays_seasons_and_levels(spark, tmp_path):
     def expected(store, item, day):
         season = 1 + 0.1 * item * math.sin(2 * math.pi * day.timetuple().tm_yday / 365.25)
