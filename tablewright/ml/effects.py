@@ -149,7 +149,7 @@ def _solve_by_gradients(
         for factor in factors:
             own = state.where(F.col("factor") == factor)
             headings = own.select(F.col("factor_level").alias(factor), "heading")
-            moved = lookup(moved, headings, [factor], "inner")
+            moved = lookup(moved, headings, [factor], "inner", base=cells)
             moved = moved.withColumn("push", F.col("push") + n * heading).drop("heading")
         response = F.col("push") + heading * penalty
         pushed, sums = materialize_and_measure(

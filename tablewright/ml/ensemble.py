@@ -6,8 +6,9 @@ products of the models' errors. Spark computes ``G``, and the search needs nothi
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -35,17 +36,32 @@ def mean_products(df: DataFrame, values: Sequence[Column]) -> np.ndarray | None:
 
 @dataclass(frozen=True)
 class ErrorProducts:
-    """Mean error products of some models over one set of rows, in the order of ``names``."""
+    """Mean error products of some models over one set of rows, in the order of ``names``.
+
+    Only the diagonal is held. ``row`` fetches one model's products with all, and is asked only
+    for models that are in a blend, so the matrix of many models can stay in a table.
+    """
 
     names: list[str]
-    matrix: np.ndarray
+    diagonal: np.ndarray
+    row: Callable[[str], np.ndarray]
+
+    @cached_property
+    def _places(self) -> dict[str, int]:
+        return {name: place for place, name in enumerate(self.names)}
 
     def rmse(self, weights: Mapping[str, float]) -> float:
         """The error of a weighted mean of the models; the weights need not sum to 1."""
-        shares = np.array([weights.get(name, 0) for name in self.names]) / sum(weights.values())
-        mse = shares @ self.matrix @ shares
+        names = [name for name, weight in weights.items() if weight]
+        places = [self._places[name] for name in names]
+        products = np.diag(self.diagonal[places])
+        # The last model's products are all known by then.
+        for n, name in enumerate(names[:-1]):
+            products[n] = products[:, n] = self.row(name)[places]
+        shares = np.array([weights[name] for name in names]) / sum(weights.values())
+        mse = shares @ products @ shares
         # Errors that cancel exactly leave rounding noise, which the square root would magnify.
-        noise = _ROUNDING_NOISE * (shares @ np.abs(self.matrix) @ shares)
+        noise = _ROUNDING_NOISE * (shares @ np.abs(products) @ shares)
         return float(np.sqrt(mse)) if mse > noise else 0.0
 
     def greedy_picks(self, max_picks: int = MAX_PICKS) -> dict[str, int]:
@@ -53,12 +69,11 @@ class ErrorProducts:
 
         Ties go to the first name and to the smaller blend.
         """
-        picks = dict.fromkeys(sorted(self.names), 0)
-        blends = []
+        names, picks, blends = sorted(self.names), {}, []
         for _ in range(max_picks):
-            picks = self._first_best([picks | {name: n + 1} for name, n in picks.items()])
+            picks = self._first_best([picks | {name: picks.get(name, 0) + 1} for name in names])
             blends.append(picks)
-        return self._first_best(blends)
+        return dict.fromkeys(names, 0) | self._first_best(blends)
 
     def _first_best(self, blends: list[dict[str, int]]) -> dict[str, int]:
         errors = np.array([self.rmse(blend) for blend in blends])
@@ -70,6 +85,8 @@ def fit_ensemble(
 ) -> tuple[dict[str, float], ErrorProducts]:
     """Blend weights of the models that earn any, and the error products they were chosen by."""
     errors = [prediction - column(label) for prediction in predictions.values()]
-    products = ErrorProducts(list(predictions), mean_products(validation, errors))
+    matrix = mean_products(validation, errors)
+    rows = dict(zip(predictions, matrix))
+    products = ErrorProducts(list(predictions), matrix.diagonal(), rows.get)
     picks = products.greedy_picks(max_picks)
     return {name: n / sum(picks.values()) for name, n in picks.items() if n}, products

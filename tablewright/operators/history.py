@@ -35,7 +35,8 @@ def trailing_means(df: DataFrame, key: str, day: str, value: str, days: int) ->
 
     by_key = levels.where(~F.col("_all")).drop("_all").toDF(key, day, "n_key", "key_mean")
     overall = levels.where("_all").drop("_all", key).toDF(day, "n_all", "all_mean")
-    return lookup(lookup(df, by_key, [key, day]), overall, [day]).fillna(0, ["n_key", "n_all"])
+    joined = lookup(lookup(df, by_key, [key, day]), overall, [day], base=df)
+    return joined.fillna(0, ["n_key", "n_all"])
 
 
 def previous_event(df: DataFrame, key: str, day: str, id_col: str, value: str) -> DataFrame:

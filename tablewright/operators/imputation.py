@@ -100,7 +100,7 @@ def impute_from_peers(
         trusted = medians.where((F.col("_group") == group.name) & (F.col("n") >= group.min_rows))
         table = trusted.select(*(f"_{k}" for k in group.keys), "median").toDF(*group.keys, fill)
         if group.keys:
-            filled = lookup(filled, table, group.keys)
+            filled = lookup(filled, table, group.keys, base=df)
         else:
             filled = filled.withColumn(fill, table.scalar())
         source = source.when(F.col(fill).isNotNull(), group.name)

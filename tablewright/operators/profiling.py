@@ -15,6 +15,7 @@ from tablewright.functions.text import is_blank
 from tablewright.operators.columns import (
     column,
     columns_of_type,
+    convert_columns,
     drop_columns,
     nan_as_null,
     select_by_type,
@@ -22,8 +23,9 @@ from tablewright.operators.columns import (
     to_long,
     with_column_once,
 )
+from tablewright.operators.joins import lookup
 from tablewright.operators.ranking import QUARTILES, summarize_values
-from tablewright.runtime import materialize_and_measure, small_table
+from tablewright.runtime import materialize, materialize_and_measure, small_table
 
 MAX_NULL_SHARE = 0.3
 
@@ -31,6 +33,7 @@ MAX_NULL_SHARE = 0.3
 # values bounds the error of a frequency by 0.043% of the rows.
 _DISTINCT_SKETCH_BITS = 14
 _TRACKED_VALUES = 6000
+_SHORT_TEXT = 48
 
 
 def is_sparse(n_null, n_rows, max_null_share: float = MAX_NULL_SHARE):
@@ -118,16 +121,46 @@ def describe(df: DataFrame) -> DataFrame:
     return describe_numbers(df) if columns_of_type(df, NumericType) else describe_text(df)
 
 
-def describe_text(df: DataFrame) -> DataFrame:
-    """Per text column: its values, its distinct values and the most frequent one (ties low)."""
-    names = text_columns(df)
-    counts = to_long(df, names).dropna().groupBy("column_name", "value").count()
-    profile = counts.groupBy("column_name").agg(
-        F.sum("count").alias("n"),
-        F.count("*").alias("n_unique"),
-        F.min(F.struct(-F.col("count"), "value"))["value"].alias("top_value"),
-        F.max("count").alias("top_count"),
+def abridged(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Shorten the long values of text columns to their start and a 128-bit hash of the whole.
+
+    Values stay distinct, and keep their order unless they start alike.
+    """
+
+    def abridge(text: Column) -> Column:
+        short = F.concat(F.substring(text, 1, _SHORT_TEXT), F.md5(text))
+        return F.when(F.substring(text, _SHORT_TEXT + 1, 1) != "", short).otherwise(text)
+
+    return convert_columns(df, names, abridge)
+
+
+def describe_text(df: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+    """Per text column: its values, its distinct values and the most frequent one (ties low).
+
+    Values are counted in ``abridged`` form, so free text is never shuffled; pass that table as
+    ``keys`` if it is at hand. Only columns whose winner is long are read again, for its text.
+    """
+    names, value, entry = text_columns(df), F.col("value"), ["column_name", "value"]
+    keys = abridged(df, names) if keys is None else keys
+    counts = materialize(to_long(keys, names).dropna().groupBy(entry).count())
+    profile = materialize(
+        counts.groupBy("column_name").agg(
+            F.sum("count").alias("n"),
+            F.count("*").alias("n_unique"),
+            F.min(F.struct(-F.col("count"), value))["value"].alias("top_value"),
+            F.max("count").alias("top_count"),
+        )
     )
+    unfinished = profile.where(F.length("top_value") > _SHORT_TEXT)
+    if long_names := [row.column_name for row in unfinished.collect()]:
+        same_start = F.substring(value, 1, _SHORT_TEXT) == F.substring("top_value", 1, _SHORT_TEXT)
+        rivals = counts.join(F.broadcast(unfinished), "column_name")
+        rivals = rivals.where(same_start & (F.col("count") == F.col("top_count")))
+        texts = abridged(to_long(df, long_names).withColumn("text", value), ["value"])
+        found = lookup(texts, rivals.select(entry), entry, "left_semi")
+        winners = F.broadcast(found.groupBy("column_name").agg(F.min("text").alias("text")))
+        completed = profile.join(winners, "column_name", "left")
+        profile = completed.withColumn("top_value", F.coalesce("text", "top_value")).drop("text")
     return for_every_column(profile, names, zero=["n", "n_unique"])
 
 
@@ -185,7 +218,12 @@ def sketch_quantiles(df: DataFrame, percents: Sequence[int], accuracy: int = 2_0
 
 
 def rows_with_junk(df: DataFrame, forms: Mapping[str, str]) -> DataFrame:
-    """The rows with unreadable text, each with ``junk_columns``, the names of those at fault."""
+    """The rows with unreadable text, each with its ``junk_columns``."""
+    return with_junk_columns(df, forms).where(F.size("junk_columns") > 0)
+
+
+def with_junk_columns(df: DataFrame, forms: Mapping[str, str]) -> DataFrame:
+    """Add ``junk_columns``, the names of the row's columns whose text cannot be read."""
     # One step per form keeps each generated method small enough for the JVM to compile.
     checked = df.withColumn("junk_columns", F.array().cast("array<string>"))
     for form in dict.fromkeys(forms.values()):
@@ -193,11 +231,11 @@ def rows_with_junk(df: DataFrame, forms: Mapping[str, str]) -> DataFrame:
         faults = F.array(*(F.when(is_junk(column(n), form), n).otherwise("") for n in names))
         found = F.concat("junk_columns", F.array_remove(faults, ""))
         checked = with_column_once(checked, "junk_columns", found)
-    return checked.where(F.size("junk_columns") > 0)
+    return checked
 
 
 def junk_values(junk_rows: DataFrame, forms: Mapping[str, str], id_col: str) -> DataFrame:
-    """One row per unreadable value in the result of ``rows_with_junk``."""
+    """One row per unreadable value in rows that have their ``junk_columns``."""
     form_of = F.create_map(*(F.lit(part) for entry in forms.items() for part in entry))
     return (
         to_long(junk_rows, list(forms), keep=[id_col, "junk_columns"])

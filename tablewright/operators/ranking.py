@@ -2,7 +2,8 @@
 
 A window sorts a whole group in one task, and ``percentile`` holds a group's values in one buffer.
 Here the number line is cut into narrow bands. Only the band totals of a group meet in one task;
-each band is sorted on its own, after its equal values have collapsed into a count.
+each band is sorted on its own, after its equal values have collapsed into a count. A band that
+holds too many values, as with timestamps or other clustered numbers, is cut again.
 """
 
 from __future__ import annotations
@@ -16,10 +17,13 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.metrics import mean_square_around
 from tablewright.functions.parsing import finite_or_null
-from tablewright.operators.joins import join_groups, lookup
+from tablewright.operators.joins import Measured, join_groups, lookup, measured
+from tablewright.runtime import materialize
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
+MAX_BAND_ROWS = 200_000
 
+_CUTS_PER_BAND = 1024
 _MOMENTS = ("mean_value", "stddev_value", "min_value", "max_value")
 _BANDS_PER_DOUBLING = 1024
 _LOWEST_EXPONENT = -1075
@@ -36,14 +40,36 @@ def magnitude_band(value: Column) -> Column:
     return (F.signum(value) * exponent * _BANDS_PER_DOUBLING).try_cast("int")
 
 
+def with_even_bands(rows: DataFrame, keys: Sequence[str], value: str = "value") -> DataFrame:
+    """Add ``_band``, which never falls as the value rises within a group.
+
+    Bands of more than ``MAX_BAND_ROWS`` rows are cut evenly between their extremes, again and
+    again, until each is small or holds a single value. The rows are read once per cut.
+    """
+    number = F.col(value).cast("double")
+    banded = rows.withColumn("_band", magnitude_band(number))
+    while True:
+        keyed = banded.withColumn("_heavy", F.struct(*keys, "_band"))
+        width = finite_or_null(F.max(number) - F.min(number)).alias("_width")
+        extent = F.min(number).alias("_low"), width, F.count("*").alias("n")
+        sizes = keyed.groupBy("_heavy").agg(*extent)
+        heavy = measured(sizes.where(f"n > {MAX_BAND_ROWS} AND _width > 0").drop("n"))
+        if not heavy.n_rows:
+            return banded
+        position = F.coalesce((number - F.col("_low")) / F.col("_width"), F.lit(0))
+        cut = F.floor(position * _CUTS_PER_BAND)
+        finer = F.struct(F.col("_band").alias("whole"), cut.alias("part")).alias("_band")
+        banded = materialize(lookup(keyed, heavy, ["_heavy"]).select(*rows.columns, finer))
+
+
 def running_totals(
     counts: DataFrame, keys: Sequence[str], weights: Sequence[str], value: str = "value"
 ) -> DataFrame:
     """Add ``<weight>_below``, the sum over the group's smaller values, and ``<weight>_total``.
 
-    ``counts`` has one row per group and non-null numeric value, and is read twice.
+    ``counts`` has one row per group and non-null numeric value, and is read three times.
     """
-    banded = counts.withColumn("_band", magnitude_band(F.col(value)))
+    banded = with_even_bands(counts, keys, value)
     band = [*keys, "_band"]
 
     offsets = (
@@ -74,13 +100,22 @@ def summarize_values(
     ``values`` is read twice: to count the bands, and to sort the few that hold a quantile.
     """
     value, band = F.col("value"), [*keys, "_band"]
-    banded = values.select(*keys, "value").dropna().withColumn("_band", magnitude_band(value))
+    present = values.select(*keys, "value").dropna()
     positions = {name: (F.col("n_total") - 1) * p for name, p in quantiles.items()}
 
     first, end = F.col("n_below"), F.col("n_below") + F.col("n")
     is_needed = reduce(or_, ((first - 1 < at) & (at < end) for at in positions.values()))
     carried = ["n_below", "n_total", *_MOMENTS]
-    needed_bands = _band_summaries(banded, keys).where(is_needed).select(*band, *carried)
+
+    def needed_of(banded: DataFrame) -> Measured:
+        summaries = _band_summaries(banded, keys).where(is_needed)
+        return measured(summaries.select(*band, *carried, "is_heavy"))
+
+    banded = present.withColumn("_band", magnitude_band(value))
+    needed_bands = needed_of(banded)
+    if needed_bands.rows.where("is_heavy").count():
+        banded = with_even_bands(present, keys)
+        needed_bands = needed_of(banded)
 
     def value_at(position: Column) -> Column:
         return F.max(F.when(first <= position, value))
@@ -136,6 +171,7 @@ def _band_summaries(banded: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.var_pop("value").alias("variance"),
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
+        ((F.count("*") > MAX_BAND_ROWS) & (F.min("value") < F.max("value"))).alias("is_heavy"),
     )
     totals = {
         "n_below": _sum_before("n", keys, "_band"),

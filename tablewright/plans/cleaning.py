@@ -8,20 +8,21 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions.parsing import ACRE_TOKEN, is_junk, parse_date
+from tablewright.functions.parsing import ACRE_TOKEN, is_junk, parse_area, parse_date
 from tablewright.functions.text import contains_token
 from tablewright.operators.columns import (
     column,
     expand_date,
     parse_columns,
     require_columns,
+    select_columns,
     text_columns,
     union_all,
     with_column_once,
 )
-from tablewright.operators.filters import count_outliers, flag_outliers, train_and_test
+from tablewright.operators.filters import count_outliers, flag_outliers, is_outlier, train_and_test
 from tablewright.operators.joins import lookup
-from tablewright.operators.profiling import drop_sparse_columns, junk_values, rows_with_junk
+from tablewright.operators.profiling import drop_sparse_columns, junk_values, with_junk_columns
 from tablewright.operators.ranking import latest_rows
 from tablewright.plans.houses import (
     AREAS,
@@ -34,9 +35,8 @@ from tablewright.plans.houses import (
     forms_of,
     load_sales,
     read_columns,
-    read_for_filtering,
 )
-from tablewright.runtime import new_work_folder
+from tablewright.runtime import materialize, new_work_folder
 from tablewright.sources.stored import StoredTable, store_tables
 from tablewright.sources.tables import load_table
 
@@ -97,19 +97,25 @@ def clean_sales(sales: DataFrame, out_dir: str, strict: bool = False) -> Cleaned
     pruned = drop_sparse_columns(sales, keep=needed)
     dropped = sorted(set(sales.columns) - set(pruned.columns))
 
-    junk = junk_values(rows_with_junk(pruned, forms), forms, "row_id")
+    # One scan finds the few rows that are at fault in either way, and another writes the rest.
+    lot = F.col("lot_size")
+    is_text = "lot_size" in text_columns(pruned)
+    lots = with_column_once(pruned, "_lot", parse_area(lot) if is_text else lot)
+    is_odd, has_junk = is_outlier(lots, "_lot", *LOT_BOUNDS), F.size("junk_columns") > 0
+    faulty = materialize(with_junk_columns(lots, forms).where(is_odd | has_junk))
+    junk = junk_values(faulty, forms, "row_id")
     if strict and (bad := junk.where(F.col("value_form") != "date").first()):
         raise JunkValueError(f"Junk in {bad.column_name} of row {bad.row_id}: {bad.raw_value!r}")
 
-    typed = parse_columns(read_for_filtering(pruned, "lot_size"), forms)
-    is_odd = CLEANED.has_odd_lot(typed)
-    tables = {
-        "sales": typed.where(~is_odd),
-        "lot_outliers": typed.where(is_odd),
-        "lot_outlier_count": count_outliers(typed, "lot_size", *LOT_BOUNDS),
-        "junk_values": junk,
-    }
-    return CleanedSales(store_tables(out_dir, tables)["sales"], dropped)
+    def typed(rows: DataFrame) -> DataFrame:
+        with_lot = rows.withColumn("lot_size", F.col("_lot"))
+        return parse_columns(select_columns(with_lot, pruned.columns), forms)
+
+    sides = {"sales": typed(lots.where(~is_odd)), "lot_outliers": typed(faulty.where(is_odd))}
+    stored = store_tables(out_dir, sides | {"junk_values": junk})
+    count = count_outliers(union_all(map(stored.get, sides)), "lot_size", *LOT_BOUNDS)
+    store_tables(out_dir, {"lot_outlier_count": count})
+    return CleanedSales(stored["sales"], dropped)
 
 
 def clean_house_table(spark: SparkSession, data_dir: str) -> DataFrame:

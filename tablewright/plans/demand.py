@@ -120,9 +120,10 @@ def demand_seasonal_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
         "by_month": (["item_id", "month"], factor),
         "series_mean": (SERIES, mean),
     }
-    requests = load_table(spark, data_dir, "demand_requests").withColumns(calendar)
+    requests = base = load_table(spark, data_dir, "demand_requests").withColumns(calendar)
     for name, (keys, statistic) in statistics.items():
-        requests = lookup(requests, cells.groupBy(*keys).agg(statistic.alias(name)), keys)
+        table = cells.groupBy(*keys).agg(statistic.alias(name))
+        requests = lookup(requests, table, keys, base=base)
 
     parts = {
         "base_units": F.coalesce("series_mean", "item_mean", F.lit(overall["mean"] or 0.0)),

@@ -8,9 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import cache
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.metrics import root_mean_square
@@ -20,7 +21,7 @@ from tablewright.ml.ensemble import ErrorProducts
 from tablewright.operators import scoring
 from tablewright.operators.columns import fan_out
 from tablewright.operators.filters import is_train, train_and_test
-from tablewright.operators.joins import lookup
+from tablewright.operators.joins import Measured, lookup, measured
 from tablewright.plans.houses import CLEANED, load_sales
 from tablewright.runtime import map_together, materialize, materialize_and_measure, small_table
 from tablewright.sources.tables import load_table
@@ -127,9 +128,9 @@ def greedy_ensemble_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     split, size = materialize_and_measure(split, n_val=F.count_if(is_train()))
     errors = materialize(estimate_errors(_estimates(spark, data_dir), split))
     coverage = errors.where(is_train()).groupBy("model_name").count()
-    names = sorted(row[0] for row in coverage.where(F.col("count") * 2 >= size["n_val"]).collect())
+    candidates = measured(coverage.where(F.col("count") * 2 >= size["n_val"]).drop("count"))
     validation, test = map_together(
-        spark, lambda side: _error_products(side, names), train_and_test(errors)
+        spark, lambda side: _error_products(side, candidates), train_and_test(errors)
     )
     if validation is None:
         return small_table(spark, [], _BLEND)
@@ -164,17 +165,27 @@ def _for_every_model(rows: DataFrame, estimates: DataFrame) -> DataFrame:
     return listed.select(F.explode("_names").alias("model_name"), *rows.columns)
 
 
-def _error_products(errors: DataFrame, names: list[str]) -> ErrorProducts | None:
-    """Over the rows that all the named models price; None if there are none."""
-    n_models = F.count("*").over(Window.partitionBy("row_id"))
+def _error_products(errors: DataFrame, models: Measured) -> ErrorProducts | None:
+    """Over the rows that all the models price; None if there are none.
+
+    The pairs stay in a table. Only its diagonal and the rows of picked models are collected.
+    """
     complete = (
-        errors.where(F.col("model_name").isin(names))
-        .withColumn("n_models", n_models)
-        .where(F.col("n_models") == len(names))
+        lookup(errors, models, ["model_name"], "left_semi")
+        .withColumn("n_models", F.count("*").over(Window.partitionBy("row_id")))
+        .where(F.col("n_models") == models.n_rows)
     )
-    pairs = scoring.model_pair_sums(complete, "model_name", "row_id").collect()
-    matrix = np.zeros((len(names), len(names)))
-    for pair in pairs:
-        a, b = names.index(pair.model_a), names.index(pair.model_b)
-        matrix[a, b] = matrix[b, a] = pair.sum_ab / pair.n
-    return ErrorProducts(names, matrix) if pairs else None
+    pairs = materialize(scoring.model_pair_sums(complete, "model_name", "row_id"))
+    a, b = F.col("model_a"), F.col("model_b")
+
+    def products(wanted: Column, model: Column) -> dict[str, float]:
+        means = pairs.where(wanted).select(model, F.col("sum_ab") / F.col("n"))
+        return dict(sorted(means.collect()))
+
+    @cache
+    def row(name: str) -> np.ndarray:
+        partners = products((a == name) | (b == name), F.when(a == name, b).otherwise(a))
+        return np.array(list(partners.values()))
+
+    own = products(a == b, a)
+    return ErrorProducts(list(own), np.array(list(own.values())), row) if own else None

@@ -16,11 +16,18 @@ from tablewright.ml.kinds import infer_kinds
 from tablewright.ml.predictor import Predictor
 from tablewright.ml.reports import feature_importance, leaderboard, treatment_report
 from tablewright.ml.training import NoTrainingRowsError, fit_predictor
-from tablewright.operators.columns import require_columns, union_all
+from tablewright.operators.columns import require_columns, text_columns, union_all
 from tablewright.operators.filters import count_outliers, is_train, train_and_test
-from tablewright.operators.profiling import describe_text
+from tablewright.operators.profiling import abridged, describe_text
 from tablewright.operators.scoring import rmsle
-from tablewright.plans.houses import BASELINE, CLEANED, Recipe, load_sales, read_for_filtering
+from tablewright.plans.houses import (
+    BASELINE,
+    CLEANED,
+    Recipe,
+    forms_of,
+    load_sales,
+    read_for_filtering,
+)
 from tablewright.plans.ingest import convert_archives, open_sales
 from tablewright.plans.profiles import pruned_schema
 from tablewright.runtime import (
@@ -105,7 +112,7 @@ def run_price_job(
 ) -> PriceRun:
     """Prepare raw sales, fit a predictor, and report on it in a new run folder under ``out_dir``.
 
-    ``source`` is a table or a path to Feather or Parquet; ``recipe.with_dates`` sets other split
+    ``source`` is a table or a path for ``open_sales``; ``recipe.with_dates`` sets other split
     dates. The folder gets ``profile``, ``stage_counts``, ``predictions``, ``score.json``,
     ``leaderboard`` and ``importance``; a recipe with a lot filter adds ``pruned_schema`` and
     ``lot_outlier_count``. Earlier runs, finished or stopped, are never touched.
@@ -113,18 +120,14 @@ def run_price_job(
     sales = open_sales(spark, source) if isinstance(source, str) else source
     train, test = train_and_test(prepare(sales, recipe))
     folder = folders.new_run_folder(out_dir)
-
-    def writers(reports: Mapping[str, Report]) -> list[Callable[[], None]]:
-        return [partial(_write_report, build, f"{folder}/{n}") for n, build in reports.items()]
-
     fit = partial(fit_price_predictor, train, recipe.kinds)
-    predictor, *_ = run_together(spark, fit, *writers(_data_reports(sales, recipe)))
+    predictor, _ = run_together(spark, fit, partial(write_data_reports, sales, recipe, folder))
     model_reports = {
         "leaderboard": partial(leaderboard, predictor, test),
         "importance": partial(feature_importance, predictor, test, "row_id"),
     }
     score = partial(_score_launch, predictor, test, folder)
-    run, *_ = run_together(spark, score, *writers(model_reports))
+    run, *_ = run_together(spark, score, *_writers(model_reports, folder))
     save_price_predictor(spark, predictor, recipe, folder)
     return run
 
@@ -257,17 +260,23 @@ def score_listings_with_saved_predictor(spark: SparkSession, data_dir: str) -> D
     return prices.join(before.select("listing_id", "prediction_before_save"), "listing_id")
 
 
-def _data_reports(sales: DataFrame, recipe: Recipe) -> dict[str, Report]:
-    """The reports that need no model, and so can be made while it is being fitted."""
+def write_data_reports(sales: DataFrame, recipe: Recipe, folder: str) -> None:
+    """Write the reports that need no model, from one scan that keeps no free text."""
+    parsed = list(forms_of(text_columns(sales)))
+    digest = materialize(abridged(sales, [n for n in text_columns(sales) if n not in parsed]))
     reports = {
-        "profile": partial(describe_text, sales),
-        "stage_counts": partial(recipe.stage_counts, sales),
+        "profile": partial(describe_text, sales, abridged(digest, parsed)),
+        "stage_counts": partial(recipe.stage_counts, digest),
     }
     if recipe.lot_bounds:
-        lots = read_for_filtering(sales, "lot_size")
-        reports["pruned_schema"] = partial(pruned_schema, sales, keep=recipe.needed_columns)
+        lots = read_for_filtering(digest, "lot_size")
+        reports["pruned_schema"] = partial(pruned_schema, digest, keep=recipe.needed_columns)
         reports["lot_outlier_count"] = partial(count_outliers, lots, "lot_size", *recipe.lot_bounds)
-    return reports
+    run_together(sales.sparkSession, *_writers(reports, folder))
+
+
+def _writers(reports: Mapping[str, Report], folder: str) -> list[Callable[[], None]]:
+    return [partial(_write_report, build, f"{folder}/{name}") for name, build in reports.items()]
 
 
 def _write_report(build: Report, path: str) -> None:

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tablewright.ml.inputs import read_kinds
 from tablewright.ml.predictor import Predictor
 from tablewright.operators.columns import column
+from tablewright.operators.joins import lookup, measured
 from tablewright.plans.estimates import current_estimates
 from tablewright.plans.houses import CLEANED, TEXT_COLUMNS, load_sales
 from tablewright.plans.price_runs import empty_without_training_rows, train_and_save
@@ -23,6 +24,8 @@ ESTIMATES = (
 )
 PRICED_LISTINGS = "listing_id long, n_missing int, prediction double"
 
+_CELL = ["model_name", "sold_on"]
+
 
 def score_listings_job(listings: DataFrame, run_folder: str, out_dir: str) -> DataStreamWriter:
     """Append each listing's log price to ``predictions``, from the predictor saved in a run."""
@@ -51,20 +54,29 @@ def launch_error_job(estimates: DataFrame, sales: DataFrame, out_dir: str) -> Da
     """Keep ``launch_error`` current: each model's error per sale day and up to that day.
 
     A revision has to take back what its predecessor added, so the current error of every model
-    and sale is kept in ``sale_errors``, and the daily figures are summed from there.
+    and launch sale is kept in ``sale_errors``. A batch sums again only the days of the models that
+    it touches, into ``daily_sums``; estimates of other sales never enter the stream's state.
     """
     spark = estimates.sparkSession
-    labels = materialize(CLEANED.test(sales, ["sold_on"]))
+    labels = measured(CLEANED.test(sales, ["sold_on"])).join_side
     sale_errors = StoredTable(spark, f"{out_dir}/sale_errors", ["model_name", "row_id"])
+    daily_sums = StoredTable(spark, f"{out_dir}/daily_sums", _CELL)
 
     def apply(revised: DataFrame) -> None:
         error = (F.col("prediction") - F.col("label")).alias("error")
-        scored = revised.join(labels, "row_id")
-        sale_errors.upsert(scored.select("model_name", "row_id", "sold_on", error))
-        launch_error_table(spark, out_dir).replace(_daily_errors(sale_errors.read()))
+        changes = materialize(revised.join(labels, "row_id").select(*_CELL, "row_id", error))
+        sale_errors.upsert(changes.sortWithinPartitions("sold_on"))
+        touched = measured(changes.select(_CELL).distinct())
+        # At most the days of the launch. As a list they reach the scan, which skips the others.
+        days = touched.rows.agg(F.collect_set("sold_on")).first()[0]
+        on_those_days = sale_errors.read().where(F.col("sold_on").isin(days))
+        sums = F.count("error").alias("n"), F.sum(F.col("error") * F.col("error")).alias("squares")
+        cells = lookup(on_those_days, touched, _CELL, "left_semi").groupBy(_CELL)
+        daily_sums.upsert(cells.agg(*sums), remove=F.col("n") == 0)
+        launch_error_table(spark, out_dir).replace(_daily_errors(daily_sums.read()))
 
-    # Labels join after the aggregate, where a much-revised sale is one row per model.
-    return apply_updates(current_estimates(estimates), out_dir, apply)
+    of_launch = estimates.join(labels, "row_id", "left_semi")
+    return apply_updates(current_estimates(of_launch), out_dir, apply)
 
 
 def stream_launch_error(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,12 +87,7 @@ def stream_launch_error(spark: SparkSession, data_dir: str) -> DataFrame:
     return launch_error_table(spark, out_dir).read()
 
 
-def _daily_errors(sale_errors: DataFrame) -> DataFrame:
-    daily = (
-        sale_errors.dropna(subset="error")
-        .groupBy("model_name", "sold_on")
-        .agg(F.count("*").alias("n"), F.sum(F.col("error") * F.col("error")).alias("squares"))
-    )
+def _daily_errors(daily: DataFrame) -> DataFrame:
     so_far = Window.partitionBy("model_name").orderBy("sold_on")
     n_so_far = F.sum("n").over(so_far)
     return daily.withColumns(

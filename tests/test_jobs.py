@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from tablewright import runtime
 from tablewright.cli import main
 from tablewright.ml.predictor import Predictor
-from tablewright.plans import cleaning, experiments, ingest
+from tablewright.plans import cleaning, demand, experiments, ingest, price_runs
 from tablewright.plans.cleaning_sql import MERGED_SALES
 from tablewright.plans.houses import BASELINE, CLEANED, HEADER_OF_COLUMN, load_sales
 from tablewright.sources.stored import read_stored
 from tablewright.sources.tables import load_table
-from tests.support import assert_same_table, feathered, rows, run_sql, zipped
+from tests.support import assert_same_table, feathered, root_mean_square, rows, run_sql, zipped
 
 
 @pytest.fixture
@@ -159,7 +159,7 @@ def test_runs_from_feather_are_complete_separate_and_blind_to_test_labels(
     (first,) = runs.iterdir()
     assert {path.name for path in first.glob("[!.]*")} == set(
         "profile stage_counts pruned_schema lot_outlier_count predictions leaderboard importance "
-        "models score.json recipe.json features.json manifest.json".split()
+        "models levels score.json recipe.json features.json manifest.json".split()
     )
     assert json.loads((first / "score.json").read_text())["n"] == CLEANED.test(sales).count()
 
@@ -201,6 +201,46 @@ def test_any_csv_table_can_be_fitted_and_scored(spark, tmp_path):
     assert run("predict", next((tmp_path / "runs").iterdir()), table, tmp_path) == 0
     for row in read_stored(spark, f"{tmp_path}/predictions").collect():
         assert row.prediction == pytest.approx(int(row.cost))
+    (folder,) = (tmp_path / "runs").iterdir()
+    assert pq.read_table(folder / "importance")["feature"].to_pylist() == ["size"]
+    assert "deep_boosted" in pq.read_table(folder / "leaderboard")["model_name"].to_pylist()
+
+
+def test_a_corrected_price_travels_through_all_jobs_into_the_run(spark, sales, tmp_path):
+    row_id = CLEANED.test(sales).first().row_id
+    correction = {
+        "home_id": F.lit("corrected home"),
+        "sold_price": F.lit("$1,000,000"),
+        "sold_on": F.lit("20.02.2021"),
+        "scrape_id": F.lit(1).cast("long"),
+        "scraped_at": F.timestamp_seconds(F.lit(0)),
+    }
+    sales.write.parquet(str(tmp_path / "raw"))
+    sales.where(f"row_id = {row_id}").withColumns(correction).write.parquet(str(tmp_path / "new"))
+    assert run("merge", tmp_path / "raw", tmp_path / "new", tmp_path / "merged") == 0
+    assert run("dedupe", tmp_path / "merged", tmp_path / "a", "--date-format=dd.MM.yyyy") == 0
+    assert run("clean", tmp_path / "a" / "sales", tmp_path / "b") == 0
+    assert run("train", tmp_path / "b" / "sales", tmp_path / "runs") == 0
+    predictions = spark.read.parquet(str(next((tmp_path / "runs").iterdir()) / "predictions"))
+    assert predictions.where(f"row_id = {row_id}").first().label == 6
+
+
+def test_the_wide_run_saves_its_treatments_and_a_usable_predictor(spark, sales, tmp_path):
+    found = price_runs.run_wide_price_job(sales, str(tmp_path))
+    treatments = pq.read_table(f"{found.folder}/treatments").to_pandas().set_index("column_name")
+    assert set(sales.columns) - set(treatments.index) == {"row_id", "home_id", "sold_price"}
+    assert treatments.is_discarded["virtual_tour"] and not treatments.is_discarded["home_type"]
+    again = Predictor.load(spark, found.folder).predict(sales).select("row_id", "prediction")
+    stored, again = dict(found.predictions.drop("label").collect()), dict(again.collect())
+    assert stored and stored == pytest.approx({row_id: again[row_id] for row_id in stored})
+
+
+def test_a_comparison_stores_the_predictions_that_it_scores(spark, sales, tmp_path):
+    scores = price_runs.compare_recipes(sales, [BASELINE, CLEANED], str(tmp_path))
+    for score in scores.where("test_scope = 'own'").collect():
+        stored = read_stored(spark, f"{tmp_path}/{score.recipe}").toPandas()
+        assert len(stored) == score.n_test > 0
+        assert root_mean_square(stored.prediction - stored.label) == pytest.approx(score.rmsle)
 
 
 def test_streams_and_queries_run_from_the_command_line(spark, odd_dir, tmp_path, capsys):
@@ -229,6 +269,15 @@ def test_forecasting_from_csv_files_quarantines_and_replaces(spark, tmp_path):
     assert len(list(out.glob("models/*/manifest.json"))) == 2
 
 
+def test_daily_series_quarantine_every_ignored_load(spark, odd_dir, tmp_path):
+    history = load_table(spark, odd_dir, "demand_history")
+    demand.store_daily_series(history, str(tmp_path))
+    quarantine = rows(read_stored(spark, f"{tmp_path}/quarantine"))
+    ignored = [row for row in rows(history) if None in row or row[3] < 0]
+    assert ignored and [row[:-1] for row in quarantine] == ignored
+    assert {"null_units", "negative_units"} <= {row[-1] for row in quarantine}
+
+
 def test_demand_files_without_a_known_header_are_listed(spark, odd_dir, tmp_path):
     stored = ingest.ingest_demand_files(
         spark, load_table(spark, odd_dir, "demand_csvs"), str(tmp_path)

@@ -2,12 +2,17 @@
 
 import re
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tablewright.operators import encoding
+from tablewright.ml.ensemble import ErrorProducts
+from tablewright.operators import encoding, profiling, ranking
+from tablewright.operators.joins import BROADCAST_BYTES_SETTING, lookup
 from tablewright.operators.ranking import top_rows
-from tablewright.plans import cleaning, demand, exploration, features, profiles
+from tablewright.plans import cleaning, demand, exploration, features, price_runs, profiles
 from tablewright.plans.houses import CLEANED, load_sales
+from tests.support import rows, settings
 
 
 @pytest.fixture
@@ -63,3 +68,69 @@ def test_top_rows_trims_groups_before_the_shuffle(spark, odd_dir, plan):
 
 def test_ignored_loads_are_filtered_in_the_scan(spark, odd_dir, plan):
     assert "GreaterThanOrEqual(units,0)" in plan(demand.demand_lag_features(spark, odd_dir))
+
+
+def counting(df):
+    """The same rows, and a counter of how many times each of them has been read."""
+    n_rows, reads = df.count(), df.sparkSession.sparkContext.accumulator(0.0)
+
+    def count(batches):
+        for batch in batches:
+            reads.add(batch.num_rows / n_rows)
+            yield batch
+
+    return df.mapInArrow(count, df.schema), reads
+
+
+def test_cleaning_and_a_price_run_scan_the_sales_three_times_at_most(spark, sample_dir, tmp_path):
+    sales, reads = counting(load_sales(spark, sample_dir))
+    cleaning.clean_sales(sales, str(tmp_path / "cleaned"))
+    assert round(reads.value) == 3
+    reads.value = 0.0
+    price_runs.run_price_job(spark, sales, str(tmp_path / "runs"))
+    assert round(reads.value) in (2, 3)
+
+
+def test_long_values_are_counted_abridged_and_reported_whole(spark):
+    start = "x" * 300
+    values = [start + end for end in "dcbdcbea"] + ["short"]
+    df = spark.createDataFrame(zip(values), "text string")
+    assert profiling.abridged(df, ["text"]).agg(F.max(F.length("text"))).first()[0] < 100
+    assert rows(profiling.describe_text(df)) == [("text", 9, 6, start + "b", 2)]
+
+
+def test_chained_shuffle_lookups_run_each_join_once(spark):
+    base = spark.range(2000).select(*((F.col("id") % n).alias(f"k{n}") for n in (2, 3, 5)))
+    joined, reads = counting(base)
+    with settings(spark, {BROADCAST_BYTES_SETTING: "0"}):
+        for key in base.columns:
+            joined = lookup(joined, spark.range(5).toDF(key), [key], "inner", base=base)
+        assert joined.count() == 2000
+    assert round(reads.value) == 1
+
+
+def test_clustered_values_are_cut_into_small_bands(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "MAX_BAND_ROWS", 100)
+    seconds = np.concatenate([1.6e9 + np.arange(3000) / 1000, [1.6e9 + 5000] * 500])
+    df = spark.createDataFrame([("a", value) for value in seconds.tolist()], ["key", "value"])
+    bands = ranking.with_even_bands(df, ["key"]).distinct().groupBy("_band").count()
+    assert bands.agg(F.max("count")).first()[0] <= 100
+    summary = ranking.summarize_values(df, ["key"]).first()
+    assert [summary.p25, summary.p50, summary.p75] == pytest.approx(
+        np.quantile(seconds, [0.25, 0.5, 0.75]), abs=1e-6
+    )
+    ranked = ranking.running_totals(df.groupBy("value").count(), [], ["count"]).sort("value")
+    assert [row.count_below for row in ranked.collect()] == list(range(3001))
+
+
+def test_greedy_blending_fetches_only_the_rows_of_picked_models():
+    errors, asked = np.random.default_rng(0).normal(size=(200, 50)), set()
+    names = [f"model {n:03d}" for n in range(200)]
+    products = errors @ errors.T / 50
+
+    def row(name):
+        asked.add(name)
+        return products[names.index(name)]
+
+    picks = ErrorProducts(names, products.diagonal(), row).greedy_picks(max_picks=10)
+    assert len(asked) <= 10 == sum(picks.values())

@@ -7,6 +7,7 @@ import pytest
 
 from tablewright.plans.houses import load_sales
 from tablewright.plans.price_runs import train_and_save
+from tablewright.sources.stored import read_stored
 from tablewright.sources.tables import load_table, stream_parquet
 from tablewright.sources.zipped_csv import quarantine_rows, record_rows
 from tablewright.streaming import final_tables_sql, loads, prices, scrapes
@@ -77,6 +78,23 @@ def test_launch_error(spark, odd_dir, deliver):
     assert_same_table(found, run_sql(final_tables_sql.DAILY_LAUNCH_ERRORS, odd_dir))
 
 
+def test_a_revision_sums_only_its_own_model_and_day_again(spark, odd_dir, tmp_path):
+    inbox, sales = tmp_path / "inbox", load_sales(spark, odd_dir)
+    inbox.mkdir()
+
+    def feed(name, table):
+        pq.write_table(table, inbox / name)
+        estimates = stream_parquet(spark, str(inbox), prices.ESTIMATES)
+        catch_up(prices.launch_error_job(estimates, sales, str(tmp_path)))
+
+    feed("all.parquet", given(odd_dir, "price_estimates"))
+    known = read_stored(spark, f"{tmp_path}/sale_errors").select("model_name", "row_id").first()
+    revision = known.asDict() | {"estimate_id": 10**9, "log_price": 5.0}
+    feed("revision.parquet", arrow_table("price_estimates", [revision]))
+    first, last = (pq.read_table(part) for part in sorted((tmp_path / "daily_sums").glob("0*")))
+    assert first.num_rows > 1 == last.num_rows
+
+
 def test_streamed_prices_equal_batch_prices(spark, odd_dir, deliver, tmp_path):
     predictor, run_folder = train_and_save(load_sales(spark, odd_dir), str(tmp_path / "runs"))
 
@@ -90,7 +108,7 @@ def test_streamed_prices_equal_batch_prices(spark, odd_dir, deliver, tmp_path):
 
 
 def test_archive_ingest(spark, deliver):
-    good = zipped("Id,Zip\na,01\nb\nc,1,2\n")
+    good = zipped("Id,Zip,Pool\na,01,yes\nb\nc,1,2,3\n")
     contents = [good, None, good, b"made-up damage", zipped("Id\n")]
     packed = {"file_name": "sales.zip", "packed_at": datetime(2021, 3, 5, tzinfo=UTC)}
     archives = [{"archive_id": n, "file_bytes": c, **packed} for n, c in enumerate(contents)]
@@ -99,15 +117,17 @@ def test_archive_ingest(spark, deliver):
     )
 
     assert rows(scrapes.reconciled_ledger(spark, out_dir).drop("file_name")) == [
-        (0, "ok", 2, 2, 1, 1),
+        (0, "ok", 3, 2, 1, 1),
         (1, "missing", None, None, None, None),
-        (2, "ok", 2, 2, 1, 1),
+        (2, "ok", 3, 2, 1, 1),
         (3, "damaged", None, None, None, None),
         (4, "ok", 1, 0, 0, 0),
     ]
     unpacked = spark.read.parquet(f"{out_dir}/unpacked")
     records = record_rows(unpacked).select("archive_id", "record_no", "home_id", "zip_code")
     assert rows(records) == [(n, *r) for n in (0, 2) for r in ((1, "a", "01"), (2, "b", None))]
+    others = record_rows(unpacked).where("archive_id = 0").sort("record_no").collect()
+    assert [row.other_fields for row in others] == [{"Pool": "yes"}, {"Pool": None}]
     assert rows(quarantine_rows(unpacked).select("archive_id", "record_no")) == [
         (0, 3),
         (1, 0),
