@@ -84,7 +84,7 @@ def test_only_contaminated_rows_go(spark):
 
 def test_the_query_flags_verbatim_items_and_little_else(spark, sample_dir):
     def plain(text):
-        return f" {' '.join(re.findall(r'[^\W_]+', text.lower()))} "
+        return " ".join(["", *re.findall(r"[^\W_]+", text.lower()), ""])
 
     items = [plain(row["text"]) for row in read_rows(sample_dir, "benchmark")]
     texts = {row["doc_id"]: plain(row["text"]) for row in read_rows(sample_dir)}
