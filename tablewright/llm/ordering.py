@@ -20,9 +20,9 @@ def with_total_before(
 ) -> tuple[DataFrame, int]:
     """Add ``name``, the weight of all rows earlier in ``order``; also return the total weight.
 
-    A weight of 1 gives ranks from 0. Rows are sorted in ranges, and only one total per range
-    reaches the Spark driver. Rows that tie are divided by the partition they come from, so that a
-    hot value fills many ranges. The input is read twice and should be materialized.
+    A weight of 1 gives ranks from 0. Rows are sorted in ranges, and only one total per range is
+    collected. Rows that tie are divided by the partition they come from, so that a hot value
+    fills many ranges. The input is read twice and should be materialized.
     """
     origin = unused_name("_origin", stored)
     ranges = stored.withColumn(origin, F.spark_partition_id()).repartitionByRange(*order, origin)

@@ -78,25 +78,25 @@ class QualityRules:
         ratios = (n_trusted / raw_share + prior) / (n_trusted.sum() + prior)
         return cls(np.log(ratios), **limits)
 
-    def judge(self, docs: DataFrame) -> DataFrame:
+    def assess(self, docs: DataFrame) -> DataFrame:
         """Add each row's counts, ``base_failed``, ``kept`` and ``log_ratio``.
 
         A verdict depends on the text alone, which is read whole, so repeated rows agree. A null
         or empty text counts 0 everywhere and fails. Input columns of these names are replaced.
         """
         verdict = unused_name("_verdict", docs)
-        judged = docs.withColumn(verdict, self._verdict())
-        return judged.withColumns({name: F.col(verdict)[name] for name in _VERDICT}).drop(verdict)
+        assessed = docs.withColumn(verdict, self._verdict())
+        return assessed.withColumns({name: F.col(verdict)[name] for name in _VERDICT}).drop(verdict)
 
     def keep(self, docs: DataFrame) -> DataFrame:
-        """The rows that ``judge`` keeps, with their columns unchanged."""
+        """The rows that ``assess`` keeps, with their columns unchanged."""
         return docs.where(self._verdict()["kept"])
 
     def _verdict(self) -> Column:
         fields = ", ".join(f"{name} {kind}" for name, kind in _VERDICT.items())
-        return map_texts("text", self._judge_texts, f"struct<{fields}>")
+        return map_texts("text", self._assess_texts, f"struct<{fields}>")
 
-    def _judge_texts(self, texts: pa.Array) -> pa.StructArray:
+    def _assess_texts(self, texts: pa.Array) -> pa.StructArray:
         words = Words.of(texts)
         n_repeat_words = words.per_text(words.in_repeated_windows(_REPEAT_WINDOW))
         repeats_itself = 100 * n_repeat_words > self.max_repeat_percent * words.counts

@@ -96,7 +96,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, and whether it resembles the documents labelled good."""
     docs = load_documents(spark, data_dir).select("doc_id", "text")
     rules = QualityRules.fit(trusted_rows(docs, load_table(spark, data_dir, "labels")), docs)
-    return rules.judge(docs).drop("text")
+    return rules.assess(docs).drop("text")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -86,6 +86,8 @@ class ToxicityModel:
 
         gathered = sample.repartition(1).sortWithinPartitions(order)
         rows = gathered.mapInArrow(train, "weights binary").collect()
+        if not rows:
+            return cls(*_train([], share, bits, dimensions, steps))
         embeddings, output, bias = (np.frombuffer(row.weights, np.float32) for row in rows)
         return cls(embeddings.reshape(-1, dimensions), output.reshape(dimensions, 2), bias)
 

@@ -16,8 +16,9 @@ _LEXICON = [a + b + c for a in _SYLLABLES for b in _SYLLABLES for c in ["", *_SY
 # Names that the operators use for results or while they work.
 CLASHING = """
     kept score labels matches n_words length offset start ids shard slot curve_index node root row
-    identity bucket block component count value n first won _rank _range _base _run _key _salt
-    _identity _matches _masked _verdict _digest _found _root a.b
+    identity bucket block component count value n first won quality toxic profile found size part
+    weight before _rank _origin _run _key _salt _identity _matches _masked _verdict _digest _found
+    _root a.b
 """.split()
 
 
@@ -73,10 +74,11 @@ def in_order(rows):
 def write_folder(folder, rows, labels=(), benchmark=()):
     """A data folder with these ``(doc_id, text)``, ``(doc_id, quality, toxic)`` and items."""
     long, text, flag = pa.int64(), pa.string(), pa.int32()
-    described = [(i, t, t and "en", None, None if t is None else len(t)) for i, t in rows]
+    extra = ["mine"] * len(CLASHING)
+    described = [(i, t, t and "en", None, None if t is None else len(t), *extra) for i, t in rows]
     document = dict(doc_id=long, text=text, lang=text, source=text, n_chars=long)
     tables = {
-        "documents": (described, document),
+        "documents": (described, document | dict.fromkeys(CLASHING, text)),
         "labels": (labels, dict(doc_id=long, quality=flag, toxic=flag)),
         "benchmark": (benchmark, dict(item_id=long, text=text)),
     }

@@ -51,7 +51,7 @@ def test_the_log_ratio_is_that_of_the_two_multinomials(spark):
         raw_share = (n_raw + 1) / (2 * 19_999 + 1024)
         return np.log((n_trusted + 10_240 * raw_share) / (19_999 + 10_240) / raw_share)
 
-    found = rules.judge(documents(spark, [(1, "a b"), (2, "c c"), (3, None)])).sort("doc_id")
+    found = rules.assess(documents(spark, [(1, "a b"), (2, "c c"), (3, None)])).sort("doc_id")
     expected = [log_ratio(5000, 5000), (2 * log_ratio(0, 10_000) + log_ratio(0, 9999)) / 3, 0]
     assert [row.log_ratio for row in found.collect()] == pytest.approx(expected)
 
@@ -64,13 +64,13 @@ def test_rules_keep_unseen_prose_and_reject_junk(spark):
     assert kept.dtypes == docs.dtypes
     long_enough = [text for _, text in ODD_ROWS if text and len(text) > 200]
     assert sorted(row.text for row in kept.collect()) == sorted(good + long_enough)
-    assert rules.judge(docs).where("kept AND _verdict = 'mine'").count() == len(good + long_enough)
+    assert rules.assess(docs).where("kept AND _verdict = 'mine'").count() == len(good + long_enough)
 
 
 def test_without_trusted_text_only_the_counts_reject(spark):
     docs = documents(spark, [(1, junk(100, 0)), (2, "short")])
     rules = QualityRules.fit(documents(spark, []), docs)
-    assert in_order(rules.judge(docs).select("doc_id", "kept", "log_ratio").collect()) == [
+    assert in_order(rules.assess(docs).select("doc_id", "kept", "log_ratio").collect()) == [
         (1, True, 0),
         (2, False, 0),
     ]
@@ -80,8 +80,8 @@ def test_the_verdicts_agree_with_the_sample_labels(spark, sample_dir):
     labels = {row["doc_id"]: row["quality"] for row in read_rows(sample_dir, "labels")}
     rows = queries.quality_verdicts(spark, sample_dir).collect()
     assert not any(row.kept and row.base_failed for row in rows)
-    judged = [row for row in rows if row.doc_id in labels and not row.base_failed]
-    assert np.mean([row.kept == labels[row.doc_id] for row in judged]) > 0.98
+    assessed = [row for row in rows if row.doc_id in labels and not row.base_failed]
+    assert np.mean([row.kept == labels[row.doc_id] for row in assessed]) > 0.98
 
 
 def test_misspelt_insults_that_training_never_saw_are_toxic(spark):

@@ -60,7 +60,7 @@ def test_odd_rows_keep_their_columns(spark):
     found = assign_shards(docs, ["text", "doc_id", "a.b"], 4, bits=3).collect()
     assert_even_runs(found, 4)
     assert in_order(row[:2] for row in found) == in_order(ODD_ROWS[:-1] * 3)
-    assert {(row._rank, row._range, row._base, row.value) for row in found} == {("mine",) * 4}
+    assert {(row._rank, row._origin, row.weight, row.value) for row in found} == {("mine",) * 4}
 
 
 def test_rows_that_all_tie_are_numbered_by_many_tasks(spark):
