@@ -15,7 +15,6 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewright.functions.metrics import mean_square_around
 from tablewright.functions.parsing import finite_or_null
 from tablewright.operators.joins import Measured, join_groups, lookup, measured
 from tablewright.runtime import materialize
@@ -28,6 +27,8 @@ _MOMENTS = ("mean_value", "stddev_value", "min_value", "max_value")
 _BANDS_PER_DOUBLING = 1024
 _LOWEST_EXPONENT = -1075
 _HIGHEST_EXPONENT = 1024
+_HUGE = 1e100
+_HUGE_UNIT = 2.0**600
 
 
 def magnitude_band(value: Column) -> Column:
@@ -165,10 +166,15 @@ def latest_rows(
 def _band_summaries(banded: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per band: its ``n`` values, the ``n_below`` it, and the size and moments of its group."""
     n, group = F.col("n"), Window.partitionBy(*keys)
+    # Squares of huge values overflow, so deviations are taken in larger units there.
+    huge = F.when(F.abs(F.col("value").cast("double")) > _HUGE, F.col("value") / _HUGE_UNIT)
+    deviation = F.coalesce(finite_or_null(F.stddev_pop("value")), F.stddev_pop(huge) * _HUGE_UNIT)
+    largest = F.greatest(F.col("min_value") * -1.0, "max_value")
+    unit = F.when(largest > _HUGE, _HUGE_UNIT).otherwise(1.0)
     bands = banded.groupBy(*keys, "_band").agg(
         F.count("*").alias("n"),
         F.avg("value").alias("mean"),
-        F.var_pop("value").alias("variance"),
+        deviation.alias("deviation"),
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
         ((F.count("*") > MAX_BAND_ROWS) & (F.min("value") < F.max("value"))).alias("is_heavy"),
@@ -180,9 +186,10 @@ def _band_summaries(banded: DataFrame, keys: Sequence[str]) -> DataFrame:
         "min_value": F.min("min_value").over(group),
         "max_value": F.max("max_value").over(group),
     }
-    squares = n * mean_square_around(F.col("mean_value"), F.col("mean"), F.col("variance"))
-    variance = F.try_divide(F.sum(squares).over(group), F.col("n_total") - 1)
-    return bands.withColumns(totals).withColumn("stddev_value", finite_or_null(F.sqrt(variance)))
+    within, between = F.col("deviation") / unit, (F.col("mean") - F.col("mean_value")) / unit
+    squares = F.sum(n * (within * within + between * between)).over(group)
+    stddev = F.sqrt(F.try_divide(squares, F.col("n_total") - 1)) * unit
+    return bands.withColumns(totals).withColumn("stddev_value", finite_or_null(stddev))
 
 
 def _sum_before(weight: str, partition: Sequence[str], order: str) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from itertools import combinations
 
@@ -100,10 +101,15 @@ def correlations(df: DataFrame, label: str) -> DataFrame:
     ``pearson`` is given for all pairs and ``spearman`` for those with ``label``. Both are null
     where either column is constant.
     """
-    spark, numbers = df.sparkSession, materialize(df)
+    spark = df.sparkSession
+    extents = F.array(*(F.max(F.abs(column(name))) for name in df.columns))
+    numbers, found = materialize_and_measure(df, extents=extents)
+    # Dividing by a power of two is exact, and keeps the squares of huge values finite.
+    units = (2.0 ** (math.frexp(extent or 1)[1] - 1) for extent in found["extents"])
+    scaled = numbers.withColumns({n: column(n) / unit for n, unit in zip(df.columns, units)})
     pairs = list(combinations(sorted(df.columns), 2))
     linear, by_rank = run_together(
-        spark, lambda: _pearson(numbers, pairs), lambda: _spearman_with(numbers, label)
+        spark, lambda: _pearson(scaled, pairs), lambda: _spearman_with(numbers, label)
     )
     rows = [
         (*pair, *linear.get(pair, (0, None)), by_rank.get(pair, by_rank.get(pair[::-1])))
