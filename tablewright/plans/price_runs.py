@@ -165,7 +165,8 @@ def run_wide_price_job(sales: DataFrame, out_dir: str) -> PriceRun:
     offered = [name for name in sales.columns if name not in ("row_id", "home_id", "sold_price")]
     recipe = replace(CLEANED.with_dates(train_start=date.min), name="wide", features=tuple(offered))
     train, test = train_and_test(prepare(sales, recipe))
-    kinds = infer_kinds(train.select(offered))
+    # The prepared rows are parsed already, but the saved predictor will be given raw text.
+    kinds = infer_kinds(train.select(offered)) | forms_of(offered)
     predictor = fit_price_predictor(train, kinds)
     treatments = partial(treatment_report, spark, predictor, kinds)
     run, _ = run_together(
