@@ -33,7 +33,8 @@ def with_insults(insults, seed):
 
 
 def profiles(spark, texts):
-    return documents(spark, enumerate(texts)).withColumn("profile", text_profile("text"))
+    docs = with_clashing_columns(documents(spark, enumerate(texts)))
+    return docs.withColumn("profile", text_profile("text"))
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "odd_corpus"])
@@ -107,7 +108,7 @@ def test_the_prior_and_the_classes_are_learned_without_negatives(spark, good_sha
     lengths = [30 + n * 7 % 300 for n in range(1500)]
     web = [(prose if n < n_good else junk)(length, n) for n, length in enumerate(lengths)]
     trusted = [prose(length, -n) for n, length in enumerate(lengths[:600])]
-    unlabelled = with_clashing_columns(profiles(spark, web))
+    unlabelled = profiles(spark, web)
     model = QualityModel.fit(profiles(spark, trusted), unlabelled)
     assert model.prior == pytest.approx(good_share, abs=0.05)
     scores = unlabelled.select("doc_id", model.score("profile")).collect()
