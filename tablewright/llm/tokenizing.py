@@ -85,6 +85,8 @@ class Vocabulary:
         if "encoder" not in local:
             local["encoder"] = _Encoder(local["definition"])
         ids, offsets = local["encoder"].encode(texts)
+        # Each slice replaces the memo's arrays, whose memory the pool would otherwise hold on to.
+        pa.default_memory_pool().release_unused()
         ended = np.insert(ids, offsets[1:], self.end_id)
         return binary_array(ended, (offsets + np.arange(len(offsets))) * ID_TYPE.itemsize)
 

@@ -10,13 +10,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 SLICE_BYTES = 1 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 << 20
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -158,7 +160,14 @@ def map_texts(
     returns: str,
     n_bytes: int = SLICE_BYTES,
 ) -> Column:
-    """Apply a function from a slice of readable texts to one value of type ``returns`` each."""
+    """Apply a function from a slice of readable texts to one value of type ``returns`` each.
+
+    Unless the session sets a size for Arrow batches, it is given a small one. An executor keeps
+    several copies of a batch outside its heap, and Spark's default lets one grow to 64 MB.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, _BATCH_BYTES)
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 
