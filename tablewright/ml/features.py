@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.ml import inputs
+from tablewright.ml.anchors import AnchorLine, fit_anchors
 from tablewright.ml.inputs import LEVEL_KINDS, TOKEN_BUCKETS, Number, read_kinds, steady
 from tablewright.ml.levels import LevelColumn, Levels
 from tablewright.operators.columns import column, with_column_once
@@ -34,35 +35,6 @@ ANCHOR = "_anchor"
 TREE_FEATURES = "_tree_features"
 LINEAR_FEATURES = "_linear_features"
 
-_MAX_ANCHORS = 3
-_MIN_ANCHOR_ROWS = 10
-_MIN_ANCHOR_R2 = 0.2
-# The first holds unless another cuts the squared error on unusual values by a fifth.
-_REACHES = (0.75, 0.4, 0.2, 0.1, 0.02, 3.0, 30.0, 1000.0)
-_REACH_GAIN = 0.2
-
-
-@dataclass(frozen=True)
-class AnchorLine:
-    """The least-squares line from the number at ``place`` to the label.
-
-    It is trusted fully up to an ``excess`` of ``reach / 2``, and fades out from there to ``reach``.
-    """
-
-    place: int
-    slope: float
-    intercept: float
-    reach: float = _REACHES[0]
-
-    def trust(self) -> Column:
-        distance = F.coalesce(F.abs(f"_excess_{self.place}") / self.reach, F.lit(1.0))
-        return F.greatest(F.least(2 - 2 * distance, F.lit(1.0)), F.lit(0.0))
-
-    def blend(self, otherwise: Column) -> Column:
-        """The line's guess as far as it is trusted, and for the rest another guess."""
-        guess = F.coalesce(f"_number_{self.place}", F.lit(0.0)) * self.slope + self.intercept
-        return self.trust() * guess + (1 - self.trust()) * otherwise
-
 
 @dataclass(frozen=True)
 class Featurizer:
@@ -91,7 +63,8 @@ class Featurizer:
                 fence = about.low - margin, about.high + margin
                 numbers.append(Number(name, "level", False, *fence, mean))
         unanchored = cls(dict(kinds), mean, levels, numbers)
-        return replace(unanchored, anchors=unanchored._fit_anchors(typed, label, id_col))
+        scaled = unanchored._with_numbers(typed, id_col)
+        return replace(unanchored, anchors=fit_anchors(scaled, len(numbers), column(label), mean))
 
     def transform(self, df: DataFrame, fitted_id: str | None = None) -> DataFrame:
         """Read the feature columns and add the anchor and both feature vectors.
@@ -222,53 +195,3 @@ class Featurizer:
 
     def _guess(self, lines: list[AnchorLine]) -> Column:
         return lines[0].blend(self._guess(lines[1:])) if lines else F.lit(self.label_mean)
-
-    def _with_best_reach(self, lines: list[AnchorLine], rows: DataFrame, label: str) -> AnchorLine:
-        """The first line, with the reach that guesses best where its number is unusual."""
-        options = [replace(lines[0], reach=reach) for reach in _REACHES]
-        errors = (option.blend(F.col("_otherwise")) - column(label) for option in options)
-        unusual = rows.where(F.col(f"_excess_{lines[0].place}") != 0)
-        unusual = with_column_once(unusual, "_otherwise", self._guess(lines[1:]))
-        losses = list(map(steady, unusual.agg(*(F.sum(e * e) for e in errors)).first()))
-        losses[0] *= 1 - _REACH_GAIN
-        return options[losses.index(min(losses))]
-
-    def _fit_anchors(self, typed: DataFrame, label: str, id_col: str) -> list[AnchorLine]:
-        """The lines that leave least of the label unexplained, best first."""
-        if not self.numbers:
-            return []
-        rows = self._with_numbers(typed, id_col)
-        points = (
-            F.struct(F.col(number).alias("x"), (F.col(excess) != 0).alias("is_unusual"))
-            for number, excess in zip(*self._number_columns)
-        )
-        usual = {name: F.when(~F.col("is_unusual"), F.col(name)) for name in "xy"}
-        lines = (
-            rows.select(column(label).alias("y"), F.posexplode(F.array(*points)))
-            .select("y", F.col("pos").alias("place"), "col.*")
-            .withColumns(usual)
-            .groupBy("place")
-            .agg(
-                F.count("x").alias("n"),
-                F.count_if("is_unusual").alias("n_unusual"),
-                *(F.avg(name).alias(f"mean_{name}") for name in "xy"),
-                *(F.var_pop(name).alias(f"var_{name}") for name in "xy"),
-                F.covar_pop("x", "y").alias("covariance"),
-                ((F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))).alias("varies"),
-            )
-            .where(F.col("varies") & (F.col("var_x") > 0) & (F.col("n") >= _MIN_ANCHOR_ROWS))
-        )
-        ranked = []
-        for line in lines.collect():
-            slope = line.covariance / line.var_x
-            explained = slope * line.covariance
-            if explained >= _MIN_ANCHOR_R2 * line.var_y:
-                intercept = line.mean_y - slope * line.mean_x
-                fit = AnchorLine(line.place, steady(slope), steady(intercept))
-                ranked.append((steady(line.var_y - explained), line.place, fit, line.n_unusual))
-        anchors: list[AnchorLine] = []
-        for _, _, fit, n_unusual in reversed(sorted(ranked)[:_MAX_ANCHORS]):
-            anchors.insert(0, fit)
-            if n_unusual:
-                anchors[0] = self._with_best_reach(anchors, rows, label)
-        return anchors
