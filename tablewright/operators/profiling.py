@@ -6,7 +6,7 @@ from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -23,9 +23,8 @@ from tablewright.operators.columns import (
     to_long,
     with_column_once,
 )
-from tablewright.operators.joins import lookup
 from tablewright.operators.ranking import QUARTILES, summarize_values
-from tablewright.runtime import materialize, materialize_and_measure, small_table
+from tablewright.runtime import materialize_and_measure, small_table
 
 MAX_NULL_SHARE = 0.3
 
@@ -137,31 +136,29 @@ def abridged(df: DataFrame, names: Sequence[str]) -> DataFrame:
 def describe_text(df: DataFrame, keys: DataFrame | None = None) -> DataFrame:
     """Per text column: its values, its distinct values and the most frequent one (ties low).
 
-    Values are counted in ``abridged`` form, so free text is never shuffled; pass that table as
-    ``keys`` if it is at hand. Only columns whose winner is long are read again, for its text.
+    Values are counted in ``abridged`` form, which keeps free text out of the shuffle; pass that
+    table as ``keys`` if it is at hand. A column whose winner is long is read again, for the values
+    that start as the winner does.
     """
-    names, value, entry = text_columns(df), F.col("value"), ["column_name", "value"]
-    keys = abridged(df, names) if keys is None else keys
-    counts = materialize(to_long(keys, names).dropna().groupBy(entry).count())
-    profile = materialize(
-        counts.groupBy("column_name").agg(
-            F.sum("count").alias("n"),
-            F.count("*").alias("n_unique"),
-            F.min(F.struct(-F.col("count"), value))["value"].alias("top_value"),
-            F.max("count").alias("top_count"),
-        )
+    names, value = text_columns(df), F.col("value")
+    top_value = F.min(F.struct(-F.col("count"), value))["value"]
+
+    def value_counts(values: DataFrame) -> GroupedData:
+        return values.dropna().groupBy("column_name", value).count().groupBy("column_name")
+
+    profile = value_counts(to_long(abridged(df, names) if keys is None else keys, names)).agg(
+        F.sum("count"), F.count("*"), top_value, F.max("count")
     )
-    unfinished = profile.where(F.length("top_value") > _SHORT_TEXT)
-    if long_names := [row.column_name for row in unfinished.collect()]:
-        same_start = F.substring(value, 1, _SHORT_TEXT) == F.substring("top_value", 1, _SHORT_TEXT)
-        rivals = counts.join(F.broadcast(unfinished), "column_name")
-        rivals = rivals.where(same_start & (F.col("count") == F.col("top_count")))
-        texts = abridged(to_long(df, long_names).withColumn("text", value), ["value"])
-        found = lookup(texts, rivals.select(entry), entry, "left_semi")
-        winners = F.broadcast(found.groupBy("column_name").agg(F.min("text").alias("text")))
-        completed = profile.join(winners, "column_name", "left")
-        profile = completed.withColumn("top_value", F.coalesce("text", "top_value")).drop("text")
-    return for_every_column(profile, names, zero=["n", "n_unique"])
+    rows = {row[0]: list(row) for row in profile.collect()}
+    starts = {name: row[3][:_SHORT_TEXT] for name, row in rows.items() if row[3][_SHORT_TEXT:]}
+    if starts:
+        alike = (F.when(column(n).startswith(start), column(n)) for n, start in starts.items())
+        rivals = to_long(df.select(*alike).toDF(*starts), list(starts))
+        for name, text in value_counts(rivals).agg(top_value).collect():
+            rows[name][3] = text
+    schema = "column_name string, n long, n_unique long, top_value string, top_count long"
+    complete = (rows.get(name, (name, 0, 0, None, None)) for name in names)
+    return small_table(df.sparkSession, complete, schema)
 
 
 def sketch_text(df: DataFrame) -> DataFrame:
