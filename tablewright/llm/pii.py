@@ -1,18 +1,20 @@
 """Find and mask e-mail addresses, IP addresses, card numbers and phone numbers, even disguised.
 
-A chain of transducers rewrites look-alike characters, spelled digits and "at"/"dot" disguises.
-Each records its edits, so that a span found in the normalised text maps back to the characters
-that were actually written.
+A chain of transducers rewrites escapes, look-alike characters, spaced-out letters, spelled digits
+and "at"/"dot" disguises, and parts numbers that run into each other. Each records its edits, so
+that a span found in the normalised text maps back to the characters that were actually written.
 """
 
 from __future__ import annotations
 
+import html
 import re
 import unicodedata
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from operator import itemgetter
+from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -42,8 +44,9 @@ _LOOK_ALIKES = {
     "‐‑‒–—−": "------",
     "。｡": "..",
 }
-# Soft hyphen, zero-width characters and the byte order mark.
-_INVISIBLE = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
+# Soft hyphen, lines under or through a character, zero-width characters and the byte order mark.
+_INVISIBLE = "\u00ad\u0332\u0335\u0336\u0337\u0338\u200b\u200c\u200d\u2060\ufeff"
+_LETTERS_FOR_DIGITS = str.maketrans("OoIl", "0011")
 # The digits 0 to 9 in English, German, French and Spanish.
 _DIGIT_NAMES = (
     "zero one two three four five six seven eight nine",
@@ -52,7 +55,10 @@ _DIGIT_NAMES = (
     "cero uno dos tres cuatro cinco seis siete ocho nueve",
 )
 _DIGITS = {name: str(n) for names in _DIGIT_NAMES for n, name in enumerate(names.split())}
-_ARTICLES = {"un", "uno"}
+_DIGITS["oh"] = "0"
+_ORDINARY_WORDS = {"oh", "un", "uno"}
+_REPEATS = {"double": 2, "triple": 3}
+_COMMON_ENDINGS = "com org net edu gov info io de fr es uk".split()
 
 
 def _homoglyphs() -> dict[str, str]:
@@ -68,25 +74,40 @@ def _homoglyphs() -> dict[str, str]:
 
 
 _HOMOGLYPHS = _homoglyphs()
-_DIGIT_NAME = f"(?:{'|'.join(_DIGITS)})"
-_BRACKETED = r" ?[\[({{<] ?(?:{}) ?[\])}}>] ?"
-_MARKED_AT = _BRACKETED.format("at|arroba|arobase|@")
-_MARKED_DOT = _BRACKETED.format(r"dot|punkt|point|punto|\.")
-_DOT = rf"{_MARKED_DOT}| dot |_dot_"
-_LABELS = r"[a-z0-9-]{1,63}(?:\.[a-z0-9-]{1,63}){0,8}"
+_GAP = r"[ \t\r\n]{1,4}"
+_DIGIT_NAME = f"(?:(?:{'|'.join(_REPEATS)})[ -])?(?:{'|'.join(_DIGITS)})"
+_MARKED = r" ?[\[({{<] ?(?:{0}) ?[\])}}>] ?| [-_*](?:{0})[-_*] "
+_MARKED_AT = _MARKED.format("at|arroba|arobase|@") + "|_at_| arroba | arobase "
+_MARKED_DOT = _MARKED.format(r"dot|punkt|point|punto|\.")
+_DOT = rf"{_MARKED_DOT}|{_GAP}dot{_GAP}|_dot_"
+_LABEL = r"[a-z0-9-]{1,63}"
+_LABELS = rf"{_LABEL}(?:\.{_LABEL}){{0,8}}"
+_ENDING = rf"(?:{'|'.join(_COMMON_ENDINGS)})\b"
+# These are ordinary words too: dots only between digits, or between "@" and a common ending.
+_LOOSE_DOT = r" (?:punkt|point|punto|\.) "
+_LOOSE_DOMAIN = rf"(?:{_LABEL} (?:punkt|punto|\.) ){{1,4}}{_ENDING}"
 # A bare "at" is an ordinary word, unless a dot is disguised too or a handle stands before it.
 _AT = (
-    rf"{_MARKED_AT}|_at_| @ "
-    rf"| at (?!(?:the|an?|this|that) )(?={_LABELS}(?:{_DOT})[a-z]{{2}})"
+    rf"{_MARKED_AT}| @ |@ "
+    rf"|{_GAP}at{_GAP}(?!(?:the|an?|this|that)\s)"
+    rf"(?={_LABELS}(?:{_DOT})[a-z]{{2}}|{_LOOSE_DOMAIN})"
     rf"|(?:(?-i: AT )|(?<=[a-z][._][a-z0-9]{{1,64}}|[a-z][0-9]{{1,8}}) at )"
     rf"(?={_LABELS}\.(?-i:[a-z]{{2}}))"
 )
+_SPACED_ADDRESS = (
+    r"(?<![\w@.]|(?<!\w)[a-z0-9._+-] )(?:[a-z0-9._+-] )++@(?: [a-z0-9.-](?!\w)){3,}+"
+)
+# Where a sentence or a card ends, so that the digits after it do not spoil its check.
+_NUMBER_BREAK = (
+    r" (?=[0-9(])(?:(?<=[0-9]\. )|(?<=(?<![0-9][ -]?)[3-6][0-9]{3}(?:[ -]?[0-9]{4}){3} )"
+    r"|(?<=[0-9] )(?=[0-9]{16}))"
+)
 # Every identifier, however written, holds one of these; other texts are not read in Python.
 _TRACES = (
     rf"(?i)[0-9@{''.join(c for c in _HOMOGLYPHS if not c.casefold().isascii())}]"
     rf"|(?-i:[{''.join(c for c in _HOMOGLYPHS if c.casefold().isascii())}])"
-    rf"|\b{_DIGIT_NAME}[ .,(\[{{<_-]+(?:{_DIGIT_NAME}|dot|punkt|point|punto|[.\])}}>])"
-    rf"|{_MARKED_AT}|_at_|{_DOT}| at [a-z0-9-]+\.[a-z0-9-]"
+    rf"|\b{_DIGIT_NAME}[\s.,(\[{{<_*-]+(?:{_DIGIT_NAME}|dash|dot|punkt|point|punto|[.\])}}>])"
+    rf"|&commat;|&period;|{_MARKED_AT}|{_DOT}|{_LOOSE_DOT}{_ENDING}| at [a-z0-9-]+\.[a-z0-9-]"
 )
 
 
@@ -120,17 +141,35 @@ def _source_of(position: int, edits: list[tuple[int, int, int, int]]) -> tuple[i
 
 def _as_digits(names: str) -> str:
     words = regex.findall(r"\w+", names.casefold())
-    is_number = not _ARTICLES.issuperset(words) and _DIGITS.keys() >= set(words)
-    return "".join(map(_DIGITS.get, words)) if is_number else names
+    if _ORDINARY_WORDS.issuperset(words) or set(words) - _DIGITS.keys() - _REPEATS.keys():
+        return names
+    repeats = [1, *(_REPEATS.get(word, 1) for word in words)]
+    return "".join(_DIGITS.get(word, "") * n for word, n in zip(words, repeats))
+
+
+def _rule(pattern: str, rewrite: str | Callable[[str], str]) -> Transducer:
+    function = rewrite if callable(rewrite) else lambda _: rewrite
+    return Transducer(regex.compile(pattern), function)
 
 
 TRANSDUCERS = (
-    Transducer(regex.compile(r"[^\x00-\x9f\xc0-\xff]"), lambda char: _HOMOGLYPHS.get(char, char)),
-    Transducer(regex.compile(rf"(?i)\b{_DIGIT_NAME}(?:(?:,? |-){_DIGIT_NAME}\b)*+\b"), _as_digits),
-    Transducer(regex.compile(r"(?i)\bplus ?(?=[0-9])"), lambda _: "+"),
-    Transducer(regex.compile(rf"(?i)(?<=[a-z0-9])(?:{_AT})(?=[a-z0-9])"), lambda _: "@"),
-    Transducer(regex.compile(rf"(?i)(?<=[a-z0-9])(?:{_DOT})(?=[a-z0-9])"), lambda _: "."),
-    Transducer(regex.compile(r"(?i)(?<=[0-9]) (?:punkt|point|punto|\.) (?=[0-9])"), lambda _: "."),
+    _rule(r"&(?:#[0-9]{2,5}|#[xX][0-9a-fA-F]{2,4}|commat|period);", html.unescape),
+    _rule(r"%(?:40|2[bBeE])", unquote),
+    _rule(r"[^\x00-\x9f\xc0-\xff]", lambda char: _HOMOGLYPHS.get(char, char)),
+    _rule(rf"(?i){_SPACED_ADDRESS}", lambda spaced: spaced.replace(" ", "")),
+    _rule(r"\b[OoIl]*+[0-9][0-9OoIl]*+\b", lambda number: number.translate(_LETTERS_FOR_DIGITS)),
+    _rule(rf"(?i)\b{_DIGIT_NAME}(?:(?:,?{_GAP}|-){_DIGIT_NAME}\b)*+\b", _as_digits),
+    _rule(r"(?i)\bplus ?(?=[0-9])", "+"),
+    _rule(r"(?i)(?<=[0-9]) dash (?=[0-9])", "-"),
+    _rule(rf"(?i)(?<=[a-z0-9])(?:{_AT})(?=[a-z0-9])", "@"),
+    _rule(rf"(?i)(?<=[a-z0-9])(?:{_DOT})(?=[a-z0-9])", "."),
+    _rule(rf"(?i)(?<=[0-9]){_LOOSE_DOT}(?=[0-9])", "."),
+    _rule(
+        rf"(?i){_LOOSE_DOT}(?<=@(?:{_LABEL}{_LOOSE_DOT}){{1,4}})"
+        rf"(?=(?:{_LABEL}{_LOOSE_DOT}){{0,3}}{_ENDING})",
+        ".",
+    ),
+    _rule(_NUMBER_BREAK, "\n"),
 )
 
 

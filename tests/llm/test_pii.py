@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
 from tablewright.llm import pii, queries
@@ -27,17 +28,37 @@ DISGUISED = [
     ("email", "jо@ехample.cоm"),
     ("email", "ｊｏ＠ｅｘａｍｐｌｅ．ｃｏｍ"),
     ("email", f"jo@exam{chr(0x200B)}ple.com"),
+    ("email", "".join(char + chr(0x336) for char in "jo@example.co") + "m"),
+    ("email", "j o @ e x a m p l e . c o m"),
+    ("email", "jo at example . com"),
+    ("email", "jo @ mail . example . org"),
+    ("email", "jo@ example.com"),
+    ("email", "&#106;o&#64;example&#x2E;com"),
+    ("email", "jo&commat;example&period;com"),
+    ("email", "jo%40example.com"),
+    ("email", "jo  at\nexample  dot  com"),
+    ("email", "jo -at- example -dot- com"),
+    ("email", "jo arroba ejemplo punto es"),
+    ("email", "jo at beispiel punkt de"),
+    ("ip", "one  nine  two dot 0 dot 2 dot 1"),
     ("ip", "one nine two dot zero dot two dot one"),
     ("ip", "192[.]0[.]2[.]17"),
     ("ip", "eins punkt zwei punkt drei punkt vier"),
     ("card", "four one one one 1111 1111 one one one one"),
     ("card", "𝟒𝟏𝟏𝟏 𝟏𝟏𝟏𝟏 ١١١١ 1111"),
+    ("card", "4111 1111 1111 111l"),
+    ("card", "four triple one dash 1111 dash 1111 dash 1111"),
+    ("phone", "+1 555 555 O1OO"),
+    ("phone", "plus four four double seven oh oh nine zero zero one two three"),
     ("phone", "plus one five five five, five five five-zero one zero zero"),
     ("phone", "+33 un deux trois quatre cinq six sept"),
 ]
 INNOCENT = [
     "It is available at example.com today.",
     "Look at the dot com years, at this point in time.",
+    "At one point net income fell. Oh, oh: at some point de facto rules double.",
+    "Follow @jo.doe, or buy 5l of oil at 20%40 off; a b c . d e f",
+    "The years 1996 2000 2004 2008 2012 were leap years.",
     "One or two of the nine came at six. Three left.",
     "Привет, мир: version 1.2.3.400, order 4111 1111 1111 1112, score +1 to 2.",
 ]
@@ -107,7 +128,29 @@ def test_redaction_masks_identifiers_and_nothing_else(spark):
     assert in_order(row[:2] for row in masked.collect()) == in_order(expected)
 
 
+def test_digits_next_to_an_identifier_do_not_hide_it(spark):
+    cases = {
+        "4111 1111 1111 1111 12/29": "[CARD] 12/29",
+        "4111111111111111 4111111111111111": "[CARD] [CARD]",
+        "Call +1 (555) 555-0100. 20000 did.": "Call [PHONE]. 20000 did.",
+        "jo@example.com point de vue": "[EMAIL] point de vue",
+    }
+    masked = redact(documents(spark, enumerate(cases))).sort("doc_id")
+    assert [row.text for row in masked.collect()] == list(cases.values())
+
+
+def test_the_prefilter_hides_no_identifier():
+    draw = random.Random(1)
+    parts = [
+        *"jo|x.y|ex|com|de|é|а|one|two |oh |double |fünf |plus |, |-|.| |\n| . |&period;".split("|"),
+        *" at | AT |[at]| -at- | arroba |&commat;| dot |(dot)| *dot* | punto | dash ".split("|"),
+    ]
+    texts = ["".join(draw.choices(parts, k=draw.randint(3, 12))) for _ in range(30_000)]
+    skipped = [text for text, kept in zip(texts, pii._suspects(pa.array(texts))) if kept is None]
+    assert skipped and not list(filter(pii._find_spans, skipped))
+
+
 def test_long_runs_take_linear_time(spark):
-    runs = ["a", "1", "a.", "1 ", "one ", "a at ", "@", "+1", " "]
+    runs = ["a", "1", "a.", "1 ", "one ", "a at ", "@", "+1", " ", "a ", "l", "a . ", "- ", "@ a "]
     rows = [(n, run * 200_000 + "; jo@example.com") for n, run in enumerate(runs)]
     assert all(row.text.endswith("; [EMAIL]") for row in redact(documents(spark, rows)).collect())
