@@ -63,10 +63,10 @@ class ToxicityModel:
     ) -> ToxicityModel:
         """Train on the texts of a bounded sample of ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
-        The sample takes up to ``max_rows / 2`` ids of each class by their hash, and of those whole
-        texts until ``max_bytes`` are reached. One task trains on it, weighing the classes as in
-        all labels. Null ids and labels are ignored, and an id labelled both ways is toxic. With
-        no text of one of the classes, every score is the smoothed share of toxic labels.
+        The sample takes up to ``max_rows / 2`` ids of each class by their hash, and one whole text
+        of each, the least, until ``max_bytes`` are reached. One task trains on it, weighing the
+        classes as in all labels. Null ids and labels are ignored, and an id labelled both ways is
+        toxic. If a class has no text, every score is the smoothed share of toxic labels.
         """
         valid = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1))
         by_id = valid.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
@@ -76,8 +76,8 @@ class ToxicityModel:
         clean, toxic = (by_id.where(f"toxic = {y}").sort(draw).limit(max_rows // 2) for y in (0, 1))
         # Interleaves the classes, whose smallest hashes end at different values.
         order = F.xxhash64(draw, "text")
-        texts = docs.select("doc_id", readable("text").alias("text"))
-        sample = texts.join(F.broadcast(clean.union(toxic)), "doc_id").distinct()
+        texts = docs.select("doc_id", "text").join(F.broadcast(clean.union(toxic)), "doc_id")
+        sample = texts.groupBy("doc_id", "toxic").agg(readable(F.min("text")).alias("text"))
 
         def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             minibatches = list(_minibatches(batches, bits, max_bytes))

@@ -102,6 +102,17 @@ def test_misspelt_insults_that_training_never_saw_are_toxic(spark):
     assert docs.select(one_sided.score("text")).first()[0] == pytest.approx(0.5 / 481, rel=1e-4)
 
 
+def test_an_id_with_many_texts_adds_one_to_the_toxicity_sample(spark):
+    rows = [(n, with_insults(INSULTS, n) if n % 2 else prose(63, n)) for n in range(40)]
+    repeats = [(0, f"{rows[0][1]} {n}") for n in range(2000)] + [(1, None)]
+    labels = spark.range(40).selectExpr("id doc_id", "int(id % 2) toxic")
+    plain, crowded = (
+        ToxicityModel.fit(documents(spark, given), labels, bits=12, steps=5)
+        for given in (rows, rows + repeats)
+    )
+    assert plain.embeddings.any() and np.array_equal(plain.embeddings, crowded.embeddings)
+
+
 @pytest.mark.parametrize("good_share", [0.3, 0.8])
 def test_the_prior_and_the_classes_are_learned_without_negatives(spark, good_share):
     n_good = int(1500 * good_share)
