@@ -31,6 +31,10 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # The JVM only interprets longer methods, which is slower than not fusing the stage.
         "spark.sql.codegen.hugeMethodLimit": "8000",
+        # A training run repeats far more than the 100 generated classes that Spark keeps.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        # No job adds artifacts, and a class loader per session slows every compilation.
+        "spark.sql.artifact.isolation.enabled": "false",
         # Recording the Python call site of every expression triples the cost of building plans.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
