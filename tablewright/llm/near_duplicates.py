@@ -4,11 +4,12 @@ Pairs of documents are never listed, and no task sees more than two blocks of a
 
 1. Documents with equal shingle sets collapse into one *node*.
 2. A node that shares a bucket joins the family of its *hub*, the most central node that it meets
-   in any bucket. Families are dealt into blocks, each with a copy of the hub, and a task compares
-   one block exactly. This is linear, and settles small groups and the bulk of large ones.
-3. Some buckets still span blocks and components. Their nodes with too many shingles of their own
-   to reach the threshold leave. Blocks of the nodes outside the bucket's main component are then
-   compared with its other blocks, so that no link within a bucket is lost.
+   in any bucket; in a crowd, it also joins that of its closest neighbour. Families are dealt into
+   blocks, each with a copy of the hub, and a task compares one block exactly. This is linear, and
+   settles small groups and the bulk of large ones.
+3. Some buckets still span blocks and components. Their nodes that share too few shingles with
+   other components to reach the threshold leave. Blocks of the nodes outside the bucket's main
+   component are then compared with its other blocks, so that no link within a bucket is lost.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tablewright.llm.components import connected_components, follow
 from tablewright.llm.minmax import SKETCH, Similarity
-from tablewright.llm.words import map_texts, readable, slices
+from tablewright.llm.words import map_texts, offsets_of, readable, slices
 from tablewright.operators.columns import unused_name
 from tablewright.operators.joins import Measured, lookup, measured
 from tablewright.runtime import materialize_columns
@@ -30,6 +31,7 @@ from tablewright.runtime import materialize_columns
 # A block holds about ``block_size`` documents, fewer if they have more shingles than this.
 _SHINGLES_PER_SEAT = 512
 _SHARED = -1
+_HOLDERS = "shingle long, component long, nodes array<long>"
 
 
 def find_near_duplicates(
@@ -110,16 +112,17 @@ class _Linker:
         self.texts, self.similarity, self.block_size = texts, similarity, block_size
 
     def roots(self, nodes: DataFrame) -> Measured:
-        families = self._with_blocks(_with_hubs(nodes), ["hub"])
+        families = self._with_blocks(_with_hubs(nodes, self.block_size), ["hub"])
         hubs = families.select("block", "hub.node", "hub.identity")
         blocks = families.select("block", "node", "identity").union(hubs).distinct()
         roots = connected_components(self._confirm(blocks))
 
-        placed = follow(families.withColumn("component", F.col("node")), "component", roots)
+        homes = families.where("choice = 0").withColumn("component", F.col("node"))
+        placed = follow(homes, "component", roots)
         seats = _unsettled(placed.withColumn("bucket", F.explode("buckets")))
         if not seats.n_rows:
             return roots
-        identities = measured(seats.rows.select("node", "identity").distinct())
+        identities = measured(seats.rows.select("node", "identity", "component").distinct())
         tiles = self._tiles(self._within_reach(seats.rows, identities))
         links = self._confirm(tiles.join(identities.join_side, "node"))
         return connected_components(links.union(roots.rows))
@@ -134,36 +137,36 @@ class _Linker:
         return dealt.withColumn("block", F.xxhash64(*keys, nth)).drop("n_blocks")
 
     def _within_reach(self, seats: DataFrame, identities: Measured) -> DataFrame:
-        """Drop the seats that provably have no link in their bucket.
+        """Drop the seats that provably have no link to another component in their bucket.
 
-        A node can have in common only the shingles that some other unsettled node has too, and
-        its partner is no smaller than the bucket's smallest set.
+        Such a link rests on shingles that are not the component's own, and its other end is no
+        smaller than the bucket's smallest set.
         """
-        similarity = self.similarity
-
-        def owners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for part in slices(batch["text"]):
-                    sets = similarity.shingle_sets(batch["text"][part])
-                    nodes = np.repeat(batch["node"][part].to_numpy(), [len(each) for each in sets])
-                    shingles, first, n = np.unique(
-                        np.concatenate(sets).view(np.int64), return_index=True, return_counts=True
-                    )
-                    owner = np.where(n == 1, nodes[first], _SHARED)
-                    yield pa.record_batch({"shingle": shingles, "node": owner})
-
-        texts = self.texts.join(identities.join_side, "identity")
-        held = texts.select("node", readable("text").alias("text")).mapInArrow(
-            owners, "shingle long, node long"
-        )
-        sole = held.groupBy("shingle").agg(F.min("node").alias("node"), F.count("*").alias("n"))
-        own = sole.where(f"n = 1 AND node != {_SHARED}").groupBy("node").count()
+        own = self._own_shingles(identities)
         size = F.col("n_shingles")
         common = size - F.coalesce("count", F.lit(0))
         union = size + F.greatest("smallest", common) - common
-        reachable = 100 * common >= similarity.percent * union
+        reachable = 100 * common >= self.similarity.percent * union
         return measured(seats.join(measured(own).join_side, "node", "left").where(reachable)).rows
 
+    def _own_shingles(self, identities: Measured) -> DataFrame:
+        """Per node, the ``count`` of its shingles that no given node of another component has."""
+        similarity = self.similarity
+
+        def list_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for part in slices(batch["text"]):
+                    yield _holders(batch[part], similarity)
+
+        fetched = self.texts.join(identities.join_side, "identity")
+        # A repeated row must not count its shingles twice.
+        texts = fetched.select("node", "component", readable("text").alias("text")).distinct()
+        held = materialize_columns(texts.mapInArrow(list_holders, _HOLDERS), "shingles")
+        ends = F.min("component").alias("low"), F.max("component").alias("high")
+        crossing = held.groupBy("shingle").agg(*ends).where("low < high").select("shingle")
+        own = lookup(held.where(F.col("component") != _SHARED), crossing, ["shingle"], "left_anti")
+        return own.select(F.explode("nodes").alias("node")).groupBy("node").count()
+
     def _tiles(self, seats: DataFrame) -> DataFrame:
         """``(block, node)``: per two blocks that must meet, their nodes that share a bucket."""
         dealt = self._with_blocks(seats, ["hub", "is_main"])
@@ -198,11 +201,34 @@ class _Linker:
         return gathered.select("members").mapInArrow(link, "node long, root long")
 
 
-def _with_hubs(nodes: DataFrame) -> DataFrame:
+def _holders(batch: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
+    """Per shingle of some texts, its one component and its nodes, or ``_SHARED`` and no nodes."""
+    sets = similarity.shingle_sets(batch["text"])
+    shingles = np.concatenate(sets).view(np.int64)
+    order = np.argsort(shingles)
+    owners = np.repeat(np.arange(len(sets)), [len(each) for each in sets])[order]
+    distinct, firsts, counts = np.unique(shingles[order], return_index=True, return_counts=True)
+    components = batch["component"].to_numpy()[owners]
+    is_own = np.minimum.reduceat(components, firsts) == np.maximum.reduceat(components, firsts)
+    nodes = batch["node"].to_numpy()[owners[np.repeat(is_own, counts)]]
+    return pa.record_batch(
+        {
+            "shingle": distinct,
+            "component": np.where(is_own, components[firsts], _SHARED),
+            "nodes": pa.ListArray.from_arrays(offsets_of(counts * is_own), nodes),
+        }
+    )
+
+
+def _with_hubs(nodes: DataFrame, crowd: int) -> DataFrame:
     """The nodes that share a bucket, with those ``buckets``, their ``centrality`` and ``hub``.
 
     Centrality sums the sizes of a node's buckets. It is highest for the text that a group of
-    edited copies has most in common with.
+    edited copies has most in common with. That hub is ``choice`` 0.
+
+    A bucket of more than ``crowd`` nodes may be due to boilerplate alone, and its family would
+    scatter the true copies. So its nodes get a second hub, from the smallest bucket that they do
+    not lead themselves.
     """
     everywhere = nodes.withColumn("bucket", F.explode("buckets")).drop("buckets")
     shared = everywhere.groupBy("bucket").count().where("count > 1")
@@ -213,9 +239,12 @@ def _with_hubs(nodes: DataFrame) -> DataFrame:
 
     seats = central.withColumn("bucket", F.explode("buckets")).drop("buckets")
     leader = F.max(F.struct("centrality", "node", "identity")).alias("leader")
-    led = lookup(seats, seats.groupBy("bucket").agg(leader), ["bucket"], "inner")
-    hub = F.max("leader").alias("hub")
-    return measured(led.groupBy(*traits, "centrality").agg(hub, buckets)).rows
+    leaders = seats.groupBy("bucket").agg(leader, F.count("*").alias("size"))
+    led = lookup(seats, leaders, ["bucket"], "inner").groupBy(*traits, "centrality")
+    closest = F.min(F.when(F.col("leader.node") != F.col("node"), F.struct("size", "leader")))
+    hubs = F.array(F.max("leader"), F.when(F.max("size") > crowd, closest["leader"]))
+    chosen = measured(led.agg(F.array_distinct(F.array_compact(hubs)).alias("hubs"), buckets)).rows
+    return chosen.select("*", F.posexplode("hubs").alias("choice", "hub")).drop("hubs")
 
 
 def _unsettled(seats: DataFrame) -> Measured:
@@ -230,6 +259,5 @@ def _unsettled(seats: DataFrame) -> Measured:
     joined = lookup(seats, unsettled.select("bucket", "main", "smallest"), ["bucket"], "inner")
     is_main = (F.col("component") == F.col("main")).alias("is_main")
     hub = F.col("hub.node").alias("hub")
-    return measured(
-        joined.select("bucket", "smallest", "node", "identity", "n_shingles", hub, is_main)
-    )
+    traits = "node", "identity", "n_shingles", "component"
+    return measured(joined.select("bucket", "smallest", *traits, hub, is_main))

@@ -63,18 +63,34 @@ def test_the_query_finds_the_true_components(spark, request, folder):
     assert in_order(found) == by_brute_force(rows, Similarity(3, 85))
 
 
-def test_crowded_buckets_lose_no_link_and_no_task_holds_a_group(spark, monkeypatch):
-    largest, confirm = [], near_duplicates._Linker._confirm
+@pytest.fixture
+def block_sizes(monkeypatch):
+    """For each pass of exact comparisons, the number of nodes in each of its blocks."""
+    passes, confirm = [], near_duplicates._Linker._confirm
 
     def watched(linker, blocks):
-        largest.append(blocks.groupBy("block").count().agg({"count": "max"}).first()[0])
+        passes.append([n for _, n in blocks.groupBy("block").count().collect()])
         return confirm(linker, blocks)
 
     monkeypatch.setattr(near_duplicates._Linker, "_confirm", watched)
-    rows, similarity = crowded_corpus(), Similarity(3, 85)
+    return passes
+
+
+@pytest.mark.parametrize("repeats", [1, 3])
+def test_crowded_buckets_lose_no_link_and_no_task_holds_a_group(spark, block_sizes, repeats):
+    rows, similarity = crowded_corpus() * repeats, Similarity(3, 85)
+    found = find_near_duplicates(documents(spark, rows), similarity, block_size=24).collect()
+    assert in_order(found) == by_brute_force(rows, similarity)
+    assert len(block_sizes) == 2 and max(map(max, block_sizes)) <= 4 * 24
+
+
+def test_twins_under_common_boilerplate_are_not_compared_with_all_others(spark, block_sizes):
+    pages = [words(100, 0) + words(20, n) for n in range(1, 151)]
+    rows = list(enumerate(" ".join([*page, end]) for page in pages for end in ("old", "new")))
+    similarity = Similarity(3, 85)
     found = find_near_duplicates(documents(spark, rows), similarity, block_size=24).collect()
     assert in_order(found) == by_brute_force(rows, similarity)
-    assert len(largest) == 2 and max(largest) <= 4 * 24
+    assert sum(map(sum, block_sizes)) < 3 * len(rows)
 
 
 def test_a_link_exactly_at_the_threshold_counts(spark):
