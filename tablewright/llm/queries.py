@@ -19,9 +19,11 @@ from tablewright.llm.pii import KINDS, pii_spans
 from tablewright.llm.quality_classifier import QualityModel, text_profile
 from tablewright.llm.quality_rules import QualityRules
 from tablewright.llm.sharding import assign_shards
+from tablewright.llm.token_alignment import align_tokenizers
 from tablewright.llm.token_files import write_token_files
 from tablewright.llm.tokenizing import Vocabulary, tokenizer_path
 from tablewright.llm.toxicity import ToxicityModel
+from tablewright.llm.words import use_small_batches
 from tablewright.operators.joins import lookup, measured
 from tablewright.runtime import new_work_folder, spread
 from tablewright.sources.tables import load_table
@@ -30,6 +32,7 @@ BASE_PHRASES = ("cc by", "general public license", "all rights reserved")
 
 
 def load_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_small_batches(spark)
     return spread(load_table(spark, data_dir, "documents"), "doc_id")
 
 
@@ -137,6 +140,7 @@ def hilbert_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as bit-packed token files, and describe each as it is read back."""
+    use_small_batches(spark)
     vocabulary = Vocabulary(spark, tokenizer_path("byte_bpe_50k.json"), end_id=0)
     docs = load_table(spark, data_dir, "documents")
     stored = write_token_files(docs, vocabulary, new_work_folder(spark, "tokens")).documents(spark)
@@ -152,6 +156,16 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(profiles, held_out, model.score("profile"), threshold=0.5)
 
 
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how a byte-level and a SentencePiece tokenization line up."""
+    use_small_batches(spark)
+    docs = load_table(spark, data_dir, "documents").select("doc_id", "text")
+    paths = tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model")
+    alignment = align_tokenizers(docs, *paths)
+    digest = F.when(F.octet_length("links") > 0, F.sha2(alignment.groups(), 256)).otherwise("")
+    return alignment.measure(docs, groups_sha256=digest)
+
+
 def _in_fold(fold: int, n_folds: int) -> Column:
     """Whether the CRC-32 of the id's digits leaves this remainder; false for a null id."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % n_folds).eqNullSafe(fold)

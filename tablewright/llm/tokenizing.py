@@ -10,6 +10,8 @@ from __future__ import annotations
 import json
 import os
 import string
+from collections.abc import Callable
+from functools import partial
 from itertools import chain
 from pathlib import Path
 
@@ -91,58 +93,75 @@ class Vocabulary:
         return binary_array(ended, (offsets + np.arange(len(offsets))) * ID_TYPE.itemsize)
 
 
+class Memo:
+    """Applies a function to fragments, and remembers a bounded number of its answers."""
+
+    def __init__(self, compute: Callable[[pa.Array], pa.Array]):
+        self.compute = compute
+        self.known = pa.array([], pa.large_binary())
+        self.answers = compute(self.known)
+
+    def __call__(self, fragments: pa.LargeBinaryArray) -> pa.Array:
+        coded = fragments.dictionary_encode()
+        wanted = pc.index_in(self.known, value_set=coded.dictionary).fill_null(-1).to_numpy()
+        hits = np.flatnonzero(wanted >= 0)
+        places = np.full(len(coded.dictionary), -1)
+        places[wanted[hits]] = hits
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self.known) + np.arange(len(new))
+        unseen = coded.dictionary.take(new)
+        self.known = pa.concat_arrays([self.known, unseen])
+        self.answers = pa.concat_arrays([self.answers, self.compute(unseen)])
+        answers = self.answers.take(places)
+        # Common fragments are met early, so the older half is the one to keep.
+        while self.known.nbytes + self.answers.nbytes > _MEMO_BYTES:
+            half = len(self.known) // 2
+            self.known, self.answers = self.known[:half], self.answers[:half]
+        return answers.take(coded.indices)
+
+
+def load_tokenizer(definition: str) -> Tokenizer:
+    """A tokenizer that neither cuts nor pads, for the one core that Spark gives a task."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
+def plain_ids(tokenizer: Tokenizer, texts: list[str]) -> list[list[int]]:
+    return [found.ids for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+
+def id_lists(encode: Callable[[list[str]], list[list[int]]], texts: pa.Array) -> pa.LargeListArray:
+    """Call a tokenizer on a few texts at a time, since its Python lists are bulky."""
+    lengths, parts = [], [np.empty(0, ID_TYPE)]
+    for part in slices(texts, _LIBRARY_CALL_BYTES):
+        ids = encode(texts[part].cast(pa.large_string()).to_pylist())
+        lengths += map(len, ids)
+        parts.append(np.fromiter(chain.from_iterable(ids), ID_TYPE))
+    offsets = offsets_of(np.array(lengths, np.int64))
+    return pa.LargeListArray.from_arrays(offsets, np.concatenate(parts))
+
+
 class _Encoder:
     def __init__(self, definition: str):
-        # Spark gives a task one core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.is_wordwise = _is_wordwise(json.loads(definition))
-        self.known = pa.array([], pa.large_binary())
-        self.known_ids = self._by_library(self.known)
+        self.by_library = partial(id_lists, partial(plain_ids, load_tokenizer(definition)))
+        self.is_wordwise = is_wordwise(json.loads(definition))
+        self.remembered = Memo(self.by_library)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offset of each text among them."""
         if not self.is_wordwise:
-            ids = self._by_library(texts)
+            ids = self.by_library(texts)
             return ids.values.to_numpy(), ids.offsets.to_numpy()
         raw, offsets = joined_bytes(texts)
-        cuts = _fragment_offsets(np.frombuffer(raw, np.uint8), offsets)
-        fragments = binary_array(raw, cuts).dictionary_encode()
-        ids = self._remembered(fragments.dictionary).take(fragments.indices)
+        cuts = fragment_offsets(np.frombuffer(raw, np.uint8), offsets)
+        ids = self.remembered(binary_array(raw, cuts))
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
 
-    def _remembered(self, fragments: pa.Array) -> pa.LargeListArray:
-        wanted = pc.index_in(self.known, value_set=fragments).fill_null(-1).to_numpy()
-        hits = np.flatnonzero(wanted >= 0)
-        places = np.full(len(fragments), -1)
-        places[wanted[hits]] = hits
-        new = np.flatnonzero(places < 0)
-        places[new] = len(self.known) + np.arange(len(new))
-        unseen = fragments.take(new)
-        self.known = pa.concat_arrays([self.known, unseen])
-        self.known_ids = pa.concat_arrays([self.known_ids, self._by_library(unseen)])
-        ids = self.known_ids.take(places)
-        # Common fragments are met early, so the older half is the one to keep.
-        while self.known.nbytes + self.known_ids.nbytes > _MEMO_BYTES:
-            half = len(self.known) // 2
-            self.known, self.known_ids = self.known[:half], self.known_ids[:half]
-        return ids
-
-    def _by_library(self, texts: pa.Array) -> pa.LargeListArray:
-        lengths, parts = [], [np.empty(0, ID_TYPE)]
-        for part in slices(texts, _LIBRARY_CALL_BYTES):
-            strings = texts[part].cast(pa.large_string()).to_pylist()
-            encodings = self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-            ids = [encoding.ids for encoding in encodings]
-            lengths += map(len, ids)
-            parts.append(np.fromiter(chain.from_iterable(ids), ID_TYPE))
-        offsets = offsets_of(np.array(lengths, np.int64))
-        return pa.LargeListArray.from_arrays(offsets, np.concatenate(parts))
-
-
-def _fragment_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
+
+def fragment_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     """Cut between texts, before white space that ends a word, and before its punctuation."""
     at = np.flatnonzero(_OPENS_FRAGMENT[data[2:]]) + 2
     last = data[at - 1]
@@ -153,7 +172,8 @@ def _fragment_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_cut)
 
 
-def _is_wordwise(definition: dict) -> bool:
+def is_wordwise(definition: dict) -> bool:
+    """Whether a tokenizer gives the same ids for a text as for its fragments."""
     normalizer = definition["normalizer"] or {"normalizers": []}
     return (
         definition["pre_tokenizer"] in _WORDWISE_PRE_TOKENIZERS

@@ -160,26 +160,44 @@ def map_texts(
     returns: str,
     n_bytes: int = SLICE_BYTES,
 ) -> Column:
-    """Apply a function from a slice of readable texts to one value of type ``returns`` each.
+    """Apply a function from a slice of readable texts to one value of type ``returns`` each."""
+    return map_slices(readable(text), function, returns, n_bytes)
 
-    Unless the session sets a size for Arrow batches, it is given a small one. An executor keeps
-    several copies of a batch outside its heap, and Spark's default lets one grow to 64 MB.
-    """
-    settings = SparkSession.active().conf
-    if settings.get(_BATCH_SETTING, None) is None:
-        settings.set(_BATCH_SETTING, _BATCH_BYTES)
+
+def map_slices(
+    values: Column | str,
+    function: Callable[[pa.Array], pa.Array | np.ndarray | list],
+    returns: str,
+    n_bytes: int = SLICE_BYTES,
+) -> Column:
+    """``map_texts`` for a string or binary column that is taken as it is and has no nulls."""
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 
-    def typed(values: pa.Array | np.ndarray | list) -> pa.Array:
-        is_arrow = isinstance(values, pa.Array)
-        return values.cast(arrow_type) if is_arrow else pa.array(values, arrow_type)
+    def typed(results: pa.Array | np.ndarray | list) -> pa.Array:
+        is_arrow = isinstance(results, pa.Array)
+        return results.cast(arrow_type) if is_arrow else pa.array(results, arrow_type)
 
-    def apply(texts: pa.Array) -> pa.Array:
-        parts = [typed(function(texts[part])) for part in slices(texts, n_bytes)]
+    def apply(batch: pa.Array) -> pa.Array:
+        parts = [typed(function(batch[part])) for part in slices(batch, n_bytes)]
         return pa.chunked_array(parts, arrow_type).combine_chunks()
 
-    return F.arrow_udf(apply, spark_type)(readable(text))
+    return F.arrow_udf(apply, spark_type)(values)
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Give a session that sets no size for Arrow batches a small one. Call it where a job starts.
+
+    An executor keeps several copies of a batch outside its heap, and Spark's default lets one
+    grow to 64 MB.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
+def text_key(text: Column | str) -> Column:
+    """A text's SHA-256, which stands in for it in joins. Null has the key of the empty text."""
+    return F.unhex(F.sha2(readable(text), 256))
 
 
 def struct_of(**fields: np.ndarray | pa.Array) -> pa.StructArray:

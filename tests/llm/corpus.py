@@ -18,7 +18,7 @@ CLASHING = """
     kept score labels matches n_words length offset start ids shard slot curve_index node root row
     identity bucket block component count value n first won quality toxic profile found size part
     weight before _rank _origin _run _key _salt _identity _matches _masked _verdict _digest _found
-    _root a.b
+    _root a.b text_key copies links term key conv rank turns plan
 """.split()
 
 

@@ -52,6 +52,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, monkeypatc
         queries.hilbert_shards,
         queries.token_file_contents,
         queries.quality_scores,
+        queries.tokenizer_alignment,
         corpus_pipeline.run,
     ],
 )
