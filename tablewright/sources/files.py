@@ -7,29 +7,89 @@ Files named by path are opened on the executor, so their size is not limited by
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
+import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+UNKNOWN_FORMAT = "unknown"
+CODEC_OF_SUFFIX = {".gz": "gzip", ".bz2": "bz2", ".zst": "zstd"}
+
+_SUFFIXES = {
+    "feather": (".feather", ".ftr", ".arrow"),
+    "zip": (".zip",),
+    "csv": (".csv", *(f".csv{suffix}" for suffix in CODEC_OF_SUFFIX)),
+    "parquet": (".parquet",),
+    UNKNOWN_FORMAT: ("",),
+}
 _MERGED_BYTES = 4 << 20
 _MERGED_BATCHES = 500
 
 
-def list_files(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
-    """The file table of everything under ``path``. Ids hash the path, so they survive additions."""
-    listing = spark.read.load(path, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The file table of everything under ``path``. Ids hash the path, so they survive additions.
+
+    All readers start from this listing. It leaves out only what Spark takes for no data: files
+    without a byte, and names that begin with a dot or an underscore.
+    """
+    listing = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
     return listing.select(
         F.xxhash64("path").alias("file_id"), F.col("path").alias("file_name"), "path", "length"
     )
 
 
-def has_files(spark: SparkSession, path: str, pattern: str) -> bool:
-    return bool(list_files(spark, path, pattern).inputFiles())
+def format_of_name(name: str) -> str:
+    """The format that a file's name points to, in any letter case."""
+    return next(kind for kind, suffixes in _SUFFIXES.items() if name.lower().endswith(suffixes))
+
+
+def files_by_format(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The sorted names of the files under ``path``, for each format that has any."""
+    found = {kind: [] for kind in _SUFFIXES}
+    for name in sorted(map(unquote, list_files(spark, path).inputFiles())):
+        found[format_of_name(name)].append(name)
+    return {kind: names for kind, names in found.items() if names}
+
+
+def map_entries(files: DataFrame, describe: Callable[[dict], dict], schema: str) -> DataFrame:
+    """Update each row of a file table with what ``describe`` finds, and keep ``schema`` of it."""
+    layout = to_arrow_schema(StructType.fromDDL(schema))
+
+    def updated(entry: dict) -> dict:
+        return {name: entry.get(name) for name in layout.names} | describe(entry)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_pylist(list(map(updated, entries([batch]))), layout)
+
+    return files.mapInArrow(apply, schema)
+
+
+def distinct_names(header: Sequence[str]) -> list[str]:
+    """The header with its repeated names as ``<name>.1``, ``<name>.2`` and so on."""
+    names: dict[str, None] = {}
+    for written in header:
+        name, repeat = written, 0
+        while name in names:
+            repeat += 1
+            name = f"{written}.{repeat}"
+        names[name] = None
+    return list(names)
+
+
+def as_maps(columns: dict[str, pa.Array], n_rows: int) -> pa.MapArray:
+    """Some text columns as one map per row."""
+    row, place = np.divmod(np.arange(n_rows * len(columns)), len(columns))
+    keys = pa.array(list(columns)).take(place)
+    values = pa.concat_arrays(list(columns.values())).take(place * n_rows + row)
+    return pa.MapArray.from_arrays(np.arange(n_rows + 1) * len(columns), keys, values)
 
 
 def entries(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:

@@ -18,7 +18,7 @@ from tablewright.operators.ranking import latest_rows
 from tablewright.runtime import map_together
 from tablewright.sources import folders
 
-_VERSION_NAME = re.compile(r"(\d{8})-(full|changes|merged)")
+VERSION_NAME = re.compile(r"(\d{8})-(full|changes|merged)")
 
 
 @dataclass(frozen=True)
@@ -108,7 +108,7 @@ class StoredTable:
 
     def _versions(self) -> list[re.Match]:
         names = folders.list_names(self.spark, self.path)
-        return [match for match in map(_VERSION_NAME.fullmatch, names) if match]
+        return [match for match in map(VERSION_NAME.fullmatch, names) if match]
 
     def _write(self, rows: DataFrame, kind: str) -> str:
         number = max((int(version[1]) for version in self._versions()), default=0) + 1

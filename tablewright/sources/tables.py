@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+from pathlib import PurePosixPath
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.sources import folders
 from tablewright.sources.csv_files import read_csv
-from tablewright.sources.feather import FEATHER_NAMES, read_feather
-from tablewright.sources.files import has_files
-from tablewright.sources.stored import StoredTable, read_stored
+from tablewright.sources.feather import read_feather
+from tablewright.sources.files import UNKNOWN_FORMAT, files_by_format
+from tablewright.sources.stored import VERSION_NAME, StoredTable, read_stored
 from tablewright.sources.zipped_csv import read_zipped_csv
 
-_FILE_NAMES = {"feather": FEATHER_NAMES, "zip": "*.zip", "csv": "*.csv", "parquet": "*.parquet"}
 _READERS = {"stored": read_stored, "feather": read_feather, "zip": read_zipped_csv, "csv": read_csv}
 
 
@@ -25,18 +26,37 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_any(spark: SparkSession, path: str) -> DataFrame:
     """Read a stored table, or a file or folder of Feather, zipped CSV, CSV or Parquet."""
-    reader = _READERS.get(format_of(spark, path))
-    return reader(spark, path) if reader else spark.read.parquet(path)
+    return _READERS.get(format_of(spark, path), _read_parquet)(spark, path)
 
 
 def format_of(spark: SparkSession, path: str) -> str:
-    """What a path holds, going by the file names. A mix is refused, not read in part."""
+    """What a path holds, going by the file names. A mix is refused, not read in part.
+
+    Files without a known ending are taken for Parquet, as some writers give it none.
+    """
     if StoredTable(spark, path).exists():
         return "stored"
-    found = [name for name, pattern in _FILE_NAMES.items() if has_files(spark, path, pattern)]
+    found = files_by_format(spark, path)
+    if found.keys() <= {"parquet", UNKNOWN_FORMAT}:
+        return "parquet"
     if len(found) > 1:
-        raise ValueError(f"{path} mixes {' and '.join(found)} files; keep one format per folder")
-    return found[0] if found else "parquet"
+        examples = " and ".join(names[0] for names in found.values())
+        raise ValueError(
+            f"{path} mixes {' and '.join(found)} files, such as {examples}; "
+            "keep one format per folder, or consolidate it"
+        )
+    return next(iter(found))
+
+
+def _read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """Spark reads only the subfolders that name partitions, unless it is told to read them all."""
+    depth = len(PurePosixPath(folders.qualified(spark, path)).parts)
+    names = (name for found in files_by_format(spark, path).values() for name in found)
+    nestings = {PurePosixPath(name).parts[depth:-1] for name in names}
+    if any(VERSION_NAME.fullmatch(folder) for nesting in nestings for folder in nesting):
+        raise ValueError(f"{path} holds stored tables or unfinished writes; name one whole table")
+    is_partitioned = all(nesting and all("=" in name for name in nesting) for nesting in nestings)
+    return spark.read.parquet(path, mergeSchema=True, recursiveFileLookup=not is_partitioned)
 
 
 def stream_parquet(

@@ -24,7 +24,8 @@ from tablewright.plans.houses import (
 from tablewright.runtime import new_work_folder
 from tablewright.sources.stored import StoredTable
 from tablewright.sources.tables import stream_parquet, table_path
-from tablewright.sources.zipped_csv import ledger_rows, record_rows, unpack_archives
+from tablewright.sources.unpacking import ledger_rows, record_rows
+from tablewright.sources.zipped_csv import unpack_archives
 from tablewright.streaming.sinks import append_to, apply_updates, catch_up
 
 ARCHIVES = "archive_id long, file_name string, packed_at timestamp, file_bytes binary"

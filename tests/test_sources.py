@@ -16,9 +16,10 @@ from tablewright.operators.columns import MissingColumnsError
 from tablewright.sources import archive, zipped_csv
 from tablewright.sources.csv_files import lines_of_bodies, lines_of_folder, read_csv
 from tablewright.sources.feather import read_feather, scan_feather, text_schema, write_feather
+from tablewright.sources.records import UnreadableFile
 from tablewright.sources.stored import StoredTable, read_stored
 from tablewright.sources.tables import read_any
-from tablewright.sources.zipped_csv import ledger_rows, quarantine_rows, record_rows
+from tablewright.sources.unpacking import ledger_rows, quarantine_rows, record_rows
 from tests.support import feathered, rows, settings, zipped
 
 TRICKY_CSV = (
@@ -84,7 +85,7 @@ def test_blocks_parse_as_the_standard_csv_reader_does(monkeypatch, n_bytes):
         *records, last = filter(None, csv.reader(io.StringIO(f"{body}\nend", newline="")))
         entry = {"file_bytes": zipped(f"A,B\n{body}")}
         if last != ["end"]:
-            with pytest.raises(archive.UnreadableArchive, match="bad_text"):
+            with pytest.raises(UnreadableFile, match="bad_text"):
                 archive.Archive(entry, ["NA"])
             continue
         found = {}
