@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tablewright.ml.inputs import steady
 
 _MAX_ANCHORS = 3
-_MIN_ROWS = 10
 _MIN_R2 = 0.2
 # The first holds unless another cuts the squared error on unusual values by a fifth.
 _REACHES = (0.75, 0.4, 0.2, 0.1, 0.02, 3.0, 30.0, 1000.0)
@@ -69,10 +68,10 @@ def fit_anchors(rows: DataFrame, n_numbers: int, label: Column, mean: float) ->
     ranked = []
     for place in range(n_numbers):
         usual = sums.get((place, None))
-        if not (usual and usual.varies and usual.var_x > 0 and usual.n >= _MIN_ROWS):
+        if not (usual and usual.varies and usual.var_x > 0):
             continue
-        slope = usual.covariance / usual.var_x
-        explained, shift = slope * usual.covariance, usual.mean_y - slope * usual.mean_x
+        slope, explained = _shrunk_line(usual)
+        shift = usual.mean_y - slope * usual.mean_x
         if explained >= _MIN_R2 * usual.var_y:
             losses = [_loss(sums.get((place, reach)), slope, shift) for reach in _REACHES]
             losses[0] *= 1 - _REACH_GAIN
@@ -82,6 +81,17 @@ def fit_anchors(rows: DataFrame, n_numbers: int, label: Column, mean: float) ->
     return [line for _, _, line in sorted(ranked)[:_MAX_ANCHORS]]
 
 
+def _shrunk_line(usual: Row) -> tuple[float, float]:
+    """The slope, less the share of it that chance would give, and the variance that it explains.
+
+    Any two rows lie on a line, so only those beyond two count as evidence.
+    """
+    fitted = min(usual.covariance / usual.var_x * usual.covariance, usual.var_y)
+    by_chance = (usual.var_y - fitted) / max(usual.n - 2, 1)
+    kept = 1 - by_chance / fitted if fitted > by_chance else 0.0
+    return kept * usual.covariance / usual.var_x, kept * fitted * (usual.n - 2) / usual.n
+
+
 def _trust(excess: str, reach: str) -> Column:
     return F.expr(f"least(greatest(2 - 2 * abs({excess}) / {reach}, 0D), 1D)")
 

@@ -132,7 +132,8 @@ class Featurizer:
 
     def _with_numbers(self, typed: DataFrame, fitted_id: str | None) -> DataFrame:
         numbers, excesses = self._number_columns
-        return self.levels.attach(typed, fitted_id).withColumns(numbers).withColumns(excesses)
+        inputs_read = inputs.with_magnitudes(self.levels.attach(typed, fitted_id), self.numbers)
+        return inputs_read.withColumns(numbers).withColumns(excesses)
 
     @cached_property
     def _number_columns(self) -> tuple[dict[str, Column], dict[str, Column]]:

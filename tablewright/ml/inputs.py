@@ -1,30 +1,36 @@
 """What is learned about each feature column on its own, by kind.
 
 Numbers, money, areas and dates give *numbers* with a usual range. Categories, term lists and text
-give *tokens*, all of which are hashed into indicators. Categories also give ``ml.levels``, and a
-code is read both as a number and for its levels.
+give *tokens*, all of which are hashed into indicators. Categories also give ``ml.levels``. A
+code stays text for its levels, where no two values can fall together, and a copy is its number.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType
 
 from tablewright.functions.dates import DATE_PARTS
-from tablewright.functions.parsing import FORMS, finite_or_null
-from tablewright.functions.text import list_terms, words
-from tablewright.operators.columns import column, parse_columns, require_columns
+from tablewright.functions.parsing import FORMS, finite_or_null, to_number
+from tablewright.functions.text import list_terms, trim_space, words
+from tablewright.operators.columns import (
+    column,
+    columns_of_type,
+    parse_columns,
+    require_columns,
+    with_column_once,
+)
 from tablewright.operators.imputation import clip
 
 LEVEL_KINDS = ("category", "code")
 # The number of indicators that the tokens of all columns of a kind are hashed into.
 TOKEN_BUCKETS = {"category": 256, "terms": 256, "text": 512}
 
-_FORM_OF_KIND = {form: form for form in FORMS} | {"code": "number"}
 _FENCE_REACH = 0.75
 _FEWEST_DECADES = 4.0
 _TAIL_ROOM = 0.1
@@ -45,10 +51,11 @@ class Number:
     low: float = -math.inf
     high: float = math.inf
     median: float = 0.0
+    is_code: bool = False
 
     def raw(self) -> Column:
-        """The value or date part in a row that went through ``read_kinds``."""
-        source = column(self.source)
+        """The value or date part in a row that went through ``with_magnitudes``."""
+        source = column(_magnitude_of(self.source) if self.is_code else self.source)
         if self.part == "value":
             return clip(finite_or_null(source), -_LARGEST_NUMBER, _LARGEST_NUMBER)
         return DATE_PARTS[self.part](source).cast("double")
@@ -75,12 +82,34 @@ class Number:
 def read_kinds(df: DataFrame, kinds: Mapping[str, str]) -> DataFrame:
     """Bring columns to the type of their kind: double, date or text. It can be applied twice."""
     require_columns(df, kinds)
-    forms = {name: _FORM_OF_KIND[kind] for name, kind in kinds.items() if kind in _FORM_OF_KIND}
+    forms = {name: kind for name, kind in kinds.items() if kind in FORMS}
     types = dict.fromkeys(kinds, "string")
     types |= {name: "date" if form == "date" else "double" for name, form in forms.items()}
     parsed = parse_columns(df, forms)
     current = dict(parsed.dtypes)
-    return parsed.withColumns({n: column(n).cast(t) for n, t in types.items() if current[n] != t})
+    casts = {name: column(name).cast(kind) for name, kind in types.items() if current[name] != kind}
+    codes = {name: _code_text(df, name) for name, kind in kinds.items() if kind == "code"}
+    return parsed.withColumns(casts | codes)
+
+
+def with_magnitudes(typed: DataFrame, numbers: Sequence[Number]) -> DataFrame:
+    """After ``read_kinds``, parse a copy of each code among the numbers, once per row."""
+    for name in (number.source for number in numbers if number.is_code):
+        typed = with_column_once(typed, _magnitude_of(name), to_number(column(name)))
+    return typed
+
+
+def _magnitude_of(name: str) -> str:
+    return f"_magnitude_{name}"
+
+
+def _code_text(df: DataFrame, name: str) -> Column:
+    """One text for a code, whether it comes as 7, as 7.0 or padded. Leading zeros count."""
+    text = column(name).cast("string")
+    if name in columns_of_type(df, FloatType, DoubleType):
+        whole = F.when(column(name) % 1 == 0, column(name)).try_cast("long")
+        text = F.coalesce(whole.cast("string"), F.when(~F.isnan(column(name)), text))
+    return F.regexp_replace(trim_space(text), r"^([+-]?\d++)\.0*+\z", "$1")
 
 
 def steady(value: float, digits: int = 11) -> float:
@@ -109,15 +138,16 @@ def tokens_of(kinds: Mapping[str, str], kind: str) -> Column:
 def fit_numbers(typed: DataFrame, kinds: Mapping[str, str]) -> list[Number]:
     """The numbers and date parts that vary, each with its scale."""
     offered = [
-        Number(name, part)
+        Number(name, part, is_code=kind == "code")
         for name, kind in kinds.items()
-        if kind in _FORM_OF_KIND
+        if kind in (*FORMS, "code")
         for part in (DATE_PARTS if kind == "date" else ["value"])
     ]
     if not offered:
         return []
     sketches = (
-        typed.select(F.posexplode(F.array(*map(Number.raw, offered))).alias("place", "x"))
+        with_magnitudes(typed, offered)
+        .select(F.posexplode(F.array(*map(Number.raw, offered))).alias("place", "x"))
         .groupBy("place")
         .agg(F.percentile_approx("x", [0.0, 0.01, 0.5, 0.99, 1.0], 2000).alias("quantiles"))
         .where(F.get("quantiles", 0) < F.get("quantiles", 4))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import platform
 from collections.abc import Iterable
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 from itertools import chain
 
@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright import __version__
+from tablewright.functions.parsing import finite_or_null
+from tablewright.ml.conformal import Calibration
 from tablewright.ml.features import ANCHOR, Featurizer
 from tablewright.operators.columns import column, require_columns
 from tablewright.runtime import map_together, run_together
@@ -20,7 +22,7 @@ from tablewright.sources import folders
 
 GLOBAL_MEAN = "global_mean"
 ENSEMBLE = "ensemble"
-FORMAT_VERSION = 2
+FORMAT_VERSION = 3
 
 
 class UnusablePredictorError(RuntimeError):
@@ -51,6 +53,7 @@ class Predictor:
     weights: dict[str, float]
     summary: FitSummary
     group_means: dict[str, str] = field(default_factory=dict)
+    calibration: Calibration | None = None
 
     @property
     def features(self) -> list[str]:
@@ -69,6 +72,19 @@ class Predictor:
         scored, predictions = self.apply_models(self.featurizer.transform(rows), [ENSEMBLE])
         return scored.select(*copies, predictions[ENSEMBLE]).toDF(*df.columns, output)
 
+    def calibrated(self, unseen: DataFrame, level: float = 0.9) -> Predictor:
+        """This predictor with ranges, from labelled rows that had no part in fitting it."""
+        error = finite_or_null(F.col("_prediction") - column(self.label))
+        calibration = Calibration.of(self.predict(unseen, "_prediction"), error, level)
+        return replace(self, calibration=calibration)
+
+    def predict_range(self, df: DataFrame) -> DataFrame:
+        """Add ``prediction``, ``range_low`` and ``range_high``; the rows need no label."""
+        if self.calibration is None:
+            raise UnusablePredictorError("Only a calibrated predictor gives ranges")
+        low, high = self.calibration.bounds(F.col("prediction"))
+        return self.predict(df).withColumns({"range_low": low, "range_high": high})
+
     def apply_models(
         self, featurized: DataFrame, names: Iterable[str]
     ) -> tuple[DataFrame, dict[str, Column]]:
@@ -108,6 +124,7 @@ class Predictor:
             "group_means": self.group_means,
             "weights": self.weights,
             "summary": asdict(self.summary),
+            "calibration": self.calibration and asdict(self.calibration),
         }
         folders.write_json(spark, f"{folder}/manifest.json", manifest)
 
@@ -141,4 +158,5 @@ class Predictor:
             manifest["weights"],
             FitSummary(**manifest["summary"]),
             manifest["group_means"],
+            manifest["calibration"] and Calibration(**manifest["calibration"]),
         )

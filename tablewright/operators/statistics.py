@@ -10,16 +10,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.parsing import finite_or_null
-from tablewright.operators.columns import column, to_long
+from tablewright.operators.columns import column, nan_as_null, select_columns, to_long
 from tablewright.operators.joins import lookup
 from tablewright.operators.profiling import for_every_column
 from tablewright.operators.ranking import running_totals, summarize_values
-from tablewright.runtime import materialize, materialize_and_measure, run_together, small_table
+from tablewright.runtime import (
+    map_together,
+    materialize,
+    materialize_and_measure,
+    run_together,
+    small_table,
+)
 
 Pair = tuple[str, str]
 
 # Keeps values that differ from a fence only by rounding on its inner side.
 _FENCE_SLACK = 1e-6
+_CORRELATION_SLACK = 1e-12
 
 
 def log_histogram(df: DataFrame, name: str, bins_per_decade: int, *more: Column) -> DataFrame:
@@ -119,6 +126,31 @@ def correlations(df: DataFrame, label: str) -> DataFrame:
     return small_table(spark, rows, schema)
 
 
+def rank_correlations(df: DataFrame) -> dict[Pair, float]:
+    """Spearman's correlation of every two numeric columns, over the rows that have both.
+
+    Ties share their mean rank, and a pair whose correlation is undefined is left out.
+    """
+    names = df.columns
+    numbers = materialize(df.withColumns({n: nan_as_null(df, n).cast("double") for n in names}))
+
+    def with_later_columns(place: int) -> dict[Pair, float | None]:
+        return _spearman_with(select_columns(numbers, names[place:]), names[place])
+
+    found = map_together(df.sparkSession, with_later_columns, range(len(names) - 1))
+    return {pair: value for some in found for pair, value in some.items() if value is not None}
+
+
+def related_columns(df: DataFrame, min_correlation: float) -> list[list[str]]:
+    """Group the columns that rank correlations of this size link, directly or through others."""
+    group_of = {name: frozenset([name]) for name in df.columns}
+    for (one, other), value in rank_correlations(df).items():
+        if abs(value) >= min_correlation - _CORRELATION_SLACK:
+            merged = group_of[one] | group_of[other]
+            group_of |= dict.fromkeys(merged, merged)
+    return sorted(map(sorted, set(group_of.values())))
+
+
 def _pearson(numbers: DataFrame, pairs: list[Pair]) -> dict[Pair, tuple[int, float | None]]:
     # Rounding leaves a constant column a tiny variance, so the extremes decide what is constant.
     varies = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))

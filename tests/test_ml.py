@@ -10,12 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewright.ml import learners
-from tablewright.ml.auto import AutoPredictor, auto_fit
+from tablewright.ml.auto import AutoLabel, AutoPredictor, auto_fit
 from tablewright.ml.boosting import boost_until_stale
 from tablewright.ml.demand import DemandModel, fit_demand_model
 from tablewright.ml.effects import fit_additive_effects
 from tablewright.ml.ensemble import fit_ensemble
 from tablewright.ml.huber import fit_huber_lines
+from tablewright.ml.inputs import read_kinds
 from tablewright.ml.kinds import infer_kinds
 from tablewright.ml.predictor import Predictor, UnusablePredictorError
 from tablewright.ml.reports import feature_importance, leaderboard, shuffle_among_rows
@@ -284,6 +285,55 @@ def test_auto_fit_keeps_every_readable_label(homes):
     assert fitted.predict(raw).where("member").first().prediction == pytest.approx(900, rel=0.02)
 
 
+def test_auto_fit_trains_on_labels_of_every_form_and_counts_the_rest(spark, tmp_path):
+    n, dollars = F.col("id") % 100, F.col("id") * 3 + 1000
+    written = F.when(n < 83, F.format_string("$%,d", dollars)).when(n < 88, dollars.cast("string"))
+    raw = spark.range(2000).withColumn("price", written.when(n < 99, "Call"))
+    auto_fit(raw, "price").save(spark, str(tmp_path))
+    fitted = AutoPredictor.load(spark, str(tmp_path))
+    assert (fitted.predictor.summary.n_train, fitted.n_unreadable) == (1760, 220)
+    assert fitted.label.is_log_scale
+
+
+def test_a_stray_dollar_sign_changes_neither_the_scale_nor_the_sign_of_a_label(spark):
+    raw = spark.createDataFrame(zip(["-5", "7", "$1,000", "2 sqft", " ", "?", None]), "y string")
+    label, n_unreadable = AutoLabel.of(raw, "y")
+    assert (label.form, n_unreadable) == ("number", 1)
+    assert rows(label.read(raw).select("y")) == [(-5,), (2,), (7,), (1000,)]
+    for dates in (F.lit("2021-02-15"), F.current_date()):
+        with pytest.raises(ValueError, match="holds dates"):
+            AutoLabel.of(raw.withColumn("y", dates), "y")
+
+
+@pytest.mark.parametrize(
+    ("code", "label"),
+    [
+        ("1152921504606846976 + id % 20", "id % 20 * 7 % 11"),
+        ("string(1152921504606846976 + id % 20)", "id % 20 * 7 % 11"),
+        ("decode(id % 25, 0, 'A1', 1, 'B2', string(id % 25))", "decode(id % 25, 0, 9, 1, -9, 0)"),
+    ],
+)
+def test_codes_keep_their_levels_where_numbers_would_merge_them(spark, code, label):
+    table = spark.range(2000).selectExpr("id", f"{code} AS code", f"double({label}) AS y")
+    fitted = fit_predictor(table, "y", "id", learners={"linear": learners.linear()})
+    assert fitted.featurizer.kinds == {"code": "code"}
+    assert rmsle(fitted.predict(table), "prediction", "y").first().rmsle < 0.05
+
+
+def test_a_code_is_one_level_in_any_type(spark):
+    forms = ["12345678", "12345678.0D", "12345678.00BD", "' 12345678.0 '", "'012345678'"]
+    row = spark.range(1).selectExpr(*forms).toDF(*"abcde")
+    found = read_kinds(row, dict.fromkeys("abcde", "code")).first()
+    assert found == (*["12345678"] * 4, "012345678")
+
+
+@pytest.mark.parametrize("n_rows", [6, 9, 10])
+def test_a_clear_line_is_followed_however_few_its_rows(spark, n_rows):
+    line = spark.range(n_rows).selectExpr("id", "id - 0.5D AS x", "3D * id + sin(id) / 100 AS y")
+    with training_set(line, "y", "id", {"x": "number"}) as data:
+        assert data.featurizer.anchors[0].slope == pytest.approx(3, rel=0.01)
+
+
 def test_auto_fit_boosts_as_long_as_a_non_linear_table_needs(spark):
     draw = np.random.default_rng(4)
     frame = pd.DataFrame(draw.random((4000, 5)), columns=list("abcde"))
