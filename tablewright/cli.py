@@ -11,12 +11,27 @@ from datetime import date
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from tablewright.functions.parsing import DATE_FORMATS
 from tablewright.ml.auto import TEST_SHARE, AutoPredictor, auto_fit, split_off_test
+from tablewright.ml.halving import FAMILIES, Candidate
 from tablewright.ml.predictor import UnusablePredictorError
 from tablewright.operators.columns import drop_columns
-from tablewright.plans import cleaning, demand, ingest, price_runs, profiles
-from tablewright.plans.houses import BASELINE, CLEANED, Recipe
+from tablewright.operators.date_formats import DateVotes
+from tablewright.plans import (
+    cleaning,
+    completion,
+    consolidation,
+    conventions,
+    demand,
+    experiments,
+    ingest,
+    price_runs,
+    profiles,
+    ranges,
+)
+from tablewright.plans.houses import BASELINE, CLEANED, DATES, DateFormats, Recipe
 from tablewright.plans.ingest import open_sales
+from tablewright.plans.refresh import run_refresh
 from tablewright.runtime import build_session
 from tablewright.sources.folders import new_run_folder
 from tablewright.sources.stored import store_tables
@@ -34,6 +49,25 @@ def convert(spark: SparkSession, args: Namespace) -> None:
     ingest.convert_archives(spark, args.archives, args.out_dir).groupBy("status").count().show()
 
 
+def consolidate(spark: SparkSession, args: Namespace) -> None:
+    """Gather a folder of mixed deliveries into one raw table, loading resent files once."""
+    scrape = open_sales(spark, args.scrape) if args.scrape else None
+    result = consolidation.consolidate_folder(spark, args.deliveries, args.out_dir, scrape)
+    result.left_out.groupBy("source_name", "reason").count().show(truncate=False)
+
+
+def dates(spark: SparkSession, args: Namespace) -> None:
+    """Rank the formats of each date column, for other commands' --date-formats-from."""
+    sales = open_sales(spark, args.table)
+    names = args.columns or [name for name in DATES if name in sales.columns]
+    conventions.store_date_formats(sales, args.out_dir, names, args.candidates).report(spark).show()
+
+
+def unify(spark: SparkSession, args: Namespace) -> None:
+    """Store the sales with one spelling per category, and the corrections that were made."""
+    conventions.store_unified_sales(_sales(spark, args), args.out_dir, args.columns)
+
+
 def audit(spark: SparkSession, args: Namespace) -> int:
     """List unreadable values; exits with 1 if any money or area value is among them."""
     result = profiles.audit_junk(_sales(spark, args), args.out_dir)
@@ -55,7 +89,8 @@ def dedupe(spark: SparkSession, args: Namespace) -> None:
 def merge(spark: SparkSession, args: Namespace) -> None:
     """Upsert rescrapes into a stored table, which is seeded from the sales on first use."""
     table = cleaning.open_raw_sales(_sales(spark, args), args.table)
-    cleaning.upsert_rescrapes(table, read_any(spark, args.rescrapes))
+    rescrapes = open_sales(spark, args.rescrapes, date_formats=_date_formats(spark, args))
+    cleaning.upsert_rescrapes(table, rescrapes)
 
 
 def split(spark: SparkSession, args: Namespace) -> None:
@@ -69,9 +104,43 @@ def train(spark: SparkSession, args: Namespace) -> None:
     print(f"launch RMSLE: {run.rmsle}\nrun folder: {run.folder}")
 
 
+def refresh(spark: SparkSession, args: Namespace) -> None:
+    """Merge rescrapes, drop repeated sales, clean and train, storing every stage."""
+    tables = open_sales(spark, args.sales), open_sales(spark, args.rescrapes)
+    done = run_refresh(*tables, args.out_dir, _recipe(args), _date_formats(spark, args))
+    done.row_counts.orderBy("stage_no").show()
+    print(f"launch RMSLE: {done.run.rmsle}\nrun folder: {done.run.folder}")
+
+
+def impute(spark: SparkSession, args: Namespace) -> None:
+    """Store a recipe's train and test tables with their missing numbers filled by regression."""
+    completion.store_completed_split(_sales(spark, args), args.out_dir, _recipe(args))
+
+
+def search(spark: SparkSession, args: Namespace) -> None:
+    """Choose a tree model by dropping weak candidates early, and save the refitted winner."""
+    candidates = [Candidate(depth, kind) for depth in args.depths for kind in args.kinds]
+    sales, recipe = _sales(spark, args), _recipe(args)
+    experiments.search_models(sales, args.out_dir, candidates, args.trees, recipe).show(100)
+
+
+def explain(spark: SparkSession, args: Namespace) -> None:
+    """Store the importance of each group of related features."""
+    found = experiments.explain_by_groups(_sales(spark, args), _recipe(args), args.min_correlation)
+    store_tables(args.out_dir, {"group_importance": found})
+    found.show(truncate=False)
+
+
+def calibrate(spark: SparkSession, args: Namespace) -> None:
+    """Train and save a price predictor for which `score` also gives ranges."""
+    sales, recipe = _sales(spark, args), _recipe(args)
+    _, folder = ranges.calibrate_prices(sales, args.out_dir, args.level, recipe)
+    print(f"run folder: {folder}")
+
+
 def score(spark: SparkSession, args: Namespace) -> None:
     """Price listings with the predictor of a run folder."""
-    listings = open_sales(spark, args.listings, "listing_id", args.date_format)
+    listings = open_sales(spark, args.listings, "listing_id", _date_formats(spark, args))
     price_runs.score_listings(listings, args.run_folder, args.out_dir)
 
 
@@ -85,7 +154,8 @@ def fit(spark: SparkSession, args: Namespace) -> None:
     fitted.feature_importance(test).repartition(1).write.parquet(f"{folder}/importance")
     fitted.save(spark, folder)
     print(f"holdout RMSE: {fitted.predictor.summary.rmse_val}")
-    print(f"labels outside the bounds: {fitted.n_excluded}\nrun folder: {folder}")
+    print(f"labels unreadable: {fitted.n_unreadable}, outside the bounds: {fitted.n_excluded}")
+    print(f"run folder: {folder}")
 
 
 def predict(spark: SparkSession, args: Namespace) -> None:
@@ -96,7 +166,7 @@ def predict(spark: SparkSession, args: Namespace) -> None:
 
 def forecast(spark: SparkSession, args: Namespace) -> None:
     """Forecast store demand from history and requests, each Parquet or CSV."""
-    demand.run_demand_forecast(spark, args.history, args.requests, args.out_dir)
+    demand.run_demand_forecast(spark, args.history, args.requests, args.out_dir, args.level)
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:
@@ -145,18 +215,35 @@ def build_parser() -> ArgumentParser:
         for name in positionals:
             command.add_argument(name)
         if run is stream or {"sales", "listings"} & set(positionals):
-            advice = "a further format of the house tables' dates, such as dd.MM.yyyy"
-            command.add_argument("--date-format", action="append", default=[], help=advice)
+            formats = command.add_mutually_exclusive_group()
+            advice = "a format to read dates by first, such as dmy or dd.MM.yyyy; may be repeated"
+            formats.add_argument("--date-format", action="append", default=[], help=advice)
+            formats.add_argument("--date-formats-from", help="a table that `dates` stored")
         return command
 
     add(convert, "archives", "out_dir")
+    add(consolidate, "deliveries", "out_dir").add_argument("--scrape", help="sales with a row_id")
+    voting = add(dates, "table", "out_dir")
+    voting.add_argument("--columns", nargs="+")
+    voting.add_argument("--candidates", nargs="+", default=list(DATE_FORMATS))
+    unifying = add(unify, "sales", "out_dir")
+    unifying.add_argument("--columns", nargs="+", default=conventions.CATEGORIES)
     add(audit, "sales", "out_dir")
     add(clean, "sales", "out_dir").add_argument(
         "--strict", action="store_true", help="stop on junk money or areas"
     )
     add(dedupe, "sales", "out_dir")
     add(merge, "sales", "rescrapes", "table")
-    for command in (add(split, "sales", "out_dir"), add(train, "sales", "out_dir")):
+    jobs = split, impute, train, search, explain, calibrate
+    by_recipe = {run: add(run, "sales", "out_dir") for run in jobs}
+    by_recipe[refresh] = add(refresh, "sales", "rescrapes", "out_dir")
+    searching = by_recipe[search]
+    searching.add_argument("--kinds", nargs="+", choices=FAMILIES, default=list(FAMILIES))
+    searching.add_argument("--depths", nargs="+", type=int, default=experiments.SEARCH_DEPTHS)
+    searching.add_argument("--trees", nargs="+", type=int, default=experiments.TREES_PER_ROUND)
+    by_recipe[explain].add_argument("--min-correlation", type=float, default=0.8)
+    by_recipe[calibrate].add_argument("--level", type=float, default=ranges.LEVEL)
+    for command in by_recipe.values():
         command.add_argument("--recipe", choices=RECIPES, default=CLEANED.name)
         for name in SPLIT_DATES:
             command.add_argument("--" + name.replace("_", "-"), type=date.fromisoformat)
@@ -167,7 +254,8 @@ def build_parser() -> ArgumentParser:
     fitting.add_argument("--label-bounds", nargs=2, type=float, metavar=("LOW", "HIGH"))
     fitting.add_argument("--test-share", type=float, default=TEST_SHARE, help="kept for reports")
     add(predict, "run_folder", "table", "out_dir")
-    add(forecast, "history", "requests", "out_dir")
+    forecasting = add(forecast, "history", "requests", "out_dir")
+    forecasting.add_argument("--level", type=float, help="add ranges that hold this often")
     streaming = add(stream)
     streaming.add_argument("job", choices=STREAMS)
     streaming.add_argument("folder")
@@ -191,7 +279,13 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _sales(spark: SparkSession, args: Namespace) -> DataFrame:
-    return open_sales(spark, args.sales, date_formats=args.date_format)
+    return open_sales(spark, args.sales, date_formats=_date_formats(spark, args))
+
+
+def _date_formats(spark: SparkSession, args: Namespace) -> DateFormats:
+    if args.date_formats_from:
+        return DateVotes.from_report(read_any(spark, args.date_formats_from)).formats
+    return args.date_format
 
 
 def _recipe(args: Namespace) -> Recipe:

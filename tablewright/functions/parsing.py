@@ -8,6 +8,7 @@ ANSI mode, locale or time zone, nor on any other row.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
@@ -32,6 +33,22 @@ _BLANK_NUMBER = rf"^{_PAD}(?i:nan)?{_PAD}\z"
 _ISO_DATE = r"^(?!0000)\d{4}-\d\d-\d\d\z"
 _SLASH_DATE = r"^\d\d?/\d\d?/(?!0000)(?:\d\d){1,2}\z"
 
+_MONTH_NAMES = "jan feb mar apr may jun jul aug sep oct nov dec".split()
+_DATE_FIELDS = {
+    "day": r"0?[1-9]|[12]\d|3[01]",
+    "month": r"0?[1-9]|1[0-2]",
+    "month_name": f"(?i:{'|'.join(_MONTH_NAMES)})",
+    "year": r"(?!0000)\d{4}",
+    "short_or_long_year": r"(?!0000)(?:\d\d){1,2}",
+}
+# The date formats that go by a name: each one's separator, and its fields in order.
+DATE_FORMATS = {
+    "mdy": ("/", "month", "day", "short_or_long_year"),
+    "dmy": ("/", "day", "month", "short_or_long_year"),
+    "ymd": ("-", "year", "month", "day"),
+    "month_year": (" ", "month_name", "year"),
+}
+
 # The usual spelling of each form. It is never junk, which spares most text the full reading.
 _USUAL = {
     "number": r"^\d{1,9}+(?:\.\d)?\z",
@@ -66,9 +83,33 @@ def parse_area(text: Column, errors: str = "coerce") -> Column:
 
 
 def parse_date(text: Column, formats: Sequence[str] = ()) -> Column:
-    """A day written as ``yyyy-MM-dd`` or month/day/year, else in one of ``formats``."""
-    others = [F.try_to_date(trim_space(text), pattern) for pattern in formats]
-    return F.coalesce(_date(text), *others)
+    """A day in the first of ``formats`` that reads it, else as ``yyyy-MM-dd`` or month/day/year."""
+    return F.coalesce(*(read_date(text, each) for each in formats), _date(text))
+
+
+def read_date(text: Column, date_format: str) -> Column:
+    """A day in one of ``DATE_FORMATS``, or in a Spark pattern such as ``dd.MM.yyyy``.
+
+    A format without a day means the first of the month.
+    """
+    text = trim_space(text)
+    if date_format not in DATE_FORMATS:
+        day = F.try_to_date(text, date_format)
+        if re.search("(?<!y)yy(?!y)", date_format):
+            is_past = F.year(day) >= int(f"20{CENTURY_PIVOT}")
+            return F.when(is_past, F.add_months(day, -1200)).otherwise(day)
+        return day
+
+    separator, *order = DATE_FORMATS[date_format]
+    fields = {n: F.split_part(text, F.lit(separator), F.lit(i)) for i, n in enumerate(order, 1)}
+    if "month_name" in fields:
+        fields["month"] = F.array_position(F.lit(_MONTH_NAMES), F.lower(fields["month_name"]))
+    if "short_or_long_year" in fields:
+        fields["year"] = _with_century(fields["short_or_long_year"])
+    reordered = F.concat_ws("-", fields["year"], fields["month"], fields.get("day", F.lit("1")))
+    # Days and months are bounded here already, since a failing cast is slow.
+    shape = separator.join(f"(?:{_DATE_FIELDS[name]})" for name in order)
+    return F.when(text.rlike(rf"^{shape}\z"), reordered).try_cast("date")
 
 
 def parse_iso_date(text: Column) -> Column:
@@ -135,12 +176,16 @@ def _area(text: Column) -> Column:
     return finite_or_null(digits.try_cast("double") * unit)
 
 
+def _with_century(year: Column) -> Column:
+    century = F.when(F.length(year) == 4, "").when(year >= CENTURY_PIVOT, "19").otherwise("20")
+    return F.concat(century, year)
+
+
 def _date(text: Column) -> Column:
     text = trim_space(text)
-    year = F.substring_index(text, "/", -1)
-    century = F.when(F.length(year) == 4, "").when(year >= CENTURY_PIVOT, "19").otherwise("20")
+    year = _with_century(F.substring_index(text, "/", -1))
     month_day = F.replace(F.substring_index(text, "/", 2), F.lit("/"), F.lit("-"))
-    reordered = F.when(text.rlike(_SLASH_DATE), F.concat(century, year, F.lit("-"), month_day))
+    reordered = F.when(text.rlike(_SLASH_DATE), F.concat(year, F.lit("-"), month_day))
     return reordered.when(text.rlike(_ISO_DATE), text).try_cast("date")
 
 

@@ -6,7 +6,7 @@ from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -23,8 +23,9 @@ from tablewright.operators.columns import (
     to_long,
     with_column_once,
 )
+from tablewright.operators.joins import lookup
 from tablewright.operators.ranking import QUARTILES, summarize_values
-from tablewright.runtime import materialize_and_measure, small_table
+from tablewright.runtime import map_together, materialize_and_measure, small_table
 
 MAX_NULL_SHARE = 0.3
 
@@ -33,6 +34,7 @@ MAX_NULL_SHARE = 0.3
 _DISTINCT_SKETCH_BITS = 14
 _TRACKED_VALUES = 6000
 _SHORT_TEXT = 48
+_HEX_DIGITS = "0123456789abcdef"
 
 
 def is_sparse(n_null, n_rows, max_null_share: float = MAX_NULL_SHARE):
@@ -104,9 +106,9 @@ def missing_text_report(df: DataFrame) -> DataFrame:
     )
 
 
-def schema_report(df: DataFrame, before: NullCounts) -> DataFrame:
-    """Each column's place and type, with its nulls ``before`` a conversion and now."""
-    now = null_counts(df)
+def schema_report(df: DataFrame, before: NullCounts, now: NullCounts | None = None) -> DataFrame:
+    """Each column's place and type, with its nulls ``before`` a conversion and ``now``."""
+    now = now or null_counts(df)
     rows = [
         (name, number, data_type, before.n_null[name], now.n_null[name])
         for number, (name, data_type) in enumerate(df.dtypes, start=1)
@@ -133,34 +135,46 @@ def abridged(df: DataFrame, names: Sequence[str]) -> DataFrame:
     return convert_columns(df, names, abridge)
 
 
-def describe_text(df: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+def describe_text(df: DataFrame) -> DataFrame:
     """Per text column: its values, its distinct values and the most frequent one (ties low).
 
-    Values are counted in ``abridged`` form, which keeps free text out of the shuffle; pass that
-    table as ``keys`` if it is at hand. A column whose winner is long is read again, for the values
-    that start as the winner does.
+    Values are counted in ``abridged`` form, which keeps free text out of the shuffle. A column
+    whose winner is long is read again, for only those values that tie at the top count.
     """
-    names, value = text_columns(df), F.col("value")
-    top_value = F.min(F.struct(-F.col("count"), value))["value"]
+    names, value, fewer = text_columns(df), F.col("value"), -F.col("count")
+    start, digest = F.substring(value, 1, _SHORT_TEXT), F.substr(value, F.lit(_SHORT_TEXT + 1))
+    mirrored = F.when(digest != "", F.translate(digest, _HEX_DIGITS, _HEX_DIGITS[::-1]))
+    # The first and the last of the tied values with the least start.
+    first, last = F.min(F.struct(fewer, value)), F.min(F.struct(fewer, start, mirrored, value))
+    counts = to_long(abridged(df, names), names).dropna().groupBy("column_name", value).count()
+    profile = counts.groupBy("column_name").agg(
+        F.sum("count"), F.count("*"), first["value"], last["value"], F.max("count")
+    )
 
-    def value_counts(values: DataFrame) -> GroupedData:
-        return values.dropna().groupBy("column_name", value).count().groupBy("column_name")
+    def finished(row: Row) -> tuple:
+        name, n, n_unique, top, rival, top_count = row
+        if len(top) > _SHORT_TEXT:
+            top = _whole_top_value(df.select(column(name).alias("text")), top, rival, top_count)
+        return name, n, n_unique, top, top_count
 
-    profile = value_counts(to_long(abridged(df, names) if keys is None else keys, names)).agg(
-        F.sum("count"), F.count("*"), top_value, F.max("count")
-    )
-    rows = {row[0]: list(row) for row in profile.collect()}
-    starts = {name: row[3][:_SHORT_TEXT] for name, row in rows.items() if row[3][_SHORT_TEXT:]}
-    if starts:
-        alike = (F.when(column(n).startswith(start), column(n)) for n, start in starts.items())
-        rivals = to_long(df.select(*alike).toDF(*starts), list(starts))
-        for name, text in value_counts(rivals).agg(top_value).collect():
-            rows[name][3] = text
+    rows = {row[0]: row for row in map_together(df.sparkSession, finished, profile.collect())}
     schema = "column_name string, n long, n_unique long, top_value string, top_count long"
     complete = (rows.get(name, (name, 0, 0, None, None)) for name in names)
     return small_table(df.sparkSession, complete, schema)
 
 
+def _whole_top_value(texts: DataFrame, first: str, last: str, top_count: int) -> str:
+    """The least text that occurs ``top_count`` times and abridges to ``first`` up to ``last``."""
+    alike = texts.where(F.col("text").startswith(first[:_SHORT_TEXT]))
+    tied = alike.withColumn("digest", F.md5("text"))
+    if first == last:
+        return tied.where(F.col("digest") == first[_SHORT_TEXT:]).first().text
+    if top_count > 1:
+        keys = tied.groupBy("digest").count().where(F.col("count") == top_count)
+        tied = lookup(tied, keys, ["digest"], "left_semi")
+    return tied.agg(F.min("text")).first()[0]
+
+
 def sketch_text(df: DataFrame) -> DataFrame:
     """An approximate ``describe_text`` that shuffles fixed-size sketches instead of values."""
     names = text_columns(df)

@@ -31,10 +31,13 @@ from tablewright.plans.houses import (
     CLEANED,
     LOT_BOUNDS,
     MONEY,
+    TRACKING_COLUMNS,
+    DateFormats,
     Recipe,
     forms_of,
     load_sales,
     read_columns,
+    with_date_formats,
 )
 from tablewright.runtime import materialize, new_work_folder
 from tablewright.sources.stored import StoredTable, store_tables
@@ -85,7 +88,9 @@ class CleanedSales:
     dropped_columns: list[str]
 
 
-def clean_sales(sales: DataFrame, out_dir: str, strict: bool = False) -> CleanedSales:
+def clean_sales(
+    sales: DataFrame, out_dir: str, strict: bool = False, date_formats: DateFormats = ()
+) -> CleanedSales:
     """Drop sparse columns, parse amounts and the sale date, and remove lot outliers.
 
     Replaces ``sales``, ``lot_outliers``, ``lot_outlier_count`` and ``junk_values`` in ``out_dir``.
@@ -94,7 +99,8 @@ def clean_sales(sales: DataFrame, out_dir: str, strict: bool = False) -> Cleaned
     forms = forms_of([*MONEY, *AREAS, "sold_on"])
     needed = ["row_id", *forms, *DESCRIPTION]
     require_columns(sales, needed)
-    pruned = drop_sparse_columns(sales, keep=needed)
+    pruned = drop_sparse_columns(sales, keep=[*needed, *TRACKING_COLUMNS])
+    pruned = with_date_formats(pruned, date_formats)
     dropped = sorted(set(sales.columns) - set(pruned.columns))
 
     # One scan finds the few rows that are at fault in either way, and another writes the rest.
@@ -125,12 +131,15 @@ def clean_house_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.table.select("row_id", *MONEY, *AREAS, "sold_on", *DESCRIPTION, dropped)
 
 
-def store_split(sales: DataFrame, recipe: Recipe, out_dir: str) -> DataFrame:
+def store_split(
+    sales: DataFrame, recipe: Recipe, out_dir: str, date_formats: DateFormats = ()
+) -> DataFrame:
     """Replace a recipe's ``train`` and ``test`` tables, and return both as read back.
 
     The home's description stays as scraped, for the predictor to interpret.
     """
     require_columns(sales, recipe.needed_columns)
+    sales = with_date_formats(sales, date_formats)
     parsed = [name for name in recipe.features if name not in DESCRIPTION]
     as_stored = [name for name in recipe.features if name in DESCRIPTION]
     train, test = train_and_test(recipe.split(sales, parsed, as_stored))
@@ -155,15 +164,18 @@ def store_distinct_sales(sales: DataFrame, out_dir: str) -> DataFrame:
 
     Rows show the same sale if they agree in home and day. Rows that lack either must agree in
     every text column, and only for those does the sale's key carry the text. Winners are chosen
-    on the keys alone, so the wide rows are not sorted, nor shuffled while repeats are few.
+    on the keys alone, so the wide rows are not sorted, nor shuffled while repeats are few. The
+    ``TRACKING_COLUMNS`` of earlier jobs stay, but count neither as text nor as completeness.
     """
     require_columns(sales, ["row_id", "home_id", "sold_on"])
-    text = F.array(*map(column, text_columns(sales)))
+    sales, scraped = sales.drop("n_copies"), sales.drop(*TRACKING_COLUMNS)
+    text = F.array(*map(column, text_columns(scraped)))
     is_dated = F.isnotnull("home_id") & F.isnotnull("_day")
     keyed = sales.withColumn("_day", parse_date(F.col("sold_on")).cast("string")).withColumn(
         "_sale", F.to_json(F.when(is_dated, F.array("home_id", "_day")).otherwise(text))
     )
-    completeness = F.struct(sum(column(n).isNotNull().cast("int") for n in sales.columns), "row_id")
+    n_present = sum(column(name).isNotNull().cast("int") for name in scraped.columns)
+    completeness = F.struct(n_present, "row_id")
     repeated = (
         with_column_once(keyed, "_completeness", completeness)
         .groupBy("_sale")

@@ -7,6 +7,7 @@ the most units; rows with a null or with negative units are ignored.
 from __future__ import annotations
 
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.dates import day_literal
 from tablewright.functions.metrics import root_mean_square
 from tablewright.ml.demand import SERIES, fit_demand_model
+from tablewright.ml.demand_ranges import CalibratedDemandModel
 from tablewright.operators.columns import require_columns
 from tablewright.operators.filters import in_period
 from tablewright.operators.joins import lookup
@@ -23,7 +25,7 @@ from tablewright.plans.ingest import ingest_demand_files
 from tablewright.runtime import materialize_and_measure, new_work_folder, run_together
 from tablewright.sources import folders
 from tablewright.sources.stored import StoredTable, store_tables
-from tablewright.sources.tables import load_table
+from tablewright.sources.tables import format_of, load_table, read_any
 
 SERIES_DAY = [*SERIES, "sale_date"]
 SMOOTHING_STRENGTHS = [0.05, 0.1, 0.2, 0.4, 0.8]
@@ -137,13 +139,17 @@ def demand_seasonal_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_demand_forecast(
-    spark: SparkSession, history: DataFrame | str, requests: DataFrame | str, out_dir: str
+    spark: SparkSession,
+    history: DataFrame | str,
+    requests: DataFrame | str,
+    out_dir: str,
+    level: float | None = None,
 ) -> DataFrame:
     """Learn from history and forecast every request; returns the forecasts as read back.
 
     Each input is a table or a path to Parquet or CSV (``train.csv`` and ``test.csv``). The job
     replaces ``quarantine`` and ``forecasts`` in ``out_dir``, and saves the model in a new run
-    folder under ``models``.
+    folder under ``models``. With a ``level`` such as 0.9, forecasts get ranges that hold so often.
     """
     history = _open_demand(spark, history, "history", out_dir)
     requests = _open_demand(spark, requests, "requests", out_dir)
@@ -152,15 +158,17 @@ def run_demand_forecast(
     if "loaded_at" not in history.columns:
         history = history.withColumn("loaded_at", F.timestamp_seconds(F.lit(0)))
 
+    fit = fit_demand_model if level is None else partial(CalibratedDemandModel.fit, level=level)
     model, _ = run_together(
         spark,
-        lambda: fit_demand_model(counted_days(history)),
+        lambda: fit(counted_days(history)),
         lambda: StoredTable(spark, f"{out_dir}/quarantine").replace(ignored_loads(history)),
     )
     table = StoredTable(spark, f"{out_dir}/forecasts")
     if model is None:
-        unknown = {"known_series": F.lit(False), "forecast": F.lit(None).cast("double")}
-        return table.replace(requests.withColumns(unknown))
+        figures = ["forecast"] if level is None else ["forecast", "range_low", "range_high"]
+        unknown = dict.fromkeys(figures, F.lit(None).cast("double"))
+        return table.replace(requests.withColumns({"known_series": F.lit(False)} | unknown))
     forecasts, _ = run_together(
         spark,
         lambda: table.replace(model.forecast(requests).drop("series_mean")),
@@ -233,6 +241,6 @@ def _open_demand(
 ) -> DataFrame:
     if isinstance(source, DataFrame):
         return source
-    if source.endswith(".csv"):
+    if format_of(spark, source) == "csv":
         return ingest_demand_files(spark, source, f"{out_dir}/{part}_files")[part]
-    return spark.read.parquet(source)
+    return read_any(spark, source)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 
@@ -17,6 +17,7 @@ from tablewright.operators.columns import (
     text_columns,
     with_column_once,
 )
+from tablewright.operators.date_formats import with_iso_dates
 from tablewright.operators.filters import (
     SplitDates,
     drop_outliers,
@@ -35,6 +36,13 @@ TEXT_COLUMNS = (
     "garage_spaces school_score hoa_fee pool virtual_tour summary"
 ).split()
 
+# What jobs note about where a row came from. These describe no home, and are never pruned.
+ORIGIN_COLUMNS = ["source_name", "source_id", "record_no", "n_deliveries"]
+TRACKING_COLUMNS = [
+    *"row_id scrape_id scraped_at outcome n_copies n_changed".split(),
+    *ORIGIN_COLUMNS,
+]
+
 # The headers of CSV and Feather deliveries, and the columns they stand for.
 COLUMN_OF_HEADER = {
     "Id": "home_id",
@@ -56,6 +64,7 @@ HEADER_OF_COLUMN = {name: header for header, name in COLUMN_OF_HEADER.items()}
 
 MONEY = ["sold_price", "listed_price", "tax_assessed_value", "annual_tax_amount"]
 AREAS = ["livable_area", "lot_size"]
+DATES = ["sold_on", "listed_on", "last_sold_on"]
 BUILDING_NUMBERS = ["year_built", "bedrooms", "bathrooms"]
 AMOUNT_FEATURES = ["listed_price", "annual_tax_amount", *AREAS]
 NUMERIC_FEATURES = [*AMOUNT_FEATURES, *BUILDING_NUMBERS]
@@ -64,7 +73,7 @@ FORM_OF_COLUMN = {
     **dict.fromkeys([*MONEY, "last_sold_price"], "money"),
     **dict.fromkeys(AREAS, "area"),
     **dict.fromkeys([*BUILDING_NUMBERS, "garage_spaces", "school_score"], "number"),
-    **dict.fromkeys(["sold_on", "listed_on", "last_sold_on"], "date"),
+    **dict.fromkeys(DATES, "date"),
 }
 
 # Plausible labels (log10 dollars) and lots (square feet), and the two weeks of the launch.
@@ -73,6 +82,9 @@ LOT_BOUNDS = (10, 10_000)
 LAUNCH_START = date(2021, 2, 15)
 LAUNCH_END = date(2021, 3, 1)
 
+# Date formats by rank: one list for all date columns, or a list per column.
+DateFormats = Sequence[str] | Mapping[str, Sequence[str]]
+
 
 def load_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "house_sales")
@@ -82,6 +94,12 @@ def forms_of(names: Iterable[str]) -> dict[str, str]:
     return {name: FORM_OF_COLUMN[name] for name in names if name in FORM_OF_COLUMN}
 
 
+def with_date_formats(sales: DataFrame, formats: DateFormats) -> DataFrame:
+    """Have the dates read by the given formats, in order, before the usual ones are tried."""
+    per_column = formats if isinstance(formats, Mapping) else dict.fromkeys(DATES, formats)
+    return with_iso_dates(sales, per_column) if formats else sales
+
+
 def read_columns(sales: DataFrame, names: Sequence[str], errors: str = "coerce") -> DataFrame:
     """Select the named columns, with money, areas, numbers and dates parsed."""
     return parse_columns(select_columns(sales, names), forms_of(names), errors)
@@ -181,20 +199,24 @@ class Recipe:
     def stage_counts(self, sales: DataFrame) -> DataFrame:
         """Rows at each stage; ``train``, ``test``, ``undated`` and ``unused`` sum to ``priced``."""
         parsed = read_for_filtering(sales, *self.filter_columns)
+        counts = count_where(parsed, self.stages(parsed), "stage")
+        return counts.select(F.lit(self.name).alias("recipe"), "*")
+
+    def stages(self, parsed: DataFrame) -> dict[str, Column]:
+        """For each stage, whether a row whose ``filter_columns`` are parsed counts in it."""
         priced, day = self.accepts(parsed), F.col("sold_on")
         side = self.dates.split_name(day)
         stages = {"raw": F.lit(True)}
         if self.lot_bounds:
             stages["lot_outliers"] = self.has_odd_lot(parsed)
             stages["lot_kept"] = ~stages["lot_outliers"]
-        stages |= {
+        return stages | {
             "priced": priced,
             "train": priced & (side == "train"),
             "test": priced & (side == "test"),
             "undated": priced & day.isNull(),
             "unused": priced & day.isNotNull() & side.isNull(),
         }
-        return count_where(parsed, stages, "stage").select(F.lit(self.name).alias("recipe"), "*")
 
 
 BASELINE = Recipe(

@@ -16,20 +16,22 @@ from tablewright.ml.kinds import infer_kinds
 from tablewright.ml.predictor import Predictor
 from tablewright.ml.reports import feature_importance, leaderboard, treatment_report
 from tablewright.ml.training import NoTrainingRowsError, fit_predictor
-from tablewright.operators.columns import require_columns, text_columns, union_all
-from tablewright.operators.filters import count_outliers, is_train, train_and_test
-from tablewright.operators.profiling import abridged, describe_text
+from tablewright.operators.columns import require_columns, union_all
+from tablewright.operators.filters import is_train, train_and_test
+from tablewright.operators.profiling import describe_text
 from tablewright.operators.scoring import rmsle
 from tablewright.plans.houses import (
     BASELINE,
     CLEANED,
+    TRACKING_COLUMNS,
+    DateFormats,
     Recipe,
     forms_of,
     load_sales,
-    read_for_filtering,
+    with_date_formats,
 )
 from tablewright.plans.ingest import convert_archives, open_sales
-from tablewright.plans.profiles import pruned_schema
+from tablewright.plans.profiles import RecipeCounts
 from tablewright.runtime import (
     map_together,
     materialize,
@@ -108,7 +110,11 @@ class PriceRun:
 
 
 def run_price_job(
-    spark: SparkSession, source: DataFrame | str, out_dir: str, recipe: Recipe = CLEANED
+    spark: SparkSession,
+    source: DataFrame | str,
+    out_dir: str,
+    recipe: Recipe = CLEANED,
+    date_formats: DateFormats = (),
 ) -> PriceRun:
     """Prepare raw sales, fit a predictor, and report on it in a new run folder under ``out_dir``.
 
@@ -118,10 +124,17 @@ def run_price_job(
     ``lot_outlier_count``. Earlier runs, finished or stopped, are never touched.
     """
     sales = open_sales(spark, source) if isinstance(source, str) else source
-    train, test = train_and_test(prepare(sales, recipe))
+    sales = with_date_formats(sales, date_formats)
+    counts = RecipeCounts(sales, recipe)
+    train, test = train_and_test(prepare(counts.rows, recipe))
     folder = folders.new_run_folder(out_dir)
+
+    def write_data_reports() -> None:
+        for name, report in (counts.reports() | {"profile": describe_text(sales)}).items():
+            report.coalesce(1).write.parquet(f"{folder}/{name}")
+
     fit = partial(fit_price_predictor, train, recipe.kinds)
-    predictor, _ = run_together(spark, fit, partial(write_data_reports, sales, recipe, folder))
+    predictor, _ = run_together(spark, fit, write_data_reports)
     model_reports = {
         "leaderboard": partial(leaderboard, predictor, test),
         "importance": partial(feature_importance, predictor, test, "row_id"),
@@ -162,7 +175,7 @@ def run_wide_price_job(sales: DataFrame, out_dir: str) -> PriceRun:
     The new run folder gets the predictor, ``predictions``, ``score.json`` and ``treatments``.
     """
     spark, folder = sales.sparkSession, folders.new_run_folder(out_dir)
-    offered = [name for name in sales.columns if name not in ("row_id", "home_id", "sold_price")]
+    offered = sales.drop(*TRACKING_COLUMNS, "home_id", "sold_price").columns
     recipe = replace(CLEANED.with_dates(train_start=date.min), name="wide", features=tuple(offered))
     train, test = train_and_test(prepare(sales, recipe))
     # The prepared rows are parsed already, but the saved predictor will be given raw text.
@@ -238,13 +251,19 @@ def train_and_save(
 
 
 def score_listings(listings: DataFrame, run_folder: str, out_dir: str) -> DataFrame:
-    """Price raw listings with a saved predictor, replacing ``prices`` in ``out_dir``."""
+    """Price raw listings with a saved predictor, replacing ``prices`` in ``out_dir``.
+
+    A calibrated predictor adds each price's range, as ``price_low`` and ``price_high``.
+    """
     spark = listings.sparkSession
     predictor = Predictor.load(spark, run_folder)
     offset = folders.read_json(spark, f"{run_folder}/recipe.json")["label_offset"]
     require_columns(listings, ["listing_id", *predictor.features])
-    price = undo_log_label(F.col("prediction"), offset).alias("price")
-    prices = predictor.predict(listings).select("listing_id", "prediction", price)
+    scored, logs = predictor.predict(listings), {"price": F.col("prediction")}
+    if predictor.calibration:
+        logs["price_low"], logs["price_high"] = predictor.calibration.bounds(F.col("prediction"))
+    dollars = (undo_log_label(value, offset).alias(name) for name, value in logs.items())
+    prices = scored.select("listing_id", "prediction", *dollars)
     return StoredTable(spark, f"{out_dir}/prices").replace(prices)
 
 
@@ -261,21 +280,6 @@ def score_listings_with_saved_predictor(spark: SparkSession, data_dir: str) -> D
     return prices.join(before.select("listing_id", "prediction_before_save"), "listing_id")
 
 
-def write_data_reports(sales: DataFrame, recipe: Recipe, folder: str) -> None:
-    """Write the reports that need no model, from one scan that keeps no free text."""
-    parsed = list(forms_of(text_columns(sales)))
-    digest = materialize(abridged(sales, [n for n in text_columns(sales) if n not in parsed]))
-    reports = {
-        "profile": partial(describe_text, sales, abridged(digest, parsed)),
-        "stage_counts": partial(recipe.stage_counts, digest),
-    }
-    if recipe.lot_bounds:
-        lots = read_for_filtering(digest, "lot_size")
-        reports["pruned_schema"] = partial(pruned_schema, digest, keep=recipe.needed_columns)
-        reports["lot_outlier_count"] = partial(count_outliers, lots, "lot_size", *recipe.lot_bounds)
-    run_together(sales.sparkSession, *_writers(reports, folder))
-
-
 def _writers(reports: Mapping[str, Report], folder: str) -> list[Callable[[], None]]:
     return [partial(_write_report, build, f"{folder}/{name}") for name, build in reports.items()]
 

@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow import feather
 
+from tablewright.cli import main
 from tablewright.plans.houses import TEXT_COLUMNS
 from tablewright.plans.houses_sql import WITH_SALES
 
@@ -67,6 +68,11 @@ def feathered(columns, **options):
     return content.getvalue()
 
 
+def run(*arguments):
+    """Run a command of the command line, and give its exit code."""
+    return main(list(map(str, arguments)))
+
+
 def selected_queries(request):
     """The ``query`` parameters of this module's tests that the current run includes."""
     tests = [test for test in request.session.items if test.module is request.module]

@@ -11,14 +11,13 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tablewright import runtime
-from tablewright.cli import main
 from tablewright.ml.predictor import Predictor
 from tablewright.plans import cleaning, demand, experiments, ingest, price_runs
 from tablewright.plans.cleaning_sql import MERGED_SALES
 from tablewright.plans.houses import BASELINE, CLEANED, HEADER_OF_COLUMN, load_sales
 from tablewright.sources.stored import read_stored
 from tablewright.sources.tables import load_table
-from tests.support import assert_same_table, feathered, root_mean_square, rows, run_sql, zipped
+from tests.support import assert_same_table, feathered, root_mean_square, rows, run, run_sql, zipped
 
 
 @pytest.fixture
@@ -31,10 +30,6 @@ def sales_path(odd_dir):
     return f"{odd_dir}/house_sales.parquet"
 
 
-def run(*arguments):
-    return main(list(map(str, arguments)))
-
-
 def files_in(folder):
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
 

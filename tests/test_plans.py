@@ -99,6 +99,29 @@ def test_long_values_are_counted_abridged_and_reported_whole(spark):
     assert rows(profiling.describe_text(df)) == [("text", 9, 6, start + "b", 2)]
 
 
+@pytest.mark.parametrize(("ends", "top"), [("dcba", ("a", 1)), ("addc", ("d", 2))])
+def test_a_long_top_value_is_found_with_or_without_ties(spark, ends, top):
+    df = spark.createDataFrame([("x" * 300 + end,) for end in ends], "text string")
+    assert profiling.describe_text(df).first()[3:] == ("x" * 300 + top[0], top[1])
+
+
+def test_a_price_run_stores_no_wide_copy_and_counts_as_the_profiles_do(
+    spark, odd_dir, tmp_path, monkeypatch
+):
+    sales, stored = load_sales(spark, odd_dir), []
+    checkpoint = type(sales).checkpoint
+    monkeypatch.setattr(type(sales), "checkpoint", lambda df: stored.append(df) or checkpoint(df))
+    folder = price_runs.run_price_job(spark, sales, str(tmp_path)).folder
+    assert stored and not any({"summary", "city"} & set(df.columns) for df in stored)
+    expected = {
+        "stage_counts": CLEANED.stage_counts(sales),
+        "pruned_schema": profiles.pruned_schema(sales, CLEANED.needed_columns),
+        "profile": profiling.describe_text(sales),
+    }
+    for name, report in expected.items():
+        assert rows(spark.read.parquet(f"{folder}/{name}")) == rows(report)
+
+
 def test_chained_shuffle_lookups_run_each_join_once(spark):
     base = spark.range(2000).select(*((F.col("id") % n).alias(f"k{n}") for n in (2, 3, 5)))
     joined, reads = counting(base)

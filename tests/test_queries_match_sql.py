@@ -6,6 +6,8 @@ from tablewright.operators.joins import BROADCAST_BYTES_SETTING
 from tablewright.plans import (
     cleaning,
     cleaning_sql,
+    conventions,
+    conventions_sql,
     demand,
     demand_sql,
     estimates,
@@ -27,6 +29,8 @@ from tests.support import assert_same_table, run_queries, run_sql, selected_quer
 SQL_OF_QUERY = {
     ingest.export_sales_to_feather: ingest_sql.EXPORTED_SALES,
     ingest.load_demand_csv: ingest_sql.DEMAND_LINES,
+    conventions.infer_date_formats: conventions_sql.DATES_BY_RANKED_FORMAT,
+    conventions.unify_category_spellings: conventions_sql.UNIFIED_CATEGORIES,
     profiles.describe_text_columns: profiles_sql.TEXT_PROFILE,
     profiles.describe_numeric_columns: profiles_sql.NUMERIC_PROFILE,
     profiles.sparse_column_report: profiles_sql.SPARSE_COLUMNS,
