@@ -10,10 +10,10 @@ from __future__ import annotations
 import html
 import re
 import unicodedata
+from array import array
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-from operator import itemgetter
+from dataclasses import dataclass, field
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -59,6 +59,8 @@ _DIGITS["oh"] = "0"
 _ORDINARY_WORDS = {"oh", "un", "uno"}
 _REPEATS = {"double": 2, "triple": 3}
 _COMMON_ENDINGS = "com org net edu gov info io de fr es uk".split()
+# Further top-level domains of more than two letters that mail is often sent to.
+_LONGER_ENDINGS = "app biz dev email example int mil name online pro site tech test xyz".split()
 
 
 def _homoglyphs() -> dict[str, str]:
@@ -74,8 +76,11 @@ def _homoglyphs() -> dict[str, str]:
 
 
 _HOMOGLYPHS = _homoglyphs()
+_PLAIN_FORMS = str.maketrans(_HOMOGLYPHS)
 _GAP = r"[ \t\r\n]{1,4}"
 _DIGIT_NAME = f"(?:(?:{'|'.join(_REPEATS)})[ -])?(?:{'|'.join(_DIGITS)})"
+# A spelled digit with none of these beside it is just a word.
+_NUMBER_PART = rf"(?:[0-9]|\b(?:{_DIGIT_NAME}|dash|dot|punkt|point|punto)\b)"
 _MARKED = r" ?[\[({{<] ?(?:{0}) ?[\])}}>] ?| [-_*](?:{0})[-_*] "
 _MARKED_AT = _MARKED.format("at|arroba|arobase|@") + "|_at_| arroba | arobase "
 _MARKED_DOT = _MARKED.format(r"dot|punkt|point|punto|\.")
@@ -102,6 +107,9 @@ _NUMBER_BREAK = (
     r" (?=[0-9(])(?:(?<=[0-9]\. )|(?<=(?<![0-9][ -]?)[3-6][0-9]{3}(?:[ -]?[0-9]{4}){3} )"
     r"|(?<=[0-9] )(?=[0-9]{16}))"
 )
+# Ordinary prose can look like this too: "5 @ 3.50", or "me @ home.Later".
+_BARELY_DISGUISED = re.compile(r"(?i)(?:@| at) [a-z0-9.-]++\Z")
+_PLAIN_TRACES = r"@|[0-9](?:\.[0-9]+){3}|(?:[0-9][ -]?){16}|\+[0-9]"
 # Every identifier, however written, holds one of these; other texts are not read in Python.
 _TRACES = (
     rf"(?i)[0-9@{''.join(c for c in _HOMOGLYPHS if not c.casefold().isascii())}]"
@@ -111,32 +119,49 @@ _TRACES = (
 )
 
 
+@dataclass(frozen=True)
+class OffsetMap:
+    """Per edit of a transducer, its start and end in the output and in the input."""
+
+    columns: list[array] = field(default_factory=lambda: [array("q") for _ in range(4)])
+
+    def add(self, *edit: int) -> None:
+        for values, position in zip(self.columns, edit):
+            values.append(position)
+
+    def source_of(self, position: int) -> tuple[int, int]:
+        """The span of the input that made one character of the output."""
+        last = bisect_right(self.columns[0], position) - 1
+        _, new_end, old_start, old_end = (each[last] if last >= 0 else 0 for each in self.columns)
+        if position < new_end:
+            return old_start, old_end
+        return position - new_end + old_end, position - new_end + old_end + 1
+
+
 @dataclass(frozen=True)
 class Transducer:
-    """Rewrites each match of a pattern, and remembers where the new characters came from."""
+    """Rewrites each match of a pattern, and remembers where the new characters came from.
+
+    Only a text in which Arrow finds the ``trigger``, a far cheaper search, is given to it.
+    """
 
     pattern: regex.Pattern
     rewrite: Callable[[str], str]
+    trigger: str
 
-    def apply(self, text: str) -> tuple[str, list[tuple[int, int, int, int]]]:
-        """The new text, and per edit its start and end there and its start and end in ``text``."""
-        parts, edits, copied, shift = [], [], 0, 0
-        for match in self.pattern.finditer(text):
-            new, (start, end) = self.rewrite(match[0]), match.span()
-            if new != match[0]:
-                parts += text[copied:start], new
-                edits.append((start + shift, start + shift + len(new), start, end))
-                copied, shift = end, shift + len(new) - (end - start)
-        return "".join([*parts, text[copied:]]), edits
+    def apply(self, text: str) -> tuple[str, OffsetMap]:
+        """The new text and its offsets. An edit that keeps the length needs no entry."""
+        offsets, shift = OffsetMap(), 0
 
+        def rewritten(match: regex.Match) -> str:
+            nonlocal shift
+            new, (start, end) = self.rewrite(match[0]), match.span()
+            if len(new) != end - start:
+                offsets.add(start + shift, start + shift + len(new), start, end)
+                shift += len(new) - (end - start)
+            return new
 
-def _source_of(position: int, edits: list[tuple[int, int, int, int]]) -> tuple[int, int]:
-    """The span of a transducer's input that made one character of its output."""
-    n_before = bisect_right(edits, position, key=itemgetter(0))
-    _, new_end, old_start, old_end = edits[n_before - 1] if n_before else (0, 0, 0, 0)
-    if position < new_end:
-        return old_start, old_end
-    return position - new_end + old_end, position - new_end + old_end + 1
+        return self.pattern.sub(rewritten, text), offsets
 
 
 def _as_digits(names: str) -> str:
@@ -147,29 +172,48 @@ def _as_digits(names: str) -> str:
     return "".join(_DIGITS.get(word, "") * n for word, n in zip(words, repeats))
 
 
-def _rule(pattern: str, rewrite: str | Callable[[str], str]) -> Transducer:
+def _rule(pattern: str, rewrite: str | Callable[[str], str], trigger: str = "") -> Transducer:
     function = rewrite if callable(rewrite) else lambda _: rewrite
-    return Transducer(regex.compile(pattern), function)
+    return Transducer(regex.compile(pattern), function, trigger or pattern)
 
 
 TRANSDUCERS = (
     _rule(r"&(?:#[0-9]{2,5}|#[xX][0-9a-fA-F]{2,4}|commat|period);", html.unescape),
     _rule(r"%(?:40|2[bBeE])", unquote),
-    _rule(r"[^\x00-\x9f\xc0-\xff]", lambda char: _HOMOGLYPHS.get(char, char)),
-    _rule(rf"(?i){_SPACED_ADDRESS}", lambda spaced: spaced.replace(" ", "")),
-    _rule(r"\b[OoIl]*+[0-9][0-9OoIl]*+\b", lambda number: number.translate(_LETTERS_FOR_DIGITS)),
-    _rule(rf"(?i)\b{_DIGIT_NAME}(?:(?:,?{_GAP}|-){_DIGIT_NAME}\b)*+\b", _as_digits),
-    _rule(r"(?i)\bplus ?(?=[0-9])", "+"),
-    _rule(r"(?i)(?<=[0-9]) dash (?=[0-9])", "-"),
-    _rule(rf"(?i)(?<=[a-z0-9])(?:{_AT})(?=[a-z0-9])", "@"),
-    _rule(rf"(?i)(?<=[a-z0-9])(?:{_DOT})(?=[a-z0-9])", "."),
-    _rule(rf"(?i)(?<=[0-9]){_LOOSE_DOT}(?=[0-9])", "."),
+    _rule(f"[{_INVISIBLE}]+", ""),
+    _rule(
+        r"(?s)[^\x00-\x9f\xc0-\xff].{0,4095}",
+        lambda stretch: stretch.translate(_PLAIN_FORMS),
+        f"[{''.join(_HOMOGLYPHS)}]",
+    ),
+    _rule(rf"(?i){_SPACED_ADDRESS}", lambda spaced: spaced.replace(" ", ""), " @ . . ."),
+    _rule(
+        r"\b[OoIl]*+[0-9][0-9OoIl]*+\b",
+        lambda number: number.translate(_LETTERS_FOR_DIGITS),
+        "[0-9][OoIl]|[OoIl][0-9]",
+    ),
+    _rule(
+        rf"(?i)\b(?={_DIGIT_NAME}\b)(?:(?<={_NUMBER_PART}\W+)|(?={_DIGIT_NAME}\W+{_NUMBER_PART}))"
+        rf"{_DIGIT_NAME}(?:(?:,?{_GAP}|-){_DIGIT_NAME}\b)*+\b",
+        _as_digits,
+        rf"(?i)\b{_DIGIT_NAME}\W+{_NUMBER_PART}|{_NUMBER_PART}\W+{_DIGIT_NAME}\b",
+    ),
+    _rule(r"(?i)\bplus ?(?=[0-9])", "+", "(?i)plus ?[0-9]"),
+    _rule(r"(?i)(?<=[0-9]) dash (?=[0-9])", "-", "(?i)[0-9] dash [0-9]"),
+    _rule(
+        rf"(?i)(?<=[a-z0-9])(?:{_AT})(?=[a-z0-9])",
+        "@",
+        rf"(?i){_MARKED_AT}|@ |\sat\s+[a-z0-9-]+(?:\.[a-z0-9-]|{_DOT}|{_LOOSE_DOT})",
+    ),
+    _rule(rf"(?i)(?<=[a-z0-9])(?:{_DOT})(?=[a-z0-9])", ".", f"(?i){_DOT}"),
+    _rule(rf"(?i)(?<=[0-9]){_LOOSE_DOT}(?=[0-9])", ".", f"(?i)[0-9]{_LOOSE_DOT}[0-9]"),
     _rule(
         rf"(?i){_LOOSE_DOT}(?<=@(?:{_LABEL}{_LOOSE_DOT}){{1,4}})"
         rf"(?=(?:{_LABEL}{_LOOSE_DOT}){{0,3}}{_ENDING})",
         ".",
+        f"(?i)@[a-z0-9-]+{_LOOSE_DOT}",
     ),
-    _rule(_NUMBER_BREAK, "\n"),
+    _rule(_NUMBER_BREAK, "\n", r"(?:[0-9]\.|[0-9]{4}) [0-9(]|[0-9] [0-9]{16}"),
 )
 
 
@@ -178,11 +222,12 @@ def pii_spans(text: Column | str) -> Column:
 
     Positions count code points of the text as given, and ``end`` is exclusive. ``disguised``
     spans are those that only normalising reveals; they never displace a plain one. A null or
-    empty text has no spans, and time is linear in the length of a text.
+    empty text has no spans, and time and memory are linear in the length of a text. Repeated rows
+    get equal spans, and an empty table gets none.
     """
 
     def find(texts: pa.Array) -> list[list[tuple]]:
-        return [[] if text is None else _find_spans(text) for text in _suspects(texts)]
+        return _find_spans(_suspects(texts))
 
     returns = "array<struct<kind string, start long, end long, disguised boolean>>"
     return map_texts(text, find, returns)
@@ -192,11 +237,12 @@ def redact(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Replace each identifier by its kind, as in ``[EMAIL]``; overlapping ones share one mark.
 
     All rows stay, repeated or not, and so do their other columns. A text without identifiers,
-    null or empty included, is unchanged.
+    null or empty included, is unchanged, and an empty table stays empty.
     """
 
     def mask(texts: pa.Array) -> list[str | None]:
-        return [text and _masked(text) for text in _suspects(texts)]
+        suspects = _suspects(texts)
+        return list(map(_masked, suspects, _find_spans(suspects)))
 
     masked = unused_name("_masked", docs)
     marked = docs.withColumn(masked, map_texts(text_col, mask, "string"))
@@ -209,27 +255,53 @@ def _suspects(texts: pa.Array) -> list[str | None]:
     return [texts[n].as_py() if is_suspect else None for n, is_suspect in enumerate(has_trace)]
 
 
-def _masked(text: str) -> str | None:
+def _masked(text: str | None, spans: list[tuple]) -> str | None:
     parts, copied = [], 0
-    for kind, start, end, _ in sorted(_find_spans(text), key=lambda span: (span[1], -span[2])):
+    for kind, start, end, _ in sorted(spans, key=lambda span: (span[1], -span[2])):
         if start >= copied:
             parts += text[copied:start], f"[{kind.upper()}]"
         copied = max(copied, end)
     return "".join([*parts, text[copied:]]) if parts else None
 
 
-def _find_spans(text: str) -> list[tuple[str, int, int, bool]]:
-    is_disguised = dict.fromkeys(_identifiers(text), False)
-    history = []
+def _find_spans(written: list[str | None]) -> list[list[tuple[str, int, int, bool]]]:
+    """The spans of each text. Every step reads in Python only the texts that hold its trigger."""
+    texts, searched = list(written), pa.array(written, pa.large_string())
+    is_disguised, histories = [{} for _ in texts], [[] for _ in texts]
+    for n in _holding(searched, _PLAIN_TRACES):
+        is_disguised[n] = dict.fromkeys(_identifiers(texts[n]), False)
     for transducer in TRANSDUCERS:
-        text, edits = transducer.apply(text)
-        history.append(edits)
-    for kind, start, end in _identifiers(text) if any(history) else ():
-        for edits in reversed(history):
-            start, end = _source_of(start, edits)[0], _source_of(end - 1, edits)[1]
-        is_disguised.setdefault((kind, start, end), True)
-    in_order = sorted(is_disguised, key=lambda span: (KINDS.index(span[0]), span))
-    return [(*span, is_disguised[span]) for span in in_order]
+        if triggered := _holding(searched, transducer.trigger):
+            for n in triggered:
+                texts[n], offsets = transducer.apply(texts[n])
+                histories[n].append(offsets)
+            searched = pa.array(texts, pa.large_string())
+
+    for n in _holding(searched, _PLAIN_TRACES):
+        for kind, start, end in _identifiers(texts[n]) if texts[n] != written[n] else ():
+            found = texts[n][start:end]
+            for offsets in reversed(histories[n]):
+                start, end = offsets.source_of(start)[0], offsets.source_of(end - 1)[1]
+            if kind != "email" or _has_plausible_ending(found, written[n][start:end]):
+                is_disguised[n].setdefault((kind, start, end), True)
+    return [
+        [(*span, spans[span]) for span in sorted(spans, key=lambda s: (KINDS.index(s[0]), s))]
+        for spans in is_disguised
+    ]
+
+
+def _holding(texts: pa.Array, pattern: str) -> list[int]:
+    return pc.indices_nonzero(pc.match_substring_regex(texts, pattern)).to_pylist()
+
+
+def _has_plausible_ending(address: str, written: str) -> bool:
+    """A disguised address needs an ending of letters, and a barely disguised one a known one."""
+    labels = address.partition("@")[2].split(".")[1:]
+    endings = [label for label in labels if len(label) > 1 and label.isalpha()]
+    if not _BARELY_DISGUISED.search(written):
+        return bool(endings)
+    known = _COMMON_ENDINGS + _LONGER_ENDINGS
+    return any(not each.istitle() if len(each) == 2 else each.lower() in known for each in endings)
 
 
 def _identifiers(text: str) -> Iterator[tuple[str, int, int]]:

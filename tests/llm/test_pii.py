@@ -3,6 +3,8 @@
 import hashlib
 import random
 import re
+import tracemalloc
+from operator import ne
 
 import pyarrow as pa
 import pytest
@@ -24,6 +26,8 @@ DISGUISED = [
     ("email", "jo at example dot com"),
     ("email", "jo.doe at example.com"),
     ("email", "jo AT example.com"),
+    ("email", "jo @ example.nl"),
+    ("email", "jo [at] example.museum"),
     ("email", "jo_at_example_dot_com"),
     ("email", "jо@ехample.cоm"),
     ("email", "ｊｏ＠ｅｘａｍｐｌｅ．ｃｏｍ"),
@@ -58,6 +62,8 @@ INNOCENT = [
     "Look at the dot com years, at this point in time.",
     "At one point net income fell. Oh, oh: at some point de facto rules double.",
     "Follow @jo.doe, or buy 5l of oil at 20%40 off; a b c . d e f",
+    "The price is 5 @ 3.50 each, or 12 AT 2.99. Meet me @ home.Later we go.",
+    "Doors open @ 7.30pm; v2.0 at build.time fails, and so does node @ 18.x now.",
     "The years 1996 2000 2004 2008 2012 were leap years.",
     "One or two of the nine came at six. Three left.",
     "Привет, мир: version 1.2.3.400, order 4111 1111 1111 1112, score +1 to 2.",
@@ -139,15 +145,34 @@ def test_digits_next_to_an_identifier_do_not_hide_it(spark):
     assert [row.text for row in masked.collect()] == list(cases.values())
 
 
-def test_the_prefilter_hides_no_identifier():
+def test_neither_the_prefilter_nor_a_trigger_hides_an_identifier(monkeypatch):
     draw = random.Random(1)
     parts = [
-        *"jo|x.y|ex|com|de|é|а|one|two |oh |double |fünf |plus |, |-|.| |\n| . |&period;".split("|"),
+        *"jo|x.y|ex|com|de|é|а|one|two |oh |double |fünf |plus |, |-|.| |\n| . ".split("|"),
         *" at | AT |[at]| -at- | arroba |&commat;| dot |(dot)| *dot* | punto | dash ".split("|"),
+        "&period;",
     ]
-    texts = ["".join(draw.choices(parts, k=draw.randint(3, 12))) for _ in range(30_000)]
-    skipped = [text for text, kept in zip(texts, pii._suspects(pa.array(texts))) if kept is None]
-    assert skipped and not list(filter(pii._find_spans, skipped))
+    numeric = "1|0.|l|O| |+|4111 1111 |1111 |one |one, |[.]| point |@| @ |%40|\u200b|４".split("|")
+    texts = [
+        "".join(draw.choices(some, k=draw.randint(3, 12)))
+        for some in (parts, numeric, parts + numeric)
+        for _ in range(30_000)
+    ]
+    suspects = pii._suspects(pa.array(texts))
+    found = pii._find_spans(suspects)
+    monkeypatch.setattr(pii, "_holding", lambda searched, _: range(len(searched)))
+    missed = [text for text, *both in zip(texts, found, pii._find_spans(texts)) if ne(*both)]
+    assert None in suspects and not missed
+
+
+def test_a_long_text_in_another_script_takes_a_small_multiple_of_its_size():
+    text = "Привет, дорогой сосед. " * 100_000 + "jо@ехample.cоm"
+    tracemalloc.start()
+    found = pii._find_spans([text])
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found == [[("email", len(text) - 14, len(text), True)]]
+    assert peak < 6 * len(text.encode())
 
 
 def test_long_runs_take_linear_time(spark):
