@@ -1,39 +1,39 @@
 """Find documents that contain a benchmark item, verbatim or with some words changed.
 
-If an item occurs with at most ``k`` edits, one of any ``k + 1`` pieces of it occurs unchanged.
-Exact hits of those pieces therefore mark every place worth checking, and Myers' bit-parallel
-algorithm (J. ACM 46(3), 1999) computes the true distance there. The unit is the word: case,
-punctuation and spacing do not count, and each Chinese or Japanese character is a word.
+Items are cut into pigeonhole pieces, and exact hits of those are verified by Myers' edit distance,
+as ``pieces`` describes. A small benchmark is broadcast. A large one stays on the cluster, and
+meets the documents by a join on the hashes of its pieces.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from functools import reduce
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
+from tablewright.llm.pieces import LONGEST_PIECE, PieceIndex, normal_words
 from tablewright.llm.words import (
-    WORDS_ONLY,
-    Words,
     buckets_of,
     map_texts,
-    offsets_of,
     readable,
+    slices,
+    text_key,
     window_hashes,
+    window_starts,
 )
 from tablewright.operators.columns import unused_name
-from tablewright.operators.joins import lookup, measured
-from tablewright.runtime import materialize
+from tablewright.operators.joins import Measured, lookup, measured
+
+MIN_ITEM_WORDS = 8
 
 _MATCHES = "array<struct<item_id long, distance long, item_words long, end_word long>>"
-_FILTER_BITS = 22
+# A large benchmark's pieces are flagged in this many bits, 8 MB, whatever their number.
+_FLAG_BITS = 26
 
 
 def find_contamination(
@@ -45,34 +45,35 @@ def find_contamination(
     deleted or replaced to get some passage of the whole text. A match has the ``item_id``, that
     least ``distance``, the ``item_words`` and the first ``end_word`` (exclusive) that reaches it.
 
-    Null and wordless texts and items match nothing. Repeated rows get equal matches, a repeated
-    item is reported once, ids may be null, and an input column ``matches`` is replaced. The items
-    are broadcast in blocks of about ``block_bytes``, and the documents are read once per block.
+    Null and wordless texts and items match nothing, and a text of any length is searched whole.
+    Repeated rows get equal matches, a repeated item is reported once, ids may be null, an empty
+    table stays empty, and an input column ``matches`` is replaced. No task holds more than about
+    ``block_bytes`` of items.
     """
     if not 0 <= error_percent < 100:
         raise ValueError("error_percent must be from 0 to 99")
     columns = F.col("item_id").cast("long").alias("item_id"), readable("text").alias("text")
     items = measured(benchmark.select(*columns).distinct())
-    n_blocks = -(-items.n_bytes // block_bytes)
-    if n_blocks <= 1:
-        return docs.withColumn("matches", _matches(_share(items.rows, error_percent)))
+    if items.n_bytes <= block_bytes:
+        return docs.withColumn("matches", _by_broadcast(items.rows, error_percent))
 
     key, found = unused_name("_digest", docs), unused_name("_found", docs)
-    keyed = docs.withColumn(key, F.unhex(F.sha2(readable("text"), 256)))
-    parts = []
-    for block in range(n_blocks):
-        is_in_block = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block
-        index = _share(items.rows.where(is_in_block), error_percent)
-        parts.append(materialize(keyed.select(key, F.explode(_matches(index)).alias("match"))))
-        index.unpersist()
-    by_text = reduce(DataFrame.union, parts).groupBy(key)
-    joined = lookup(keyed, by_text.agg(F.sort_array(F.collect_set("match")).alias(found)), [key])
+    texts = docs.select(text_key("text").alias("key"), readable("text").alias("text"))
+    by_text = _by_join(texts, items.rows, error_percent, block_bytes).toDF(key, found)
+    joined = lookup(docs.withColumn(key, text_key("text")), by_text, [key])
     matches = F.coalesce(found, F.array().cast(_MATCHES))
     return joined.withColumn("matches", matches).drop(key, found)
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """The rows in which ``find_contamination`` finds nothing, with their columns unchanged."""
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, min_words: int = MIN_ITEM_WORDS, **options
+) -> DataFrame:
+    """The rows in which ``find_contamination`` finds nothing, with their columns unchanged.
+
+    An item of fewer than ``min_words`` words, such as the answer "A", turns up by chance and so
+    removes nothing. ``short_items`` lists those.
+    """
+    benchmark = benchmark.where(_n_words() >= min_words)
     parked = unused_name("_matches", docs)
     clashing = [name for name in docs.columns if name.lower() == "matches"]
     checked = find_contamination(docs.withColumnRenamed("matches", parked), benchmark, **options)
@@ -80,129 +81,75 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataF
     return clean.withColumnsRenamed({parked: name for name in clashing})
 
 
-def best_occurrence(pattern: Sequence[int], text: Sequence[int]) -> tuple[int, int]:
-    """The least edit distance from ``pattern`` to a stretch of ``text``, and its first end."""
-    places: dict[int, int] = {}
-    for position, symbol in enumerate(pattern):
-        places[symbol] = places.get(symbol, 0) | 1 << position
-    last_row = 1 << len(pattern) - 1
-    all_rows = 2 * last_row - 1
-    # Bit i says whether row i of the current column is one above, or one below, the row before.
-    rises, falls = all_rows, 0
-    distance = len(pattern)
-    best = distance, 0
-    for end, symbol in enumerate(text, start=1):
-        equal = places.get(symbol, 0)
-        level = ((equal & rises) + rises) ^ rises | equal | falls
-        gains, losses = falls | ~(level | rises), rises & level
-        distance += bool(gains & last_row) - bool(losses & last_row)
-        if distance < best[0]:
-            best = distance, end
-        falls = gains << 1 & level & all_rows
-        rises = (losses << 1 | ~(gains << 1 | level)) & all_rows
-    return best
-
-
-def _share(items: DataFrame, error_percent: int) -> Broadcast:
-    """Broadcast the index of one block as plain arrays, which need no class to unpickle."""
-    index = _PieceIndex.of(items.toArrow(), error_percent)
-    return items.sparkSession.sparkContext.broadcast(vars(index))
-
-
-def _matches(index: Broadcast) -> Column:
-    found = map_texts("text", lambda texts: _PieceIndex(**index.value).search(texts), _MATCHES)
+def short_items(benchmark: DataFrame, min_words: int = MIN_ITEM_WORDS) -> DataFrame:
+    """The items that are too short to identify a document, and that nothing protects."""
+    return benchmark.where(_n_words() < min_words)
+
+
+def _n_words() -> Column:
+    return map_texts("text", lambda texts: normal_words(texts).counts, "long")
+
+
+def _by_broadcast(items: DataFrame, error_percent: int) -> Column:
+    index = PieceIndex.of(*(c.combine_chunks() for c in items.toArrow().columns), error_percent)
+    # Plain arrays need no class to unpickle.
+    shared = items.sparkSession.sparkContext.broadcast(vars(index))
+    found = map_texts("text", lambda texts: PieceIndex(**shared.value).search(texts), _MATCHES)
     return F.sort_array(found)
 
 
-def _normal_words(texts: pa.Array) -> Words:
-    texts = pc.utf8_lower(texts)
-    texts = pc.replace_substring_regex(texts, r"[^\x00-\x7f\pL\pM\pN]", " ")
-    texts = pc.replace_substring_regex(texts, r"[\p{Han}\p{Hiragana}\p{Katakana}]", r" \0 ")
-    return Words.of(texts, WORDS_ONLY)
-
-
-@dataclass(frozen=True)
-class _PieceIndex:
-    """Items as word hashes, and their pieces sorted by ``hash``."""
-
-    item_ids: list[int | None]
-    words: np.ndarray
-    bounds: np.ndarray
-    budgets: np.ndarray
-    pieces: dict[str, np.ndarray]
-    piece_lengths: list[int]
-    may_be_piece: np.ndarray
-
-    @classmethod
-    def of(cls, items: pa.Table, error_percent: int) -> _PieceIndex:
-        words = _normal_words(items["text"].combine_chunks())
-        hashes, sizes = words.hashes(), words.counts
-        budgets = sizes * error_percent // 100
-        n_pieces = np.minimum(budgets + 1, sizes)
-        item = np.repeat(np.arange(len(sizes)), n_pieces)
-        nth = np.arange(len(item)) - offsets_of(n_pieces)[item]
-        offset = nth * sizes[item] // n_pieces[item]
-        length = (nth + 1) * sizes[item] // n_pieces[item] - offset
-
-        keys, lengths = np.zeros(len(item), np.uint64), np.unique(length).tolist()
-        for width in lengths:
-            starts = (words.bounds[item] + offset)[length == width]
-            keys[length == width] = window_hashes(hashes, width)[starts]
-        may_be_piece = np.zeros(1 << _FILTER_BITS, bool)
-        may_be_piece[buckets_of(keys, _FILTER_BITS)] = True
-        order = np.argsort(keys)
-        pieces = {"hash": keys[order], "item": item[order], "offset": offset[order]}
-        item_ids = items["item_id"].to_pylist()
-        return cls(item_ids, hashes, words.bounds, budgets, pieces, lengths, may_be_piece)
-
-    def search(self, texts: pa.Array) -> list[list[tuple]]:
-        words = _normal_words(texts)
-        hashes = words.hashes()
-        matches: list[set[tuple]] = [set() for _ in range(len(texts))]
-        for item, hits in self._hits(hashes).items():
-            pattern = self.words[self.bounds[item] : self.bounds[item + 1]].tolist()
-            budget, in_pattern = int(self.budgets[item]), set(pattern)
-            best: dict[int, tuple[int, int]] = {}
-            for text, low, high in _stretches(hits, words.bounds, len(pattern), budget):
-                stretch = hashes[low:high].tolist()
-                if sum(word in in_pattern for word in stretch) >= len(pattern) - budget:
-                    distance, end = best_occurrence(pattern, stretch)
-                    if distance < best.get(text, (budget + 1,))[0]:
-                        best[text] = distance, low + end - int(words.bounds[text])
-            for text, (distance, end) in best.items():
-                matches[text].add((self.item_ids[item], distance, len(pattern), end))
-        return [list(found) for found in matches]
-
-    def _hits(self, hashes: np.ndarray) -> dict[int, list[tuple[int, np.ndarray]]]:
-        """Per item, each piece that occurs: its offset in the item and its places in the texts."""
-        hits: dict[int, list] = {}
-        for width in self.piece_lengths:
-            windows = window_hashes(hashes, width)
-            places = np.flatnonzero(self.may_be_piece[buckets_of(windows, _FILTER_BITS)])
-            places = places[np.argsort(windows[places])]
-            keys, counts = np.unique(windows[places], return_counts=True)
-            ends = np.cumsum(counts)
-            first = np.searchsorted(self.pieces["hash"], keys, "left")
-            last = np.searchsorted(self.pieces["hash"], keys, "right")
-            for key in np.flatnonzero(first < last):
-                found = places[ends[key] - counts[key] : ends[key]]
-                for piece in range(first[key], last[key]):
-                    item, offset = self.pieces["item"][piece], self.pieces["offset"][piece]
-                    hits.setdefault(int(item), []).append((int(offset), found))
-        return hits
-
-
-def _stretches(
-    hits: list[tuple[int, np.ndarray]], bounds: np.ndarray, n_words: int, budget: int
-) -> Iterator[tuple[int, int, int]]:
-    """``(text, low, high)``: disjoint stretches that hold every match through one of the hits."""
-    places = np.concatenate([found for _, found in hits])
-    starts = np.concatenate([found - offset for offset, found in hits])
-    texts = np.searchsorted(bounds, places, "right") - 1
-    order = np.lexsort((starts, texts))
-    starts, texts = starts[order], texts[order]
-    lows = np.maximum(starts - budget, bounds[texts])
-    highs = np.minimum(starts + n_words + budget, bounds[texts + 1])
-    gaps = lows[1:] >= highs[:-1]
-    opens, closes = np.concatenate([[True], gaps]), np.concatenate([gaps, [True]])
-    return zip(texts[opens].tolist(), lows[opens].tolist(), highs[closes].tolist())
+def _by_join(texts: DataFrame, items: DataFrame, error_percent: int, block_bytes: int) -> DataFrame:
+    """The key and the matches of each distinct text that has any."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = PieceIndex.of(batch["item_id"], batch["text"], error_percent).pieces
+            owners = batch["item"].take(found["item"])
+            yield pa.record_batch({"hash": found["hash"].view(np.int64), "item": owners})
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            indexes = (PieceIndex.of(*met.values.flatten(), error_percent) for met in batch["met"])
+            found = [index.search(batch["text"][n : n + 1])[0] for n, index in enumerate(indexes)]
+            yield pa.record_batch({"key": batch["key"], "matches": pa.array(found, matches_type)})
+
+    matches_type = to_arrow_type(DataType.fromDDL(_MATCHES))
+    numbered = measured(items.withColumn("item", F.monotonically_increasing_id()))
+    pieces = measured(numbered.rows.mapInArrow(cut, "hash long, item long"))
+    hits = lookup(_flagged_windows(texts, pieces), pieces, ["hash"], "inner").select("key", "item")
+    bytes_so_far = F.sum(F.octet_length("text")).over(Window.partitionBy("key").orderBy("item"))
+    suspects = measured(
+        lookup(measured(hits.distinct()).rows, numbered, ["item"], "inner")
+        .withColumn("block", F.floor(bytes_so_far / block_bytes))
+        .groupBy("key", "block")
+        .agg(F.collect_list(F.struct("item_id", "text")).alias("met"))
+    )
+    keys = measured(suspects.rows.select("key")).join_side
+    fetched = texts.distinct().join(keys, "key", "left_semi").join(suspects.rows, "key")
+    verified = fetched.mapInArrow(verify, f"key binary, matches {_MATCHES}")
+    found = verified.select("key", F.explode("matches").alias("match"))
+    return found.groupBy("key").agg(F.sort_array(F.collect_set("match")))
+
+
+def _flagged_windows(texts: DataFrame, pieces: Measured) -> DataFrame:
+    """``key`` and ``hash`` of the word runs that may be a piece, so that no other is shuffled."""
+    slot = F.shiftrightunsigned("hash", 64 - _FLAG_BITS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int"))
+    filled = pieces.rows.groupBy(F.shiftright(slot, 6)).agg(F.bit_or(bit)).toArrow()
+    flags = np.zeros(1 << _FLAG_BITS - 6, np.int64)
+    flags[filled[0].to_numpy()] = filled[1].to_numpy()
+    shared = texts.sparkSession.sparkContext.broadcast(flags)
+
+    def flagged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in (batch[part] for batch in batches for part in slices(batch["text"])):
+            words = normal_words(some["text"])
+            hashes, owners = words.hashes(), words.owners()
+            for width in range(1, LONGEST_PIECE + 1):
+                starts = window_starts(owners, width)
+                windows = window_hashes(hashes, width)[starts]
+                slots = buckets_of(windows, _FLAG_BITS)
+                hits = np.flatnonzero(shared.value[slots >> 6] >> (slots & 63) & 1)
+                keys = some["key"].take(owners[starts[hits]])
+                yield pa.record_batch({"key": keys, "hash": windows[hits].view(np.int64)})
+
+    return measured(texts.mapInArrow(flagged, "key binary, hash long").distinct()).rows

@@ -3,12 +3,14 @@
 import random
 import re
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tablewright.llm import queries
-from tablewright.llm.decontamination import best_occurrence, drop_contaminated, find_contamination
+from tablewright.llm.decontamination import drop_contaminated, find_contamination, short_items
+from tablewright.llm.pieces import PieceIndex, best_occurrence, normal_words
 from tablewright.runtime import small_table
 from tests.llm.corpus import (
     ODD_ROWS,
@@ -71,17 +73,48 @@ def test_case_punctuation_and_spacing_hide_nothing(spark):
     assert [[m[:2] for m in row.matches] for row in found.collect()] == [[(1, 0)], [(2, 1)], []]
 
 
-def test_only_contaminated_rows_go(spark):
+@pytest.mark.parametrize("block_bytes", [1 << 20, 100])
+def test_only_contaminated_rows_go(spark, block_bytes):
     end_of_long_text = " ".join(words(60_000, 8)[-30:])
     items = [(None, end_of_long_text), (1, None), (2, "…"), (3, prose(80, 5)), (3, prose(80, 5))]
     docs = with_clashing_columns(documents(spark, ODD_ROWS))
-    kept = drop_contaminated(docs, benchmark(spark, items))
+    kept = drop_contaminated(docs, benchmark(spark, items), block_bytes=block_bytes)
     assert kept.dtypes == docs.dtypes
     expected = [row for row in ODD_ROWS[:-1] if row[1] != prose(80, 5)]
     assert in_order(row[:2] for row in kept.collect()) == in_order(expected)
     assert drop_contaminated(docs, benchmark(spark, [])).count() == len(ODD_ROWS)
 
 
+def test_a_short_item_is_reported_but_removes_nothing(spark):
+    docs = documents(spark, [(1, "Take a look."), (2, prose(30, 1))])
+    items = benchmark(spark, [(1, "A"), (2, prose(8, 1)), (3, None)])
+    assert find_contamination(docs, items).where("size(matches) = 1").count() == 2
+    assert [row.doc_id for row in drop_contaminated(docs, items).collect()] == [1]
+    assert sorted(row.item_id for row in short_items(items).collect()) == [1, 3]
+
+
+def test_a_prompt_that_all_items_share_is_no_hit_and_hides_no_match():
+    prompt = words(9, -1)
+    items = [prompt + words(25, n) for n in range(4000)]
+    index = PieceIndex.of(pa.array(range(4000)), pa.array(map(" ".join, items)), 20)
+    texts = pa.array(" ".join(words(99, n) + prompt + words(9, 2 * n)) for n in range(5000, 5200))
+    assert sum(len(hit) for hit, _, _ in index._hits(normal_words(texts).hashes())) < len(texts)
+    edited = [word if place < 9 or place % 4 else "other" for place, word in enumerate(items[7])]
+    assert index.search(pa.array([" ".join(edited)])) == [[(7, 6, 34, 34)]]
+
+
+@pytest.mark.parametrize("error_percent", [0, 20, 50, 99])
+def test_uneven_pieces_lose_no_match(error_percent):
+    draw = random.Random(error_percent)
+    phrases = [draw.choices("abcdefgh", k=draw.randint(1, 9)) for _ in range(12)]
+    items, texts = ([sum(draw.choices(phrases, k=n % k), []) for n in range(60)] for k in (4, 9))
+    index = PieceIndex.of(pa.array(range(60)), pa.array(map(" ".join, items)), error_percent)
+    for text, found in zip(texts, index.search(pa.array(map(" ".join, texts)))):
+        scored = [(n, len(item), *by_table(item, text)) for n, item in enumerate(items) if item]
+        close = [(n, d, size, end) for n, size, d, end in scored if 100 * d <= size * error_percent]
+        assert sorted(found) == close
+
+
 def test_the_query_flags_verbatim_items_and_little_else(spark, sample_dir):
     def plain(text):
         return " ".join(["", *re.findall(r"[^\W_]+", text.lower()), ""])
