@@ -9,7 +9,7 @@ negatively correlated, its variance is lower too.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -108,14 +108,80 @@ class Similarity:
         """For each non-empty set of a block, the first one that exact links connect it to."""
         sizes = np.array([len(shingles) for shingles in sets])
         common = _intersection_sizes(sets, sizes)
-        is_linked = 100 * common >= self.percent * (sizes[:, None] + sizes - common)
-        firsts = np.full(len(sets), -1)
-        for first in range(len(sets)):
-            reached = [first] if firsts[first] < 0 else []
-            while len(reached):
-                firsts[reached] = first
-                reached = np.flatnonzero(is_linked[reached].any(axis=0) & (firsts < 0))
-        return firsts
+        return _first_reached(self._is_linked(common, sizes, sizes))
+
+    def links_between(self, one: PackedSets, other: PackedSets) -> tuple[np.ndarray, np.ndarray]:
+        """The nodes of two blocks with an exact link across, and the first that each reaches."""
+        is_linked = self._is_linked(one.intersection_sizes(other), one.sizes, other.sizes)
+        left, right = is_linked.any(axis=1), is_linked.any(axis=0)
+        nodes = np.concatenate([one.nodes[left], other.nodes[right]])
+        graph = np.zeros((len(nodes), len(nodes)), bool)
+        graph[: left.sum(), left.sum() :] = is_linked[left][:, right]
+        return nodes, nodes[_first_reached(graph | graph.T)]
+
+    def _is_linked(self, common: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return (100 + self.percent) * common >= self.percent * (left[:, None] + right)
+
+
+@dataclass(frozen=True)
+class PackedSets:
+    """A block of sets that is shingled once and compared often.
+
+    Each set of ``sizes`` lists its ``places`` among the block's sorted ``shingles``. Near copies
+    have nearly equal lists, which compress to a fraction of their texts.
+    """
+
+    nodes: np.ndarray
+    sizes: np.ndarray
+    shingles: np.ndarray
+    places: np.ndarray
+
+    @classmethod
+    def of(cls, nodes: np.ndarray, sets: Sequence[np.ndarray]) -> PackedSets:
+        shingles, places = np.unique(np.concatenate(sets), return_inverse=True)
+        narrow = places.astype(np.min_scalar_type(len(shingles)))
+        return cls(nodes, np.array(list(map(len, sets))), shingles, narrow)
+
+    @classmethod
+    def from_bytes(cls, packed: pa.Buffer) -> PackedSets:
+        batch = pa.ipc.open_stream(packed).read_next_batch()
+        return cls(*(lists.values.to_numpy() for lists in batch.columns))
+
+    def to_bytes(self) -> bytes:
+        lists = {n: pa.ListArray.from_arrays([0, len(v)], v) for n, v in vars(self).items()}
+        batch, sink = pa.record_batch(lists), pa.BufferOutputStream()
+        options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+        with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
+            writer.write_batch(batch)
+        return sink.getvalue().to_pybytes()
+
+    def intersection_sizes(self, other: PackedSets) -> np.ndarray:
+        """Multiply the incidence matrices of the shingles in both blocks, some at a time."""
+        _, *shared = np.intersect1d(self.shingles, other.shingles, True, return_indices=True)
+        common = np.zeros((len(self.sizes), len(other.sizes)), np.int64)
+        for mine, theirs in zip(self._incidences(shared[0]), other._incidences(shared[1])):
+            common += (mine @ theirs.T).astype(np.int64)
+        return common
+
+    def _incidences(self, shared: np.ndarray) -> Iterator[np.ndarray]:
+        column_of = np.full(len(self.shingles), -1, np.int32)
+        column_of[shared] = np.arange(len(shared))
+        rows, columns = np.repeat(np.arange(len(self.sizes)), self.sizes), column_of[self.places]
+        for start in range(0, len(shared), _CHUNK):
+            incidence = np.zeros((len(self.sizes), min(len(shared) - start, _CHUNK)), np.float32)
+            inside = np.flatnonzero((start <= columns) & (columns < start + _CHUNK))
+            incidence[rows[inside], columns[inside] - start] = 1
+            yield incidence
+
+
+def _first_reached(is_linked: np.ndarray) -> np.ndarray:
+    firsts = np.full(len(is_linked), -1)
+    for first in range(len(is_linked)):
+        reached = [first] if firsts[first] < 0 else []
+        while len(reached):
+            firsts[reached] = first
+            reached = np.flatnonzero(is_linked[reached].any(axis=0) & (firsts < 0))
+    return firsts
 
 
 def _intersection_sizes(sets: Sequence[np.ndarray], sizes: np.ndarray) -> np.ndarray:

@@ -10,6 +10,7 @@ Pairs of documents are never listed, and no task sees more than two blocks of a
 3. Some buckets still span blocks and components. Their nodes that share too few shingles with
    other components to reach the threshold leave. Blocks of the nodes outside the bucket's main
    component are then compared with its other blocks, so that no link within a bucket is lost.
+   Each text is fetched once for that, and the blocks meet as packed sets.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm.components import connected_components, follow
-from tablewright.llm.minmax import SKETCH, Similarity
+from tablewright.llm.minmax import SKETCH, PackedSets, Similarity
 from tablewright.llm.words import map_texts, offsets_of, readable, slices
 from tablewright.operators.columns import unused_name
 from tablewright.operators.joins import Measured, lookup, measured
@@ -30,6 +31,7 @@ from tablewright.runtime import materialize_columns
 
 # A block holds about ``block_size`` documents, fewer if they have more shingles than this.
 _SHINGLES_PER_SEAT = 512
+_TILES_PER_TASK = 1000
 _SHARED = -1
 _HOLDERS = "shingle long, component long, nodes array<long>"
 
@@ -42,7 +44,8 @@ def find_near_duplicates(
     ``component_id`` is the smallest ``doc_id`` that links reach, and ``kept`` says that it is the
     row's own. A null or wordless text is linked with nothing. Rows that share an id are each
     judged by their own text. A null id names a component only if the component has no other.
-    Other columns are ignored, and ``block_size`` bounds a task's work but not the result.
+    Long texts are compared whole, in smaller blocks, and an empty table gives no rows. Other
+    columns are ignored, and ``block_size`` bounds a task's work but not the result.
     """
     rows = _component_of_rows(docs, similarity, block_size)
     groups = rows.groupBy("component").agg(F.min("doc_id").alias("least"), F.count("*").alias("n"))
@@ -123,9 +126,8 @@ class _Linker:
         if not seats.n_rows:
             return roots
         identities = measured(seats.rows.select("node", "identity", "component").distinct())
-        tiles = self._tiles(self._within_reach(seats.rows, identities))
-        links = self._confirm(tiles.join(identities.join_side, "node"))
-        return connected_components(links.union(roots.rows))
+        dealt = self._with_blocks(self._within_reach(seats.rows, identities), ["hub", "is_main"])
+        return connected_components(self._link_across_blocks(dealt).union(roots.rows))
 
     def _with_blocks(self, nodes: DataFrame, keys: list[str]) -> DataFrame:
         """Deal the nodes of each key into as many blocks as their number and lengths call for."""
@@ -167,17 +169,37 @@ class _Linker:
         own = lookup(held.where(F.col("component") != _SHARED), crossing, ["shingle"], "left_anti")
         return own.select(F.explode("nodes").alias("node")).groupBy("node").count()
 
-    def _tiles(self, seats: DataFrame) -> DataFrame:
-        """``(block, node)``: per two blocks that must meet, their nodes that share a bucket."""
-        dealt = self._with_blocks(seats, ["hub", "is_main"])
-        parts = dealt.groupBy("bucket", "is_main", "block").agg(F.collect_list("node").alias("all"))
-        parts = measured(parts)
-        outsiders = parts.rows.where(~F.col("is_main")).select("bucket", "block", "all")
-        met = lookup(outsiders.toDF("bucket", "other", "others"), parts, ["bucket"], "inner")
-        tile = F.xxhash64(F.least("block", "other"), F.greatest("block", "other")).alias("block")
-        members = F.array_distinct(F.flatten(F.collect_list(F.concat("all", "others"))))
-        tiles = met.groupBy(tile).agg(members.alias("nodes")).where(F.size("nodes") > 1)
-        return tiles.select("block", F.explode("nodes").alias("node"))
+    def _link_across_blocks(self, seats: DataFrame) -> DataFrame:
+        """Compare every two blocks that share a bucket, unless both are its main component."""
+        similarity = self.similarity
+
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                packs = [
+                    PackedSets.of(nodes.to_numpy(), similarity.shingle_sets(texts)).to_bytes()
+                    for nodes, texts in (block.values.flatten() for block in batch["members"])
+                ]
+                yield pa.record_batch({"block": batch["block"], "sets": packs})
+
+        def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                sides = ((PackedSets.from_bytes(p.as_buffer()) for p in c) for c in batch.columns)
+                nodes, roots = map(np.concatenate, zip(*map(similarity.links_between, *sides)))
+                yield pa.record_batch({"node": nodes, "root": roots})
+
+        members = self._gather(seats.select("block", "node", "identity").distinct())
+        packs = measured(members.mapInArrow(pack, "block long, sets binary"))
+        parts = measured(seats.select("bucket", "is_main", "block").distinct())
+        outsiders = parts.rows.where("NOT is_main").select("bucket", F.col("block").alias("other"))
+        ends = F.least("block", "other").alias("block"), F.greatest("block", "other").alias("other")
+        tiles = measured(lookup(outsiders, parts, ["bucket"], "inner").select(*ends).distinct())
+
+        cores = seats.sparkSession.sparkContext.defaultParallelism
+        dealt = tiles.rows.repartition(max(tiles.n_rows // _TILES_PER_TASK, cores))
+        half = lookup(dealt, packs, ["block"], "inner").select("other", "sets").toDF("block", "one")
+        others = tiles.rows.select(F.col("other").alias("block"))
+        both = lookup(half, packs, ["block"], "inner", base=others).select("one", "sets")
+        return both.mapInArrow(link, "node long, root long")
 
     def _confirm(self, blocks: DataFrame) -> DataFrame:
         """Compare the full sets of each block, and link each node to the first that it reaches."""
@@ -195,10 +217,13 @@ class _Linker:
                     {"node": pa.concat_arrays(nodes), "root": pa.concat_arrays(roots)}
                 )
 
+        return self._gather(blocks).mapInArrow(link, "node long, root long")
+
+    def _gather(self, blocks: DataFrame) -> DataFrame:
+        """Per ``block``, its ``members``: each node with its text."""
         fetched = self.texts.join(measured(blocks).join_side, "identity")
         member = F.struct("node", readable("text").alias("text"))
-        gathered = fetched.groupBy("block").agg(F.collect_set(member).alias("members"))
-        return gathered.select("members").mapInArrow(link, "node long, root long")
+        return fetched.groupBy("block").agg(F.collect_set(member).alias("members"))
 
 
 def _holders(batch: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:

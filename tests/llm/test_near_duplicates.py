@@ -66,13 +66,13 @@ def test_the_query_finds_the_true_components(spark, request, folder):
 @pytest.fixture
 def block_sizes(monkeypatch):
     """For each pass of exact comparisons, the number of nodes in each of its blocks."""
-    passes, confirm = [], near_duplicates._Linker._confirm
+    passes, gather = [], near_duplicates._Linker._gather
 
     def watched(linker, blocks):
         passes.append([n for _, n in blocks.groupBy("block").count().collect()])
-        return confirm(linker, blocks)
+        return gather(linker, blocks)
 
-    monkeypatch.setattr(near_duplicates._Linker, "_confirm", watched)
+    monkeypatch.setattr(near_duplicates._Linker, "_gather", watched)
     return passes
 
 
@@ -93,6 +93,26 @@ def test_twins_under_common_boilerplate_are_not_compared_with_all_others(spark,
     assert sum(map(sum, block_sizes)) < 3 * len(rows)
 
 
+def test_pages_of_one_template_are_fetched_a_few_times_each(spark, block_sizes):
+    draw, template = random.Random(2), words(150, 1)
+    pages = [
+        [word if n % 20 != 9 else f"value{draw.randrange(12)}" for n, word in enumerate(template)]
+        for _ in range(400)
+    ]
+    rows, similarity = list(enumerate(map(" ".join, pages))), Similarity(3, 85)
+    found = find_near_duplicates(documents(spark, rows), similarity, block_size=24).collect()
+    assert in_order(found) == by_brute_force(rows, similarity)
+    assert 20 < sum(row.kept for row in found) < 380
+    assert len(block_sizes) == 2 and sum(block_sizes[1]) <= 2 * len(rows)
+
+
+def test_a_family_of_very_long_texts_is_dealt_into_small_blocks(spark, block_sizes):
+    draw, template = random.Random(3), words(40_000, 1)
+    rows = [(n, " ".join(edited(template, 200, draw, [f"new{n}"]))) for n in range(30)]
+    found = find_near_duplicates(documents(spark, rows)).collect()
+    assert {row.component_id for row in found} == {0} and max(map(max, block_sizes)) < 16
+
+
 def test_a_link_exactly_at_the_threshold_counts(spark):
     listed = [f"w{n}" for n in range(20)]
     other = [f"v{n}" for n in range(20)]
