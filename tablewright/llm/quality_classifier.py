@@ -4,56 +4,43 @@ The model minimises the non-negative unbiased risk of Kiryo et al. ("Positive-Un
 with Non-Negative Risk Estimator", 2017). The share of good documents that this needs comes from
 best bin estimation (Garg et al., "Mixture Proportion Estimation and PU Learning", 2021).
 
-A text's *profile* is its level on each of a few traits. The risk depends only on how many
-documents have each profile, so Spark counts all of them and no sample is drawn.
+It is linear in the hashed n-grams and traits of ``text_profiles``. No sample is drawn: each
+Newton-like step is one pass in which Spark sums the risk and its derivatives over all rows.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.llm.learning import Adam, sigmoid
-from tablewright.llm.words import Words, count_bytes, map_texts
-
-# Each trait with the values at which its next level begins.
-TRAITS = {
-    "symbols_per_word": (0.01, 0.05, 0.2, 0.6),
-    "exclamations_per_word": (0.02, 0.1, 0.4),
-    "capitals_per_character": (0.002, 0.1, 0.25, 0.5),
-    "digits_per_character": (0.03, 0.15),
-    "letterless_word_share": (0.03, 0.12, 0.3),
-    "repeated_word_share": (0.1, 0.3, 0.5, 0.75),
-    "doubled_word_share": (0.05, 0.15, 0.4),
-    "characters_per_word": (3, 7, 12),
-    "words": (1, 20, 100),
-}
-_LEVELS = [len(steps) + 1 for steps in TRAITS.values()]
-_FIRST_WEIGHT = np.cumsum([0, *_LEVELS])
-_SYMBOLS = b"#$%&*+<=>@\\^_`{|}~"
-_STEPS = 300
-_RATE = 0.1
-_RIDGE = 1e-4
-
-
-def text_profile(text: Column | str) -> Column:
-    """A whole text's levels on all ``TRAITS`` as one integer, of fewer than 400,000 in all.
-
-    A null or empty text has the lowest level on every trait.
-    """
-    return map_texts(text, _profiles, "int")
+from tablewright.llm.learning import sigmoid
+from tablewright.llm.text_profiles import N_FEATURES, features_of
+from tablewright.llm.words import map_slices, slices
+from tablewright.runtime import materialize
+
+# The weights' penalty is this over the number of trusted rows, but no less than the second.
+_RIDGE_ROWS, _LEAST_RIDGE = 0.2, 2e-4
+# Ranking documents for the prior takes a smoother model than judging them does.
+_RANKING_RIDGE = 60
+_MAX_PASSES = 15
+_SETTLED_RISK = 1e-3
+_MARGIN_BINS = np.linspace(-8, 8, 1601)
+# Too low a prior condemns good documents, so its bound is a wide one.
+_SURE_DEVIATIONS = 10
+_ROWS_PER_TASK = 200_000
+_TASKS_PER_SUM = 16
 
 
 @dataclass(frozen=True, eq=False)
 class QualityModel:
-    """A weight per level of each trait, and the estimated share of good unlabelled documents."""
+    """A weight per feature of a profile, and the estimated share of good unlabelled documents."""
 
     weights: np.ndarray
     prior: float
@@ -62,104 +49,134 @@ class QualityModel:
     def fit(
         cls, trusted: DataFrame, unlabelled: DataFrame, prior: float | None = None
     ) -> QualityModel:
-        """Learn from the ``doc_id`` and ``profile`` of all rows of both tables.
+        """Learn from the ``profile`` of all rows of both tables; ``unlabelled`` should be stored.
 
-        Trusted rows should resemble the good unlabelled ones, and may be among them. The id only
-        splits rows into the halves on which the prior is estimated, unless it is given; null and
-        repeated ids count like any other. If either table is empty, every score is 0.5.
+        Trusted rows should resemble the good unlabelled ones, and may be among them. A long text
+        weighs as much as a short one, repeated rows count again, and null profiles and other
+        columns are ignored. If either table is empty, every score is 0.5.
         """
-        half = F.pmod(F.xxhash64("doc_id"), F.lit(2))
-        rows = trusted.select("profile", half.alias("set"))
-        rows = rows.union(unlabelled.select("profile", half + 2)).where("profile IS NOT NULL")
-        totals = (F.count_if(F.col("set") == n).alias(f"n{n}") for n in range(4))
-        table = rows.groupBy("profile").agg(*totals).toArrow().sort_by("profile")
-        profiles, *counts = (values.to_numpy() for values in table.columns)
-        positive, unknown = np.array(counts[:2]), np.array(counts[2:])
-        if not positive.any() or not unknown.any():
-            return cls(np.zeros(_FIRST_WEIGHT[-1]), 0.5 if prior is None else prior)
-
-        features = np.transpose(np.unravel_index(profiles, _LEVELS)) + _FIRST_WEIGHT[:-1]
-        prior = _estimate_prior(features, positive, unknown) if prior is None else prior
-        return cls(_minimise_risk(features, positive.sum(0), unknown.sum(0), prior), prior)
+        half = F.pmod(F.xxhash64("profile"), F.lit(2)).alias("half")
+        rows = materialize(trusted.select("profile", half, F.lit(True).alias("is_trusted")))
+        rows = rows.union(unlabelled.select("profile", half, F.lit(False))).dropna()
+        sizes = np.zeros((2, 2))
+        for which, is_trusted, n_rows in rows.groupBy("half", "is_trusted").count().collect():
+            sizes[which, int(is_trusted)] = n_rows
+        if not sizes.sum(axis=0).all():
+            return cls(np.zeros(N_FEATURES), 0.5 if prior is None else prior)
+
+        # Every task answers with a matrix, so it should have far more than that to read.
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        rows = rows.coalesce(max(int(sizes.sum()) // _ROWS_PER_TASK, cores))
+        ridge = max(_RIDGE_ROWS / sizes[:, 1].sum(), _LEAST_RIDGE)
+        prior = _estimate_prior(rows, sizes, ridge * _RANKING_RIDGE) if prior is None else prior
+        return cls(_minimise_risk(rows, [1, prior] / sizes.sum(axis=0), ridge), prior)
 
     def score(self, profile: Column | str) -> Column:
         """From 0 to 1, where 0.5 and above means good."""
-        margin = F.lit(0.0)
-        for trait, n_levels in enumerate(_LEVELS):
-            level = F.call_function("div", profile, F.lit(math.prod(_LEVELS[trait + 1 :])))
-            weights = self.weights[_FIRST_WEIGHT[trait] : _FIRST_WEIGHT[trait + 1]]
-            margin += F.lit(weights.tolist())[(level % n_levels).cast("int")]
-        return 1 / (1 + F.exp(-margin))
-
-
-def _profiles(texts: pa.Array) -> np.ndarray:
-    words = Words.of(texts)
-    vocabulary = words.vocabulary.cast(pa.large_string())
-
-    def total(per_distinct_word: pa.Array) -> np.ndarray:
-        return words.per_text(per_distinct_word.to_numpy(zero_copy_only=False)[words.ids])
-
-    n_words, n_chars = np.maximum(words.counts, 1), np.maximum(total(pc.utf8_length(vocabulary)), 1)
-    n_symbols, n_exclamations, n_digits = count_bytes(texts, _SYMBOLS, b"!?", b"0123456789")
-    is_doubled = np.diff(words.owners() << 32 | words.ids, prepend=-1) == 0
-    is_letterless = pc.invert(pc.match_substring_regex(vocabulary, r"\pL"))
-    values = {
-        "symbols_per_word": n_symbols / n_words,
-        "exclamations_per_word": n_exclamations / n_words,
-        "capitals_per_character": total(pc.count_substring_regex(vocabulary, r"\p{Lu}")) / n_chars,
-        "digits_per_character": n_digits / n_chars,
-        "letterless_word_share": total(is_letterless) / n_words,
-        "repeated_word_share": words.per_text(words.in_repeated_windows(3)) / n_words,
-        "doubled_word_share": words.per_text(is_doubled) / n_words,
-        "characters_per_word": n_chars / n_words,
-        "words": words.counts,
-    }
-    levels = [np.searchsorted(steps, values[name], "right") for name, steps in TRAITS.items()]
-    return np.ravel_multi_index(levels, _LEVELS)
-
-
-def _minimise_risk(
-    features: np.ndarray, positive: np.ndarray, unknown: np.ndarray, prior: float
+        weights = self.weights
+        return map_slices(profile, lambda found: sigmoid(features_of(found) @ weights), "double")
+
+
+def risk_terms(
+    weights: np.ndarray, shares: np.ndarray, features: np.ndarray, is_trusted: np.ndarray
 ) -> np.ndarray:
-    """Descend ``prior * R+(P) + max(0, R-(U) - prior * R-(P))`` under the logistic loss.
+    """Some rows' part of ``prior * R+(P)`` and of ``R-(U) - prior * R-(P)``, by the sigmoid loss.
 
-    The second term estimates the loss on bad documents. Below zero it can only mean overfitting,
-    so there a step climbs back instead.
+    An unlabelled row weighs ``shares[0]`` and a trusted one ``shares[1]``. The result has a row
+    per term, with its value and then its gradient. Below them, and after a column of zeros, is a
+    positive matrix that stands in for the Hessian of their sum.
     """
-    good = prior * positive / positive.sum()
-    bad = unknown / unknown.sum() - good
+    scores, good = sigmoid(features @ weights), is_trusted * shares[1]
+    bad, slopes = ~is_trusted * shares[0] - good, scores * (1 - scores)
+    terms = np.zeros((N_FEATURES + 2, N_FEATURES + 1))
+    terms[:2, 0] = good @ (1 - scores), bad @ scores
+    terms[:2, 1:] = np.array([-good * slopes, bad * slopes]) @ features
+    terms[2:, 1:] = _gram(features * np.sqrt(np.abs(bad) * slopes / 2)[:, None])
+    return terms
 
-    def slopes(margins: np.ndarray) -> np.ndarray:
-        scores = sigmoid(margins)
-        if bad @ np.logaddexp(0, margins) < 0:
-            return -bad * scores
-        return bad * scores - good * (1 - scores)
 
-    return _descend(features, slopes)
+def _minimise_risk(rows: DataFrame, shares: np.ndarray, ridge: float) -> np.ndarray:
+    """Minimise ``first + max(0, second)`` of ``risk_terms``, plus the penalty.
+
+    The second term estimates the loss on bad documents. Below zero it can only mean overfitting,
+    so a step follows its gradient no further than to zero. A step that raises the risk is halved.
+    """
+    weights, step, least = np.zeros(N_FEATURES), np.zeros(N_FEATURES), math.inf
+    for _ in range(_MAX_PASSES):
+        trial = weights + step
+        terms = _sum_over(rows.drop("half"), partial(risk_terms, trial, shares))
+        (first, second), gradients = terms[:2, 0], terms[:2, 1:] + np.outer([ridge, 0], trial)
+        risk = first + max(second, 0) + ridge * trial @ trial / 2
+        if risk >= least:
+            step = step / 2
+            continue
+        weights, gain, least = trial, least - risk, risk
+        if gain < _SETTLED_RISK:
+            break
+        for_first, for_second = -_solve(terms[2:, 1:], gradients.T, ridge).T
+        left, reach = second + gradients[1] @ for_first, -gradients[1] @ for_second
+        step = for_first + for_second * (max(left, 0) / reach if max(left, 0) < reach else 1)
+    return weights
 
 
-def _estimate_prior(features: np.ndarray, positive: np.ndarray, unknown: np.ndarray) -> float:
+def _estimate_prior(rows: DataFrame, sizes: np.ndarray, ridge: float) -> float:
     """The least ratio of unlabelled to trusted shares among the most trusted-looking documents.
 
-    Each half of the rows is ranked by a model that tells trusted from unlabelled in the other.
+    Each half of the rows is ranked by a regression that tells trusted from unlabelled in the other.
+    The ranking is cut where the upper confidence bound of that ratio is lowest.
     """
-    margins = []
-    for half in (1, 0):
-        shares = [counts[half] / max(counts[half].sum(), 1) for counts in (positive, unknown)]
-        weights = _descend(features, lambda m, s=shares: (s[0] + s[1]) * sigmoid(m) - s[0])
-        margins.append(weights[features].sum(axis=1))
-    order = np.argsort(-np.concatenate(margins), kind="stable")
-    top_positive, top_unknown = (np.cumsum(n.ravel()[order]) / n.sum() for n in (positive, unknown))
-    slack = sum(math.sqrt(math.log(40) / (2 * n.sum())) for n in (positive, unknown))
-    best = np.argmin((top_unknown + slack) / np.maximum(top_positive, 1e-12))
-    return min(float(top_unknown[best] / top_positive[best]), 1.0)
-
-
-def _descend(features: np.ndarray, slopes: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    """Fit the weights, given the derivative of the loss by the margin of each profile."""
-    weights = np.zeros(_FIRST_WEIGHT[-1])
-    optimiser = Adam(weights, _RATE, _STEPS)
-    for _ in range(_STEPS):
-        per_feature = np.repeat(slopes(weights[features].sum(axis=1)), features.shape[1])
-        optimiser.step(np.bincount(features.ravel(), per_feature, len(weights)) + _RIDGE * weights)
-    return weights
+
+    def normal_equations(features: np.ndarray, half: np.ndarray, trust: np.ndarray) -> np.ndarray:
+        labelled = np.column_stack([features, 4 * trust - 2])
+        labelled /= np.sqrt(sizes[half, trust.astype(int)])[:, None]
+        return np.array([_gram(labelled[half == which]) for which in (0, 1)])
+
+    fits = [_solve(s[:-1, :-1], s[-1, :-1], ridge) for s in _sum_over(rows, normal_equations)]
+
+    def histogram(features: np.ndarray, half: np.ndarray, trust: np.ndarray) -> np.ndarray:
+        margins = np.where(half, features @ fits[0], features @ fits[1])
+        counts = np.zeros((2, len(_MARGIN_BINS) + 1))
+        np.add.at(counts, (trust.astype(int), np.searchsorted(_MARGIN_BINS, -margins)), 1)
+        return counts
+
+    # One imagined row of each kind on top keeps every ratio finite.
+    unknown, trusted = _sum_over(rows, histogram).cumsum(axis=1) + 1
+    ratios = unknown / unknown[-1] / (trusted / trusted[-1])
+    upper_bounds = np.log(ratios) + _SURE_DEVIATIONS * np.sqrt(1 / trusted - 1 / trusted[-1])
+    return min(float(ratios[np.argmin(upper_bounds)]), 1.0)
+
+
+def _sum_over(rows: DataFrame, function: Callable[..., np.ndarray]) -> np.ndarray:
+    """Sum a function of the features and the other columns over all rows, by a tree of tasks."""
+
+    def as_batch(arrays: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        total = sum(arrays)
+        if isinstance(total, np.ndarray):
+            yield pa.record_batch({"shape": [total.shape], "values": [total.tobytes()]})
+
+    def as_arrays(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for batch in batches:
+            for shape, values in zip(*batch.columns):
+                yield np.frombuffer(values.as_buffer()).reshape(shape.as_py())
+
+    def evaluate(batch: pa.RecordBatch) -> np.ndarray:
+        others = (values.to_numpy(zero_copy_only=False) for values in batch.columns[1:])
+        return function(features_of(batch[0]), *others)
+
+    def of_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return as_batch(evaluate(batch[part]) for batch in batches for part in slices(batch[0]))
+
+    sums = rows.mapInArrow(of_rows, "shape array<long>, values binary")
+    n_sums = rows.rdd.getNumPartitions()
+    while n_sums > _TASKS_PER_SUM:
+        n_sums = -(-n_sums // _TASKS_PER_SUM)
+        sums = sums.repartition(n_sums).mapInArrow(lambda b: as_batch(as_arrays(b)), sums.schema)
+    return sum(as_arrays(sums.toArrow().to_batches()))
+
+
+def _gram(rows: np.ndarray) -> np.ndarray:
+    return rows.T @ rows
+
+
+def _solve(matrix: np.ndarray, target: np.ndarray, ridge: float) -> np.ndarray:
+    return np.linalg.solve(matrix + ridge * np.eye(len(target)), target)

@@ -16,9 +16,10 @@ from tablewright.llm.minmax import Similarity
 from tablewright.llm.near_duplicates import find_near_duplicates
 from tablewright.llm.packing import cut_documents, place_pieces
 from tablewright.llm.pii import KINDS, pii_spans
-from tablewright.llm.quality_classifier import QualityModel, text_profile
+from tablewright.llm.quality_classifier import QualityModel
 from tablewright.llm.quality_rules import QualityRules
 from tablewright.llm.sharding import assign_shards
+from tablewright.llm.text_profiles import text_profile
 from tablewright.llm.token_alignment import align_tokenizers
 from tablewright.llm.token_files import write_token_files
 from tablewright.llm.tokenizing import Vocabulary, tokenizer_path

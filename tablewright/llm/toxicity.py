@@ -7,8 +7,8 @@ vectors with the word that it disguises.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
@@ -30,6 +30,7 @@ from tablewright.llm.words import (
     window_hashes,
     window_starts,
 )
+from tablewright.runtime import materialize, small_table
 
 _NGRAM_SIZES = (3, 4, 5)
 _MINIBATCH_BYTES = 256 << 10
@@ -40,6 +41,7 @@ _BIAS_RATE = 0.3
 _PRIOR_TEXTS = 10
 _TELLING_Z_SCORE = 5
 _SLOWEST_PACE = 1e-4
+_WEIGHT_DECAY = 1e-3
 
 
 @dataclass(frozen=True, eq=False)
@@ -59,14 +61,18 @@ class ToxicityModel:
         max_bytes: int = 24 << 20,
         bits: int = 18,
         dimensions: int = 8,
+        epochs: int = 3,
         steps: int = 300,
     ) -> ToxicityModel:
         """Train on the texts of a bounded sample of ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
         The sample takes up to ``max_rows / 2`` ids of each class by their hash, and one whole text
-        of each, the least, until ``max_bytes`` are reached. One task trains on it, weighing the
-        classes as in all labels. Null ids and labels are ignored, and an id labelled both ways is
-        toxic. If a class has no text, every score is the smoothed share of toxic labels.
+        of each, the least. Each class gets half of ``max_bytes``, or what the other leaves, and a
+        text that no longer fits is passed over. One task trains on the rest for ``epochs`` whole
+        passes, or for as many as make ``steps`` steps, weighing the classes as in all labels.
+
+        Null ids and labels and other columns are ignored, and an id labelled both ways is toxic.
+        If a class has no text that fits, every score is the smoothed share of toxic labels.
         """
         valid = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1))
         by_id = valid.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
@@ -80,19 +86,19 @@ class ToxicityModel:
         sample = texts.groupBy("doc_id", "toxic").agg(readable(F.min("text")).alias("text"))
 
         def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            minibatches = list(_minibatches(batches, bits, max_bytes))
-            trained = _train(minibatches, share, bits, dimensions, steps)
+            minibatches = list(_minibatches(batches, bits))
+            trained = _train(minibatches, share, bits, dimensions, epochs, steps)
             yield pa.record_batch({"weights": [part.tobytes() for part in trained]})
 
-        gathered = sample.repartition(1).sortWithinPartitions(order)
+        gathered = _within_bytes(sample, max_bytes).repartition(1).sortWithinPartitions(order)
         rows = gathered.mapInArrow(train, "weights binary").collect()
         if not rows:
-            return cls(*_train([], share, bits, dimensions, steps))
+            return cls(*_train([], share, bits, dimensions, epochs, steps))
         embeddings, output, bias = (np.frombuffer(row.weights, np.float32) for row in rows)
         return cls(embeddings.reshape(-1, dimensions), output.reshape(dimensions, 2), bias)
 
     def score(self, text: Column | str) -> Column:
-        """The probability that a whole text is toxic; the bias alone decides for no words."""
+        """The probability that a text of any length is toxic; the bias decides for no words."""
         margins = _margins(self.embeddings, self.output)
         bits, offset = len(margins).bit_length() - 1, float(self.bias[1] - self.bias[0])
         return map_texts(
@@ -151,20 +157,54 @@ def _margins(embeddings: np.ndarray, output: np.ndarray) -> np.ndarray:
     return embeddings @ (output[:, 1] - output[:, 0])
 
 
+def _within_bytes(sample: DataFrame, max_bytes: int) -> DataFrame:
+    """Choose from the sample by the sizes of its texts, before any of them is gathered."""
+    sample = materialize(sample)
+    sizes = sample.select(F.xxhash64("doc_id"), "doc_id", "toxic", F.octet_length("text")).collect()
+    classes = ([(i, n) for _, i, toxic, n in sorted(sizes) if toxic == y] for y in (0, 1))
+    chosen, room = [], 0
+    for members in sorted(classes, key=lambda members: sum(n for _, n in members)):
+        room += max_bytes // 2
+        for doc_id, n_bytes in members:
+            if n_bytes <= room:
+                chosen.append([doc_id])
+                room -= n_bytes
+    ids = small_table(sample.sparkSession, chosen, "doc_id long")
+    return sample.join(F.broadcast(ids), "doc_id", "left_semi")
+
+
 def _minibatches(
-    batches: Iterator[pa.RecordBatch], bits: int, max_bytes: int
+    batches: Iterator[pa.RecordBatch], bits: int
 ) -> Iterator[tuple[_Bags, np.ndarray]]:
     for batch in batches:
         for part in slices(batch["text"], _MINIBATCH_BYTES):
-            if max_bytes > 0:
-                max_bytes -= batch["text"][part].nbytes
-                yield _Bags.of(batch["text"][part], bits), batch["toxic"][part].to_numpy().copy()
+            yield _Bags.of(batch["text"][part], bits), batch["toxic"][part].to_numpy().copy()
+
+
+def _gradients(
+    parameters: Sequence[np.ndarray], bags: _Bags, toxic: np.ndarray, weights: np.ndarray
+) -> list[np.ndarray]:
+    """The derivatives of some texts' weighted cross-entropy by embeddings, output and bias."""
+    embeddings, output, bias = parameters
+    scores = sigmoid(bags.means(_margins(embeddings, output)) + bias[1] - bias[0])
+    errors, signs = (scores - toxic) * weights[toxic], np.array([-1, 1])
+    per_vector = bags.spread(errors, len(embeddings)).astype(embeddings.dtype)
+    return [
+        np.outer(per_vector, output[:, 1] - output[:, 0]),
+        np.outer(per_vector @ embeddings, signs),
+        errors.sum() * signs,
+    ]
 
 
 def _train(
-    minibatches: list[tuple[_Bags, np.ndarray]], share: float, bits: int, size: int, steps: int
+    minibatches: list[tuple[_Bags, np.ndarray]],
+    share: float,
+    bits: int,
+    size: int,
+    epochs: int,
+    steps: int,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Minimise the cross-entropy over embeddings, output weights and bias together."""
+    """Minimise the cross-entropy over every vector in use, output weights and bias together."""
     embeddings = np.zeros((1 << bits, size), np.float32)
     output = np.random.default_rng(0).normal(size=(size, 2)).astype(np.float32)
     output /= np.abs(output[:, 1] - output[:, 0]).sum()
@@ -174,21 +214,22 @@ def _train(
         return embeddings, output, bias
 
     weights = np.array([1 - share, share]) / n_sampled * len(minibatches)
-    pace = _pace(minibatches, len(embeddings))
-    moving = np.flatnonzero(pace > _SLOWEST_PACE)
-    vectors, margins = embeddings[moving], np.zeros(len(embeddings))
-    vector_steps = Adam(vectors, _EMBEDDING_RATE * pace[moving, None], steps)
-    output_steps, bias_steps = Adam(output, _OUTPUT_RATE, steps), Adam(bias, _BIAS_RATE, steps)
-    for step in range(steps):
-        bags, toxic = minibatches[step % len(minibatches)]
-        margins[moving] = _margins(vectors, output)
-        errors = (sigmoid(bags.means(margins) + bias[1] - bias[0]) - toxic) * weights[toxic]
-        per_vector = bags.spread(errors, len(embeddings))[moving]
-        output_gradient = np.outer(per_vector @ vectors, [-1, 1])
-        vector_steps.step(np.outer(per_vector, output[:, 1] - output[:, 0]))
-        output_steps.step(output_gradient)
-        bias_steps.step(errors.sum() * np.array([-1, 1]))
-    embeddings[moving] = vectors
+    in_use = np.zeros(len(embeddings), bool)
+    for bags, _ in minibatches:
+        in_use[bags.buckets] = True
+    row_of = (np.cumsum(in_use) - 1).astype(np.int32)
+    epoch = [(replace(bags, buckets=row_of[bags.buckets]), toxic) for bags, toxic in minibatches]
+    schedule = epoch * max(epochs, -(-steps // len(epoch)))
+
+    vectors = embeddings[in_use]
+    parameters = vectors, output, bias
+    rates = _EMBEDDING_RATE * _pace(epoch, len(vectors))[:, None], _OUTPUT_RATE, _BIAS_RATE
+    optimisers = [Adam(*pair, len(schedule)) for pair in zip(parameters, rates)]
+    for step, (bags, toxic) in enumerate(schedule):
+        for optimiser, gradient in zip(optimisers, _gradients(parameters, bags, toxic, weights)):
+            optimiser.step(gradient)
+        vectors *= 1 - _WEIGHT_DECAY * (1 - step / len(schedule))
+    embeddings[in_use] = vectors
     return embeddings, output, bias
 
 
@@ -196,7 +237,7 @@ def _pace(minibatches: list[tuple[_Bags, np.ndarray]], n_buckets: int) -> np.nda
     """Each bucket's share of the learning rate: how far, and how surely, it leans to one class.
 
     At one rate for all, the model would sooner memorise texts by their rare subwords than find
-    the few that matter.
+    the few that matter. No bucket stands still, though.
     """
     n_texts = np.zeros((2, n_buckets))
     for bags, toxic in minibatches:
@@ -207,4 +248,4 @@ def _pace(minibatches: list[tuple[_Bags, np.ndarray]], n_buckets: int) -> np.nda
     lean = np.log(share / (1 - share) * (1 - usual) / usual)
     z_score = (n_texts[1] - n_all * usual) / np.sqrt(n_all * usual * (1 - usual) + 1)
     pace = lean**2 * z_score**8 / (z_score**8 + _TELLING_Z_SCORE**8)
-    return pace / (pace.max() or 1)
+    return (pace / (pace.max(initial=0) or 1) + _SLOWEST_PACE).astype(np.float32)

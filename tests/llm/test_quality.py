@@ -1,15 +1,26 @@
 """The n-gram quality rules and the two learned scores. The insults here are made-up words."""
 
+import math
 import random
+import re
+import string
 import zlib
+from bisect import bisect_right
+from collections import Counter
+from functools import partial
+from itertools import pairwise
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import xxhash
 
-from tablewright.llm import queries
-from tablewright.llm.quality_classifier import QualityModel, text_profile
+from tablewright.llm import quality_classifier, queries, text_profiles, toxicity
+from tablewright.llm.quality_classifier import QualityModel
 from tablewright.llm.quality_rules import QualityRules
 from tablewright.llm.queries_sql import TEXT_COUNTS
+from tablewright.llm.text_profiles import features_of, profiles_of, text_profile
 from tablewright.llm.toxicity import ToxicityModel
 from tests.llm.corpus import (
     ODD_ROWS,
@@ -34,7 +45,75 @@ def with_insults(insults, seed):
 
 def profiles(spark, texts):
     docs = with_clashing_columns(documents(spark, enumerate(texts)))
-    return docs.withColumn("profile", text_profile("text"))
+    return docs.withColumn("profile", text_profile("text")).checkpoint()
+
+
+def word_hash(word):
+    return xxhash.xxh3_64_intdigest(word.encode())
+
+
+def run_hash(items):
+    state = len(items)
+    for item in items:
+        state = (state + item) * 0x9E3779B97F4A7C15 % 2**64
+        state ^= state >> 32
+    return state * 0x9E3779B97F4A7C15 % 2**64
+
+
+def runs(items, size):
+    return [items[n : n + size] for n in range(len(items) - size + 1)]
+
+
+def token_hashes(text):
+    marks = re.escape(string.punctuation)
+    return list(map(word_hash, re.findall(rf"[{marks}]+|[^{marks} \t-\r]+", text or "")))
+
+
+def scrambled(text, seed):
+    draw = random.Random(seed)
+    alphabets = {True: string.ascii_uppercase, False: string.ascii_lowercase}
+    return "".join(draw.choice(alphabets[c.isupper()]) if c.isalpha() else c for c in text)
+
+
+def toxic_probability(text, embeddings, output, bias):
+    hashes = []
+    for word in re.findall(r"[^\W_]+", text.lower()):
+        chars = list(map(ord, f"<{word}>"))
+        hashes += word_hash(word), *(run_hash(run) for n in (3, 4, 5) for run in runs(chars, n))
+    vectors = embeddings[[each * len(embeddings) >> 64 for each in hashes]]
+    odds = np.exp(vectors.sum(axis=0, dtype=float) / max(len(hashes), 1) @ output + bias)
+    return odds[1] / odds.sum()
+
+
+def profile_by_python(text):
+    listed = re.findall(r"[^ \t-\r]+", text)
+    n_words, n_chars = max(len(listed), 1), max(len("".join(listed)), 1)
+    triples = list(map(tuple, runs(listed, 3)))
+    seen = Counter(triples)
+    traits = [
+        sum(map(text.count, "#$%&*+<=>@\\^_`{|}~")) / n_words,
+        sum(map(text.count, "!?")) / n_words,
+        sum(map(str.isupper, text)) / n_chars,
+        sum(map(text.count, string.digits)) / n_chars,
+        sum(not any(map(str.isalpha, word)) for word in listed) / n_words,
+        len({n + k for n, run in enumerate(triples) if seen[run] > 1 for k in range(3)}) / n_words,
+        sum(one == other for one, other in pairwise(listed)) / n_words,
+        n_chars / n_words,
+        len(listed),
+    ]
+    features = []
+    for value, steps in zip(traits, text_profiles.TRAITS.values()):
+        features += (level == bisect_right(steps, value) for level in range(len(steps) + 1))
+    bags = [
+        (bits, [run_hash(run) >> 64 - bits for run in runs(token_hashes(text), size)])
+        for size, bits in text_profiles.WORD_BITS.items()
+    ]
+    for size, bits in text_profiles.CHARACTER_BITS.items():
+        numbers = (int.from_bytes(run, "little") for run in runs(text.encode(), size))
+        bags.append((bits, [number * 0x9E3779B1 % 2**32 >> 32 - bits for number in numbers]))
+    for bits, bag in bags:
+        features += (math.sqrt(bag.count(bucket) / max(len(bag), 1)) for bucket in range(2**bits))
+    return bytes(round(255 * feature) for feature in features)
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "odd_corpus"])
@@ -57,6 +136,22 @@ def test_the_log_ratio_is_that_of_the_two_multinomials(spark):
     assert [row.log_ratio for row in found.collect()] == pytest.approx(expected)
 
 
+def test_every_log_ratio_equals_a_count_of_single_ngrams(spark):
+    texts = [*(prose(n, n) for n in range(90)), *(junk(60, n) for n in range(20))]
+    texts += [text for _, text in ODD_ROWS]
+    bags = [
+        [each >> 56 for each in (*hashes, *map(run_hash, runs(hashes, 2)))]
+        for hashes in map(token_hashes, texts)
+    ]
+    trusted, raw = (Counter(b for bag in some for b in bag) for some in (bags[:60], bags))
+    shares = [(raw[bucket] + 1) / (raw.total() + 256) for bucket in range(256)]
+    ratios = [(trusted[b] / shares[b] + 2560) / (trusted.total() + 2560) for b in range(256)]
+    docs = documents(spark, enumerate(texts))
+    found = QualityRules.fit(docs.where("doc_id < 60"), docs, bits=8).assess(docs).sort("doc_id")
+    expected = [sum(math.log(ratios[b]) for b in bag) / max(len(bag), 1) for bag in bags]
+    assert [row.log_ratio for row in found.collect()] == pytest.approx(expected)
+
+
 def test_rules_keep_unseen_prose_and_reject_junk(spark):
     good, bad = [prose(300, n) for n in range(900)], [junk(300, n) for n in range(200)]
     docs = with_clashing_columns(documents(spark, [*enumerate(good + bad, 100), *ODD_ROWS]))
@@ -113,6 +208,90 @@ def test_an_id_with_many_texts_adds_one_to_the_toxicity_sample(spark):
     assert plain.embeddings.any() and np.array_equal(plain.embeddings, crowded.embeddings)
 
 
+def test_toxicity_scores_are_a_softmax_of_averaged_subword_vectors(spark):
+    draw = np.random.default_rng(0)
+    parameters = [draw.normal(size=shape) * 3 for shape in ((256, 4), (4, 2), 2)]
+    texts = ["", "a", "Zé, zé!", *(with_insults(INSULTS, n) for n in range(10))]
+    score = ToxicityModel(*parameters).score("text")
+    found = documents(spark, enumerate(texts)).withColumn("p", score)
+    expected = [toxic_probability(text, *parameters) for text in texts]
+    assert [row.p for row in found.sort("doc_id").collect()] == pytest.approx(expected)
+
+
+def test_toxicity_gradients_equal_finite_differences():
+    draw, texts = np.random.default_rng(1), ["you blorgmuffin", prose(4, 1), "", "so so"]
+    parameters = [draw.normal(size=shape) for shape in ((16, 3), (3, 2), 2)]
+    toxic, weights = np.array([1, 0, 0, 1]), np.array([0.3, 2.0])
+
+    def loss():
+        scores = np.array([toxic_probability(text, *parameters) for text in texts])
+        return -weights[toxic] @ np.log(np.where(toxic, scores, 1 - scores))
+
+    found = toxicity._gradients(parameters, toxicity._Bags.of(pa.array(texts), 4), toxic, weights)
+    before = loss()
+    for values, gradient in zip(parameters, found):
+        for place in np.ndindex(values.shape):
+            values[place] += 1e-7
+            assert (loss() - before) / 1e-7 == pytest.approx(gradient[place], abs=1e-5)
+            values[place] -= 1e-7
+
+
+def test_every_text_within_the_bytes_trains_all_its_vectors(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "_MINIBATCH_BYTES", 1)
+    # At the full rate, some texts would be scored without any error before their turn.
+    monkeypatch.setattr(toxicity, "_EMBEDDING_RATE", 1)
+    texts = [with_insults(INSULTS, n) if n % 2 else prose(63, n) for n in range(40)]
+    docs = documents(spark, enumerate([*texts, "huge " * 9000, "vast " * 9000]))
+    labels = spark.range(42).selectExpr("id doc_id", "int(id % 2) toxic")
+    model = ToxicityModel.fit(docs, labels, max_bytes=40_000, bits=16, epochs=1, steps=2)
+    in_sample = toxicity._Bags.of(pa.array(texts), 16).buckets
+    assert set(np.flatnonzero(model.embeddings.any(axis=1))) == set(in_sample)
+
+
+def test_held_out_toxic_documents_are_found_and_few_others(spark, sample_dir):
+    folder = str(Path(sample_dir).with_name("sf0.1"))
+    labels = {row["doc_id"]: row["toxic"] for row in read_rows(folder, "labels")}
+    found = queries.toxicity_scores(spark, folder).where("held_out").collect()
+    outcomes = Counter((labels.get(row.doc_id), row.predicted) for row in found)
+    recall, precision = (outcomes[1, 1] / (outcomes[1, 1] + outcomes[n, 1 - n]) for n in (1, 0))
+    assert recall > 0.9 and precision > 0.9
+
+
+def test_profiles_equal_those_made_one_text_at_a_time():
+    texts = [*(text or "" for _, text in ODD_ROWS[:-1]), "a", "ab", "12 + 30 = 42"]
+    texts += [make(7 * n, n) for make in (prose, junk) for n in range(20)]
+    assert profiles_of(pa.array(texts)).to_pylist() == list(map(profile_by_python, texts))
+
+
+def test_the_risk_and_its_gradient_are_summed_over_all_rows(spark):
+    texts = [(junk if n % 4 == 0 and n >= 30 else prose)(40, n) for n in range(100)]
+    features = features_of(profiles_of(pa.array(texts)))
+    weights, direction = np.random.default_rng(0).normal(0, 0.3, (2, features.shape[1]))
+
+    def terms(weights):
+        scores = [1 / (1 + math.exp(-row @ weights)) for row in features]
+        trusted, unlabelled = np.mean(scores[:30]), np.mean(scores[30:])
+        return np.array([0.7 * (1 - trusted), unlabelled - 0.7 * trusted])
+
+    rows = profiles(spark, texts).selectExpr("profile", "doc_id < 30").repartition(20)
+    risk_terms = partial(quality_classifier.risk_terms, weights, [1 / 70, 0.7 / 30])
+    found = quality_classifier._sum_over(rows, risk_terms)
+    slopes = (terms(weights + 1e-6 * direction) - terms(weights - 1e-6 * direction)) / 2e-6
+    assert found[:2, 0] == pytest.approx(terms(weights))
+    assert found[:2, 1:] @ direction == pytest.approx(slopes, rel=1e-5)
+
+
+def test_unlabelled_prose_of_random_letters_is_told_from_real_prose(spark, sample_dir):
+    texts = {row["doc_id"]: row["text"] for row in read_rows(sample_dir)}
+    good = [texts[row["doc_id"]] for row in read_rows(sample_dir, "labels") if row["quality"]]
+    noise = [scrambled(text, n) for n, text in enumerate(good[:100])]
+    web = profiles(spark, [*noise, *texts.values()])
+    model = QualityModel.fit(profiles(spark, good[100:]), web)
+    scores = dict(web.select("text", model.score("profile")).collect())
+    assert np.mean([scores[text] < 0.5 for text in noise]) >= 0.95
+    assert np.mean([scores[text] >= 0.5 for text in good[:100]]) >= 0.95
+
+
 @pytest.mark.parametrize("good_share", [0.3, 0.8])
 def test_the_prior_and_the_classes_are_learned_without_negatives(spark, good_share):
     n_good = int(1500 * good_share)
