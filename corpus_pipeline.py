@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder that holds
 ``documents``, ``labels`` and ``benchmark`` as Parquet. All stages but the last return the columns
-that they were given, whatever their names, and an empty table stays empty throughout.
+that they were given, whatever their names, and an empty table stays empty throughout. Every
+stage reads long texts whole.
 """
 
 from __future__ import annotations
@@ -12,7 +13,9 @@ from argparse import ArgumentParser
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm.decontamination import drop_contaminated
+from tablewright import __version__
+from tablewright.llm.decontamination import MIN_ITEM_WORDS, drop_contaminated, short_items
+from tablewright.llm.minmax import Similarity
 from tablewright.llm.near_duplicates import drop_near_duplicates
 from tablewright.llm.packing import pack_documents
 from tablewright.llm.pii import redact
@@ -21,27 +24,44 @@ from tablewright.llm.queries import load_documents, trusted_rows
 from tablewright.llm.tokenizing import Vocabulary, tokenizer_path
 from tablewright.llm.words import use_small_batches
 from tablewright.runtime import build_session, new_work_folder
+from tablewright.sources import folders
 from tablewright.sources.stored import StoredTable
-from tablewright.sources.tables import load_table
+from tablewright.sources.tables import load_table, table_path
+
+INPUT_TABLES = ("documents", "labels", "benchmark")
+SETTINGS = {
+    "similarity": {"words": 5, "percent": 80},
+    "leaks": {"min_words": MIN_ITEM_WORDS, "error_percent": 20},
+    "tokenizer": "word_bpe_49k.json",
+}
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, short, repetitive or unlike the documents labelled good."""
+    """Drop texts that are null, short, repetitive or unlike the documents labelled good.
+
+    A verdict rests on the text alone, so repeated rows share it. A text at the threshold stays.
+    """
     use_small_batches(spark)
     trusted = trusted_rows(docs, load_table(spark, sf_dir, "labels"))
     return QualityRules.fit(trusted, docs).keep(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, of the smallest id, per group whose five-word shingles overlap by 80%."""
+    """Keep one row, of the smallest id, per group whose five-word shingles overlap by 80%.
+
+    Null ids rank last, one of several repeated or tied rows stays, and so do all null texts.
+    """
     use_small_batches(spark)
-    return drop_near_duplicates(docs)
+    return drop_near_duplicates(docs, Similarity(**SETTINGS["similarity"]))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row that contains a benchmark item, even an edited one; null texts stay."""
+    """Drop every row that contains a benchmark item, even an edited one; null texts stay.
+
+    Repeated rows stay or go together, and an item of under eight words removes nothing.
+    """
     use_small_batches(spark)
-    return drop_contaminated(docs, load_table(spark, sf_dir, "benchmark"))
+    return drop_contaminated(docs, load_table(spark, sf_dir, "benchmark"), **SETTINGS["leaks"])
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,9 +74,12 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row, a null text as empty, into padded sequences of 2,048 ids."""
+    """Tokenize every row, a null text as empty, into padded sequences of 2,048 ids.
+
+    A longer text is cut into pieces, and a repeated row is packed again.
+    """
     use_small_batches(spark)
-    return pack_documents(docs, Vocabulary(spark, tokenizer_path("word_bpe_49k.json"), end_id=1))
+    return pack_documents(docs, Vocabulary(spark, tokenizer_path(SETTINGS["tokenizer"]), end_id=1))
 
 
 STAGES = [
@@ -74,7 +97,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def run_into(spark: SparkSession, sf_dir: str, out_dir: str) -> DataFrame:
-    """Store each stage's result under ``out_dir``. A repeated run skips the finished stages."""
+    """Store each stage's result under ``out_dir``. A repeated run skips the finished stages.
+
+    A folder that was begun with other input files or settings is refused. ``short_items`` there
+    lists the benchmark items that were too short to be looked for.
+    """
+    _claim(spark, out_dir, _description(spark, sf_dir))
+    unprotected = StoredTable(spark, f"{out_dir}/short_items")
+    if not unprotected.exists():
+        benchmark = load_table(spark, sf_dir, "benchmark")
+        unprotected.replace(short_items(benchmark, SETTINGS["leaks"]["min_words"]))
     docs = load_documents(spark, sf_dir)
     for name, stage in STAGES:
         table = StoredTable(spark, f"{out_dir}/{name}")
@@ -82,6 +114,27 @@ def run_into(spark: SparkSession, sf_dir: str, out_dir: str) -> DataFrame:
     return docs
 
 
+def _description(spark: SparkSession, sf_dir: str) -> dict:
+    """The settings of a run, and a digest of the paths, sizes and times of its input files."""
+    paths = [table_path(sf_dir, name) for name in INPUT_TABLES]
+    files = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    of_file = F.xxhash64("path", "length", "modificationTime")
+    (digest,) = files.agg(F.hex(F.bit_xor(of_file))).first()
+    stages = [name for name, _ in STAGES]
+    return {"input": digest, "stages": stages, "library_version": __version__} | SETTINGS
+
+
+def _claim(spark: SparkSession, out_dir: str, description: dict) -> None:
+    path = f"{out_dir}/run.json"
+    if not folders.exists(spark, path):
+        if any(folders.exists(spark, f"{out_dir}/{name}") for name, _ in STAGES):
+            raise ValueError(f"{out_dir} holds stages of an unknown run; use a new folder")
+        folders.write_json(spark, path, description)
+    begun = folders.read_json(spark, path)
+    if changed := [name for name, value in description.items() if begun.get(name) != value]:
+        raise ValueError(f"{out_dir} was begun with other {', '.join(changed)}; use a new folder")
+
+
 if __name__ == "__main__":
     parser = ArgumentParser(description=run_into.__doc__)
     parser.add_argument("sf_dir", help="the folder of the input tables")
