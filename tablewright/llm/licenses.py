@@ -28,7 +28,8 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     suppressed. ``labels`` are theirs, distinct and sorted, and ``score`` their best confidence.
 
     A null or empty text has no words, no matches and the score 0. Work is linear in the length of
-    a text, repeated rows get equal results, and input columns of these names are replaced.
+    a text, repeated rows get equal results, an empty table stays empty, and input columns of these
+    names are replaced.
     """
     lowered = F.translate(
         F.coalesce("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase

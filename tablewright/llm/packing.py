@@ -65,7 +65,7 @@ def pack_documents(
 def cut_documents(
     docs: DataFrame, vocabulary: Vocabulary, capacity: int = 2048, id_type: np.dtype = ID_TYPE
 ) -> DataFrame:
-    """Cut each document's ids into pieces of ``capacity`` and one remainder.
+    """Cut each document's ids, however many, into pieces of ``capacity`` and one remainder.
 
     Returns ``doc_id``, ``start``, ``length``, ``doc_tokens`` and ``ids``, the bytes of an array
     of ``id_type``. A null or empty text is one piece that holds the end id. Null and repeated ids
@@ -103,7 +103,8 @@ def place_pieces(
     """Add ``sequence_id`` and ``offset`` to rows with a ``length`` from 1 to ``capacity``.
 
     Sequences are numbered from 0 and filled without gaps. Pieces of one length take their slots
-    in the order of ``ties``, nulls first. All columns are shuffled, so leave the ids behind.
+    in the order of ``ties``, nulls first. Input columns with the two names are replaced. All
+    columns are shuffled, so leave the ids behind.
     """
     stored = measured(pieces.drop("sequence_id", "offset")).rows
     length = F.col("length")

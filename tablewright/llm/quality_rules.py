@@ -82,7 +82,8 @@ class QualityRules:
         """Add each row's counts, ``base_failed``, ``kept`` and ``log_ratio``.
 
         A verdict depends on the text alone, which is read whole, so repeated rows agree. A null
-        or empty text counts 0 everywhere and fails. Input columns of these names are replaced.
+        or empty text counts 0 everywhere and fails, and an empty table stays empty. Input columns
+        of these names are replaced.
         """
         verdict = unused_name("_verdict", docs)
         assessed = docs.withColumn(verdict, self._verdict())

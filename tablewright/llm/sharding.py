@@ -27,7 +27,8 @@ def assign_shards(
     Each dimension, of any sortable plain type, is cut at exact quantiles of all rows into
     ``2 ** bits`` cells; null sorts first. Rows of one cell are ordered by ``ties``, and a hot
     cell or a repeated row may span shards. With fewer rows than shards the last shards stay
-    empty. Every column is shuffled, so pass only those that the shards should hold.
+    empty, as all do for an empty table. Input columns with the three names are replaced. Every
+    column is shuffled, so pass only those that the shards should hold.
     """
     if n_shards < 1 or not 0 < bits * len(dimensions) <= 63:
         raise ValueError("Sharding needs a shard, and from 1 to 63 bits over all dimensions")

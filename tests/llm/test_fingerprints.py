@@ -76,13 +76,13 @@ def test_likeness_follows_the_overlap_at_any_length(spark, n_terms):
     lexicon, draw = IMatch().fit(documents(spark, [])), random.Random(n_terms)
     shares, pairs = (1, 0.9, 0.75, 0.3, 0), []
     for share in shares:
-        for _ in range(30):
+        for _ in range(150):
             terms = [f"t{draw.getrandbits(40)}" for _ in range(2 * n_terms - int(share * n_terms))]
             pairs.append((" ".join(terms[:n_terms]), " ".join(terms[-n_terms:])))
     found = likenesses(spark, lexicon, pairs)
     for place, share in enumerate(shares):
         overlap = share / (2 - share)
-        assert overlap - 0.2 <= fmean(found[30 * place :][:30]) <= overlap
+        assert overlap - 0.2 <= fmean(found[150 * place :][:150]) <= overlap
 
 
 def test_an_empty_table_stays_empty_and_settings_are_checked(spark):

@@ -5,7 +5,7 @@ import pytest
 import corpus_pipeline
 from tablewright.llm import queries
 from tablewright.sources.stored import read_stored
-from tests.llm.corpus import ODD_ROWS, in_order, junk, prose, write_folder
+from tests.llm.corpus import ODD_ROWS, in_order, junk, prose, words, write_folder
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, monkeypatch):
@@ -17,7 +17,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, monkeypatc
     private = [(803, f"{prose(200, 803)} Write to jo [at] example [dot] com.")]
     odd = [row for row in ODD_ROWS if row[1] and len(row[1]) > 200]
     rows = clean + rejected + copies + leaks + private + ODD_ROWS
-    folder = write_folder(tmp_path, rows, [(n, 1, 0) for n in range(200, 700)], [(0, item)])
+    items = [(0, item), (1, words(1, 100)[0])]
+    folder = write_folder(tmp_path, rows, [(n, 1, 0) for n in range(200, 700)], items)
     sequences = corpus_pipeline.run_into(spark, folder, str(tmp_path / "out")).collect()
 
     def after(stage):
@@ -37,6 +38,12 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, monkeypatc
 
     monkeypatch.setattr(corpus_pipeline, "STAGES", [(n, None) for n, _ in corpus_pipeline.STAGES])
     assert corpus_pipeline.run_into(spark, folder, str(tmp_path / "out")).count() == len(sequences)
+    assert read_stored(spark, str(tmp_path / "out" / "short_items")).collect() == items[1:]
+
+    monkeypatch.setitem(corpus_pipeline.SETTINGS, "tokenizer", "byte_bpe_50k.json")
+    write_folder(tmp_path, clean)
+    with pytest.raises(ValueError, match="begun with other input, tokenizer"):
+        corpus_pipeline.run_into(spark, folder, str(tmp_path / "out"))
 
 
 @pytest.mark.parametrize(

@@ -43,6 +43,27 @@ def test_the_query_shards_every_document_evenly(spark, request, folder):
     assert_even_runs(found, 40)
 
 
+@pytest.mark.parametrize("folder", ["sample_dir", "odd_corpus"])
+def test_cells_curve_and_shards_equal_a_plain_sort(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    docs = read_rows(path)
+    texts = [(doc["text"] or "").encode() for doc in docs]
+
+    def cells(values):
+        known = [value for value in values if value is not None]
+        above = {value: sum(other > value for other in known) for value in known}
+        middles = {value: len(values) - above[value] - known.count(value) / 2 for value in above}
+        return np.array([int(middles.get(value, 0) * 256 / len(values)) for value in values])
+
+    axes = [[doc[name] for doc in docs] for name in ("lang", "source")] + [list(map(len, texts))]
+    curve = hilbert_index(list(map(cells, axes)), 8).tolist()
+    ranked = sorted(zip(curve, map(zlib.crc32, texts)))
+    runs = np.array_split(np.arange(len(ranked)), 40)
+    seats = [(shard, slot) for shard, run in enumerate(runs) for slot in range(len(run))]
+    found = queries.hilbert_shards(spark, path).select("shard", "slot", "curve_index", "text_crc32")
+    assert sorted(found.collect()) == [(*seat, *row) for seat, row in zip(seats, ranked)]
+
+
 def test_a_filter_on_either_dimension_skips_most_shards(spark, tmp_path):
     grid = spark.range(4096).selectExpr(
         "id doc_id", "exp(id % 64) x", "format_string('%02d', id div 64) y"
