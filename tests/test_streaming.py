@@ -9,7 +9,7 @@ from tablewright.plans.houses import load_sales
 from tablewright.plans.price_runs import train_and_save
 from tablewright.sources.stored import read_stored
 from tablewright.sources.tables import load_table, stream_parquet
-from tablewright.sources.zipped_csv import quarantine_rows, record_rows
+from tablewright.sources.unpacking import quarantine_rows, record_rows
 from tablewright.streaming import final_tables_sql, loads, prices, scrapes
 from tablewright.streaming.sinks import catch_up
 from tests.support import arrow_table, assert_same_table, rows, run_sql, zipped
