@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -61,7 +62,19 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, where it outlives any executor."""
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    return _without_absurd_estimate(df.checkpoint())
+
+
+def _without_absurd_estimate(stored: DataFrame) -> DataFrame:
+    """Forget a size estimate of a hundred digits or more.
+
+    A checkpoint inherits its plan's estimate, and a join multiplies those of its sides. In a loop
+    of joins the digits double with every pass, until planning does nothing but arithmetic.
+    """
+    spark, table = stored.sparkSession, stored._jdf
+    if not re.search(r"E\+\d{3}", table.queryExecution().analyzed().stats().simpleString()):
+        return stored
+    return DataFrame(spark._jsparkSession.createDataFrame(table.rdd(), table.schema()), spark)
 
 
 def materialize_columns(df: DataFrame, purpose: str) -> DataFrame:

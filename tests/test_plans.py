@@ -12,6 +12,7 @@ from tablewright.operators.joins import BROADCAST_BYTES_SETTING, lookup
 from tablewright.operators.ranking import top_rows
 from tablewright.plans import cleaning, demand, exploration, features, price_runs, profiles
 from tablewright.plans.houses import CLEANED, load_sales
+from tablewright.runtime import materialize
 from tests.support import rows, settings
 
 
@@ -132,6 +133,14 @@ def test_chained_shuffle_lookups_run_each_join_once(spark):
     assert round(reads.value) == 1
 
 
+def test_a_loop_of_joins_does_not_inflate_size_estimates_without_end(spark, capsys):
+    table = spark.range(5)
+    for _ in range(12):
+        table = materialize(table.join(table, "id"))
+    table.explain("cost")
+    assert not re.search(r"E\+\d{3}", capsys.readouterr().out) and table.count() == 5
+
+
 def test_clustered_values_are_cut_into_small_bands(spark, monkeypatch):
     monkeypatch.setattr(ranking, "MAX_BAND_ROWS", 100)
     seconds = np.concatenate([1.6e9 + np.arange(3000) / 1000, [1.6e9 + 5000] * 500])
