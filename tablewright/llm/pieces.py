@@ -31,6 +31,7 @@ from tablewright.llm.words import (
 LONGEST_PIECE = 5
 
 _SHARED_RUN = 3
+_FEW_ITEMS = 16
 _CHUNK = 1 << 18
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -149,16 +150,9 @@ class PieceIndex:
 def _cut_pieces(words: Words, n_pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The item, first word and length of disjoint pieces that each hold words of the item's own.
 
-    A word weighs the less, the more often a run around it occurs among the items. An item is cut
-    into parts of equal weight, and a piece is the heaviest short stretch of a part.
+    An item is cut into parts of equal weight, and a piece is the heaviest short stretch of a part.
     """
-    runs = window_starts(words.owners(), _SHARED_RUN)
-    coded = pa.array(window_hashes(words.hashes(), _SHARED_RUN)[runs]).dictionary_encode().indices
-    n_equal, n_shared = np.bincount(coded.to_numpy())[coded.to_numpy()], np.ones(len(words.ids))
-    for step in range(_SHARED_RUN):
-        n_shared[runs + step] = np.maximum(n_shared[runs + step], n_equal)
-    weight_before = np.append(0, np.cumsum(1 / n_shared))
-
+    weight_before = np.append(0, np.cumsum(_weights(words)))
     item = np.repeat(np.arange(len(n_pieces)), n_pieces)
     nth, count = np.arange(len(item)) - offsets_of(n_pieces)[item], n_pieces[item]
     first, end = words.bounds[item], words.bounds[item + 1]
@@ -176,6 +170,19 @@ def _cut_pieces(words: Words, n_pieces: np.ndarray) -> tuple[np.ndarray, np.ndar
     return item, choices[np.lexsort((lightness, owner))[firsts]], length
 
 
+def _weights(words: Words) -> np.ndarray:
+    """About 1 for each word, falling towards 0 the more items share a run of words around it."""
+    owners = words.owners()
+    runs = window_starts(owners, _SHARED_RUN)
+    coded = pa.array(window_hashes(words.hashes(), _SHARED_RUN)[runs]).dictionary_encode()
+    codes = coded.indices.to_numpy()
+    n_items = np.bincount(pc.unique(owners[runs] << 32 | codes).to_numpy() & 0xFFFFFFFF)[codes]
+    n_sharing = np.ones(len(words.ids))
+    for step in range(_SHARED_RUN):
+        n_sharing[runs + step] = np.maximum(n_sharing[runs + step], n_items)
+    return 1 / (1 + n_sharing / _FEW_ITEMS)
+
+
 def _expanded(lows: np.ndarray, highs: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """All numbers of all ranges, each with the place of its range, in chunks that bound memory."""
     offsets, start = offsets_of(highs - lows), 0
