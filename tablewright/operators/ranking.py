@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.parsing import finite_or_null
+from tablewright.operators.columns import column
 from tablewright.operators.joins import Measured, join_groups, lookup, measured
 from tablewright.runtime import materialize
 
@@ -158,7 +159,7 @@ def latest_rows(
 
     It is a plain aggregate, so it combines before the shuffle and also runs on a stream.
     """
-    others = [name for name in df.columns if name not in (*keys, *order)]
+    others = [column(name) for name in df.columns if name not in (*keys, *order)]
     winners = df.groupBy(*keys).agg(F.max(F.struct(*order, *others)).alias("_row"), *aggregates)
     return winners.select("*", "_row.*").drop("_row")
 

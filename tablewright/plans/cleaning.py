@@ -31,6 +31,7 @@ from tablewright.plans.houses import (
     CLEANED,
     LOT_BOUNDS,
     MONEY,
+    TEXT_COLUMNS,
     TRACKING_COLUMNS,
     DateFormats,
     Recipe,
@@ -209,9 +210,11 @@ def open_raw_sales(sales: DataFrame, path: str) -> StoredTable:
 def upsert_rescrapes(table: StoredTable, rescrapes: DataFrame) -> None:
     """Apply each row's newest scrape unless the table has that one or a newer one.
 
-    Batches can thus come in any order, any number of times. Only changed rows are written.
+    Batches can thus come in any order, any number of times. Only changed rows are written. A
+    scrape replaces its row in full, so columns that only deliveries or other jobs add become null.
     """
     current = table.read()
+    require_columns(rescrapes, (name for name in current.columns if name in TEXT_COLUMNS))
     stored = current.select(
         "row_id", F.struct(*SCRAPE_ORDER).alias("_stored"), F.col("outcome").alias("_outcome")
     )
@@ -219,7 +222,9 @@ def upsert_rescrapes(table: StoredTable, rescrapes: DataFrame) -> None:
     is_newer = F.col("_stored").isNull() | (F.struct(*SCRAPE_ORDER) > F.col("_stored"))
     outcome = F.when(F.col("_outcome") != "inserted", "updated").otherwise("inserted")
     winners = latest_rows(rescrapes, ["row_id"], SCRAPE_ORDER).join(stored, "row_id", "left")
-    table.upsert(winners.where(is_newer).withColumn("outcome", outcome).select(current.columns))
+    unknown = {f.name: F.lit(None).cast(f.dataType) for f in current.drop(*winners.columns).schema}
+    changed = winners.where(is_newer).withColumns(unknown | {"outcome": outcome})
+    table.upsert(select_columns(changed, current.columns))
 
 
 def merge_rescrapes(spark: SparkSession, data_dir: str) -> DataFrame:

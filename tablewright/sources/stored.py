@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.operators.columns import union_all
+from tablewright.operators.columns import column, union_all
 from tablewright.operators.ranking import latest_rows
 from tablewright.runtime import map_together
 from tablewright.sources import folders
@@ -46,9 +46,9 @@ class StoredTable:
         full = self.spark.read.parquet(live[0])
         if len(live) == 1:
             return full
-        keys = self._keys()
-        untouched = full.join(self._changes(live), keys, "left_anti").select(full.columns)
-        return untouched.union(self._newest(live).where(~F.col("_removed")).select(full.columns))
+        columns = list(map(column, full.columns))
+        untouched = full.join(self._changes(live), self._keys(), "left_anti").select(columns)
+        return untouched.union(self._newest(live).where(~F.col("_removed")).select(columns))
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as read back."""
