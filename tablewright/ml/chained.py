@@ -3,29 +3,33 @@
 Each column in turn is regressed on the current values of the others, and the fit replaces its
 missing values (van Buuren and Groothuis-Oudshoorn, "mice", 2011, without the random draws).
 
-Done naively, that is a pass over the rows per column and round. But rows that lack the same
-columns are filled by the same affine map of what they have. So one aggregate of cross products per
-such *pattern* gives every regression of every round exactly, and one projection applies them all.
+Done naively, that is a pass over the rows per column and round. But through a run of regressions,
+rows that lack the same ones of its columns change by the same affine map. So one aggregate of cross
+products per such *pattern* gives every regression of the run exactly. A run is as long as those
+products fit in ``PASS_BYTES``: the whole chain for 12 columns, and nine regressions or more for 30.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import asdict, dataclass
-from itertools import combinations_with_replacement
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.parsing import finite_or_null
 from tablewright.ml.linear import Moments
 from tablewright.operators.columns import column, require_columns, unused_name
-from tablewright.runtime import small_table
+from tablewright.runtime import materialize
 from tablewright.sources import folders
 
-# The maps of all 4,096 patterns of this many columns take 5 MB.
-MAX_COLUMNS = 12
+PASS_BYTES = 6 << 20
+
+# A regression: its column, counted from 1, and its weights, of which the first is the intercept.
+Step = tuple[int, list[float]]
 
 
 @dataclass(frozen=True)
@@ -36,6 +40,7 @@ class Scale:
     is_logged: bool
     mean: float | None = None
     deviation: float = 0.0
+    n_missing: int = 0
 
     def value(self) -> Column:
         """The number that is modelled; null where it is missing."""
@@ -43,9 +48,8 @@ class Scale:
         return finite_or_null(F.log10(number) if self.is_logged else number)
 
     def score(self) -> Column:
-        if not self.deviation:
-            return F.lit(0.0)
-        return F.coalesce((self.value() - self.mean) / self.deviation, F.lit(0.0))
+        """The value in deviations from the mean; null where it is missing."""
+        return (self.value() - self.mean) / self.deviation if self.deviation else self.value() * 0
 
     def restored(self, score: Column) -> Column:
         value = score * self.deviation + F.lit(self.mean).cast("double")
@@ -54,13 +58,10 @@ class Scale:
 
 @dataclass(frozen=True)
 class ChainedImputer:
-    """The columns' scales, and the regressions in order: each one's column and its weights.
-
-    Columns count from 1, and weight 0 is the intercept.
-    """
+    """The columns' scales, and the regressions in order."""
 
     scales: list[Scale]
-    steps: list[tuple[int, list[float]]]
+    steps: list[Step]
 
     @classmethod
     def fit(
@@ -70,25 +71,33 @@ class ChainedImputer:
         logged: Collection[str] = (),
         rounds: int = 10,
         penalty: float = 0.01,
+        pass_bytes: int = PASS_BYTES,
     ) -> ChainedImputer:
-        """Learn from two passes over ``train``, visiting the columns in the given order.
+        """Learn from all rows of ``train``, visiting any number of columns in the given order.
 
         Null, NaN and infinite values are missing and start at the mean. Columns in ``logged`` are
         modelled by their logarithm, so that values of 0 and less are missing there too.
+        ``pass_bytes`` trades memory for passes over the rows, and does not change the result.
         """
         require_columns(train, names)
-        if not 0 < len(names) <= MAX_COLUMNS or penalty <= 0:
-            raise ValueError(f"A chain takes 1 to {MAX_COLUMNS} columns and a positive penalty")
+        if not names or penalty <= 0:
+            raise ValueError("A chain needs columns and a positive penalty")
         scales = _fit_scales(train, [Scale(name, name in logged) for name in names])
-        patterns, products = _cross_products(train, scales)
-        maps, steps = _Maps(patterns, len(scales)), []
         varying = [place for place, scale in enumerate(scales, start=1) if scale.deviation]
-        for place in varying * rounds:
-            known = ~maps.lack(place)
-            current = maps.matrices[known]
-            sums = (current @ products[known] @ current.mT).sum(axis=0)
-            steps.append((place, _regress(sums / sums[0, 0], place, penalty).tolist()))
-            maps.apply(*steps[-1])
+        incomplete = {place for place in varying if scales[place - 1].n_missing}
+        n_patterns = max(pass_bytes // (8 * (len(scales) + 1) ** 2), 2)
+        runs = _runs(varying * rounds, incomplete, n_patterns.bit_length() - 1)
+
+        rows, steps = train.select(_scores(scales).alias("scores")), []
+        rows = materialize(rows) if len(runs) > 1 else rows
+        for run in runs:
+            lacks, products = _cross_products(rows, len(scales), steps, incomplete & set(run))
+            for place in run:
+                known = products[~lacks[:, place]].sum(axis=0)
+                weights = _regress(known / known[0, 0], place, penalty)
+                steps.append((place, weights.tolist()))
+                products[lacks[:, place], place] = weights @ products[lacks[:, place]]
+                products[lacks[:, place], :, place] = products[lacks[:, place]] @ weights
         return cls(scales, steps)
 
     def transform(self, df: DataFrame) -> DataFrame:
@@ -98,23 +107,20 @@ class ChainedImputer:
         with that constant, and one that had no value with null.
         """
         require_columns(df, [scale.name for scale in self.scales])
-        maps = _Maps(np.arange(1 << len(self.scales)), len(self.scales))
-        for step in self.steps:
-            maps.apply(*step)
-        key, weights, scores = (unused_name(stem, df) for stem in ("_lacks", "_weights", "_scores"))
-        rows = enumerate(maps.matrices[:, 1:].tolist())
-        table = small_table(df.sparkSession, rows, f"{key} int, {weights} array<array<double>>")
-        known = {key: _pattern(self.scales), scores: F.array(*_inputs(self.scales))}
+        steps, n_columns, filled = self.steps, len(self.scales), unused_name("_filled", df)
+
+        @F.arrow_udf("array<double>")
+        def replay(scores: pa.Array) -> pa.Array:
+            values, _ = _replayed(scores, n_columns, steps)
+            offsets = np.arange(len(values) + 1) * (n_columns + 1)
+            return pa.ListArray.from_arrays(offsets, values.ravel())
 
         changes = {}
-        for place, scale in enumerate(self.scales):
-            terms = F.zip_with(F.get(weights, place), scores, lambda weight, x: weight * x)
-            fill = scale.restored(F.aggregate(terms, F.lit(0.0), lambda total, x: total + x))
-            is_missing = scale.value().isNull()
+        for place, scale in enumerate(self.scales, start=1):
+            is_missing, fill = scale.value().isNull(), scale.restored(F.get(filled, place))
             changes[scale.name] = F.when(is_missing, fill).otherwise(column(scale.name))
             changes[f"{scale.name}_missing"] = is_missing
-        joined = df.withColumns(known).join(F.broadcast(table), key)
-        return joined.withColumns(changes).drop(key, weights, scores)
+        return df.withColumn(filled, replay(_scores(self.scales))).withColumns(changes).drop(filled)
 
     def save(self, spark: SparkSession, path: str) -> None:
         folders.write_json(spark, path, asdict(self))
@@ -125,49 +131,69 @@ class ChainedImputer:
         return cls([Scale(**scale) for scale in state["scales"]], list(map(tuple, state["steps"])))
 
 
-class _Maps:
-    """Per pattern, the matrix from a row's ``_inputs`` to its current values."""
-
-    def __init__(self, patterns: np.ndarray, n_columns: int):
-        self.patterns = patterns
-        self.matrices = np.tile(np.eye(n_columns + 1), (len(patterns), 1, 1))
-
-    def lack(self, place: int) -> np.ndarray:
-        return self.patterns >> (place - 1) & 1 == 1
-
-    def apply(self, place: int, weights: Sequence[float]) -> None:
-        lacking = self.lack(place)
-        self.matrices[lacking, place] = weights @ self.matrices[lacking]
-
-
-def _inputs(scales: Sequence[Scale]) -> list[Column]:
-    return [F.lit(1.0), *map(Scale.score, scales)]
-
-
-def _pattern(scales: Sequence[Scale]) -> Column:
-    """A bit per column, set where it is missing."""
-    return sum(scale.value().isNull().cast("int") * 2**bit for bit, scale in enumerate(scales))
+def _scores(scales: Sequence[Scale]) -> Column:
+    return F.array(F.lit(1.0), *map(Scale.score, scales))
 
 
 def _fit_scales(train: DataFrame, blanks: Sequence[Scale]) -> list[Scale]:
-    def moments(value: Column) -> Column:
+    def summary(value: Column) -> Column:
         deviation = F.when(F.min(value) < F.max(value), finite_or_null(F.stddev_pop(value)))
-        return F.array(finite_or_null(F.avg(value)), F.coalesce(deviation, F.lit(0.0)))
-
-    found = train.agg(*(moments(scale.value()) for scale in blanks)).first()
-    return [Scale(scale.name, scale.is_logged, *pair) for scale, pair in zip(blanks, found)]
-
-
-def _cross_products(train: DataFrame, scales: Sequence[Scale]) -> tuple[np.ndarray, np.ndarray]:
-    """The patterns that occur, and for each the summed products of every two ``_inputs``."""
-    names = [f"x{place}" for place in range(len(scales) + 1)]
-    rows = train.select(_pattern(scales), *_inputs(scales)).toDF("pattern", *names)
-    sums = (F.expr(f"sum({a} * {b})") for a, b in combinations_with_replacement(names, 2))
-    found = sorted(rows.groupBy("pattern").agg(*sums).collect())
-    products, upper = np.zeros((len(found), len(names), len(names))), np.triu_indices(len(names))
-    for matrix, row in zip(products, found):
-        matrix[upper] = matrix.T[upper] = row[1:]
-    return np.array([row.pattern for row in found], int), products
+        moments = finite_or_null(F.avg(value)), F.coalesce(deviation, F.lit(0.0))
+        return F.struct(*moments, F.count_if(value.isNull()))
+
+    found = train.agg(*(summary(scale.value()) for scale in blanks)).first()
+    return [Scale(scale.name, scale.is_logged, *facts) for scale, facts in zip(blanks, found)]
+
+
+def _runs(visits: Sequence[int], incomplete: set[int], most: int) -> list[list[int]]:
+    """Cut the visits into runs that each meet at ``most`` so many incomplete columns."""
+    runs = []
+    for place in visits:
+        if not runs or len(incomplete & {*runs[-1], place}) > most:
+            runs.append([])
+        runs[-1].append(place)
+    return runs
+
+
+def _replayed(
+    scores: pa.Array, n_columns: int, steps: Sequence[Step]
+) -> tuple[np.ndarray, np.ndarray]:
+    """The rows' values after the steps, and which of them were missing."""
+    given = scores.flatten().to_numpy(zero_copy_only=False).reshape(-1, n_columns + 1)
+    is_missing = np.isnan(given)
+    values, lacking = np.where(is_missing, 0.0, given), list(map(np.flatnonzero, is_missing.T))
+    for place, weights in steps:
+        # Unlike a matrix product, this rounds a row alike in whatever batch it comes.
+        values[lacking[place], place] = (values[lacking[place]] * weights).sum(axis=1)
+    return values, is_missing
+
+
+def _cross_products(
+    rows: DataFrame, n_columns: int, steps: Sequence[Step], places: Collection[int]
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per pattern of ``places``: those it lacks, and the summed products of its current values."""
+    bits = np.zeros(n_columns + 1, np.int64)
+    bits[sorted(places)] = 1 << np.arange(len(places))
+    products = np.zeros((1 << len(places), len(bits), len(bits)))
+    per_task = rows.mapInArrow(partial(_sum_products, steps, bits), "cell long, total double")
+    cells, totals = per_task.groupBy("cell").sum("total").toArrow().columns
+    products.flat[cells.to_numpy()] = totals.to_numpy()
+    return np.arange(len(products))[:, None] & bits > 0, products + np.triu(products, 1).mT
+
+
+def _sum_products(
+    steps: Sequence[Step], bits: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    products = np.zeros((bits.sum() + 1, len(bits), len(bits)))
+    for batch in batches:
+        values, is_missing = _replayed(batch["scores"], len(bits) - 1, steps)
+        patterns = is_missing @ bits
+        order = np.argsort(patterns)
+        found, starts = np.unique(patterns[order], return_index=True)
+        for pattern, alike in zip(found, np.split(values[order], starts[1:])):
+            products[pattern] += alike.T @ alike
+    cells = np.flatnonzero(np.triu(products))
+    yield pa.record_batch({"cell": cells, "total": products.flat[cells]})
 
 
 def _regress(mean_products: np.ndarray, place: int, penalty: float) -> np.ndarray:

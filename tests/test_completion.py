@@ -4,25 +4,30 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tablewright.ml.chained import ChainedImputer
+from tablewright.ml.chained import PASS_BYTES, ChainedImputer
 from tablewright.plans import completion
 from tablewright.plans.houses import AMOUNT_FEATURES, CLEANED, NUMERIC_FEATURES, load_sales
 from tablewright.sources.stored import read_stored
 from tests.support import prepared_sales, root_mean_square, rows, run
 
 
-def by_brute_force(split):
-    values, is_train = split[sorted(NUMERIC_FEATURES)].copy(), split.split_name == "train"
-    values[AMOUNT_FEATURES] = np.log10(values[AMOUNT_FEATURES].where(values > 0))
+def step_by_step(values, is_train, rounds):
+    penalties = np.diag([0.01] * (values.shape[1] - 1) + [0])
     missing, train = values.isna(), values[is_train]
     mean, deviation = train.mean(), train.std(ddof=0).where(train.nunique() > 1)
     scores = ((values - mean) / deviation).fillna(0)
-    for name in list(deviation.dropna().index) * 10:
+    for name in list(deviation.dropna().index) * rounds:
         others, known = scores.drop(columns=name).assign(one=1.0), is_train & ~missing[name]
         x, y = others[known].to_numpy(), scores[name][known].to_numpy()
-        weights = np.linalg.solve(x.T @ x / len(x) + np.diag([0.01] * 6 + [0]), x.T @ y / len(x))
+        weights = np.linalg.solve(x.T @ x / len(x) + penalties, x.T @ y / len(x))
         scores[name] = scores[name].mask(missing[name], others @ weights)
-    filled = scores * deviation.fillna(0) + mean
+    return scores * deviation.fillna(0) + mean
+
+
+def by_brute_force(split):
+    values, is_train = split[sorted(NUMERIC_FEATURES)].copy(), split.split_name == "train"
+    values[AMOUNT_FEATURES] = np.log10(values[AMOUNT_FEATURES].where(values > 0))
+    missing, filled = values.isna(), step_by_step(values, is_train, rounds=10)
     filled[AMOUNT_FEATURES] = 10 ** filled[AMOUNT_FEATURES]
     return {
         (split.row_id[row], name, split.split_name[row]): filled[name][row]
@@ -57,9 +62,27 @@ def test_constant_and_empty_columns_have_defined_fills(spark):
     train = spark.createDataFrame(given, "`a.b` double, same double, none double")
     filled = ChainedImputer.fit(train, train.columns).transform(train)
     assert [row[:3] for row in rows(filled)] == [(n, 5, None) for n in (1, 2, 2, 3)]
-    wide = spark.createDataFrame(pd.DataFrame(np.ones((1, 13)), columns=list("abcdefghijklm")))
-    with pytest.raises(ValueError, match="1 to 12 columns"):
-        ChainedImputer.fit(wide, wide.columns)
+    with pytest.raises(ValueError, match="needs columns"):
+        ChainedImputer.fit(train, [])
+
+
+@pytest.mark.parametrize("n_columns, pass_bytes", [(70, PASS_BYTES), (5, 0)])
+def test_a_chain_in_several_passes_equals_one_that_goes_step_by_step(spark, n_columns, pass_bytes):
+    draw, names = np.random.default_rng(1), [f"x{n}" for n in range(n_columns)]
+    truth = draw.normal(size=(600, 2)) @ draw.normal(size=(2, n_columns))
+    truth += draw.normal(5, 0.1, truth.shape)
+    is_train = pd.Series(np.arange(600) < 500)
+    is_hidden = draw.random(truth.shape) < 0.2
+    is_hidden[:500, ::3] = False
+    is_hidden[-1] = True
+    given = pd.DataFrame(truth, columns=names).mask(is_hidden)
+    table = spark.createDataFrame(given.assign(_filled=given.index)).repartition(3)
+
+    imputer = ChainedImputer.fit(table.where("_filled < 500"), names, (), 2, pass_bytes=pass_bytes)
+    found = imputer.transform(table).sort("_filled").toPandas()[names].to_numpy()
+    assert found == pytest.approx(step_by_step(given, is_train, rounds=2).to_numpy(), rel=1e-8)
+    by_mean = (truth - given.mean().to_numpy())[is_hidden]
+    assert root_mean_square((truth - found)[is_hidden]) < 0.5 * root_mean_square(by_mean)
 
 
 def test_stored_tables_keep_present_values_and_the_saved_chain_repeats_them(
