@@ -33,6 +33,7 @@ from tablewright.plans.houses import BASELINE, CLEANED, DATES, DateFormats, Reci
 from tablewright.plans.ingest import open_sales
 from tablewright.plans.refresh import run_refresh
 from tablewright.runtime import build_session
+from tablewright.sources.files import watch_files
 from tablewright.sources.folders import new_run_folder
 from tablewright.sources.stored import store_tables
 from tablewright.sources.tables import read_any, stream_parquet
@@ -41,7 +42,7 @@ from tablewright.streaming.sinks import catch_up
 
 RECIPES = {recipe.name: recipe for recipe in (BASELINE, CLEANED)}
 SPLIT_DATES = ("train_start", "test_start", "test_end")
-STREAMS = ("archives", "rescrapes", "missing-values", "listings", "estimates", "demand")
+STREAMS = ("zips", "archives", "rescrapes", "missing-values", "listings", "estimates", "demand")
 
 
 def convert(spark: SparkSession, args: Namespace) -> None:
@@ -170,7 +171,7 @@ def forecast(spark: SparkSession, args: Namespace) -> None:
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:
-    """Bring a streaming job up to date with a folder of Parquet files."""
+    """Bring a streaming job up to date with a folder of Parquet files, or `zips` with ZIP files."""
     needed = {"listings": "run_folder", "estimates": "sales"}.get(args.job)
     if needed and not getattr(args, needed):
         raise ValueError(f"The {args.job} stream needs --{needed.replace('_', '-')}")
@@ -179,6 +180,9 @@ def stream(spark: SparkSession, args: Namespace) -> None:
         return stream_parquet(spark, args.folder, schema, args.files_per_batch)
 
     match args.job:
+        case "zips":
+            landing = watch_files(spark, args.folder, args.files_per_batch)
+            job = scrapes.archive_folder_job(landing, args.out_dir)
         case "archives":
             job = scrapes.archive_ingest_job(arriving(scrapes.ARCHIVES), args.out_dir)
         case "rescrapes":

@@ -29,6 +29,8 @@ _SUFFIXES = {
     "parquet": (".parquet",),
     UNKNOWN_FORMAT: ("",),
 }
+_LISTING = "path string, modificationTime timestamp, length long, content binary"
+_ANY_AGE = "36500d"
 _MERGED_BYTES = 4 << 20
 _MERGED_BATCHES = 500
 
@@ -39,10 +41,18 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
     All readers start from this listing. It leaves out only what Spark takes for no data: files
     without a byte, and names that begin with a dot or an underscore.
     """
-    listing = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
-    return listing.select(
-        F.xxhash64("path").alias("file_id"), F.col("path").alias("file_name"), "path", "length"
-    )
+    return _file_table(spark.read.load(path, "binaryFile", recursiveFileLookup=True))
+
+
+def watch_files(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """``list_files`` as a stream. A file must land whole, such as by renaming a hidden one.
+
+    It counts however old it is, since copying or moving a file often keeps its time.
+    """
+    options = {"recursiveFileLookup": True, "maxFileAge": _ANY_AGE}
+    if files_per_batch:
+        options["maxFilesPerTrigger"] = files_per_batch
+    return _file_table(spark.readStream.load(path, "binaryFile", _LISTING, **options))
 
 
 def format_of_name(name: str) -> str:
@@ -146,5 +156,11 @@ def whole_file(uri: str) -> Iterator[pa.NativeFile]:
     file_system.move(draft, path)
 
 
+def _file_table(listing: DataFrame) -> DataFrame:
+    return listing.select(
+        F.xxhash64("path").alias("file_id"), F.col("path").alias("file_name"), "path", "length"
+    )
+
+
 def _resolve(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(quote(uri, safe="/:@") if ":/" in uri else uri)

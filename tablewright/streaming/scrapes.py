@@ -21,7 +21,8 @@ from tablewright.plans.houses import (
     TEXT_COLUMNS,
     read_columns,
 )
-from tablewright.runtime import new_work_folder
+from tablewright.plans.ingest import convert_archives
+from tablewright.runtime import materialize, new_work_folder
 from tablewright.sources.stored import StoredTable
 from tablewright.sources.tables import stream_parquet, table_path
 from tablewright.sources.unpacking import ledger_rows, record_rows
@@ -66,6 +67,20 @@ def stream_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciled_ledger(spark, out_dir)
 
 
+def archive_folder_job(files: DataFrame, out_dir: str) -> DataStreamWriter:
+    """Convert the ZIP files of ``watch_files`` to Feather as they land, by ``convert_archives``.
+
+    Only names pass through the stream, so an archive may have any size, and many tasks parse a
+    large one. A replayed batch finds its archives in the ledger or writes the same files again.
+    """
+
+    def convert(landed: DataFrame) -> None:
+        archives = materialize(landed.withColumnRenamed("file_id", "archive_id"))
+        convert_archives(archives.sparkSession, archives, out_dir)
+
+    return apply_updates(files, out_dir, convert)
+
+
 def cleaned_sales_table(spark: SparkSession, out_dir: str) -> StoredTable:
     return StoredTable(spark, f"{out_dir}/cleaned_sales", ["row_id"])
 

@@ -3,6 +3,7 @@
 import csv
 import gzip
 import io
+import os
 import random
 from pathlib import Path
 
@@ -20,7 +21,7 @@ from tablewright.sources.files import list_files
 from tablewright.sources.records import record_starts
 from tablewright.sources.tables import read_any
 from tablewright.sources.unpacking import ledger_rows, quarantine_rows, record_rows, unpack
-from tests.support import feathered, rows, zipped
+from tests.support import feathered, rows, run, zipped
 
 SCRAPS = [*'a,,"""\n\n\r é', "\r\n", "\ufeff"]
 
@@ -139,6 +140,30 @@ def test_a_large_archive_converts_to_many_feather_files_once(spark, tmp_path, mo
     assert rows(found) == sorted((str(n), *record) for n, record in enumerate(records, start=1))
 
 
+def test_a_watched_folder_converts_each_archive_once_in_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(zipped_csv, "SPLIT_BYTES", 3000)
+    records, text = quoted_table(1500)
+    inbox, out = tmp_path / "in box", tmp_path / "out"
+    (inbox / "late").mkdir(parents=True)
+    (inbox / "large.zip").write_bytes(zipped(text))
+    assert run("stream", "zips", inbox, out) == 0
+    # A stop after the batch was written, and before Spark recorded that.
+    for record in (out / "checkpoint" / "commits").iterdir():
+        record.unlink()
+    (inbox / "cut.zip").write_bytes(zipped(text)[:-30])
+    (inbox / "late" / "OLD.ZIP").write_bytes(zipped("B,A\ny,x\n"))
+    os.utime(inbox / "late" / "OLD.ZIP", (1e9, 1e9))
+    assert run("stream", "zips", inbox, out) == 0
+
+    ledger = {Path(row.file_name).name: row for row in read_any(spark, f"{out}/ledger").collect()}
+    outcomes = {name: (row.status, row.n_loaded) for name, row in ledger.items()}
+    expected = {"large.zip": ("ok", 1500), "cut.zip": ("damaged", None), "OLD.ZIP": ("ok", 1)}
+    assert outcomes == expected and len(ledger["large.zip"].files) > 10
+    assert ingest.convert_archives(spark, str(inbox), str(out)).count() == 3
+    found = read_any(spark, f"{out}/feather").select("A", "B")
+    assert rows(found) == sorted([*records, ("x", "y")])
+
+
 def parquet_bytes(columns):
     content = io.BytesIO()
     pq.write_table(pa.table(columns), content)
