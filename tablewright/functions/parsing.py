@@ -33,7 +33,10 @@ _BLANK_NUMBER = rf"^{_PAD}(?i:nan)?{_PAD}\z"
 _ISO_DATE = r"^(?!0000)\d{4}-\d\d-\d\d\z"
 _SLASH_DATE = r"^\d\d?/\d\d?/(?!0000)(?:\d\d){1,2}\z"
 
-_MONTH_NAMES = "jan feb mar apr may jun jul aug sep oct nov dec".split()
+_FULL_MONTH_NAMES = (
+    "january february march april may june july august september october november december"
+).split()
+_MONTH_NAMES = [name[:3] for name in _FULL_MONTH_NAMES]
 _DATE_FIELDS = {
     "day": r"0?[1-9]|[12]\d|3[01]",
     "month": r"0?[1-9]|1[0-2]",
@@ -48,6 +51,18 @@ DATE_FORMATS = {
     "ymd": ("-", "year", "month", "day"),
     "month_year": (" ", "month_name", "year"),
 }
+# The formats that fix only the order of the fields. They take any usual separator, English month
+# names, a weekday before the date and a time of day after it.
+FIELD_ORDERS = {
+    "month_first": ("month", "day", "short_or_long_year"),
+    "day_first": ("day", "month", "short_or_long_year"),
+    "year_first": ("year", "month", "day"),
+}
+_WEEKDAY = r"(?:mon|tues?|wed(?:nes)?|thu(?:rs)?|fri|sat(?:ur)?|sun)(?:day)?,? "
+_FIELD_GAP = r"(?:[./-]|\.?,? )"
+_TIME_ZONE = r"z|utc|gmt|[+-]\d\d(?::?\d\d)?"
+_TIME_OF_DAY = rf"(?:t|,? )\d\d?:\d\d(?::\d\d(?:\.\d++)?)?(?: ?[ap]m)?(?: ?(?:{_TIME_ZONE}))?"
+_LIST_OF_NUMBERS = r"\d++,? \d++,? "
 
 # The usual spelling of each form. It is never junk, which spares most text the full reading.
 _USUAL = {
@@ -88,11 +103,14 @@ def parse_date(text: Column, formats: Sequence[str] = ()) -> Column:
 
 
 def read_date(text: Column, date_format: str) -> Column:
-    """A day in one of ``DATE_FORMATS``, or in a Spark pattern such as ``dd.MM.yyyy``.
+    """A day in one of ``DATE_FORMATS`` or ``FIELD_ORDERS``, or a Spark pattern like ``dd.MM.yy``.
 
-    A format without a day means the first of the month.
+    A format without a day means the first of the month. In a field order, the day is the one that
+    is written, whatever time and zone follow it.
     """
     text = trim_space(text)
+    if date_format in FIELD_ORDERS:
+        return _date_in_order(text, FIELD_ORDERS[date_format])
     if date_format not in DATE_FORMATS:
         day = F.try_to_date(text, date_format)
         if re.search("(?<!y)yy(?!y)", date_format):
@@ -181,6 +199,21 @@ def _with_century(year: Column) -> Column:
     return F.concat(century, year)
 
 
+def _date_in_order(text: Column, order: Sequence[str]) -> Column:
+    months = "|".join([_DATE_FIELDS["month"], *_FULL_MONTH_NAMES, "sept", *_MONTH_NAMES])
+    groups = {name: f"({_DATE_FIELDS[name]})" for name in order} | {"month": f"({months})"}
+    groups["day"] += "(?:st|nd|rd|th)?"
+    day = _FIELD_GAP.join(groups.values())
+    shape = rf"(?i)^(?!{_LIST_OF_NUMBERS})(?:{_WEEKDAY})?{day}(?:{_TIME_OF_DAY})?\z"
+
+    fields = {name: F.regexp_extract(text, shape, place) for place, name in enumerate(order, 1)}
+    year = fields["year"] if "year" in fields else _with_century(fields["short_or_long_year"])
+    spellings = [*_MONTH_NAMES, *(f"{n:0{width}}" for width in (1, 2) for n in range(1, 13))]
+    place = F.array_position(F.lit(spellings), F.lower(F.substring(fields["month"], 1, 3)))
+    reordered = F.concat_ws("-", year, (place - 1) % 12 + 1, fields["day"])
+    return F.when(text.rlike(shape), reordered).try_cast("date")
+
+
 def _date(text: Column) -> Column:
     text = trim_space(text)
     year = _with_century(F.substring_index(text, "/", -1))

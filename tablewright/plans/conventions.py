@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.parsing import DATE_FORMATS
-from tablewright.operators.date_formats import DateVotes
+from tablewright.operators.columns import text_columns
+from tablewright.operators.date_formats import DateVotes, date_column_report
 from tablewright.operators.spellings import apply_corrections, learn_corrections
 from tablewright.plans.houses import DATES, load_sales
 from tablewright.runtime import new_work_folder, spread
@@ -38,6 +39,13 @@ def infer_date_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_date_formats(dates, new_work_folder(spark, "dates")).explain(dates, ["row_id"])
 
 
+def find_date_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell which columns of the scrape hold dates and how each orders them, with none named."""
+    sales = spread(load_sales(spark, data_dir), "row_id")
+    report = date_column_report(sales, text_columns(sales))
+    return report.withColumn("formats", F.array_join("formats", ","))
+
+
 def store_unified_sales(
     sales: DataFrame, out_dir: str, names: Sequence[str] = CATEGORIES
 ) -> DataFrame:

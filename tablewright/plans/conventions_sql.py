@@ -37,6 +37,47 @@ SELECT row_id, column_name,
     count(DISTINCT parsed) > 1 AS is_ambiguous
 FROM readings JOIN ranks USING (column_name, place) GROUP BY row_id, column_name"""
 
+DATE_COLUMNS = rf"""
+WITH texts AS (
+    SELECT row_id, column_name, lower({trimmed("raw")}) AS text
+    FROM (UNPIVOT house_sales ON COLUMNS(* EXCLUDE row_id) INTO NAME column_name VALUE raw)
+    WHERE text <> ''),
+cut AS (
+    SELECT row_id, column_name, regexp_extract(
+        if(regexp_matches(text, '^\d+,? \d+,? '), '', text),
+        '^(?:(?:mon|tues?|wed(?:nes)?|thu(?:rs)?|fri|sat(?:ur)?|sun)(?:day)?,? )?'
+        || '(\w+)(?:[./-]|\.?,? )(\w+)(?:[./-]|\.?,? )(\d+(?:st|nd|rd|th)?)'
+        || '(?:(?:t|,? )\d\d?:\d\d(?::\d\d(?:\.\d+)?)?(?: ?[ap]m)?'
+        || '(?: ?(?:z|utc|gmt|[+-]\d\d(?::?\d\d)?))?)?$', ['a', 'b', 'c']) AS found
+    FROM texts),
+listed AS (SELECT *, [found.a, found.b, found.c] AS fields FROM cut),
+orders(place, name, y, m, d) AS (VALUES
+    (1, 'month_first', 3, 1, 2), (2, 'day_first', 3, 2, 1), (3, 'year_first', 1, 2, 3)),
+months AS (
+    SELECT unnest(split(lower(strftime(make_date(2000, n, 1), '%B %b %m %-m')), ' ')) AS spelling, n
+    FROM range(1, 13) t(n) UNION SELECT 'sept', 9),
+readings AS (
+    SELECT row_id, column_name, place, name,
+        CASE WHEN regexp_full_match(fields[y], '\d\d\d\d') THEN nullif(fields[y], '0000')
+            WHEN y = 3 AND regexp_full_match(fields[y], '\d\d')
+            THEN if(fields[y] >= '69', '19', '20') || fields[y] END AS full_year,
+        nullif(regexp_extract(fields[d], '^(\d\d?)(st|nd|rd|th)?$', 1), '') AS day_no,
+        TRY_CAST(full_year || '-' || n || '-' || day_no AS DATE) AS parsed
+    FROM listed CROSS JOIN orders LEFT JOIN months ON spelling = fields[m]),
+votes AS (
+    SELECT column_name, string_agg(name, ',' ORDER BY n DESC, place) AS formats,
+        list(n ORDER BY n DESC) AS tallies
+    FROM (SELECT column_name, place, name, count(parsed) AS n FROM readings GROUP BY ALL)
+    GROUP BY column_name),
+counts AS (
+    SELECT column_name, count(*) AS n_values, count(*) FILTER (n_days > 0) AS n_dates,
+        count(*) FILTER (n_days > 1) AS n_ambiguous
+    FROM (SELECT row_id, column_name, count(DISTINCT parsed) AS n_days FROM readings GROUP BY ALL)
+    GROUP BY column_name)
+SELECT counts.*, n_dates * 100 >= n_values * 90 AS is_date, formats,
+    tallies[1] = tallies[2] AND n_ambiguous > 0 AS is_tied
+FROM counts JOIN votes USING (column_name)"""
+
 UNIFIED_CATEGORIES = f"""
 WITH cells AS ({each(_CELLS, _CATEGORIES, " UNION ALL ")}),
 spelled AS (
