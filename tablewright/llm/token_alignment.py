@@ -75,6 +75,34 @@ class TokenAlignment:
     pairs: DataFrame
     _tokenizers: Broadcast
 
+    def vocabulary_map(self) -> DataFrame:
+        """Per B token of the corpus: the A tokens whose embeddings, so weighted, can start its own.
+
+        A row has the ``b_id``, its bytes as ``b_token``, its ``n_links``, and all its ``sources``:
+        each an ``a_id`` with its ``a_token`` and its ``share`` of those links. The largest share
+        comes first, and ties go by id. A token that the corpus lacks has no row.
+        """
+        tokenizers = self._tokenizers
+
+        def spelled(side: str) -> Column:
+            def spell(ids: pa.Array) -> pa.Array:
+                return getattr(_linker(tokenizers), side).spellings.take(ids).cast(pa.binary())
+
+            return F.arrow_udf(spell, "binary")(f"{side}_id").alias(f"{side}_token")
+
+        def source(entry: Column) -> Column:
+            share = (-entry["lag"] / F.col("n_links")).alias("share")
+            return F.struct(entry["a_id"].alias("a_id"), entry["a_token"].alias("a_token"), share)
+
+        # A B id meets at most the A vocabulary, which bounds this list.
+        entries = F.collect_list(F.struct((-F.col("count")).alias("lag"), "a_id", "a_token"))
+        return (
+            self.pairs.select("*", spelled("a"), spelled("b"))
+            .groupBy("b_id", "b_token")
+            .agg(F.sum("count").alias("n_links"), F.sort_array(entries).alias("sources"))
+            .withColumn("sources", F.transform("sources", source))
+        )
+
     def groups(self) -> Column:
         """For ``texts``: the ids between cuts of both tokenizers, as ``a1,a2|b1;a3|b2``."""
         tokenizers = self._tokenizers

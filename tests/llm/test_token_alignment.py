@@ -2,7 +2,7 @@
 
 import hashlib
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from functools import cache
 from itertools import accumulate, pairwise
 from pathlib import Path
@@ -104,6 +104,21 @@ def test_copies_weigh_in_and_rare_pairs_may_be_joined(spark, broadcast_bytes):
     assert alignment.texts.count() == len({text or "" for _, text in rows})
 
 
+def test_the_vocabulary_map_shares_each_token_out_among_its_links(spark):
+    rows = [*ODD_ROWS, (7, "the the cat")]
+    expected = defaultdict(list)
+    for a_id, b_id, n, _ in by_brute_force(rows)[1]:
+        expected[b_id].append((-n, a_id))
+    found = align_tokenizers(documents(spark, rows), *PATHS).vocabulary_map().collect()
+    assert sorted(row.b_id for row in found) == sorted(expected)
+    for row in found:
+        n_links = -sum(lag for lag, _ in expected[row.b_id])
+        shares = [(a_id, -lag / n_links) for lag, a_id in sorted(expected[row.b_id])]
+        assert (row.n_links, [(each.a_id, each.share) for each in row.sources]) == (n_links, shares)
+    assert [row.sources[0].a_token for row in found if row.b_token == b" the"] == [b" the"]
+    assert align_tokenizers(documents(spark, []), *PATHS).vocabulary_map().isEmpty()
+
+
 def test_a_tokenizer_aligns_with_itself_token_by_token(spark):
     docs = documents(spark, [(1, prose(50, 1))])
     (row,) = align_tokenizers(docs, PATHS[1], PATHS[1]).measure(docs).collect()
