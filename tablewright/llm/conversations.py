@@ -50,7 +50,8 @@ def repair_conversations(
     ``conv_id``, its ``part`` from 0, the conversation's ``n_parts``, its share of ``COUNTS``, its
     ``audit`` (the initials of Delete, Insert, Keep and Rerole, in order) and the repaired ``turns``
     with their whole texts. ``gaps`` are skipped turn numbers, and ``illegal`` are neighbours that
-    cannot follow each other. See ``conversation_reports`` and ``repaired_turns``.
+    cannot follow each other. ``conversation_reports``, ``repaired_turns`` and ``repaired_table``
+    take these rows.
     """
     rows = turns.select(
         # A struct is never null, so that null ids join like any other.
@@ -94,6 +95,24 @@ def repaired_turns(parts: DataFrame) -> DataFrame:
     return placed.select("conv_id", "part", "place", "repaired.*")
 
 
+def repaired_table(parts: DataFrame) -> DataFrame:
+    """The repaired log in the columns that it came in, each conversation numbered anew from 0.
+
+    Only the sizes of a long conversation's parts meet in one task. A conversation whose turns
+    were all deleted has no rows.
+    """
+    conv = F.struct("conv_id").alias("conv")
+    stored = materialize(parts.select(conv, "part", "n_parts", "turns"))
+    sizes = stored.where("n_parts > 1").select("conv", "part", F.size("turns").alias("n"))
+    n_before = F.sum("n").over(Window.partitionBy("conv").orderBy("part")) - F.col("n")
+    starts = measured(sizes.select("conv", "part", n_before.alias("start"))).join_side
+    placed = stored.join(starts, ["conv", "part"], "left").select(
+        "conv.conv_id", "start", F.posexplode("turns").alias("place", "repaired")
+    )
+    turn = (F.coalesce("start", F.lit(0)) + F.col("place")).alias("turn")
+    return placed.select("conv_id", turn, "repaired.role", "repaired.text")
+
+
 def _whole(rows: DataFrame) -> DataFrame:
     """Each conversation as its only part, from one shuffle."""
     equal_turns = Window.partitionBy("conv", "role", "text").orderBy("turn")

@@ -7,12 +7,17 @@ from itertools import product
 
 import pytest
 
-from tablewright.llm.conversations import conversation_reports, repair_conversations, repaired_turns
+from tablewright.llm.conversations import (
+    conversation_reports,
+    repair_conversations,
+    repaired_table,
+    repaired_turns,
+)
 from tablewright.llm.lattice import Edge, cheapest_path
 from tablewright.llm.turn_edits import EditCosts
 from tablewright.runtime import materialize, small_table
 from tests.llm.chats import TURNS, random_turns, repaired_by_brute_force
-from tests.llm.corpus import with_clashing_columns
+from tests.llm.corpus import in_order, with_clashing_columns
 
 
 def test_the_search_finds_the_least_of_all_cheapest_paths():
@@ -66,9 +71,12 @@ def test_parts_of_any_size_give_the_repair_of_the_whole(spark, request, part_tur
     for conv_id, rows in chats.items():
         assert (reports[conv_id], turns[conv_id]) == repaired_by_brute_force(rows)
         assert re.fullmatch("(s?(ua)+)?", "".join(role[0] for role, _ in turns[conv_id]))
+    renumbered = [(key, n, *turn) for key, said in turns.items() for n, turn in enumerate(said)]
+    assert in_order(repaired_table(parts).collect()) == in_order(renumbered)
 
 
 def test_an_empty_table_has_no_repairs_and_costs_are_checked(spark):
-    assert conversation_reports(repair_conversations(small_table(spark, [], TURNS))).isEmpty()
+    parts = repair_conversations(small_table(spark, [], TURNS))
+    assert conversation_reports(parts).isEmpty() and repaired_table(parts).isEmpty()
     with pytest.raises(ValueError, match="out of range"):
         EditCosts(insert=0)
