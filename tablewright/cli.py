@@ -150,6 +150,8 @@ def fit(spark: SparkSession, args: Namespace) -> None:
     table = drop_columns(read_any(spark, args.table), args.exclude)
     train, test = split_off_test(table, args.id_column, args.test_share)
     fitted = auto_fit(train, args.label, args.id_column, label_bounds=args.label_bounds)
+    if args.level is not None:
+        fitted = fitted.calibrated(test, args.level)
     folder = new_run_folder(args.out_dir)
     fitted.leaderboard(test).repartition(1).write.parquet(f"{folder}/leaderboard")
     fitted.feature_importance(test).repartition(1).write.parquet(f"{folder}/importance")
@@ -257,6 +259,7 @@ def build_parser() -> ArgumentParser:
     fitting.add_argument("--exclude", nargs="+", default=[], help="columns that are no features")
     fitting.add_argument("--label-bounds", nargs=2, type=float, metavar=("LOW", "HIGH"))
     fitting.add_argument("--test-share", type=float, default=TEST_SHARE, help="kept for reports")
+    fitting.add_argument("--level", type=float, help="add ranges that hold this often")
     add(predict, "run_folder", "table", "out_dir")
     forecasting = add(forecast, "history", "requests", "out_dir")
     forecasting.add_argument("--level", type=float, help="add ranges that hold this often")

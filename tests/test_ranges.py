@@ -104,3 +104,19 @@ def test_a_single_day_of_history_still_gives_ranges_that_survive_saving(spark, t
 )
 def test_without_rows_there_are_no_ranges(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []
+
+
+def test_any_table_gets_ranges_in_the_unit_of_its_label(spark, tmp_path):
+    draw = np.random.default_rng(1)
+    size = 10 ** draw.uniform(1, 4, 12_000)
+    cost = 50 * size * 10 ** draw.normal(0, 0.05, len(size))
+    table = pd.DataFrame({"size": size, "cost": [f"${dollars:,.0f}" for dollars in cost]})
+    known, new = tmp_path / "known.parquet", tmp_path / "new.parquet"
+    table[:8000].to_parquet(known)
+    pd.DataFrame({"size": size, "paid": cost, "prediction": "stale"})[8000:].to_parquet(new)
+
+    assert run("fit", known, "cost", tmp_path / "runs", "--level=0.8", "--test-share=0.3") == 0
+    assert run("predict", next((tmp_path / "runs").iterdir()), new, tmp_path) == 0
+    found = read_stored(spark, f"{tmp_path}/predictions").toPandas()
+    assert 0.77 <= found.paid.between(found.range_low, found.range_high).mean() <= 0.83
+    assert ((found.range_high - found.range_low) / found.prediction).between(0.25, 0.35).all()
