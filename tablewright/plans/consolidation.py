@@ -37,6 +37,7 @@ from tablewright.sources.csv_files import csv_blocks
 from tablewright.sources.deliveries import Resends, list_deliveries
 from tablewright.sources.feather import scan_feather, text_schema
 from tablewright.sources.files import UNKNOWN_FORMAT
+from tablewright.sources.parquet_files import read_footers, scan_parquet
 from tablewright.sources.stored import store_tables
 from tablewright.sources.tables import load_table
 from tablewright.sources.unpacking import quarantine_rows, record_rows, unpack
@@ -80,7 +81,11 @@ def consolidate_tables(
 def consolidate_folder(
     spark: SparkSession, folder: str, out_dir: str, scrape: DataFrame | None = None
 ) -> Consolidated:
-    """Consolidate all files under a folder. Parquet files in it are part of the scrape."""
+    """Consolidate all files under a folder.
+
+    Parquet files with a ``row_id`` are part of the scrape, and must be sound beyond their footers.
+    Any other is a delivery, which is loaded as text or listed as damaged.
+    """
     listed = list_deliveries(spark, folder)
     kinds = sorted(kind for (kind,) in listed.select("file_format").distinct().collect())
     files = {kind: listed.where(F.col("file_format") == kind) for kind in kinds}
@@ -89,11 +94,16 @@ def consolidate_folder(
         strays = _whole_files(files.pop(UNKNOWN_FORMAT), F.lit("unknown_format"))
         left_out.append(_from_source(strays, UNKNOWN_FORMAT))
     if "parquet" in files:
-        resends = Resends.among(files["parquet"])
-        paths = [row.path for row in resends.drop_from(files.pop("parquet")).collect()]
-        found = spark.read.parquet(*paths, mergeSchema=True).withColumnsRenamed(COLUMN_OF_HEADER)
-        scrape = found if scrape is None else _stacked([scrape, found])
-        left_out.append(_from_source(_resent(resends), SCRAPE))
+        footers, has_ids = read_footers(files.pop("parquet")), F.array_contains("names", "row_id")
+        if not footers.where(~has_ids).isEmpty():
+            files["parquet"] = footers.where(~has_ids)
+        resends = Resends.among(footers.where(has_ids))
+        firsts = resends.drop_from(footers.where(has_ids)).select("path")
+        if paths := [row.path for row in firsts.collect()]:
+            found = spark.read.parquet(*paths, mergeSchema=True)
+            found = found.withColumnsRenamed(COLUMN_OF_HEADER)
+            scrape = found if scrape is None else _stacked([scrape, found])
+            left_out.append(_from_source(_resent(resends), SCRAPE))
     return _consolidate(spark, scrape, files, left_out, out_dir)
 
 
@@ -182,10 +192,18 @@ def _load_feather(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     return materialize_columns(records, "records"), unreadable
 
 
+def _load_parquet(footers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """A known column may go by its header or by its name."""
+    own_names = {name: name for name in COLUMN_OF_HEADER.values()}
+    records, damaged = scan_parquet(footers, COLUMN_OF_HEADER | own_names)
+    return records, _whole_files(damaged, F.lit("damaged"))
+
+
 _LOADERS = {
     "zip": partial(_load_text, is_zipped=True),
     "csv": partial(_load_text, is_zipped=False),
     "feather": _load_feather,
+    "parquet": _load_parquet,
 }
 
 

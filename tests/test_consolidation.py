@@ -127,3 +127,25 @@ def test_a_mixed_folder_is_gathered_accounted_for_and_trained_on(spark, odd_dir,
     assert run("train", out / "sales", tmp_path / "runs") == 0
     predictions = spark.read.parquet(str(next((tmp_path / "runs").iterdir()) / "predictions"))
     assert rows(predictions.join(delivered, "row_id").select("home_id")) == [("A",), ("B",)]
+
+
+def test_parquet_deliveries_may_lack_ids_differ_in_types_or_be_damaged(spark, tmp_path):
+    folder = tmp_path / "deliveries"
+    folder.mkdir()
+    typed = pa.table({"Id": range(50), "Sold Price": [1500.5] * 50, "Floors": range(50)})
+    pq.write_table(typed, folder / "typed.parquet", row_group_size=7, write_page_checksum=True)
+    named = {"home_id": ["x"], "sold_price": ["$1"], "Sold Price": ["$2"], "Agent": ["Kim"]}
+    pq.write_table(pa.table(named), folder / "named.parquet")
+    whole = (folder / "typed.parquet").read_bytes()
+    (folder / "again.parquet").write_bytes(whole)
+    (folder / "cut.parquet").write_bytes(whole[:-20])
+    at = pq.read_metadata(folder / "typed.parquet").row_group(3).column(0).data_page_offset
+    (folder / "holed.parquet").write_bytes(whole[:at] + bytes(40) + whole[at + 40 :])
+
+    result = consolidation.consolidate_folder(spark, str(folder), str(tmp_path / "out"))
+    shown = "record_no", "n_deliveries", "home_id", "sold_price", "sold_price_", "Floors", "Agent"
+    expected = {(n + 1, 2, str(n), "1500.5", None, str(n), None) for n in range(50)}
+    expected.add((1, 1, "x", "$2", "$1", None, "Kim"))
+    assert set(rows(result.sales.select(*shown))) == expected
+    assert result.sales.select("row_id").distinct().count() == result.sales.count() == 51
+    assert rows(result.left_out.select("reason")) == [("damaged",), ("damaged",), ("resent",)]
