@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from tablewright.plans import ingest
 from tablewright.runtime import materialize, shared_folder
+from tablewright.sources import records as csv_records
 from tablewright.sources import zipped_csv
 from tablewright.sources.csv_files import csv_blocks, read_csv
 from tablewright.sources.files import list_files
-from tablewright.sources.records import record_starts
+from tablewright.sources.records import UnreadableFile, record_blocks, record_starts
 from tablewright.sources.tables import read_any
 from tablewright.sources.unpacking import ledger_rows, quarantine_rows, record_rows, unpack
 from tests.support import feathered, rows, run, zipped
@@ -56,6 +57,32 @@ def test_record_starts_agree_with_the_standard_reader_from_either_state():
             assert list(map(by_python, parts)) == [[record] for record in expected]
 
 
+@pytest.mark.parametrize("n_bytes", [1, 4, 17])
+def test_blocks_hold_whole_records_however_the_text_arrives(n_bytes):
+    for body in random_bodies(1500, 40):
+        data = body.encode()
+        blocks = record_blocks(data[at : at + n_bytes] for at in range(0, len(data), n_bytes))
+        if by_python(body) is None:
+            with pytest.raises(UnreadableFile):
+                list(blocks)
+        else:
+            assert [row for each in blocks for row in by_python(each.decode())] == by_python(body)
+
+
+@pytest.mark.parametrize("piece", [b"1,2\n" * 50, b'\n","' * 50], ids=["one_field", "many_fields"])
+def test_a_record_that_never_ends_is_searched_in_linear_time(monkeypatch, piece):
+    searched, search = [], csv_records._open_quote
+
+    def counting(text, end):
+        searched.append(end)
+        return search(text, end)
+
+    monkeypatch.setattr(csv_records, "_open_quote", counting)
+    with pytest.raises(UnreadableFile):
+        list(record_blocks([b'a,"', *[piece] * 60]))
+    assert sum(searched) < 6 * 60 * len(piece)
+
+
 @pytest.mark.parametrize("split_bytes", [1, 5, 23])
 def test_files_cut_anywhere_parse_as_the_standard_reader_does(spark, tmp_path, split_bytes):
     leads, expected = ["A,B\n", '\ufeff"A",B\r\n', "\ufeff\n\r\n\nA,B\r"], {}
