@@ -6,6 +6,7 @@ Known headers take their column names, and every other header becomes a column o
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -37,7 +38,12 @@ from tablewright.sources.csv_files import csv_blocks
 from tablewright.sources.deliveries import Resends, list_deliveries
 from tablewright.sources.feather import scan_feather, text_schema
 from tablewright.sources.files import UNKNOWN_FORMAT
-from tablewright.sources.parquet_files import read_footers, scan_parquet
+from tablewright.sources.parquet_files import (
+    files_with_own_ids,
+    read_by_layout,
+    read_footers,
+    scan_parquet,
+)
 from tablewright.sources.stored import store_tables
 from tablewright.sources.tables import load_table
 from tablewright.sources.unpacking import quarantine_rows, record_rows, unpack
@@ -83,8 +89,10 @@ def consolidate_folder(
 ) -> Consolidated:
     """Consolidate all files under a folder.
 
-    Parquet files with a ``row_id`` are part of the scrape, and must be sound beyond their footers.
-    Any other is a delivery, which is loaded as text or listed as damaged.
+    A Parquet file is part of the scrape if each of its rows has a ``row_id`` of its own; where ids
+    clash, ``scrape`` and then the file whose name sorts first keep them. Any other file is a
+    delivery: it is listed as damaged, or loaded as text under new ids, with its old ones kept as
+    ``row_id_``. A column whose type differs between parts of the scrape becomes text.
     """
     listed = list_deliveries(spark, folder)
     kinds = sorted(kind for (kind,) in listed.select("file_format").distinct().collect())
@@ -94,16 +102,12 @@ def consolidate_folder(
         strays = _whole_files(files.pop(UNKNOWN_FORMAT), F.lit("unknown_format"))
         left_out.append(_from_source(strays, UNKNOWN_FORMAT))
     if "parquet" in files:
-        footers, has_ids = read_footers(files.pop("parquet")), F.array_contains("names", "row_id")
-        if not footers.where(~has_ids).isEmpty():
-            files["parquet"] = footers.where(~has_ids)
-        resends = Resends.among(footers.where(has_ids))
-        firsts = resends.drop_from(footers.where(has_ids)).select("path")
-        if paths := [row.path for row in firsts.collect()]:
-            found = spark.read.parquet(*paths, mergeSchema=True)
-            found = found.withColumnsRenamed(COLUMN_OF_HEADER)
-            scrape = found if scrape is None else _stacked([scrape, found])
-            left_out.append(_from_source(_resent(resends), SCRAPE))
+        scraped, resent, delivered = _sort_parquet(read_footers(files.pop("parquet")), scrape)
+        if not delivered.isEmpty():
+            files["parquet"] = delivered
+        if found := read_by_layout(scraped):
+            scrape = _one_scrape(found if scrape is None else [scrape, *found])
+            left_out.append(_from_source(resent, SCRAPE))
     return _consolidate(spark, scrape, files, left_out, out_dir)
 
 
@@ -152,6 +156,36 @@ def _consolidate(
     return Consolidated(**store_tables(out_dir, tables))
 
 
+def _sort_parquet(footers: DataFrame, scrape: DataFrame | None) -> tuple[DataFrame, ...]:
+    """The files that join the scrape, the left-out copies of those, and all other files."""
+    with_ids = footers.where(F.array_contains("names", "row_id"))
+    resends = Resends.among(with_ids)
+    scraped = resends.drop_from(with_ids)
+    if not scraped.isEmpty():
+        scraped = files_with_own_ids(scraped, "row_id", scrape)
+    firsts = scraped.select(F.col("file_id").alias("first_id"))
+    resent = _resent(resends).join(firsts, "first_id", "left_semi")
+    settled = resent.select("file_id").union(firsts)
+    return scraped, resent, materialize(footers.join(settled, "file_id", "left_anti"))
+
+
+def _one_scrape(parts: Sequence[DataFrame]) -> DataFrame:
+    """Stack tables by column name. A header takes its column's name unless the table has both."""
+    headers = COLUMN_OF_HEADER.items()
+    named = [
+        part.withColumnsRenamed({old: name for old, name in headers if name not in part.columns})
+        for part in parts
+    ]
+    n_types = Counter(name for name, _ in {typed for part in named for typed in part.dtypes})
+    texts = [*TEXT_COLUMNS, *(name for name, n in n_types.items() if n > 1)]
+    types = dict.fromkeys(texts, "string") | {"row_id": "long"}
+
+    def retyped(part: DataFrame) -> DataFrame:
+        return part.withColumns({n: column(n).cast(types[n]) for n in part.columns if n in types})
+
+    return _stacked(list(map(retyped, named)))
+
+
 def _scraped(scrape: DataFrame) -> DataFrame:
     require_columns(scrape, ["row_id"])
     one = F.lit(1).cast("long")

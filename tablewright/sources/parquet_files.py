@@ -6,7 +6,9 @@ a large one are shared out among tasks.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections import Counter
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import partial
 from itertools import accumulate
 
 import pyarrow as pa
@@ -15,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tablewright.operators.joins import lookup
+from tablewright.operators.columns import column
+from tablewright.operators.joins import lookup, measured
 from tablewright.runtime import materialize, materialize_columns
 from tablewright.sources.feather import as_text, other_columns
 from tablewright.sources.files import entries, is_passing_failure, map_entries, merged, open_entry
@@ -23,15 +26,16 @@ from tablewright.sources.files import entries, is_passing_failure, map_entries,
 _BYTES_PER_TASK = 32 << 20
 _ROWS_PER_BATCH = 10_000
 _FOOTER = (
-    "file_id long, file_name string, path string, length long, problem string, "
+    "file_id long, file_name string, path string, length long, problem string, layout string, "
     "names array<string>, row_groups array<struct<group_no int, n_before long>>"
 )
+_INTEGER = r"^-?\d{1,19}\z"
 _TEXTS = pa.map_(pa.string(), pa.string())
 _PLACE = {"file_id": pa.int64(), "record_no": pa.int64()}
 
 
 def read_footers(files: DataFrame) -> DataFrame:
-    """Add each file's column ``names`` and its ``row_groups``, or else its ``problem``."""
+    """Add each file's column ``names``, typed ``layout`` and ``row_groups``, or else its ``problem``."""
 
     def footer(entry: dict) -> dict:
         try:
@@ -40,7 +44,9 @@ def read_footers(files: DataFrame) -> DataFrame:
                 groups = range(stored.num_row_groups)
                 sizes = (stored.metadata.row_group(n).num_rows for n in groups)
                 row_groups = list(zip(groups, accumulate(sizes, initial=0)))
-                return {"names": stored.schema_arrow.names, "row_groups": row_groups}
+                fields = stored.schema_arrow
+                layout = repr([(field.name, str(field.type)) for field in fields])
+                return {"names": fields.names, "layout": layout, "row_groups": row_groups}
         except (pa.ArrowException, OSError, ValueError) as error:
             if is_passing_failure(error, entry):
                 raise
@@ -58,11 +64,51 @@ def scan_parquet(footers: DataFrame, columns: Mapping[str, str]) -> tuple[DataFr
     """
     fields = _PLACE | dict.fromkeys(columns.values(), pa.string())
     schema = pa.schema(fields | {"other_text": _TEXTS, "other_values": _TEXTS})
+    found = _map_row_groups(footers, partial(_records, columns), schema)
+    spoilt = materialize(found.where("record_no IS NULL").select("file_id").distinct())
+    damaged = footers.dropna(subset="problem").union(footers.join(spoilt, "file_id", "left_semi"))
+    return lookup(found, spoilt, ["file_id"], "left_anti"), damaged
+
+
+def files_with_own_ids(footers: DataFrame, id_col: str, taken: DataFrame | None) -> DataFrame:
+    """The files among ``read_footers`` that read to their end and whose rows ``id_col`` identifies.
+
+    Every row must have a whole number there that no other row of the file has, nor any row of the
+    table ``taken``, nor one of a sound, fully numbered file whose name sorts earlier. Only the ids
+    are shuffled, and each is reduced to its first holder beforehand.
+    """
+    schema = pa.schema({"file_id": pa.int64(), "id": pa.string()})
+    found = _map_row_groups(footers, partial(_ids, id_col), schema)
+    ids = found.withColumn("id", F.when(F.col("id").rlike(_INTEGER), F.col("id")).try_cast("long"))
+    unnumbered = ids.where("id IS NULL").select("file_id").distinct()
+    numbered = measured(footers.join(unnumbered, "file_id", "left_anti"))
+
+    claims = lookup(ids, numbered, ["file_id"], "inner").select("id", "file_name")
+    if taken is not None:
+        claims = claims.union(taken.select(column(id_col).cast("long"), F.lit("")))
+    claims = materialize(claims.groupBy("id", "file_name").count())
+    holders = claims.groupBy("id").agg(F.min("file_name").alias("first"), F.sum("count").alias("n"))
+    disputed = lookup(claims, holders.where("n > 1"), ["id"], "inner")
+    losers = disputed.where("file_name != first OR count > 1").select("file_name").distinct()
+    return materialize(numbered.rows.join(losers, "file_name", "left_anti"))
+
+
+def read_by_layout(footers: DataFrame) -> list[DataFrame]:
+    """Sound files with their own types, as one table for each layout among them."""
+    paths = footers.groupBy("layout").agg(F.sort_array(F.collect_list("path"))).drop("layout")
+    return [footers.sparkSession.read.parquet(*some) for (some,) in sorted(paths.collect())]
+
+
+def _map_row_groups(footers: DataFrame, convert: Callable, schema: pa.Schema) -> DataFrame:
+    """Store the columns that ``convert`` makes of each batch and its first record number.
+
+    A row group that cannot be read gives a row of nulls under its ``file_id``.
+    """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in entries(batches):
             try:
-                yield from _records(group, columns, schema)
+                yield from _converted(group, convert, schema)
             except (pa.ArrowException, OSError, ValueError) as error:
                 if is_passing_failure(error, group):
                     raise
@@ -72,25 +118,28 @@ def scan_parquet(footers: DataFrame, columns: Mapping[str, str]) -> tuple[DataFr
     n_tasks = max((footers.agg(F.sum("length")).first()[0] or 0) // _BYTES_PER_TASK, cores)
     groups = footers.select("file_id", "path", F.inline("row_groups")).repartition(n_tasks)
     found = groups.mapInArrow(lambda batches: merged(read(batches)), from_arrow_schema(schema))
-    found = materialize_columns(found, "records")
-    spoilt = materialize(found.where("record_no IS NULL").select("file_id").distinct())
-    damaged = footers.dropna(subset="problem").union(footers.join(spoilt, "file_id", "left_semi"))
-    return lookup(found, spoilt, ["file_id"], "left_anti"), damaged
+    return materialize_columns(found, "records")
 
 
-def _records(
-    group: dict, columns: Mapping[str, str], schema: pa.Schema
-) -> Iterator[pa.RecordBatch]:
+def _converted(group: dict, convert: Callable, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     first = group["n_before"] + 1
     with open_entry(group) as source:
         stored = pq.ParquetFile(source, page_checksum_verification=True)
         for batch in stored.iter_batches(_ROWS_PER_BATCH, [group["group_no"]], use_threads=False):
             batch.validate(full=True)
-            n, names = len(batch), batch.schema.names
-            headers = {name: old for old, name in reversed(columns.items()) if old in names}
-            values = {name: as_text(batch[names.index(old)]) for name, old in headers.items()}
-            values |= other_columns(batch, headers.values())
-            values["file_id"] = pa.repeat(group["file_id"], n)
-            values["record_no"] = pa.arange(first, first + n)
+            n = len(batch)
+            values = convert(batch, first) | {"file_id": pa.repeat(group["file_id"], n)}
             yield pa.record_batch([values.get(f.name, pa.nulls(n, f.type)) for f in schema], schema)
             first += n
+
+
+def _records(columns: Mapping[str, str], batch: pa.RecordBatch, first: int) -> dict[str, pa.Array]:
+    names = batch.schema.names
+    headers = {name: old for old, name in reversed(columns.items()) if old in names}
+    values = {name: as_text(batch[names.index(old)]) for name, old in headers.items()}
+    numbers = {"record_no": pa.arange(first, first + len(batch))}
+    return values | other_columns(batch, headers.values()) | numbers
+
+
+def _ids(id_col: str, batch: pa.RecordBatch, _first: int) -> dict[str, pa.Array]:
+    return {"id": as_text(batch[batch.schema.names.index(id_col)])}

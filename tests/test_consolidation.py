@@ -149,3 +149,49 @@ def test_parquet_deliveries_may_lack_ids_differ_in_types_or_be_damaged(spark, tm
     assert set(rows(result.sales.select(*shown))) == expected
     assert result.sales.select("row_id").distinct().count() == result.sales.count() == 51
     assert rows(result.left_out.select("reason")) == [("damaged",), ("damaged",), ("resent",)]
+
+
+@pytest.mark.parametrize("limit", [{}, {BROADCAST_BYTES_SETTING: "0"}], ids=["small", "shuffled"])
+def test_scrape_files_keep_their_ids_only_if_those_are_sound_and_unique(spark, tmp_path, limit):
+    folder = tmp_path / "deliveries"
+    folder.mkdir()
+    tables = {
+        "a": {"row_id": [1, 2], "home_id": ["a1", "a2"], "Floors": [1, 2], "Age": [5, 6]},
+        "b": {"row_id": ["3"], "Id": ["b3"], "sold_price": [900], "Floors": ["two"]},
+        "clashing": {"row_id": [2, 4], "home_id": ["c2", "c4"]},
+        "gappy": {"row_id": [5, None], "home_id": ["g5", "g"]},
+        "holed": {"row_id": range(8, 58), "home_id": ["h"] * 50},
+        "later": {"row_id": [8], "home_id": ["l8"]},
+        "repeating": {"row_id": [6, 6], "home_id": ["r6", "s6"]},
+        "taken": {"row_id": [7], "home_id": ["t7"]},
+    }
+    tables |= {f"{name} again": tables[name] for name in ("a", "clashing")}
+    for name, columns in tables.items():
+        pq.write_table(pa.table(columns), folder / name, row_group_size=7)
+    whole = (folder / "holed").read_bytes()
+    at = pq.read_metadata(folder / "holed").row_group(3).column(1).data_page_offset
+    (folder / "holed").write_bytes(whole[:at] + bytes(20) + whole[at + 20 :])
+
+    scrape = spark.createDataFrame([(7, "z7")], "row_id long, home_id string")
+    with settings(spark, limit):
+        result = consolidation.consolidate_folder(spark, str(folder), f"{tmp_path}/out", scrape)
+    scraped = result.sales.where("source_name = 'scrape'")
+    assert rows(scraped.select("row_id", "home_id", "sold_price", "Floors", "Age")) == [
+        (1, "a1", None, "1", 5),
+        (2, "a2", None, "2", 6),
+        (3, "b3", "900", "two", None),
+        (7, "z7", None, None, None),
+        (8, "l8", None, None, None),
+    ]
+    assert rows(result.sales.where("row_id < 0").select("home_id", "row_id_", "n_deliveries")) == [
+        ("c2", "2", 2),
+        ("c4", "4", 2),
+        ("g", None, 1),
+        ("g5", "5", 1),
+        ("r6", "6", 1),
+        ("s6", "6", 1),
+        ("t7", "7", 1),
+    ]
+    assert result.sales.select("row_id").distinct().count() == result.sales.count() == 12
+    reasons = [("parquet", "damaged"), ("parquet", "resent"), ("scrape", "resent")]
+    assert rows(result.left_out.select("source_name", "reason")) == reasons
