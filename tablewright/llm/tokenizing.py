@@ -28,6 +28,11 @@ ENCODE_BYTES = 2 << 20
 
 _MEMO_BYTES = 48 << 20
 _LIBRARY_CALL_BYTES = 32 << 10
+_WORDS_PER_RUN = 128
+# One space or line break, then letters. The dotted capital I lowers to a letter and a mark.
+_PLAIN_WORD = r"^[ \n][^\PLİ]+$"
+# How a byte-level vocabulary writes a space and a line break.
+_SPACE_MARKS = ("Ġ", "Ċ")
 
 # Pre-tokenizers that never put a word in one piece with the space or punctuation after it.
 _BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True}
@@ -137,7 +142,7 @@ def id_lists(encode: Callable[[list[str]], list[list[int]]], texts: pa.Array) ->
     """Call a tokenizer on a few texts at a time, since its Python lists are bulky."""
     lengths, parts = [], [np.empty(0, ID_TYPE)]
     for part in slices(texts, _LIBRARY_CALL_BYTES):
-        ids = encode(texts[part].cast(pa.large_string()).to_pylist())
+        ids = encode(texts[part].cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist())
         lengths += map(len, ids)
         parts.append(np.fromiter(chain.from_iterable(ids), ID_TYPE))
     offsets = offsets_of(np.array(lengths, np.int64))
@@ -146,9 +151,18 @@ def id_lists(encode: Callable[[list[str]], list[list[int]]], texts: pa.Array) ->
 
 class _Encoder:
     def __init__(self, definition: str):
-        self.by_library = partial(id_lists, partial(plain_ids, load_tokenizer(definition)))
-        self.is_wordwise = is_wordwise(json.loads(definition))
-        self.remembered = Memo(self.by_library)
+        tokenizer, described = load_tokenizer(definition), json.loads(definition)
+        self.by_library = partial(id_lists, partial(plain_ids, tokenizer))
+        self.is_wordwise = is_wordwise(described)
+
+        # A vocabulary marks either the last token of a word, or the first by its space.
+        entries, suffix = tokenizer.get_vocab(), described["model"].get("end_of_word_suffix")
+        self.marks_ends, self.is_marked = bool(suffix), np.zeros(max(entries.values()) + 1, bool)
+        self.is_marked[list(entries.values())] = [
+            entry.endswith(suffix) if suffix else entry.startswith(_SPACE_MARKS)
+            for entry in entries
+        ]
+        self.remembered = Memo(self._encode_fragments)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offset of each text among them."""
@@ -160,6 +174,26 @@ class _Encoder:
         ids = self.remembered(binary_array(raw, cuts))
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
 
+    def _encode_fragments(self, fragments: pa.LargeBinaryArray) -> pa.LargeListArray:
+        is_word = pc.match_substring_regex(fragments.cast(pa.large_string()), _PLAIN_WORD)
+        words, others = (pc.indices_nonzero(which) for which in (is_word, pc.invert(is_word)))
+        found = self._encode_words(fragments.take(words)), self.by_library(fragments.take(others))
+        return pa.concat_arrays(found).take(pc.sort_indices(pa.concat_arrays([words, others])))
+
+    def _encode_words(self, words: pa.LargeBinaryArray) -> pa.LargeListArray:
+        """Encode plain words in runs, at half the cost, and part their ids at the marked tokens.
+
+        Every word has such a token, so the parting is exact if there are no more than words.
+        """
+        raw, offsets = joined_bytes(words)
+        runs = binary_array(raw, np.append(offsets[:-1:_WORDS_PER_RUN], offsets[-1]))
+        ids = self.by_library(runs).values
+        marks = np.flatnonzero(self.is_marked[ids.to_numpy()])
+        if len(marks) != len(words):
+            return self.by_library(words)
+        bounds = np.append(0, marks + 1) if self.marks_ends else np.append(marks, len(ids))
+        return pa.LargeListArray.from_arrays(bounds, ids)
+
 
 def fragment_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     """Cut between texts, before white space that ends a word, and before its punctuation."""

@@ -1,6 +1,7 @@
 """Tokenizing, packing and token files, held against the tokenizers library itself."""
 
 import json
+import random
 import zlib
 from collections import Counter, defaultdict
 from functools import cache
@@ -58,6 +59,16 @@ def test_encoding_by_fragments_equals_the_library_even_as_the_memo_overflows(
     check()
 
 
+@pytest.mark.parametrize("name", [WORDS, BYTES])
+@pytest.mark.parametrize("letters", ["abestZéЖяΣ漢İ", "ab\u0958"], ids=["whole", "decomposing"])
+def test_words_encoded_in_runs_get_the_ids_of_the_library(spark, name, letters):
+    draw = random.Random(1)
+    words = ("".join(draw.choices(letters, k=draw.randint(1, 9))) for _ in range(3000))
+    text = "".join(draw.choice([" ", " ", "\n", ", ", "  ", "'s "]) + word for word in words)
+    found = Vocabulary(spark, tokenizer_path(name), end_id=7).encode(pa.array([text]))
+    assert decoded(found[0].as_py()) == true_ids(name, text, 7)
+
+
 def test_a_tokenizer_that_may_merge_across_words_gets_whole_texts(spark, tmp_path):
     definition = json.loads(Path(tokenizer_path(BYTES)).read_text())
     definition["pre_tokenizer"] |= {"use_regex": False, "add_prefix_space": True}
