@@ -64,7 +64,8 @@ class Words:
         return np.repeat(np.arange(len(self.bounds) - 1), self.counts)
 
     def vocabulary_hashes(self) -> np.ndarray:
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, self.vocabulary.to_pylist()), np.uint64)
+        spellings = self.vocabulary.to_numpy(zero_copy_only=False)
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word that is the same in every task."""
