@@ -2,14 +2,16 @@
 
 import json
 import math
+import time
 from datetime import date, timedelta
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tablewright.ml import learners
+from tablewright.ml import learners, training
 from tablewright.ml.auto import AutoLabel, AutoPredictor, auto_fit
 from tablewright.ml.boosting import boost_until_stale
 from tablewright.ml.demand import DemandModel, fit_demand_model
@@ -103,6 +105,37 @@ def test_losing_the_cached_rows_does_not_change_the_model(spark, homes, unseen):
     assert rows(first.predict(unseen)) == rows(second.predict(unseen))
 
 
+def test_feature_vectors_take_no_executor_memory_between_fits(spark, homes):
+    def held():
+        return {each.id() for each in spark.sparkContext._jsc.sc().getRDDStorageInfo()}
+
+    before = held()
+    with training_set(homes, "y", "id", KINDS) as data:
+        data.fit({"linear": learners.linear()})
+        assert data.vectors.count() == 1500 and held() <= before
+
+
+@pytest.mark.parametrize(("rows_per_core", "most_at_once"), [(1, 1), (10_000, 3)])
+def test_models_are_fitted_in_turn_when_their_rows_would_crowd_memory(
+    spark, monkeypatch, rows_per_core, most_at_once
+):
+    monkeypatch.setattr(training, "_FITTED_ROWS_PER_CORE", rows_per_core)
+    table, running, crowds = spark.range(900).withColumn("y", F.sin("id")), [], []
+
+    def fit(vectors):
+        running.append(None)
+        time.sleep(0.5)
+        crowds.append(len(running))
+        model = learners.linear().fit(vectors)
+        running.pop()
+        return model
+
+    members = dict.fromkeys("ab", SimpleNamespace(fit=fit))
+    searches = {"c": lambda data, _: [fit(data.vectors)]}
+    fitted = fit_predictor(table, "y", "id", {}, members, searches=searches)
+    assert list(fitted.models) == list("abc") and max(crowds) == most_at_once
+
+
 def test_any_row_gets_a_plausible_prediction_and_keeps_its_columns(spark, predictor):
     odd = [(None,) * 4, ("junk", "castle", math.nan, "never"), ("1e300", "", math.inf, "1/1/1500")]
     df = spark.createDataFrame(
