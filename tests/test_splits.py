@@ -119,6 +119,15 @@ def test_one_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, tmp_path,
     assert len(sizes) > 20 and max(sizes) < len(records) / 10
 
 
+def test_the_small_blocks_of_an_archive_share_their_tasks(spark, tmp_path):
+    records, text = quoted_table(8000)
+    (tmp_path / "one.zip").write_bytes(zipped(text))
+    table = zipped_csv.read_zipped_csv(spark, str(tmp_path), split_bytes=1024)
+    assert len(text) // 1024 > 400
+    assert table.rdd.getNumPartitions() <= 32 + 2 * spark.sparkContext.defaultParallelism
+    assert rows(table) == sorted(records)
+
+
 def test_large_archives_give_what_small_ones_do_and_a_bad_checksum_nothing(spark):
     good = quoted_table(300)[1] + "short\n\n1,2,3\nNA,x"
     whole = zipped(good)
