@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from tablewright.plans import ingest
 from tablewright.runtime import materialize, shared_folder
+from tablewright.sources import csv_files, zipped_csv
 from tablewright.sources import records as csv_records
-from tablewright.sources import zipped_csv
 from tablewright.sources.csv_files import csv_blocks, read_csv
 from tablewright.sources.files import list_files
 from tablewright.sources.records import UnreadableFile, record_blocks, record_starts
@@ -128,6 +128,23 @@ def test_the_small_blocks_of_an_archive_share_their_tasks(spark, tmp_path):
     assert rows(table) == sorted(records)
 
 
+def test_headers_come_from_one_block_per_file_and_splits_share_tasks(spark, tmp_path, monkeypatch):
+    records, text = quoted_table(8000)
+    (tmp_path / "a.csv").write_bytes(text.encode())
+    (tmp_path / "b.csv").write_text("\n" * 3000 + "C,A\n")
+    n_blocks, all_headers = [], csv_files.all_headers
+
+    def counting(blocks):
+        n_blocks.append(blocks.count())
+        return all_headers(blocks)
+
+    monkeypatch.setattr(csv_files, "all_headers", counting)
+    table = read_csv(spark, str(tmp_path), split_bytes=1024)
+    assert n_blocks == [2] and table.columns == ["A", "B", "C"]
+    assert table.rdd.getNumPartitions() <= max(32, spark.sparkContext.defaultParallelism)
+    assert rows(table) == sorted((*record, None) for record in records)
+
+
 def test_large_archives_give_what_small_ones_do_and_a_bad_checksum_nothing(spark):
     good = quoted_table(300)[1] + "short\n\n1,2,3\nNA,x"
     whole = zipped(good)
