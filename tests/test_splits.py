@@ -5,6 +5,7 @@ import gzip
 import io
 import os
 import random
+import tracemalloc
 from pathlib import Path
 
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tablewright.plans import ingest
 from tablewright.runtime import materialize, shared_folder
-from tablewright.sources import csv_files, zipped_csv
+from tablewright.sources import archive, csv_files, splits, zipped_csv
 from tablewright.sources import records as csv_records
 from tablewright.sources.csv_files import csv_blocks, read_csv
 from tablewright.sources.files import list_files
@@ -47,6 +48,19 @@ def quoted_table(n_rows):
     return records, text.getvalue()
 
 
+def scan_whole(content):
+    split = {"status": "ok", "offset": 0, "length": len(content), "file_bytes": content}
+    return splits._scan_split(splits.SPLIT_BYTES, split)
+
+
+def with_peak_bytes(action):
+    tracemalloc.start()
+    try:
+        return action(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def test_record_starts_agree_with_the_standard_reader_from_either_state():
     for body in random_bodies(6000, 14):
         for lead, (starts, ends_quoted) in zip(("", '"x\n'), record_starts(body.encode())):
@@ -83,6 +97,22 @@ def test_a_record_that_never_ends_is_searched_in_linear_time(monkeypatch, piece)
     assert sum(searched) < 6 * 60 * len(piece)
 
 
+@pytest.mark.parametrize("n_bytes", [1, 4, 17])
+def test_a_split_is_summarised_alike_however_its_text_arrives(monkeypatch, n_bytes):
+    contents = [body.encode() for body in random_bodies(300, 40)] + [b"A\n\xff\nx\n", b""]
+    expected = list(map(scan_whole, contents))
+    monkeypatch.setattr(splits, "_READ_BYTES", n_bytes)
+    assert list(map(scan_whole, contents)) == expected
+
+
+def test_the_text_of_a_well_compressed_archive_is_not_held_whole():
+    entry = {"file_bytes": zipped("A,B\n" + f"1,{'x' * 1021}\n" * (64 << 10))}
+    n_rows, peak = with_peak_bytes(
+        lambda: sum(len(chunk.numbers) for chunk in archive.Archive(entry, []).chunks())
+    )
+    assert n_rows == 64 << 10 and peak < 32 << 20
+
+
 @pytest.mark.parametrize("split_bytes", [1, 5, 23])
 def test_files_cut_anywhere_parse_as_the_standard_reader_does(spark, tmp_path, split_bytes):
     leads, expected = ["A,B\n", '\ufeff"A",B\r\n', "\ufeff\n\r\n\nA,B\r"], {}
