@@ -7,13 +7,14 @@ import pandas as pd
 import pytest
 
 from tablewright.ml import learners
+from tablewright.ml.features import TREE_FEATURES
 from tablewright.ml.halving import Candidate, successive_halving
 from tablewright.ml.predictor import Predictor
 from tablewright.ml.reports import feature_importance, related_features
-from tablewright.ml.training import fit_predictor, training_set
+from tablewright.ml.training import TrainingSet, fit_predictor, training_set
 from tablewright.operators.statistics import rank_correlations, related_columns
 from tablewright.plans import experiments
-from tablewright.plans.houses import CLEANED, NUMERIC_FEATURES
+from tablewright.plans.houses import CLEANED, NUMERIC_FEATURES, load_sales
 from tablewright.sources.stored import read_stored
 from tests.support import prepared_sales, root_mean_square, run
 
@@ -67,6 +68,15 @@ def test_the_search_saves_its_winner_refitted_on_all_training_rows(spark, odd_di
     assert saved.summary.n_train == len(prepared_sales(odd_dir, "train"))
 
 
+def test_the_search_reads_stored_tree_vectors_and_no_others(spark, odd_dir, tmp_path, monkeypatch):
+    read, fit = [], TrainingSet.fit
+    monkeypatch.setattr(TrainingSet, "fit", lambda *it: read.append(it[0].vectors) or fit(*it))
+    sales = load_sales(spark, odd_dir)
+    experiments.search_models(sales, str(tmp_path), [Candidate(2, "boosted")], [2])
+    assert [vectors.columns for vectors in read] == [[TREE_FEATURES, learners.CORRECTION]] * 2
+    assert not any(b"Shuffled" in vectors.rdd.toDebugString() for vectors in read)
+
+
 def test_rank_correlations_equal_those_of_pandas_with_ties_and_gaps(spark, odd_dir):
     frame = prepared_sales(odd_dir, "train")[NUMERIC_FEATURES]
     expected = frame.corr("spearman").stack().dropna()
