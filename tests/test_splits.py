@@ -105,6 +105,14 @@ def test_a_split_is_summarised_alike_however_its_text_arrives(monkeypatch, n_byt
     assert list(map(scan_whole, contents)) == expected
 
 
+def test_a_split_full_of_quotes_is_searched_in_less_memory_than_its_size():
+    record = b'"123456","two\nlines","plain one"\n'
+    content = record * (splits.SPLIT_BYTES // len(record))
+    found, peak = with_peak_bytes(lambda: scan_whole(content))
+    assert found["readings"][0] == (0, len(content) // len(record), 0)
+    assert peak < len(content)
+
+
 def test_the_text_of_a_well_compressed_archive_is_not_held_whole():
     entry = {"file_bytes": zipped("A,B\n" + f"1,{'x' * 1021}\n" * (64 << 10))}
     n_rows, peak = with_peak_bytes(
