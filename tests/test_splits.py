@@ -113,6 +113,28 @@ def test_a_split_full_of_quotes_is_searched_in_less_memory_than_its_size():
     assert peak < len(content)
 
 
+@pytest.mark.parametrize("split_bytes", [1, splits.SPLIT_BYTES])
+def test_a_file_whose_header_leaves_a_quote_open_is_not_held_whole(split_bytes):
+    # Made up for the test: the header lost its closing quote.
+    content = b'\n\nA,"B\n' + b'some words and no quote,""\n' * (3 << 19)
+    split = {"status": "ok", "offset": 0, "length": len(content), "file_bytes": content}
+    found, peak = with_peak_bytes(lambda: splits._scan_split(split_bytes, split))
+    assert found["header"] is None
+    assert peak < len(content) / 2
+
+
+@pytest.mark.parametrize("split_bytes", [1, 5, 23])
+def test_a_header_that_outruns_its_split_is_read_whole(monkeypatch, split_bytes):
+    monkeypatch.setattr(splits, "_READ_BYTES", 4)
+    name = 'a "long"\r\nname\n' * 9
+    header = 'A,"{}"'.format(name.replace('"', '""'))
+    for lead in ("", "\ufeff", "\n" * 30):
+        for rest in ("", "\n", "\r\n1,2\n", '\n1,"open\n'):
+            content = (lead + header + rest).encode()
+            split = {"status": "ok", "offset": 0, "length": len(content), "file_bytes": content}
+            assert splits._scan_split(split_bytes, split)["header"] == ["A", name]
+
+
 def test_the_text_of_a_well_compressed_archive_is_not_held_whole():
     entry = {"file_bytes": zipped("A,B\n" + f"1,{'x' * 1021}\n" * (64 << 10))}
     n_rows, peak = with_peak_bytes(
